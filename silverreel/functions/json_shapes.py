@@ -1,0 +1,45 @@
+"""The structure of JSON lists, without a schema.
+
+The shape of an element is its JSON text with every string value emptied and every number cut
+down, such as ``{"id":1,"name":""}``. It keeps the field names, their types, and whether the text
+is valid.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+
+# Both patterns go on only from where they last matched, so an invalid string ends the rewriting
+# and stays in the text for the parser to refuse.
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_BODY}"\s*+:)*+)"{_STRING_BODY}"'
+_UP_TO_DIGITS = rf'\G(?<kept>(?:[^"1-9]++|"{_STRING_BODY}")*+)\d++'
+
+
+def element_shapes(text: Column | str) -> Column:
+    """The shapes of a list's elements, or null unless the text is one strictly valid JSON array."""
+    shape = F.regexp_replace(F.regexp_replace(text, _UP_TO_STRING_VALUE, '$1""'), _UP_TO_DIGITS, "${kept}1")
+    # The parser ignores trailing text, so a marker is put behind the list. It is only found in
+    # second place if nothing stands in between; the text cannot supply it, as its strings are empty.
+    marked = F.from_json(F.concat(F.lit("["), shape, F.lit(',["end"]]')), "array<array<string>>", _STRICT)
+    return F.transform(F.array(marked), lambda found: F.when(F.get(F.get(found, 1), 0) == "end", F.get(found, 0)))[0]
+
+
+def field_types(shape: str) -> Column:
+    """The ``field_name`` and ``json_type`` of each field of a shape. Of a repeated field the last counts."""
+    fields = f"map_entries(from_json({shape}, 'map<string, string>'))"
+    return F.expr(
+        f"""transform(
+            filter({fields}, (field, i) -> NOT array_contains(slice({fields}.key, i + 2, size({fields})), field.key)),
+            field -> named_struct('field_name', field.key, 'json_type', CASE
+                WHEN field.value IS NULL THEN 'null'
+                WHEN field.value = '' THEN 'string'
+                WHEN field.value IN ('true', 'false') THEN 'boolean'
+                WHEN startswith(field.value, '[') THEN 'array'
+                WHEN startswith(field.value, '{{') THEN 'object'
+                WHEN field.value RLIKE '^-?[0-9]+$' THEN 'integer'
+                ELSE 'fraction' END))"""
+    )
