@@ -40,6 +40,11 @@ def merge_by_key(table: Table, changes: DataFrame, key: str, combine: Combine, n
     merge_into(table, changes, bucket_of(key, buckets), combine, {**notes, "buckets": buckets})
 
 
+def folded_by(fold: Callable[[DataFrame], DataFrame]) -> Combine:
+    """Combine stored rows and changes by an aggregation that accepts its own output, such as a minimum."""
+    return lambda stored, changes: fold(stored.unionByName(changes))
+
+
 def newer_version_wins(key: str, sequence: str) -> Combine:
     """A change with a higher ``sequence`` replaces all stored rows of its ``key``; any other is ignored.
 

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverreel.operators.ranking import top_per_group
-from silverreel.operators.skew import ROWS_PER_SLICE, attach, hot_keys, salted_join
-from silverreel.workspace import materialize_measured
+from silverreel.operators.skew import attach, hot_keys, materialize_sizes, salted_join
+from silverreel.workspace import materialize, materialize_measured
 
 RARE_SIGNATURE = 32
 
@@ -100,7 +100,7 @@ def _similar_families(sets: DataFrame, threshold: Fraction, min_size: int, rare:
     set_count = max(measured["rows"], 1)
     held = sets.selectExpr("id", "size(tokens) AS size", "explode(tokens) AS token")
     shareable = held.groupBy("token").count().where("count > 1")
-    members, _ = materialize_measured(
+    members = materialize(
         attach(held, shareable, ["token"], "count")
         .groupBy("id", "size")
         .agg(F.expr("sort_array(collect_list(struct(count, token))) AS ranked"))
@@ -108,9 +108,10 @@ def _similar_families(sets: DataFrame, threshold: Fraction, min_size: int, rare:
         .selectExpr("id", "size", "ranked.token AS tokens", "ranked.count AS counts")
         .withColumn("family", F.expr("unhex(sha2(to_json(struct(size, tokens)), 256))"))
     )
-    families, measured = materialize_measured(
+    families, hot = materialize_sizes(
         members.groupBy("family", "size", "tokens", "counts").agg(F.min("id").alias("id"), F.count("*").alias("sets")),
-        largest=F.max("sets"),
+        ["family"],
+        "sets",
     )
     others = families.selectExpr("id AS other_id", "family AS other_family", "size AS other_size", "tokens AS other_tokens")
     between = (
@@ -126,7 +127,6 @@ def _similar_families(sets: DataFrame, threshold: Fraction, min_size: int, rare:
         .where(f"shared >= {_at_least(threshold / (1 + threshold), 'sizes')}")
         .selectExpr("family", "other_family", "shared", "shared / (sizes - shared) AS similarity")
     )
-    hot = hot_keys(families, ["family"], "sets") if (measured["largest"] or 0) > ROWS_PER_SLICE else None
     return _Families(members.select("id", "family"), hot, pairs)
 
 

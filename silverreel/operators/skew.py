@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverreel.session import shuffle_partitions
+from silverreel.workspace import materialize, materialize_measured
 
 ROWS_PER_SLICE = 1000
 
@@ -34,6 +35,13 @@ def hot_keys(sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     )
 
 
+def materialize_sizes(sizes: DataFrame, keys: Sequence[str], size: str) -> tuple[DataFrame, DataFrame | None]:
+    """Materialize a table of row counts for repeated use, and return it with its hot keys or None."""
+    sizes, measured = materialize_measured(sizes, largest=F.max(size))
+    any_hot = (measured["largest"] or 0) > ROWS_PER_SLICE
+    return sizes, materialize(hot_keys(sizes, keys, size)) if any_hot else None
+
+
 def salted_join(
     facts: DataFrame, other: DataFrame, keys: Sequence[str], hot: DataFrame | None, how: str = "inner"
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 ::
 
-    <source>/<dataset>/<yyyy-MM-dd>/*.csv     what the catalogue delivers
+    <source>/<dataset>/<yyyy-MM-dd>/          the CSV files that the catalogue delivers
     <bronze>/<dataset>/<load>/*.parquet       accepted records
     <bronze>/rejects/<dataset>/<load>/        rejected records, with the reason
     <bronze>/_loads/<dataset>/000001.json     which files each load covers
@@ -80,14 +80,10 @@ def _delivered_files(spark: SparkSession, deliveries: str) -> list[str]:
     storage = Storage(spark, deliveries)
     if not storage.exists(deliveries):
         raise FileNotFoundError(f"no deliveries at {deliveries}")
-
-    def visible(folder: str) -> list[str]:
-        return [name for name in storage.names(folder) if not name.startswith(("_", "."))]
-
-    days = visible(deliveries)
-    if strays := [name for name in days if not re.fullmatch(_DAY, name)]:
+    files = storage.data_files(deliveries)
+    if strays := [file for file in files if not re.match(f"{_DAY}/", file)]:
         raise ValueError(f"{deliveries} must hold one folder per day, named yyyy-MM-dd; found {strays[0]}")
-    return [f"{day}/{name}" for day in days for name in visible(f"{deliveries}/{day}")]
+    return files
 
 
 def _escape_glob(path: str) -> str:
@@ -101,7 +97,7 @@ def _stage(
     judged = records.withColumns(
         {
             "reason": reject_reason(fields, dataset.id_column),
-            "delivery_date": F.to_date(F.regexp_extract("file_name", rf"/({_DAY})/[^/]+\z", 1)),
+            "delivery_date": F.to_date(F.regexp_extract("file_name", f".*/{dataset.name}/({_DAY})/", 1)),
         }
     )
     progress = Observation()

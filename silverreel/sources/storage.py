@@ -25,6 +25,20 @@ class Storage:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def data_files(self, folder: str) -> list[str]:
+        """The sorted relative paths of all files below a folder, without the hidden ones that Spark skips."""
+        found = []
+        entries = self._fs.listStatus(self._path(folder))
+        for entry in (entries[index] for index in range(len(entries))):
+            name = entry.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                found += [f"{name}/{file}" for file in self.data_files(f"{folder}/{name}")]
+            else:
+                found.append(name)
+        return sorted(found)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. An existing target is never replaced."""
         if self.exists(target):

@@ -19,11 +19,10 @@ from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from silverreel.sources.storage import Storage
-from silverreel.workspace import scratch_dir
+from silverreel.workspace import empty_frame, scratch_dir
 
 _PART = "part"
 
@@ -151,7 +150,7 @@ class Table:
         schema = StructType.fromJson(version.schema)
         paths = [f"{self.path}/{folder}" for name, folder in version.folders.items() if parts is None or name in parts]
         if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+            return empty_frame(self.spark, schema)
         return self.spark.read.load(paths, version.format, schema, recursiveFileLookup=True)
 
 

@@ -1,0 +1,87 @@
+"""Live tables about films.
+
+What is known about each film is kept in a bucketed table, not in the stream's state store. A film
+can be revised at any time, so no watermark could ever release it, and an increment only has to
+touch the buckets of its own films.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from silverreel.functions.measures import finite
+from silverreel.operators.merge import bucket_of, folded_by, merge_by_key, newer_version_wins
+from silverreel.plans.current import genre_names, newest_films
+from silverreel.plans.silver.tables import silver_table
+from silverreel.schemas import MOVIES
+from silverreel.sources.bronze import stream_bronze
+from silverreel.sources.tables import Table
+from silverreel.streaming.increments import CATCH_UP, Increment, Pace, run_increments
+
+_LIVE_FACTS = ("title", "status", "revenue", "popularity", "vote_average", "vote_count", "export_seq")
+
+
+def _fold_films(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("movie_id").agg(
+        *(F.expr(f"max_by({name}, export_seq) AS {name}") for name in _LIVE_FACTS),
+        F.expr("min(first_delivery) AS first_delivery"),
+        F.expr("max(peak_popularity) AS peak_popularity"),
+    )
+
+
+def stream_movies_upsert(spark: SparkSession, bronze_dir: str, out_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
+    """Keep ``live_movies``: each film's newest figures, its first delivery and its peak popularity."""
+    table = Table(spark, f"{out_dir}/live_movies")
+    bronze = stream_bronze(spark, bronze_dir, MOVIES, pace.files_per_increment).where("id IS NOT NULL")
+    sightings = silver_table("movies", bronze, carry=["export_seq", "delivery_date"]).withColumns(
+        {"first_delivery": F.col("delivery_date"), "peak_popularity": finite("popularity")}
+    )
+
+    def apply(increment: Increment) -> None:
+        if increment.is_new_to(table):
+            merge_by_key(table, _fold_films(increment.rows), "movie_id", folded_by(_fold_films), increment.notes)
+
+    run_increments(sightings.select("movie_id", *_LIVE_FACTS, "first_delivery", "peak_popularity"), apply, table, pace)
+    return table.read()
+
+
+def _genre_totals(films: Table, totals: Table) -> DataFrame:
+    """The totals after the latest merge into ``films``.
+
+    Each genre keeps a subtotal per bucket, and those of the merged buckets are taken afresh. That
+    withdraws a revised film's old figures without the rounding drift of subtracting them.
+    """
+    notes = films.notes()
+    merged = notes["merged_parts"]
+    subtotals = (
+        films.read(parts=merged)
+        .select(F.explode("genres").alias("genre"), bucket_of("movie_id", notes["buckets"]).alias("bucket"), "revenue")
+        .groupBy("genre", "bucket")
+        .agg(F.count("*").alias("films"), F.count("revenue").alias("known"), F.sum("revenue").alias("revenue"))
+    )
+    if merged is not None:
+        stored = totals.read().select("genre", F.inline("by_bucket"))
+        subtotals = subtotals.unionByName(stored.where(~F.col("bucket").cast("string").isin(merged)))
+    return subtotals.groupBy("genre").agg(
+        F.expr("sum(films) AS films"),
+        F.expr("sum(known) AS films_with_revenue"),
+        F.expr("sum(revenue) AS total_revenue"),
+        F.expr("collect_list(struct(bucket, films, known, revenue)) AS by_bucket"),
+    )
+
+
+def stream_genre_revenue(spark: SparkSession, bronze_dir: str, out_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
+    """Keep ``live_genre_revenue``: films and revenue per genre, with every film in its newest version."""
+    films, totals = Table(spark, f"{out_dir}/live_genre_films"), Table(spark, f"{out_dir}/live_genre_revenue")
+    bronze = stream_bronze(spark, bronze_dir, MOVIES, pace.files_per_increment)
+
+    def apply(increment: Increment) -> None:
+        if increment.is_new_to(films):
+            changes = newest_films(increment.rows, "revenue", genres=genre_names())
+            merge_by_key(films, changes, "movie_id", newer_version_wins("movie_id", "export_seq"), increment.notes)
+        if increment.is_new_to(totals):
+            totals.overwrite(_genre_totals(films, totals), increment.notes)
+
+    run_increments(bronze.select("id", "export_seq", "revenue", "genres"), apply, totals, pace)
+    return totals.read().drop("by_bucket")
