@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverreel.plans.current import current_films, genre_names
 from silverreel.plans.models.saving import TEST_FROM, report_quality, save_model
-from silverreel.workspace import materialize, materialize_measured, scratch_dir, small_frame
+from silverreel.workspace import materialize, materialize_measured, scratch_dir
 
 # Models hold one weight per word and class, so the vocabulary bounds what is sent to the executors.
-MAX_VOCABULARY = 1 << 16
+_GENRE_VOCABULARY = 1 << 16
+_TOPIC_VOCABULARY = 1 << 14
 
 _TOPIC_WORDS = 10
-_TOPIC_BATCH_FILMS = 20_000
-_TOPIC_COLUMNS = (
-    "topic int, top_words string, films bigint, films_with_revenue bigint, total_revenue double, "
-    "mean_revenue double, main_genre string, main_genre_share double"
-)
 
 
 def _described_films(spark: SparkSession, bronze_dir: str, *facts: str) -> DataFrame:
@@ -30,22 +29,15 @@ def _described_films(spark: SparkSession, bronze_dir: str, *facts: str) -> DataF
     return films.where(F.col("overview").rlike(r"\p{L}"))
 
 
-def _word_counter(films: DataFrame, min_films: int, max_films: float) -> PipelineModel | None:
-    """A model that turns ``overview`` into word counts, over the commonest words that are in
-    ``min_films`` to ``max_films`` of the films. None if there is no such word."""
-    tokenizer = RegexTokenizer(inputCol="overview", outputCol="words", pattern=r"[\p{L}\p{M}]+", gaps=False)
-    words = (
-        tokenizer.transform(films)
-        .selectExpr("explode(array_distinct(words)) AS word")
-        .groupBy("word")
-        .count()
-        .where(F.col("count").between(min_films, max_films))
-        .orderBy(F.desc("count"), "word")
-        .take(MAX_VOCABULARY)
-    )
-    if not words:
-        return None
-    return PipelineModel([tokenizer, CountVectorizerModel.from_vocabulary([row.word for row in words], "words", "features")])
+def _tokenizer() -> RegexTokenizer:
+    """Splits ``overview`` into lower-case ``words`` of any script."""
+    return RegexTokenizer(inputCol="overview", outputCol="words", pattern=r"[\p{L}\p{M}]+", gaps=False)
+
+
+def _vocabulary(films: DataFrame, size: int, wanted: Column | str = "true") -> dict[str, int]:
+    """The ``size`` commonest of the ``wanted`` words, each with its ``count`` of films."""
+    words = _tokenizer().transform(films).selectExpr("explode(array_distinct(words)) AS word")
+    return dict(words.groupBy("word").count().where(wanted).orderBy(F.desc("count"), "word").take(size))
 
 
 def genre_from_overview(
@@ -64,7 +56,8 @@ def genre_from_overview(
     )
     training, others, model_path = films.where("teaches"), films.where("NOT teaches"), None
     if measured["training"]:
-        counter = _word_counter(training, 1, measured["training"])
+        words = list(_vocabulary(training, _GENRE_VOCABULARY))
+        counter = PipelineModel([_tokenizer(), CountVectorizerModel.from_vocabulary(words, "words", "features")])
         examples = counter.transform(training).selectExpr("features", "1 / size(genres) AS weight", "explode(genres) AS genre")
         genres = StringIndexer(inputCol="genre", outputCol="label").fit(examples)
         classifier = NaiveBayes(weightCol="weight").fit(genres.transform(examples))
@@ -83,45 +76,53 @@ def genre_from_overview(
     return suggestions.drop("right")
 
 
-def overview_topics(spark: SparkSession, bronze_dir: str, topics: int = 24, steps: int = 20) -> DataFrame:
-    """Recurring themes in the plot summaries, by latent Dirichlet allocation, and what their films earn.
+def overview_topics(spark: SparkSession, bronze_dir: str, topics: int = 16) -> DataFrame:
+    """Recurring themes in the plot summaries, with their typical words and what their films earn.
 
-    Each film counts for its strongest theme. A low ``main_genre_share`` marks a theme that cuts
-    across the given genres. Words in more than a tenth of the summaries are left out, which removes
-    the filler words of any language without a list.
+    A summary is too short to mix many themes, so each gets one, by k-means on the angle between
+    TF-IDF vectors. Words in more than a tenth of the summaries are left out, which removes the
+    filler words of any language without a list. A low ``main_genre_share`` marks a theme that cuts
+    across the given genres. Films without any telling word are counted under the null topic.
     """
     films, measured = materialize_measured(_described_films(spark, bronze_dir, "revenue"))
-    counter = _word_counter(films, 2, max(measured["rows"] / 10, 2))
-    if counter is None:
-        return small_frame(spark, [], _TOPIC_COLUMNS)
-    documents = counter.transform(films)
-    batch_share = min(1.0, _TOPIC_BATCH_FILMS / measured["rows"])
-    model = LDA(k=topics, maxIter=steps, subsamplingRate=batch_share, learningOffset=1.0, seed=1).fit(documents)
-    vocabulary = counter.stages[-1].vocabulary
-    words = [
-        (row.topic, " ".join(vocabulary[index] for index in row.termIndices))
-        for row in model.describeTopics(_TOPIC_WORDS).collect()
-    ]
-    figures = (
-        model.transform(documents)
-        .select("revenue", "genres", vector_to_array("topicDistribution").alias("mix"))
-        .selectExpr("revenue", "genres", "IF(array_max(mix) > 0, int(array_position(mix, array_max(mix)) - 1), NULL) AS topic")
-        .selectExpr("topic", "revenue", "explode(array_append(genres, NULL)) AS genre")
+    vocabulary = _vocabulary(films, _TOPIC_VOCABULARY, F.col("count").between(2, max(measured["rows"] / 10, 2)))
+    themed, top_words = films.withColumn("topic", F.lit(None).cast("int")), []
+    if words := list(vocabulary):
+        rarity = Vectors.dense([math.log1p(measured["rows"] / count) for count in vocabulary.values()])
+        counter = CountVectorizerModel.from_vocabulary(words, "words", "present", binary=True)
+        weigher = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features")
+        documents = materialize(
+            PipelineModel([_tokenizer(), counter, weigher]).transform(films).select("revenue", "genres", "features")
+        )
+        telling = F.size(F.unwrap_udt("features")["values"]) > 0
+        clustering = KMeans(
+            k=topics, predictionCol="topic", distanceMeasure="cosine", initMode="random", solver="row", seed=1
+        )
+        model = clustering.fit(documents.where(telling))
+        themed = model.transform(documents.where(telling)).unionByName(documents.where(~telling), True)
+        top_words = [
+            " ".join(words[index] for index in np.argsort(-centre, kind="stable")[:_TOPIC_WORDS] if centre[index] > 0)
+            for centre in model.clusterCenters()
+        ]
+    # The null genre stands for all films of a topic.
+    return (
+        themed.selectExpr("topic", "revenue", "explode(array_append(genres, NULL)) AS genre")
         .groupBy("topic", "genre")
         .agg(F.count("*").alias("films"), F.count("revenue").alias("known"), F.sum("revenue").alias("revenue"))
         .groupBy("topic")
         .agg(
-            F.expr("max(struct(films, known, revenue)) FILTER (WHERE genre IS NULL) AS whole"),
+            F.expr("first(struct(films, known, revenue)) FILTER (WHERE genre IS NULL) AS whole"),
             F.expr("min_by(struct(genre, films), struct(-films, genre)) FILTER (WHERE genre IS NOT NULL) AS main"),
         )
-    )
-    return small_frame(spark, words, "topic int, top_words string").join(materialize(figures), "topic").selectExpr(
-        "topic",
-        "top_words",
-        "whole.films AS films",
-        "whole.known AS films_with_revenue",
-        "whole.revenue AS total_revenue",
-        "try_divide(whole.revenue, whole.known) AS mean_revenue",
-        "main.genre AS main_genre",
-        "main.films / whole.films AS main_genre_share",
+        .withColumn("top_words", F.get(F.lit(top_words).cast("array<string>"), "topic"))
+        .selectExpr(
+            "topic",
+            "top_words",
+            "whole.films AS films",
+            "whole.known AS films_with_revenue",
+            "whole.revenue AS total_revenue",
+            "try_divide(whole.revenue, whole.known) AS mean_revenue",
+            "main.genre AS main_genre",
+            "main.films / whole.films AS main_genre_share",
+        )
     )

@@ -31,7 +31,9 @@ def movie_segments(spark: SparkSession, bronze_dir: str, out_dir: str | None = N
     point = F.array(*((F.col(axis) - measured[axis][0]) * measured[axis][1] for axis in _AXES))
     points = films.withColumn("point", point).withColumn("features", array_to_vector("point"))
     if measured["rows"]:
-        assigned = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.01, seed=1).fit(points).transform(points)
+        # The block solver fails when there are fewer different points than segments.
+        clustering = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.01, solver="row", seed=1)
+        assigned = clustering.fit(points).transform(points)
     else:
         assigned = points.withColumn("segment", F.lit(0))
     centres = assigned.groupBy("segment").agg(

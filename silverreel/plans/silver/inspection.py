@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverreel.operators.conform import stack, union_all, with_zero_rows
-from silverreel.plans.silver.refresh import refresh_silver
+from silverreel.plans.silver.refresh import read_silver, refresh_silver
 from silverreel.plans.silver.tables import build_silver
 from silverreel.schemas import CREDITS, DATASETS, LISTS, MOVIES, SILVER_TABLES
 from silverreel.sources.bronze import read_bronze
@@ -27,6 +27,12 @@ def register_tables(tables: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
+def query_silver(spark: SparkSession, silver_dir: str, query: str, table_format: str = "parquet") -> DataFrame:
+    """Answer a SQL query over the published silver tables."""
+    register_tables(read_silver(spark, silver_dir, table_format))
+    return spark.sql(query)
+
+
 def describe_columns(spark: SparkSession, table_name: str) -> DataFrame:
     """Each column of a registered table with its position, type, nulls and exact distinct values."""
     columns = ", ".join(

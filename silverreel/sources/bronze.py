@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from silverreel.schemas import Dataset
 from silverreel.sources.storage import Storage
+from silverreel.sources.tables import Table
 
 # Other loaders keep the CSV header's names for these columns, one of which is a SQL keyword.
 _HEADER_NAMES = {"cast": "cast_json", "crew": "crew_json"}
@@ -25,8 +26,13 @@ def bronze_path(spark: SparkSession, bronze_dir: str, name: str) -> str:
 
 
 def read_bronze(spark: SparkSession, bronze_dir: str, name: str) -> DataFrame:
-    """Every row of every Parquet file of a dataset, in the types its loader chose."""
-    rows = spark.read.parquet(bronze_path(spark, bronze_dir, name), recursiveFileLookup=True)
+    """Every row of every Parquet file of a dataset, in the types its loader chose.
+
+    Of a compacted dataset, which is a versioned table, only the latest version is read.
+    """
+    path = bronze_path(spark, bronze_dir, name)
+    compacted = Table(spark, path)
+    rows = compacted.read() if compacted.version() else spark.read.parquet(path, recursiveFileLookup=True)
     if _HEADER_NAMES.keys() & set(rows.columns):
         rows = rows.withColumnsRenamed(_HEADER_NAMES)
     return rows if "batch_file" in rows.columns else rows.withColumn("batch_file", F.col("_metadata.file_path"))

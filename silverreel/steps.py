@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from time import sleep
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,5 +38,5 @@ def with_retry(name: str, step: Callable[[], T], retries: int, delay_seconds: fl
         except Exception as error:
             # Only the type is logged: storage errors can quote signed URLs.
             log.warning("%s failed with %s; retrying in %s s", name, type(error).__name__, delay_seconds)
-            time.sleep(delay_seconds)
+            sleep(delay_seconds)
     return step()

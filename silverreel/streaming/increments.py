@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from silverreel.sources.tables import Notes, Table
-from silverreel.workspace import empty_frame
 
 
 @dataclass(frozen=True)
@@ -66,4 +65,4 @@ def run_increments(stream: DataFrame, apply: Callable[[Increment], None], result
         query.stop()
     if result.version() is None:
         # No file has arrived yet. An empty increment ahead of the first gives readers empty tables.
-        apply(Increment(-1, empty_frame(result.spark, stream.schema)))
+        apply(Increment(-1, result.spark.read.schema(stream.schema).parquet()))

@@ -65,8 +65,3 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str)
     struct = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
     return spark.createDataFrame(table, struct)
-
-
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A DataFrame without rows, which the optimizer removes from any plan."""
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

@@ -1,6 +1,9 @@
 """Comparing Spark results with expected rows and with plain SQL."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
@@ -9,13 +12,44 @@ _TABLES = ("bronze_credits", "bronze_movies", "bronze_movies_typed", "credits_cs
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+@dataclass(frozen=True)
+class Result:
+    """A collected DataFrame."""
+
+    dtypes: list
+    rows: list
+
+    def collect(self):
+        return self.rows
+
+
+@contextmanager
+def results_ahead(request, parameter, run):
+    """Futures of ``run(value)`` for each value that the module's selected tests have for ``parameter``.
+
+    Jobs on small data mostly wait for Spark's scheduler, so running several at once saves minutes.
+    """
+
+    def collected(value):
+        df = run(value)
+        return Result(df.dtypes, df.collect())
+
+    tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    values = dict.fromkeys(test.callspec.params[parameter] for test in tests if parameter in test.callspec.params)
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {value: pool.submit(collected, value) for value in values}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(statement, folder):
     """A DuckDB result over the tables in ``folder``."""
     connection = duckdb.connect()
     for table in _TABLES:
         if (path := Path(folder, f"{table}.parquet")).exists():
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-    return connection.execute(statement)
+    return connection.sql(statement)
 
 
 def _spark_type(sql_type):

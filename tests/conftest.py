@@ -28,3 +28,18 @@ def spark(tmp_path_factory):
 def data_dir():
     """The folder that holds the sample catalogue in the sizes sf0.001, sf0.01 and sf0.1."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
