@@ -20,9 +20,8 @@ def parse_list(text: Column | str, fields: Mapping[str, str]) -> Column:
     return F.from_json(text, f"array<struct<{ddl(fields)}>>")
 
 
-def distinct_values(text: Column | str, field: str, data_type: str, ignoring: str | int | None = None) -> Column:
-    """The different values of one element field, without null and ``ignoring``. Never null itself."""
-    values = parse_list(text, {field: data_type})[field]
+def distinct_values(values: Column | str, ignoring: str | int | None = None) -> Column:
+    """The different values in an array, without null and ``ignoring``. Never null itself."""
     unwanted = F.array(F.lit(None), F.lit(ignoring))
     return F.coalesce(F.array_except(values, unwanted), F.array())
 

@@ -8,16 +8,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def finite(number: Column | str) -> Column:
-    """The number, or null for NaN and the infinities."""
-    return F.when(F.abs(number) < math.inf, F.col(number) if isinstance(number, str) else number)
+def finite(number: str) -> Column:
+    """The value of the column ``number``, or null for NaN and the infinities."""
+    return F.when(F.abs(number) < math.inf, F.col(number))
 
 
-def known_amount(amount: Column) -> Column:
-    """An amount of money if it is finite and above 0, else null. The catalogue writes 0 for "unknown"."""
-    return F.when((amount > 0) & (amount < math.inf), amount)
+def known_amount(amount: str) -> Column:
+    """The value of the column ``amount`` if finite and above 0, else null. The catalogue writes 0 for "unknown"."""
+    value = F.col(amount)
+    return F.when((value > 0) & (value < math.inf), value)
 
 
-def decade(date: Column | str) -> Column:
-    """The year of a date, rounded down to ten."""
+def decade(date: str) -> Column:
+    """The year in the column ``date``, rounded down to ten."""
     return (F.floor(F.year(date) / 10) * 10).cast("int")

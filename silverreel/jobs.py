@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
-from silverreel.plans.gold import actors, careers, directors, estimates, genres, keywords, lookalikes, markets, releases
-from silverreel.plans.history import changes, compaction, merges
+from silverreel.plans.gold import (
+    actors,
+    careers,
+    directors,
+    estimates,
+    genres,
+    keywords,
+    lookalikes,
+    markets,
+    publishing,
+    releases,
+)
+from silverreel.plans.history import changes, compaction, merges, revisions
 from silverreel.plans.marts import dimensions, movie_mart
 from silverreel.plans.models import overviews, recommendations, revenue, segments
 from silverreel.plans.network import people
-from silverreel.plans.quality import deliveries, films, lists
+from silverreel.plans.quality import deliveries, films, lists, plausibility
 from silverreel.plans.silver import inspection, refresh, tables
 from silverreel.streaming import arrivals, live_films, silver
 
 AREAS = {
-    "daily run": (refresh.daily_refresh,),
+    "daily run": (refresh.daily_refresh, publishing.gold_refresh),
     "silver": (
         refresh.bronze_to_silver,
         tables.silver_cast,
@@ -37,14 +48,20 @@ AREAS = {
         films.conversion_failures,
         films.movies_credits_reconcile,
         films.duplicate_film_entries,
+        plausibility.implausible_facts,
+        plausibility.credit_id_collisions,
+        plausibility.delivery_drift,
     ),
     "history": (
         compaction.bronze_compaction,
         merges.movies_upsert,
         merges.crew_replace_merge,
+        merges.catalogue_snapshot,
         changes.movie_history,
         changes.cast_change_feed,
         changes.silver_version_diff,
+        revisions.field_revisions,
+        revisions.trending_films,
     ),
     "marts": (dimensions.person_dimension, dimensions.label_dimensions, movie_mart.movie_mart),
     "gold": (
@@ -60,11 +77,14 @@ AREAS = {
         releases.release_revenue_correlation,
         releases.release_seasonality,
         releases.release_competition,
+        releases.box_office_concentration,
         directors.director_crew_pairs,
         directors.director_loyalty,
         directors.director_crew_turnover,
+        directors.director_actor_partnerships,
         careers.crew_career,
         careers.crew_career_summary,
+        careers.crew_cohort_retention,
         careers.gender_share_by_department,
         markets.company_returns,
         markets.country_coproductions,
@@ -73,6 +93,7 @@ AREAS = {
         keywords.frequent_tag_sets,
         lookalikes.similar_movies,
         lookalikes.shared_casts,
+        lookalikes.film_series,
         estimates.approx_distinct_people,
         estimates.approx_revenue_quantiles,
         estimates.approx_frequent_keywords,

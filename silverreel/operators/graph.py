@@ -2,19 +2,20 @@
 
 The input is a table with a unique ``group`` and an array of its distinct ``nodes``. Two nodes are
 neighbours if they share a group, but those pairs are never formed: values travel from nodes to
-groups and back, so a step costs one row per membership. Every step is written to shared storage,
-and the memberships of hub nodes are salted.
+groups and back, so a step costs one row per membership. Steps are written to shared storage, and
+the memberships of hub nodes are salted.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverreel.operators.conform import stack, union_all
-from silverreel.operators.skew import attach, hot_keys, materialize_sizes, salted_join
+from silverreel.operators.skew import attach, materialize_sizes, salted_join
 from silverreel.workspace import materialize, materialize_measured
 
 _LEVELS_PER_UNION = 32
@@ -26,6 +27,7 @@ class NotConvergedError(RuntimeError):
 
 
 def memberships(groups: DataFrame) -> DataFrame:
+    """One row per ``group`` and ``node``."""
     return groups.select("group", F.explode("nodes").alias("node"))
 
 
@@ -34,42 +36,55 @@ def node_degrees(groups: DataFrame) -> DataFrame:
     return memberships(groups).groupBy("node").agg(F.count("*").alias("degree"))
 
 
-def connected_components(groups: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``component``, named after its smallest node, and the component's ``size``.
+def _contractions(groups: DataFrame) -> Iterator[DataFrame]:
+    """Merge nodes into neighbours until no group joins two of them. Yields each round's ``node`` and ``leader``.
 
-    By randomised contraction (Bögeholz et al., ICDE 2020): every node merges into the neighbour
-    with the lowest hash, and groups that shrink to one node drop out. The graph gets smaller by a
-    constant factor each time, so even a long chain takes only a logarithmic number of steps.
+    A leader is known by its hash, which for a single 64-bit number is a permutation: no two nodes
+    get the same name, and every round puts them in a new random order.
     """
-    groups = materialize(groups)
-    merges = []
-    for step in itertools.count():
-        lowest = f"array_min(transform(nodes, node -> struct(xxhash64({step}, node), node AS node))) AS lowest"
-        offers = groups.selectExpr("nodes", lowest).selectExpr("explode(nodes) AS node", "lowest")
+    while True:
+        offers = groups.select(F.array_min(F.transform("nodes", lambda node: F.xxhash64(node))).alias("low"), "nodes")
         leaders, hot = materialize_sizes(
-            offers.groupBy("node").agg(F.expr("min(lowest).node AS leader"), F.count("*").alias("degree")),
+            offers.select("low", F.explode("nodes").alias("node"))
+            .groupBy("node")
+            .agg(F.min("low").alias("leader"), F.count("*").alias("degree")),
             ["node"],
             "degree",
         )
-        merges.append(leaders.select("node", "leader"))
+        yield leaders.select("node", "leader")
         groups, left = materialize_measured(
             salted_join(memberships(groups), leaders, ["node"], hot)
             .groupBy("group")
             .agg(F.collect_set("leader").alias("nodes"))
-            .where("size(nodes) > 1")
+            .where(F.size("nodes") > 1)
         )
         if not left["rows"]:
-            break
+            return
+
 
-    roots = merges.pop()
-    for merge in reversed(merges):
-        hot = hot_keys(merge.groupBy("leader").count(), ["leader"], "count")
-        roots = salted_join(merge, roots.toDF("leader", "root"), ["leader"], hot, "left").selectExpr(
-            "node", "coalesce(root, leader) AS leader"
+def connected_components(groups: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``component``, named after its smallest node, and the component's ``size``.
+
+    By randomised contraction (Bögeholz et al., ICDE 2020): every node merges into the neighbour
+    with the lowest hash, and groups that shrink to one node drop out. The graph gets smaller by a
+    constant factor each time, so even a long chain takes only a logarithmic number of rounds.
+    """
+    node_type = groups.schema["nodes"].dataType.elementType
+    rounds = list(_contractions(materialize(groups.withColumn("nodes", F.col("nodes").cast("array<bigint>")))))
+
+    # Going back through the rounds, a node takes over its leader's root. A leader that took no
+    # further part is a root itself. Names repeat from round to round, so a root includes the round.
+    # Both sides of these joins come straight from a shuffle, so adaptive execution splits a hot leader.
+    roots = rounds[-1].selectExpr("node", f"{len(rounds)} AS round", "leader AS root")
+    for number, leaders in reversed(list(enumerate(rounds[:-1], 1))):
+        roots = leaders.join(roots.withColumnRenamed("node", "leader"), "leader", "left").selectExpr(
+            "node", f"coalesce(round, {number}) AS round", "coalesce(root, leader) AS root"
         )
     roots = materialize(roots)
-    components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return attach(roots, components, ["leader"], "size").select("node", "component", "size")
+    components = roots.groupBy("round", "root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return attach(roots, components, ["round", "root"], "size").select(
+        F.col("node").cast(node_type), F.col("component").cast(node_type), "size"
+    )
 
 
 def distances_from_hub(groups: DataFrame, source: int | None = None) -> DataFrame:
@@ -101,40 +116,84 @@ def distances_from_hub(groups: DataFrame, source: int | None = None) -> DataFram
     return nodes.join(union_all(levels), "node", "left").select("node", source_column.alias("source"), "distance")
 
 
-def pagerank(groups: DataFrame, damping: float = 0.85, tolerance: float = 0.01, max_steps: int = 400) -> DataFrame:
-    """Each ``node`` with its ``degree`` and PageRank ``score`` for a walk from node to group to node.
+def _chebyshev_weights(damping: float) -> Iterator[float]:
+    """How far to extrapolate in each step of an iteration whose eigenvalues lie between 0 and ``damping``."""
+    radius, weight = damping / (2 - damping), 2.0
+    yield 1.0
+    while True:
+        weight = 1 / (1 - radius**2 * weight / 4)
+        yield weight
 
-    Scores average 1, and each is within the relative ``tolerance`` of the exact one. That is proven,
-    not estimated: if no score moves by more than e * (1 - damping) in a plain step, none is off by
-    more than the share e. The walk is reversible, so Chebyshev extrapolation applies and gets there
-    in about a third of the steps of power iteration.
+
+def _inflow(flow: str, damping: float) -> Column:
+    """What a group passes to each of its nodes: their mean flow, with that of the leaves solved for.
+
+    Only linking nodes have a value in the column ``flow``. A leaf's flow would be
+    ``1 - damping + damping * inflow``.
     """
-    groups = materialize(groups)
-    nodes, hot = materialize_sizes(node_degrees(groups), ["node"], "degree")
-    stretch, radius = 2 / (2 - damping), damping / (2 - damping)
-    state = nodes.selectExpr("node", "degree", "1D AS guess", "1D AS last_guess")
-    weight = 2.0
-    for step in range(1, max_steps + 1):
-        if step > 1:
-            weight = 1 / (1 - radius**2 * weight / 4)
-        stretched = f"guess + {stretch}D * (score - guess)"
-        extrapolated = stretched if step == 1 else f"last_guess + {weight}D * ({stretched} - last_guess)"
+    group = Window.partitionBy("group")
+    leaves = F.col("size") - F.count(flow).over(group)
+    linked = F.coalesce(F.sum(flow).over(group), F.lit(0.0))
+    return ((1 - damping) * leaves + linked) / (F.col("size") - damping * leaves)
+
+
+def _linking_flows(
+    links: DataFrame, state: DataFrame, hot: DataFrame | None, damping: float, tolerance: float, max_steps: int
+) -> DataFrame:
+    """Each linking node's ``flow``, its score per group, within the relative ``tolerance``.
+
+    A plain step shrinks the largest error by ``damping`` at least, so the distance moved in a step
+    proves how close the result is.
+    """
+    stretch = 2 / (2 - damping)
+    guess, last_guess, inflow = F.col("guess"), F.col("last_guess"), _inflow("guess", damping)
+    for step, weight in enumerate(itertools.islice(_chebyshev_weights(damping), max_steps), 1):
+        stretched = guess + stretch * (F.col("flow") - guess)
         state = (
-            salted_join(memberships(groups), state, ["node"], hot)
-            .withColumn("inflow", F.expr("avg(guess / degree)").over(Window.partitionBy("group")))
+            salted_join(links, state.select("node", "guess", "last_guess"), ["node"], hot)
+            .withColumn("inflow", inflow)
             .groupBy("node")
             .agg(
-                F.expr(f"{1 - damping}D + {damping}D * sum(inflow) AS score"),
-                *(F.expr(f"first({name}) AS {name}") for name in ("degree", "guess", "last_guess")),
+                ((1 - damping + damping * F.sum("inflow")) / F.count("*")).alias("flow"),
+                F.first("guess").alias("guess"),
+                F.first("last_guess").alias("last_guess"),
             )
-            .selectExpr("node", "degree", "score", f"{extrapolated} AS next_guess", "guess")
-            .toDF("node", "degree", "score", "guess", "last_guess")
+            .withColumns({"guess": last_guess + weight * (stretched - last_guess), "last_guess": guess})
         )
         if step % _STEPS_PER_CHECK == 0:
-            state, measured = materialize_measured(state, moved=F.expr("max(abs(score - last_guess))"))
-            if (measured["moved"] or 0) <= tolerance * (1 - damping):
-                return state.select("node", "degree", "score")
-    raise NotConvergedError(f"PageRank is not within {tolerance} after {max_steps} steps")
+            moved = F.max(F.abs(F.col("flow") - last_guess))
+            state, measured = materialize_measured(state, moved=moved, least=F.min("flow"))
+            error = (measured["moved"] or 0) * damping / (1 - damping)
+            if error <= tolerance * ((measured["least"] or 0) - error):
+                return state.select("node", "flow")
+    raise NotConvergedError(f"PageRank has not reached its tolerance after {max_steps} steps")
+
+
+def pagerank(groups: DataFrame, damping: float = 0.85, tolerance: float = 0.01, max_steps: int = 400) -> DataFrame:
+    """Each ``node`` with its ``degree`` and PageRank ``score`` for a walk from node to group to node.
+
+    Scores average 1, and each is proven to be within the relative ``tolerance`` of the exact one.
+
+    Most nodes are *leaves* of a single group. Their score follows from the others of that group, so
+    only the *linking* nodes are iterated. The walk is reversible, which lets Chebyshev extrapolation
+    get there in about a third of the steps of power iteration.
+    """
+    groups = materialize(groups.select("group", "nodes", F.size("nodes").alias("size")))
+    members = groups.select("group", "size", F.explode("nodes").alias("node"))
+    nodes, hot = materialize_sizes(node_degrees(groups), ["node"], "degree")
+    linking = nodes.where("degree > 1").select("node")
+    links = materialize(salted_join(members, linking, ["node"], hot, "semi"))
+    start = linking.withColumns({"guess": F.lit(0.5), "last_guess": F.lit(0.5)})
+    # Scaling to an average of exactly 1 can double the error.
+    flows = _linking_flows(links, start, hot, damping, tolerance / (2 + tolerance), max_steps)
+    scores, measured = materialize_measured(
+        salted_join(members, flows, ["node"], hot, "left")
+        .withColumn("inflow", _inflow("flow", damping))
+        .groupBy("node")
+        .agg(F.count("*").alias("degree"), (1 - damping + damping * F.sum("inflow")).alias("score")),
+        mean=F.avg("score"),
+    )
+    return scores.withColumn("score", F.col("score") / F.lit(measured["mean"]))
 
 
 def propagate_labels(ties: DataFrame, max_steps: int = 20) -> DataFrame:

@@ -35,12 +35,14 @@ def frequent_sets(
     figures = ("rows", "amounts", "total")
     found = []
     for size in range(1, max_size + 1):
-        growing = growing.selectExpr("*", "posexplode(slice(items, used + 1, size(items))) AS (skipped, item)").selectExpr(
+        extended = growing.selectExpr("*", "posexplode(slice(items, used + 1, size(items))) AS (skipped, item)")
+        growing = extended.selectExpr(
             "items", *figures, "array_append(itemset, item) AS itemset", "used + skipped + 1 AS used"
         )
         if size == 1:
             continue
-        level = growing.groupBy("itemset").agg(*(F.sum(name).alias(name) for name in figures)).where(f"rows >= {support}")
+        sums = growing.groupBy("itemset").agg(*(F.sum(name).alias(name) for name in figures))
+        level = sums.where(F.col("rows") >= support)
         if size < max_size:
             level = materialize(level)
             growing = growing.join(level, "itemset", "semi")

@@ -9,54 +9,68 @@ from pyspark.sql import functions as F
 
 from silverreel.session import shuffle_partitions
 from silverreel.sources.tables import Notes, Table
-from silverreel.workspace import materialize_measured
+from silverreel.workspace import materialize_measured, temporary_dir
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# Turns stored rows and changes, told apart by the column ``is_change``, into the new stored rows.
+Resolve = Callable[[DataFrame], DataFrame]
 
 
-def merge_into(table: Table, changes: DataFrame, part: Column, combine: Combine, notes: Notes) -> None:
-    """Replace the parts that ``changes`` fall into by ``combine(their stored rows, changes)``.
+def merge_into(
+    table: Table, changes: DataFrame, part: Column, resolve: Resolve, notes: Notes, all_parts: bool = False
+) -> None:
+    """Replace the parts that ``changes`` fall into by what ``resolve`` makes of them and the stored rows.
 
-    Other parts are neither read nor written, and readers see the whole merge or none of it. The
-    note ``merged_parts`` lists the replaced parts; it is None when the table was created.
+    Other parts are neither read nor written unless ``all_parts`` says so, and readers see the whole
+    merge or none of it. The note ``merged_parts`` lists the replaced parts; None stands for all.
     """
-    if table.version() is None:
-        table.overwrite(changes, {**notes, "merged_parts": None}, part)
-        return
-    changes, measured = materialize_measured(changes, parts=F.collect_set(part.cast("string")))
-    parts = sorted(measured["parts"])
-    table.replace_parts(combine(table.read(parts=parts), changes), part, parts, {**notes, "merged_parts": parts})
 
+    def with_stored(rows: DataFrame, parts: list[str] | None) -> DataFrame:
+        return table.read(parts=parts).withColumn("is_change", F.lit(False)).unionByName(rows)
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """The hash that shuffles use, so a task that has grouped by ``key`` writes to few buckets."""
-    return F.pmod(F.hash(key), F.lit(buckets))
+    changes = changes.withColumn("is_change", F.lit(True))
+    if not table.exists():
+        table.overwrite(resolve(changes), {**notes, "merged_parts": None}, part)
+    elif all_parts:
+        table.overwrite(resolve(with_stored(changes, None)), {**notes, "merged_parts": None}, part)
+    else:
+        with temporary_dir(table.spark, "merge") as folder:
+            changes, measured = materialize_measured(changes, folder, parts=F.collect_set(part.cast("string")))
+            parts = sorted(measured["parts"])
+            table.replace_parts(resolve(with_stored(changes, parts)), part, parts, {**notes, "merged_parts": parts})
 
 
-def merge_by_key(table: Table, changes: DataFrame, key: str, combine: Combine, notes: Notes) -> None:
-    """Merge into a table whose parts are hash buckets of ``key``. Their number is fixed by the first merge."""
-    spark = table.spark
-    buckets = table.notes().get("buckets") or min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    merge_into(table, changes, bucket_of(key, buckets), combine, {**notes, "buckets": buckets})
+def bucket_of(key: str, buckets: int) -> Column:
+    """The partition that ``repartition(buckets, key)`` sends a row to."""
+    return F.pmod(F.hash(key), F.lit(buckets))
 
 
-def folded_by(fold: Callable[[DataFrame], DataFrame]) -> Combine:
-    """Combine stored rows and changes by an aggregation that accepts its own output, such as a minimum."""
-    return lambda stored, changes: fold(stored.unionByName(changes))
+def merge_by_key(table: Table, changes: DataFrame, key: str, resolve: Resolve, notes: Notes) -> None:
+    """Merge into a table whose parts are hash buckets of ``key``. ``changes`` hold one version per key.
 
+    One shuffle sends each bucket to one task, which resolves its keys and writes one file. No key is
+    hot there, since it has two versions at most. There is a bucket per shuffle partition; when that
+    setting is raised for a table that has grown, the next merge deals the rows out afresh.
+    """
+    stored_buckets = table.notes().get("buckets", 0)
+    buckets = max(stored_buckets, shuffle_partitions(table.spark))
+    merge_into(
+        table,
+        changes,
+        bucket_of(key, buckets),
+        lambda rows: resolve(rows.repartition(buckets, key)),
+        {**notes, "buckets": buckets},
+        all_parts=buckets != stored_buckets,
+    )
 
-def newer_version_wins(key: str, sequence: str) -> Combine:
-    """A change with a higher ``sequence`` replaces all stored rows of its ``key``; any other is ignored.
 
-    Each side holds one version per key, so no group is larger than two versions.
-    """
+def newer_version_wins(key: str, sequence: str) -> Resolve:
+    """A change with a higher ``sequence`` replaces all stored rows of its ``key``; any other is ignored."""
 
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        both = stored.withColumn("_is_change", F.lit(False)).unionByName(changes.withColumn("_is_change", F.lit(True)))
-        rank = F.rank().over(Window.partitionBy(key).orderBy(F.desc(sequence), "_is_change"))
-        return both.withColumn("_rank", rank).where("_rank = 1").select(*changes.columns)
+    def resolve(rows: DataFrame) -> DataFrame:
+        rank = F.rank().over(Window.partitionBy(key).orderBy(F.desc(sequence), "is_change"))
+        return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank", "is_change")
 
-    return combine
+    return resolve
 
 
 def diff_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

@@ -9,8 +9,9 @@ sample only places the cuts: every row takes part and the result is exact wherev
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from silverreel.session import shuffle_partitions
@@ -20,6 +21,40 @@ _BLOCKS_PER_PARTITION = 2
 _MAX_BLOCKS = 1 << 16
 _DRAWS_PER_BLOCK = 8
 
+_EARLIER = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+@dataclass(frozen=True)
+class _Output:
+    """A new column in three steps: the ``summary`` of a block, what is ``carried`` into a block from the
+    summaries of the others, and the ``value`` of a row given its block's carry."""
+
+    summary: Column
+    carried: Column
+    value: Column
+
+
+def _sum_over(value: Column, window: WindowSpec, frame: tuple[int, int]) -> Column:
+    return F.coalesce(F.sum(value).over(window.rowsBetween(*frame)), F.lit(0))
+
+
+def _sum(name: str, value: Column, frame: tuple[int, int], within: WindowSpec, across: WindowSpec) -> _Output:
+    block_sum = F.col(name)
+    if frame == _ALL:
+        carried = _sum_over(block_sum, across, _ALL) - F.coalesce(block_sum, F.lit(0))
+    else:
+        carried = _sum_over(block_sum, across, _EARLIER)
+    own = _sum_over(value, within, frame)
+    return _Output(F.sum(value), carried, own + F.coalesce(f"_carried_{name}", F.lit(0)))
+
+
+def _neighbour(name: str, value: Column, back: int, position: str, within: WindowSpec, across: WindowSpec) -> _Output:
+    at_edge = (F.max_by if back > 0 else F.min_by)(value, F.expr(position))
+    in_block = F.when(F.lag(F.lit(True), back).over(within), F.lag(value, back).over(within))
+    return _Output(at_edge, F.lag(name, back).over(across), in_block.otherwise(F.col(f"_carried_{name}")))
+
 
 def _cuts(df: DataFrame, rows: int, keys: Sequence[str], position: str, blocks: int) -> DataFrame:
     """For each large group the sorted positions at which to cut it; at most ``blocks`` of them in all."""
@@ -31,8 +66,8 @@ def _cuts(df: DataFrame, rows: int, keys: Sequence[str], position: str, blocks:
         .orderBy("_draw", *keys, "_at")
         .limit(draws)
     )
-    spaced = f"filter(sort_array(collect_list(_at)), (cut, i) -> (i + 1) % {_DRAWS_PER_BLOCK} = 0) AS _cuts"
-    return sample.groupBy(*keys).agg(F.expr(spaced)).where("size(_cuts) > 0")
+    spaced = F.filter(F.sort_array(F.collect_list("_at")), lambda _, index: (index + 1) % _DRAWS_PER_BLOCK == 0)
+    return sample.groupBy(*keys).agg(spaced.alias("_cuts")).where(F.size("_cuts") > 0)
 
 
 def _with_block(df: DataFrame, position: str, blocks: int) -> DataFrame:
@@ -72,38 +107,29 @@ def scan_groups(
         stored_rows = measured["rows"]
     blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(df.sparkSession), _MAX_BLOCKS)
     position = f"struct({', '.join(order)})" if len(order) > 1 else order[0]
-    within = f"PARTITION BY {', '.join(keys)}, _block ORDER BY {', '.join(order)}"
-    across = f"PARTITION BY {', '.join(keys)} ORDER BY _block"
-
-    def sum_over(value: str, window: str, first: str, last: str) -> str:
-        return f"coalesce(sum({value}) OVER ({window} ROWS BETWEEN {first} AND {last}), 0)"
+    within = Window.partitionBy(*keys, "_block").orderBy(*order)
+    across = Window.partitionBy(*keys).orderBy("_block")
 
-    # Per new column: its summary of one block, what the other blocks contribute, and its value.
-    plan: dict[str, tuple[str, str, str]] = {}
-    for sums, last in ((running, "CURRENT ROW"), (before, "1 PRECEDING"), (total, "UNBOUNDED FOLLOWING")):
+    outputs = {}
+    for sums, frame in ((running, _SO_FAR), (before, _EARLIER), (total, _ALL)):
         for name, value in (sums or {}).items():
-            carried = sum_over(name, across, "UNBOUNDED PRECEDING", "1 PRECEDING")
-            if last == "UNBOUNDED FOLLOWING":
-                carried += " + " + sum_over(name, across, "1 FOLLOWING", last)
-            local = sum_over(value, within, "UNBOUNDED PRECEDING", last)
-            plan[name] = (f"sum({value})", carried, f"{local} + coalesce(_carried_{name}, 0)")
-    for neighbours, edge, shift in ((previous, "max_by", "lag"), (following, "min_by", "lead")):
+            outputs[name] = _sum(name, F.expr(value), frame, within, across)
+    for neighbours, back in ((previous, 1), (following, -1)):
         for name, value in (neighbours or {}).items():
-            local = f"IF({shift}(true) OVER ({within}), {shift}({value}) OVER ({within}), _carried_{name})"
-            plan[name] = (f"{edge}({value}, {position})", f"{shift}({name}) OVER ({across})", local)
+            outputs[name] = _neighbour(name, F.expr(value), back, position, within, across)
 
     # Both broadcasts are bounded by the settings alone: `blocks` cuts make at most twice as many blocks.
     cuts = F.broadcast(_cuts(df, stored_rows, keys, position, blocks))
     carry = (
         _with_block(df.join(cuts, list(keys)), position, blocks)
         .groupBy(*keys, "_block")
-        .agg(*(F.expr(f"{summary} AS {name}") for name, (summary, _, _) in plan.items()))
-        .selectExpr(*keys, "_block", *(f"{carried} AS _carried_{name}" for name, (_, carried, _) in plan.items()))
+        .agg(*(output.summary.alias(name) for name, output in outputs.items()))
+        .select(*keys, "_block", *(output.carried.alias(f"_carried_{name}") for name, output in outputs.items()))
     )
     return (
         _with_block(df.join(cuts, list(keys), "left"), position, blocks)
         .join(F.broadcast(carry), [*keys, "_block"], "left")
-        .selectExpr(*df.columns, *(f"{value} AS {name}" for name, (_, _, value) in plan.items()))
+        .select(*df.columns, *(output.value.alias(name) for name, output in outputs.items()))
     )
 
 

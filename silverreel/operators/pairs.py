@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverreel.operators.skew import attach
@@ -24,13 +24,17 @@ def label_pairs(df: DataFrame, labels: str, amount: str) -> DataFrame:
         F.count("*").alias("rows"), F.count(amount).alias("amounts"), F.sum(amount).alias("total")
     )
     # Pairing each label with itself as well yields its own figures in the same aggregation.
-    alone = [f"max(IF(a = b, {name}, NULL)) OVER (PARTITION BY {side}) AS {name}_{side}" for side in "ab" for name in figures]
+    alone = {
+        f"{name}_{side}": F.max(F.when(F.col("a") == F.col("b"), F.col(name))).over(Window.partitionBy(side))
+        for side in "ab"
+        for name in figures
+    }
     return (
         combinations.selectExpr("*", "posexplode(labels) AS (earlier, a)")
         .selectExpr("a", "explode(slice(labels, earlier + 1, size(labels))) AS b", *figures)
         .groupBy("a", "b")
         .agg(*(F.sum(name).alias(name) for name in figures))
-        .selectExpr("*", *alone)
+        .withColumns(alone)
         .where("a < b")
     )
 

@@ -18,6 +18,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from silverreel.operators.graph import connected_components
 from silverreel.operators.ranking import top_per_group
 from silverreel.operators.skew import attach, hot_keys, materialize_sizes, salted_join
 from silverreel.workspace import materialize, materialize_measured
@@ -74,7 +75,9 @@ def _candidates(families: DataFrame, threshold: Fraction, set_count: int, min_si
     bands = ", ".join(f"struct({low}, {high}, {longest})" for low, high, longest in _LONGEST_SIGNATURE)
     banded = families.selectExpr("*", f"inline(array({bands})) AS (low, high, longest)")
 
-    as_smaller = banded.where("size BETWEEN low AND high").selectExpr("*", f"{_at_least(2 * overlap, 'size')} AS needed")
+    as_smaller = banded.where("size BETWEEN low AND high").selectExpr(
+        "*", f"{_at_least(2 * overlap, 'size')} AS needed"
+    )
     smallest_partner = f"greatest(low, {min_size}, {_at_least(threshold, 'size')})"
     as_larger = banded.where(f"{smallest_partner} <= least(high, size)").selectExpr(
         "*", f"{_at_least(overlap, f'size + {smallest_partner}')} AS needed"
@@ -82,7 +85,8 @@ def _candidates(families: DataFrame, threshold: Fraction, set_count: int, min_si
     smaller = _signatures(as_smaller, set_count, depth, rare).toDF("signature", "other_id", "other_size", "other_reach")
     # Tokens that go together can still make a signature common. A sample shows which to spread.
     sample = as_larger.where(F.abs(F.xxhash64("id") / 2.0**63) < 1 / _SKEW_SAMPLE)
-    sizes = _signatures(sample, set_count, depth, rare).groupBy("signature").agg(F.expr(f"count(*) * {_SKEW_SAMPLE} AS sets"))
+    estimate = (F.count("*") * _SKEW_SAMPLE).alias("sets")
+    sizes = _signatures(sample, set_count, depth, rare).groupBy("signature").agg(estimate)
     larger = _signatures(as_larger, set_count, depth, rare)
     return (
         salted_join(larger, smaller.hint("merge"), ["signature"], hot_keys(sizes, ["signature"], "sets"))
@@ -112,8 +116,9 @@ def _similar_families(sets: DataFrame, threshold: Fraction, min_size: int, rare:
         members.groupBy("family", "size", "tokens", "counts").agg(F.min("id").alias("id"), F.count("*").alias("sets")),
         ["family"],
         "sets",
+        fan_out=True,
     )
-    others = families.selectExpr("id AS other_id", "family AS other_family", "size AS other_size", "tokens AS other_tokens")
+    others = families.select(*(F.col(name).alias(f"other_{name}") for name in ("id", "family", "size", "tokens")))
     between = (
         _candidates(families, threshold, set_count, min_size, rare)
         .join(families, "id")
@@ -146,6 +151,23 @@ def similar_pairs(sets: DataFrame, threshold: Fraction, min_size: int = 1, rare:
     )
 
 
+def similar_clusters(sets: DataFrame, threshold: Fraction, min_size: int = 1, rare: int = RARE_SIGNATURE) -> DataFrame:
+    """Each set's ``id`` with its ``cluster``, the smallest id that a chain of similar sets leads to.
+
+    Sets without a similar one are left out. Only families are linked, so copies are never paired.
+    """
+    found = _similar_families(sets, threshold, min_size, rare)
+    named = found.members.groupBy("family").agg(F.min("id").alias("node"))
+    links = (
+        found.pairs.join(named, "family")
+        .join(named.toDF("other_family", "other_node"), "other_family")
+        .select(F.struct("node", "other_node").alias("group"), F.array_distinct(F.array("node", "other_node")))
+        .toDF("group", "nodes")
+    )
+    clusters = connected_components(links).join(named, "node").select("family", F.col("component").alias("cluster"))
+    return salted_join(found.members, clusters, ["family"], found.hot).select("id", "cluster")
+
+
 def nearest_sets(
     sets: DataFrame, k: int, threshold: Fraction, min_size: int = 1, rare: int = RARE_SIGNATURE
 ) -> DataFrame:
@@ -155,7 +177,9 @@ def nearest_sets(
     work for a family of copies grows with its size instead of its square.
     """
     found = _similar_families(sets, threshold, min_size, rare)
-    leaders = top_per_group(found.members, ["family"], ["id"], k + 1).selectExpr("family AS other_family", "id AS other_id")
+    leaders = top_per_group(found.members, ["family"], ["id"], k + 1).selectExpr(
+        "family AS other_family", "id AS other_id"
+    )
     both_ways = found.pairs.selectExpr(
         "shared", "similarity", "stack(2, family, other_family, true, other_family, family, family != other_family)"
     ).toDF("shared", "similarity", "family", "other_family", "wanted")

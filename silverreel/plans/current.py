@@ -1,12 +1,17 @@
-"""The newest version of every film: the starting point of the gold layer.
+"""The newest version of every film: the starting point of reports, marts, networks and models.
 
-Callers name just what they need. Lists are parsed and reduced before the one shuffle, so the JSON
-text never crosses the network. Both results are partitioned by ``movie_id`` and join without
-another shuffle.
+Those jobs take a ``catalogue_dir`` and name just the facts and list fields they need. The folder is
+
+* bronze, whose lists are then parsed and reduced before the one shuffle, so that no JSON text
+  crosses the network and movies and credits come out partitioned alike; or
+* a snapshot kept by ``catalogue_snapshot``, of which single nested columns are read, with nothing
+  left to parse or deduplicate. That is the cheaper way to run many jobs on the same day.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,87 +19,94 @@ from silverreel.functions.json_lists import distinct_values, parse_list
 from silverreel.functions.measures import known_amount
 from silverreel.operators.conform import conform
 from silverreel.operators.ranking import newest
-from silverreel.schemas import CREDITS, LISTS, MOVIE_FACTS, MOVIES, UNKNOWN_CODE, UNKNOWN_ID
+from silverreel.schemas import CREDITS, LISTS, MOVIE_FACTS, MOVIES, UNKNOWN_CODE, UNKNOWN_ID, Dataset
 from silverreel.sources.bronze import read_bronze
+from silverreel.sources.tables import Table
 
 DIRECTOR = "Director"
 
+# Makes a column from the rows of bronze or of a snapshot, whichever it is given.
+Derived = Callable[[DataFrame], Column]
 
-def _named(columns: dict[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
 
+def elements(list_name: str, *fields: str) -> Derived:
+    """The elements of a list with the given fields, repeats included."""
+    spec = LISTS[list_name]
 
-def newest_films(bronze_movies: DataFrame, *facts: str, **derived: Column) -> DataFrame:
-    """One row per film: ``movie_id``, ``export_seq``, the typed ``facts`` and the ``derived`` columns.
+    def of(rows: DataFrame) -> Column:
+        if dict(rows.dtypes).get(spec.name, "").startswith("array"):
+            return F.arrays_zip(*(rows[spec.name][name].alias(name) for name in fields))
+        return parse_list(spec.column, {name: spec.delivered_fields[name] for name in fields})
 
-    Budget and revenue are null unless known, that is finite and above 0.
-    """
-    rows = bronze_movies.select(F.expr("try_cast(id AS bigint) AS movie_id"), "export_seq", *facts, *_named(derived))
-    latest = newest(conform(rows, {name: MOVIE_FACTS[name] for name in facts}), "movie_id", "export_seq")
-    amounts = {name: known_amount(latest[name]) for name in ("budget", "revenue") if name in facts}
-    return latest.withColumns(amounts) if amounts else latest
+    return of
 
 
-def current_films(spark: SparkSession, bronze_dir: str, *facts: str, **derived: Column) -> DataFrame:
-    """``newest_films`` of the stored bronze movies, without ``export_seq``."""
-    return newest_films(read_bronze(spark, bronze_dir, MOVIES.name), *facts, **derived).drop("export_seq")
+def _distinct(list_name: str, field: str, ignoring: str | int | None = None) -> Derived:
+    return lambda rows: distinct_values(elements(list_name, field)(rows)[field], ignoring)
 
 
-def current_credits(spark: SparkSession, bronze_dir: str, *columns: str, **derived: Column) -> DataFrame:
-    """One row per film of the stored bronze credits: ``movie_id``, ``columns`` and the ``derived`` ones."""
-    rows = read_bronze(spark, bronze_dir, CREDITS.name).select(
-        F.expr("try_cast(movie_id AS bigint) AS movie_id"), "export_seq", *columns, *_named(derived)
-    )
-    return newest(rows, "movie_id", "export_seq").drop("export_seq")
+# The different values of one field per film, as arrays that are never null and hold no null.
+genre_names = _distinct("genres", "name")
+keyword_ids = _distinct("keywords", "id", UNKNOWN_ID)
+company_ids = _distinct("production_companies", "id", UNKNOWN_ID)
+country_codes = _distinct("production_countries", "iso_3166_1", UNKNOWN_CODE)
+cast_ids = _distinct("cast", "id")
+crew_ids = _distinct("crew", "id")
 
 
-def directed_films(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """One row per film and ``director_id``, with the ``team``: everyone else in the film's crew."""
-    crews = current_credits(spark, bronze_dir, crew=elements("crew", "id", "job"))
-    return crews.withColumn("director_id", F.explode(director_ids("crew"))).selectExpr(
-        "movie_id", "director_id", "array_except(crew.id, array(director_id, NULL)) AS team"
-    )
+def people_ids(rows: DataFrame) -> Column:
+    """The different people of cast and crew together."""
+    return F.array_union(cast_ids(rows), crew_ids(rows))
 
 
 def director_ids(crew: str) -> Column:
     """The different directors in a column of crew elements with ``id`` and ``job``."""
-    return F.expr(f"array_except(filter({crew}, person -> person.job = '{DIRECTOR}').id, array(NULL))")
-
-
-def elements(list_name: str, *fields: str) -> Column:
-    """The elements of a bronze list with the given fields, repeats and nulls included."""
-    spec = LISTS[list_name]
-    return parse_list(spec.column, {name: spec.delivered_fields[name] for name in fields})
-
-
-def _values(list_name: str, field: str, ignoring: str | int | None = None) -> Column:
-    spec = LISTS[list_name]
-    return distinct_values(spec.column, field, spec.fields[field], ignoring)
+    return distinct_values(F.filter(crew, lambda person: person.job == DIRECTOR)["id"])
 
 
-def genre_names() -> Column:
-    return _values("genres", "name")
+def snapshot_table(spark: SparkSession, snapshot_dir: str, dataset: Dataset) -> Table:
+    """Where a snapshot keeps the newest rows of a dataset."""
+    return Table(spark, f"{snapshot_dir}/snapshot_{dataset.name}")
 
 
-def keyword_ids() -> Column:
-    return _values("keywords", "id", UNKNOWN_ID)
+def _select(rows: DataFrame, film_id: str, facts: Sequence[str], derived: Mapping[str, Derived]) -> DataFrame:
+    columns = [make(rows).alias(name) for name, make in derived.items()]
+    chosen = rows.select(F.expr(f"try_cast({film_id} AS bigint) AS movie_id"), "export_seq", *facts, *columns)
+    return conform(chosen, {name: MOVIE_FACTS[name] for name in facts if name in MOVIE_FACTS})
 
 
-def company_ids() -> Column:
-    return _values("production_companies", "id", UNKNOWN_ID)
+def newest_rows(bronze: DataFrame, dataset: Dataset, *facts: str, **derived: Derived) -> DataFrame:
+    """One row per film of some bronze rows: ``movie_id``, ``export_seq``, the typed ``facts`` and ``derived``."""
+    return newest(_select(bronze, dataset.id_column, facts, derived), "movie_id", "export_seq")
 
 
-def country_codes() -> Column:
-    return _values("production_countries", "iso_3166_1", UNKNOWN_CODE)
+def current_rows(
+    spark: SparkSession, catalogue_dir: str, dataset: Dataset, *facts: str, **derived: Derived
+) -> DataFrame:
+    """One row per film of a dataset: ``movie_id``, the ``facts`` as silver types them, and ``derived``."""
+    snapshot = snapshot_table(spark, catalogue_dir, dataset)
+    if snapshot.exists():
+        rows = _select(snapshot.read(), "movie_id", facts, derived)
+    else:
+        rows = newest_rows(read_bronze(spark, catalogue_dir, dataset.name), dataset, *facts, **derived)
+    return rows.drop("export_seq")
 
 
-def cast_ids() -> Column:
-    return _values("cast", "id")
+def current_films(spark: SparkSession, catalogue_dir: str, *facts: str, **derived: Derived) -> DataFrame:
+    """The current movies rows. Budget and revenue are null unless known, that is finite and above 0."""
+    films = current_rows(spark, catalogue_dir, MOVIES, *facts, **derived)
+    amounts = {name: known_amount(name) for name in ("budget", "revenue") if name in facts}
+    return films.withColumns(amounts) if amounts else films
 
 
-def crew_ids() -> Column:
-    return _values("crew", "id")
+def current_credits(spark: SparkSession, catalogue_dir: str, *facts: str, **derived: Derived) -> DataFrame:
+    """The current credits rows."""
+    return current_rows(spark, catalogue_dir, CREDITS, *facts, **derived)
 
 
-def people_ids() -> Column:
-    return F.array_union(cast_ids(), crew_ids())
+def directed_films(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """One row per film and ``director_id``, with the ``team``: everyone else in the film's crew."""
+    crews = current_credits(spark, catalogue_dir, crew=elements("crew", "id", "job"))
+    return crews.withColumn("director_id", F.explode(director_ids("crew"))).selectExpr(
+        "movie_id", "director_id", "array_except(crew.id, array(director_id, NULL)) AS team"
+    )

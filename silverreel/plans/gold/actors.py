@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverreel.operators.pairs import repeat_meetings
@@ -11,12 +11,15 @@ from silverreel.plans.current import cast_ids, current_credits, current_films, e
 from silverreel.workspace import materialize
 
 
-def top_grossing_for_actor(spark: SparkSession, bronze_dir: str, name: str = "Orvane Teskalind") -> DataFrame:
+def top_grossing_for_actor(spark: SparkSession, catalogue_dir: str, name: str = "Orvane Teskalind") -> DataFrame:
     """The highest-grossing film whose cast holds exactly this ``name``; no row if there is none."""
-    stars = F.array_contains(elements("cast", "name")["name"], name)
-    starring = current_credits(spark, bronze_dir, stars=stars).where("stars")
+
+    def stars(rows: DataFrame) -> Column:
+        return F.array_contains(elements("cast", "name")(rows)["name"], name)
+
+    starring = current_credits(spark, catalogue_dir, stars=stars).where("stars")
     return (
-        current_films(spark, bronze_dir, "title", "release_date", "revenue")
+        current_films(spark, catalogue_dir, "title", "release_date", "revenue")
         .where("revenue IS NOT NULL")
         .join(starring, "movie_id", "semi")
         .orderBy(F.desc("revenue"), "movie_id")
@@ -24,11 +27,11 @@ def top_grossing_for_actor(spark: SparkSession, bronze_dir: str, name: str = "Or
     )
 
 
-def top_grossing_per_actor(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def top_grossing_per_actor(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """Every actor's total box office and highest-grossing film, over the films with known revenue."""
-    films = current_films(spark, bronze_dir, "title", "revenue").where("revenue IS NOT NULL")
+    films = current_films(spark, catalogue_dir, "title", "revenue").where("revenue IS NOT NULL")
     roles = (
-        current_credits(spark, bronze_dir, roles=elements("cast", "id", "name"))
+        current_credits(spark, catalogue_dir, roles=elements("cast", "id", "name"))
         .selectExpr("movie_id", "inline(roles) AS (person_id, name)")
         .where("person_id IS NOT NULL")
         .groupBy("movie_id", "person_id")
@@ -46,10 +49,10 @@ def top_grossing_per_actor(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
 
 
-def costar_pairs(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def costar_pairs(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """Pairs of actors who share at least two films, with the revenue and the time span of those films."""
-    casts = current_credits(spark, bronze_dir, actors=cast_ids())
-    films = current_films(spark, bronze_dir, "release_date", "revenue")
+    casts = current_credits(spark, catalogue_dir, actors=cast_ids)
+    films = current_films(spark, catalogue_dir, "release_date", "revenue")
     return (
         repeat_meetings(casts, "movie_id", "actors", films)
         .groupBy(F.col("a").alias("person_a"), F.col("b").alias("person_b"))
@@ -63,20 +66,19 @@ def costar_pairs(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
 
 
-def cast_track_record(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def cast_track_record(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """A film's star power at release, from the mean revenue of each actor's strictly earlier films."""
-    films = current_films(spark, bronze_dir, "release_date", "revenue").where("release_date IS NOT NULL")
-    roles = (
-        materialize(current_credits(spark, bronze_dir, actors=cast_ids()).join(films, "movie_id"))
-        .select("movie_id", "release_date", "revenue", F.explode("actors").alias("person_id"))
-    )
+    films = current_films(spark, catalogue_dir, "release_date", "revenue").where("release_date IS NOT NULL")
+    casts = materialize(current_credits(spark, catalogue_dir, actors=cast_ids).join(films, "movie_id"))
+    roles = casts.select("movie_id", "release_date", "revenue", F.explode("actors").alias("person_id"))
     # Adding up per day first limits even the busiest actor's window to the days of the calendar.
     earlier_days = Window.partitionBy("person_id").orderBy("release_date").rowsBetween(Window.unboundedPreceding, -1)
+    record = F.try_divide(F.sum("earned").over(earlier_days), F.sum("known").over(earlier_days))
     day = ["person_id", "release_date"]
     records = (
         roles.groupBy(*day)
         .agg(F.count("*").alias("roles"), F.count("revenue").alias("known"), F.sum("revenue").alias("earned"))
-        .select(*day, "roles", F.try_divide(F.sum("earned").over(earlier_days), F.sum("known").over(earlier_days)).alias("record"))
+        .select(*day, "roles", record.alias("record"))
     )
     return (
         attach(roles.drop("revenue"), records, day, "roles")

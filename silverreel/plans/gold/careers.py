@@ -8,47 +8,47 @@ from pyspark.sql import functions as F
 from silverreel.functions.measures import decade
 from silverreel.operators.ordered import scan_groups
 from silverreel.operators.skew import attach
-from silverreel.plans.current import DIRECTOR, current_credits, current_films, elements
+from silverreel.plans.current import DIRECTOR, crew_ids, current_credits, current_films, elements
 
 CAST_DEPARTMENT = "Acting"
 
 
-def crew_career(spark: SparkSession, bronze_dir: str, name: str | None = None) -> DataFrame:
+def _crew_rows(credits: DataFrame) -> DataFrame:
+    """One row per element of ``crew`` that names a person."""
+    rows = credits.select("*", F.inline("crew")).drop("crew")
+    return rows.withColumnRenamed("id", "person_id").where("person_id IS NOT NULL")
+
+
+def crew_career(spark: SparkSession, catalogue_dir: str, name: str | None = None) -> DataFrame:
     """Every crew member's films in release order, one row per department and job.
 
     With ``name``, just the careers of the people who were ever credited under that name.
     """
-    credited = (
-        current_credits(spark, bronze_dir, "title", crew=elements("crew", "id", "name", "department", "job"))
-        .selectExpr("movie_id", "title", "inline(crew) AS (person_id, name, department, job)")
-        .where("person_id IS NOT NULL")
-    )
+    credits = current_credits(spark, catalogue_dir, "title", crew=elements("crew", "id", "name", "department", "job"))
+    credited = _crew_rows(credits.join(current_films(spark, catalogue_dir, "release_date"), "movie_id", "left"))
     if name is not None:
-        people = credited.groupBy("person_id").agg(F.count("*").alias("jobs"), F.some(F.col("name") == name).alias("named"))
-        credited = attach(credited, people.where("named"), ["person_id"], "jobs", "semi")
-    engagement = ["movie_id", "title", "person_id"]
-    engagements = (
-        credited.groupBy(*engagement, "department", "job")
-        .agg(F.min("name").alias("name"))
-        .groupBy(*engagement)
-        .agg(F.collect_list(F.struct("name", "department", "job")).alias("roles"))
-        .join(current_films(spark, bronze_dir, "release_date"), "movie_id", "left")
-        .withColumn("undated", F.isnull("release_date"))
+        named = F.some(F.col("name") == name).alias("named")
+        people = credited.groupBy("person_id").agg(F.count("*").alias("jobs"), named).where("named")
+        credited = attach(credited, people, ["person_id"], "jobs", "semi")
+
+    # One sort within each film both drops repeated roles and finds the row that counts the film.
+    on_film = Window.partitionBy("movie_id", "person_id").orderBy("department", "job", F.asc_nulls_last("name"))
+    role = F.struct("department", "job")
+    roles = (
+        credited.withColumn("role_before", F.lag(role).over(on_film))
+        .where(~role.eqNullSafe(F.col("role_before")))
+        .withColumns({"opens_film": F.isnull("role_before").cast("int"), "undated": F.isnull("release_date")})
+        .drop("role_before")
     )
-    return (
-        scan_groups(engagements, ["person_id"], ["undated", "release_date", "movie_id"], running={"film_no": "1"})
-        .select("*", F.inline("roles"))
-        .selectExpr("person_id", "name", "int(film_no) AS film_no", "movie_id", "title", "release_date", "department", "job")
+    in_order = ["undated", "release_date", "movie_id", "department", "job"]
+    return scan_groups(roles, ["person_id"], in_order, running={"film_no": "opens_film"}).selectExpr(
+        "person_id", "name", "int(film_no) AS film_no", "movie_id", "title", "release_date", "department", "job"
     )
 
 
-def crew_career_summary(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def crew_career_summary(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """One row per crew member: films, main job, first and last release, longest break and first film directed."""
-    credited = (
-        current_credits(spark, bronze_dir, crew=elements("crew", "id", "job"))
-        .selectExpr("movie_id", "inline(crew) AS (person_id, job)")
-        .where("person_id IS NOT NULL")
-    )
+    credited = _crew_rows(current_credits(spark, catalogue_dir, crew=elements("crew", "id", "job")))
     jobs = (
         credited.where("job IS NOT NULL")
         .distinct()
@@ -59,43 +59,72 @@ def crew_career_summary(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
     # Adding up per day first limits even the busiest person's window to the days of the calendar.
     day_before = F.lag("release_date").over(Window.partitionBy("person_id").orderBy("release_date"))
+    same_day = F.when(F.col("films") > 1, F.col("release_date"))
     spans = (
         credited.groupBy("movie_id", "person_id")
         .agg(F.some(F.col("job") == DIRECTOR).alias("directed"))
-        .join(current_films(spark, bronze_dir, "release_date"), "movie_id", "left")
+        .join(current_films(spark, catalogue_dir, "release_date"), "movie_id", "left")
         .groupBy("person_id", "release_date")
         .agg(F.count("*").alias("films"), F.some("directed").alias("directed"))
-        .withColumn("pause", F.datediff("release_date", F.coalesce(day_before, F.expr("IF(films > 1, release_date, NULL)"))))
+        .withColumn("pause", F.datediff("release_date", F.coalesce(day_before, same_day)))
         .groupBy("person_id")
         .agg(
-            F.expr("sum(films) AS films"),
-            F.expr("min(release_date) AS first_release"),
-            F.expr("max(release_date) AS last_release"),
-            F.expr("max(pause) AS longest_break_days"),
+            F.sum("films").alias("films"),
+            F.min("release_date").alias("first_release"),
+            F.max("release_date").alias("last_release"),
+            F.max("pause").alias("longest_break_days"),
             F.expr("min(release_date) FILTER (WHERE directed) AS first_directed"),
         )
     )
+    dates = ("first_release", "last_release", "longest_break_days", "first_directed")
+    return spans.join(jobs, "person_id", "left").fillna({"jobs": 0}).select(
+        "person_id", "films", "jobs", "main_job", *dates
+    )
+
+
+def crew_cohort_retention(spark: SparkSession, catalogue_dir: str, step_years: int = 5) -> DataFrame:
+    """How long crew members stay in the trade, by the decade of their first film.
+
+    For every ``step_years`` after the debut: the ``observed`` people, whose debut lies at least that
+    far before the catalogue's last release year, and how many of them were ``still_working`` then
+    or later. Leaving out the others keeps young careers from passing for short ones.
+    """
+    dated = current_films(spark, catalogue_dir, "release_date").dropna()
+    # At most one row per pair of calendar years is left to be repeated for each step.
+    careers = (
+        current_credits(spark, catalogue_dir, crew=crew_ids)
+        .join(dated, "movie_id")
+        .select(F.explode("crew").alias("person_id"), "release_date")
+        .groupBy("person_id")
+        .agg(F.min("release_date").alias("debut"), F.max("release_date").alias("latest"))
+        .groupBy(F.trunc("debut", "year").alias("debut"), F.year("latest").alias("last_year"))
+        .count()
+    )
+    years_observed = F.col("catalogue_end") - F.year("debut")
+    lasted = F.col("last_year") - F.year("debut") >= F.col("years_after")
     return (
-        spans.join(jobs, "person_id", "left")
-        .fillna({"jobs": 0})
-        .select("person_id", "films", "jobs", "main_job", "first_release", "last_release", "longest_break_days", "first_directed")
+        careers.withColumn("catalogue_end", F.lit(careers.agg(F.max("last_year")).scalar()))
+        .withColumn("years_after", F.explode(F.sequence(F.lit(0), years_observed, F.lit(step_years))))
+        .groupBy(decade("debut").alias("debut_decade"), "years_after")
+        .agg(F.sum("count").alias("observed"), F.sum(F.col("count") * lasted.cast("int")).alias("still_working"))
+        .withColumn("retention", F.col("still_working") / F.col("observed"))
     )
 
 
-def gender_share_by_department(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def gender_share_by_department(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """The share of women among the credits of each department and decade; the cast is "Acting".
 
     A credit is one person in one department of one film. Its gender is unknown if the film's
     entries state none, or contradict each other.
     """
-    lists = current_credits(
-        spark, bronze_dir, roles=elements("cast", "id", "gender"), crew=elements("crew", "id", "gender", "department")
-    )
-    acting = f"transform(roles, role -> struct(role.id AS id, role.gender AS gender, '{CAST_DEPARTMENT}' AS department))"
-    decades = current_films(spark, bronze_dir, "release_date").select("movie_id", decade("release_date").alias("decade"))
+    lists = {"roles": elements("cast", "id", "gender"), "crew": elements("crew", "id", "gender", "department")}
+    acting = F.transform("roles", lambda role: role.withField("department", F.lit(CAST_DEPARTMENT)))
+    everyone = F.flatten(F.array_compact(F.array(acting, "crew")))
+    dated = current_films(spark, catalogue_dir, "release_date").dropna()
     return (
-        lists.join(decades.where("decade IS NOT NULL"), "movie_id")
-        .selectExpr("movie_id", "decade", f"inline(flatten(array_compact(array({acting}, crew))))")
+        current_credits(spark, catalogue_dir, **lists)
+        .join(dated, "movie_id")
+        .select("movie_id", decade("release_date").alias("decade"), F.inline(everyone))
         .where("id IS NOT NULL AND department IS NOT NULL")
         .groupBy("movie_id", "decade", "id", "department")
         .agg(F.expr("any(gender <=> 1) AS female"), F.expr("any(gender <=> 2) AS male"))

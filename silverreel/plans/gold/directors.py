@@ -1,4 +1,4 @@
-"""Whether directors keep their crews. A director's team on a film is everyone else in its crew."""
+"""Whether directors keep their people. A director's team on a film is everyone else in its crew."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from silverreel.operators.ordered import scan_groups
 from silverreel.operators.skew import attach
-from silverreel.plans.current import current_films, directed_films
-from silverreel.workspace import materialize_measured
+from silverreel.plans.current import cast_ids, current_credits, current_films, directed_films, director_ids, elements
+from silverreel.workspace import materialize, materialize_measured
 
 
 def collaborations(directed: DataFrame) -> DataFrame:
@@ -17,9 +17,9 @@ def collaborations(directed: DataFrame) -> DataFrame:
     return hires.groupBy("director_id", "member_id").agg(F.count("*").alias("shared_films"))
 
 
-def director_crew_pairs(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def director_crew_pairs(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """How often each crew member joins each director. A ``ratio`` of 1 means on every film."""
-    directed = directed_films(spark, bronze_dir)
+    directed = directed_films(spark, catalogue_dir)
     directors = directed.groupBy("director_id").agg(
         F.count("*").alias("director_films"), F.sum(F.size("team")).alias("hires")
     )
@@ -28,31 +28,32 @@ def director_crew_pairs(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
 
 
-def director_loyalty(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def director_loyalty(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """For directors of two or more films: how many crew members return, and how many are always there."""
     # The null member is on all of a director's films. It marks the level of "always" without a join.
-    directed = directed_films(spark, bronze_dir).withColumn("team", F.expr("array_append(team, NULL)"))
+    directed = directed_films(spark, catalogue_dir).withColumn("team", F.expr("array_append(team, NULL)"))
     return (
         collaborations(directed)
         .groupBy("director_id", "shared_films")
         .agg(F.count("member_id").alias("people"))
+        .withColumn("hires", F.col("people") * F.col("shared_films"))
         .groupBy("director_id")
         .agg(
             F.expr("max(shared_films) AS films"),
             F.expr("sum(people) AS members"),
             F.expr("sum(IF(shared_films > 1, people, 0)) AS returning_members"),
             F.expr("max_by(people, shared_films) AS constant_members"),
-            F.expr("try_divide(sum(IF(shared_films > 1, people * shared_films, 0)), sum(people * shared_films)) AS repeat_share"),
+            F.expr("try_divide(sum(IF(shared_films > 1, hires, 0)), sum(hires)) AS repeat_share"),
         )
         .where("films > 1")
         .withColumn("always_same", F.expr("members > 0 AND members = constant_members"))
     )
 
 
-def director_crew_turnover(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def director_crew_turnover(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """Film by film in release order, how much of a director's team was kept, brought back or new."""
-    dates = current_films(spark, bronze_dir, "release_date").where("release_date IS NOT NULL")
-    directed, measured = materialize_measured(directed_films(spark, bronze_dir).join(dates, "movie_id"))
+    dates = current_films(spark, catalogue_dir, "release_date").where("release_date IS NOT NULL")
+    directed, measured = materialize_measured(directed_films(spark, catalogue_dir).join(dates, "movie_id"))
     in_order = scan_groups(
         directed,
         ["director_id"],
@@ -89,3 +90,33 @@ def director_crew_turnover(spark: SparkSession, bronze_dir: str) -> DataFrame:
             "try_divide(kept, size_before) AS retention",
         )
     )
+
+
+def director_actor_partnerships(spark: SparkSession, catalogue_dir: str, min_films: int = 2) -> DataFrame:
+    """Actors whom a director casts again, and what the director's films earn with and without them."""
+    directed = materialize(
+        current_credits(spark, catalogue_dir, actors=cast_ids, crew=elements("crew", "id", "job"))
+        .join(current_films(spark, catalogue_dir, "revenue"), "movie_id", "left")
+        .select(F.explode(director_ids("crew")).alias("director_id"), "actors", "revenue")
+    )
+    directors = directed.groupBy("director_id").agg(
+        F.count("*").alias("director_films"),
+        F.count("revenue").alias("all_known"),
+        F.sum("revenue").alias("all_earned"),
+        F.sum(F.size("actors")).alias("roles"),
+    )
+    partners = (
+        directed.withColumn("actor_id", F.explode("actors"))
+        .where("actor_id != director_id")
+        .groupBy("director_id", "actor_id")
+        .agg(F.count("*").alias("shared_films"), F.count("revenue").alias("known"), F.sum("revenue").alias("earned"))
+        .where(F.col("shared_films") >= min_films)
+    )
+    return attach(partners, directors, ["director_id"], "roles").selectExpr(
+        "director_id",
+        "actor_id",
+        "shared_films",
+        "director_films",
+        "try_divide(earned, known) AS mean_revenue_together",
+        "try_divide(all_earned - coalesce(earned, 0), all_known - known) AS mean_revenue_apart",
+    )

@@ -17,15 +17,15 @@ PERCENTS = (10, 25, 50, 75, 90, 99)
 _HLL_PRECISION = 14
 
 
-def people_sketches(spark: SparkSession, bronze_dir: str, out_dir: str | None = None) -> DataFrame:
+def people_sketches(spark: SparkSession, catalogue_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a mergeable HyperLogLog sketch of the people of each genre and decade.
 
     ``films`` counts a film under each of its genres, ``first_genre_films`` under just one, so that
     the latter can be summed across genres.
     """
-    films = current_films(spark, bronze_dir, "release_date", genres=genre_names()).where("release_date IS NOT NULL")
+    films = current_films(spark, catalogue_dir, "release_date", genres=genre_names).where("release_date IS NOT NULL")
     sketches = (
-        current_credits(spark, bronze_dir, people=people_ids())
+        current_credits(spark, catalogue_dir, people=people_ids)
         .join(films.withColumn("decade", decade("release_date")), "movie_id")
         .selectExpr("decade", "people", "posexplode(genres) AS (genre_no, genre)")
         .selectExpr("decade", "genre", "genre_no", "posexplode(people) AS (person_no, person_id)")
@@ -39,10 +39,10 @@ def people_sketches(spark: SparkSession, bronze_dir: str, out_dir: str | None =
     return store(sketches, "people_sketches", out_dir)
 
 
-def approx_distinct_people(spark: SparkSession, bronze_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_distinct_people(spark: SparkSession, catalogue_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate the different people per genre and decade. The "ALL" totals merge the stored sketches."""
     return (
-        people_sketches(spark, bronze_dir, out_dir)
+        people_sketches(spark, catalogue_dir, out_dir)
         .withColumn("genre", F.expr("explode(array_union(array(genre), array('ALL')))"))
         .withColumn("decade", F.expr("explode(array(string(decade), 'ALL'))"))
         .groupBy("genre", "decade")
@@ -53,10 +53,10 @@ def approx_distinct_people(spark: SparkSession, bronze_dir: str, out_dir: str |
     )
 
 
-def approx_revenue_quantiles(spark: SparkSession, bronze_dir: str, accuracy: int = 2000) -> DataFrame:
+def approx_revenue_quantiles(spark: SparkSession, catalogue_dir: str, accuracy: int = 2000) -> DataFrame:
     """Quantiles of budget and revenue per decade and overall, off by at most 1 / ``accuracy`` in rank."""
     return (
-        current_films(spark, bronze_dir, "release_date", "budget", "revenue")
+        current_films(spark, catalogue_dir, "release_date", "budget", "revenue")
         .unpivot("release_date", ["budget", "revenue"], "measure", "amount")
         .dropna()
         .withColumn("decade", F.explode(F.array(decade("release_date").cast("string"), F.lit("ALL"))))
@@ -70,7 +70,7 @@ def approx_revenue_quantiles(spark: SparkSession, bronze_dir: str, accuracy: int
     )
 
 
-def approx_frequent_keywords(spark: SparkSession, bronze_dir: str, min_share: float = 0.005) -> DataFrame:
+def approx_frequent_keywords(spark: SparkSession, catalogue_dir: str, min_share: float = 0.005) -> DataFrame:
     """The keywords that make up ``min_share`` of all film-keyword pairs, from a frequent-items sketch.
 
     A sketch of m counters is off by at most 3.5 / m of the pairs. It is sized for less than a tenth
@@ -80,7 +80,7 @@ def approx_frequent_keywords(spark: SparkSession, bronze_dir: str, min_share: fl
     counters = math.ceil(40 / min_share)
     most_reported = math.ceil(1 / (0.8 * min_share))
     return (
-        current_films(spark, bronze_dir, keywords=keyword_ids())
+        current_films(spark, catalogue_dir, keywords=keyword_ids)
         .select(F.explode("keywords").alias("keyword"))
         .agg(F.expr(f"approx_top_k(keyword, {most_reported}, {counters}) AS top"), F.count("*").alias("total_pairs"))
         .selectExpr("inline(top) AS (keyword_id, estimated_films)", "total_pairs")

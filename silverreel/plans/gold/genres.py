@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverreel.operators.ordered import mark_middle
@@ -11,9 +11,9 @@ from silverreel.operators.ranking import top_per_group
 from silverreel.plans.current import current_films, genre_names
 
 
-def genre_revenue(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def genre_revenue(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """Per genre: its films, and the total, mean, exact median and maximum of their known revenues."""
-    films = current_films(spark, bronze_dir, "revenue", genres=genre_names())
+    films = current_films(spark, catalogue_dir, "revenue", genres=genre_names)
     by_genre = films.select(F.explode("genres").alias("genre"), "revenue", "movie_id")
     return (
         mark_middle(by_genre, ["genre"], "revenue", "movie_id")
@@ -29,32 +29,35 @@ def genre_revenue(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
 
 
-def genre_revenue_trend(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def genre_revenue_trend(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """Per genre and year: revenue, share of the year's box office, rank, growth and five-year total."""
     # The null genre stands for all films, each counted once. The windows see one row per genre and year.
     yearly = (
-        current_films(spark, bronze_dir, "release_date", "revenue", genres=genre_names())
+        current_films(spark, catalogue_dir, "release_date", "revenue", genres=genre_names)
         .where("release_date IS NOT NULL AND revenue IS NOT NULL AND size(genres) > 0")
         .selectExpr("explode(array_append(genres, NULL)) AS genre", "year(release_date) AS release_year", "revenue")
         .groupBy("genre", "release_year")
         .agg(F.count("*").alias("films"), F.sum("revenue").alias("revenue"))
     )
-    over_years = "PARTITION BY genre ORDER BY release_year RANGE BETWEEN"
+    same_year = Window.partitionBy("release_year")
+    over_years = Window.partitionBy("genre").orderBy("release_year")
+    revenue = F.col("revenue")
     return (
-        yearly.selectExpr("*", "revenue / max(IF(genre IS NULL, revenue, NULL)) OVER (PARTITION BY release_year) AS share")
+        yearly.withColumn("share", revenue / F.max(F.when(F.isnull("genre"), revenue)).over(same_year))
         .where("genre IS NOT NULL")
-        .selectExpr(
-            "*",
-            "rank() OVER (PARTITION BY release_year ORDER BY revenue DESC) AS year_rank",
-            f"revenue / sum(revenue) OVER ({over_years} 1 PRECEDING AND 1 PRECEDING) AS growth_factor",
-            f"sum(revenue) OVER ({over_years} 4 PRECEDING AND CURRENT ROW) AS five_year_revenue",
+        .withColumns(
+            {
+                "year_rank": F.rank().over(same_year.orderBy(revenue.desc())),
+                "growth_factor": revenue / F.sum(revenue).over(over_years.rangeBetween(-1, -1)),
+                "five_year_revenue": F.sum(revenue).over(over_years.rangeBetween(-4, 0)),
+            }
         )
     )
 
 
-def genre_pair_revenue(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def genre_pair_revenue(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """The mean revenue of films that mix two genres, next to that of films with only one of the two."""
-    films = current_films(spark, bronze_dir, "revenue", genres=genre_names()).where("revenue IS NOT NULL")
+    films = current_films(spark, catalogue_dir, "revenue", genres=genre_names).where("revenue IS NOT NULL")
     return label_pairs(films, "genres", "revenue").selectExpr(
         "a AS genre_a",
         "b AS genre_b",
@@ -65,12 +68,10 @@ def genre_pair_revenue(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
 
 
-def top_rated_per_genre(spark: SparkSession, bronze_dir: str, top: int = 10, prior_votes: int = 100) -> DataFrame:
+def top_rated_per_genre(spark: SparkSession, catalogue_dir: str, top: int = 10, prior_votes: int = 100) -> DataFrame:
     """Each genre's best-rated films. Ratings are pulled toward the overall mean by ``prior_votes`` made-up votes."""
-    rated = (
-        current_films(spark, bronze_dir, "title", "vote_average", "vote_count", genres=genre_names())
-        .where("vote_count > 0 AND vote_average BETWEEN 0 AND 10")
-    )
+    films = current_films(spark, catalogue_dir, "title", "vote_average", "vote_count", genres=genre_names)
+    rated = films.where("vote_count > 0 AND vote_average BETWEEN 0 AND 10")
     votes = F.col("vote_count").cast("double")
     mean_rating = rated.agg(F.avg("vote_average")).scalar()
     score = (votes * F.col("vote_average") + prior_votes * mean_rating) / (votes + prior_votes)

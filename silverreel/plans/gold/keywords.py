@@ -15,7 +15,7 @@ from silverreel.workspace import materialize_measured
 
 
 def genre_signature_keywords(
-    spark: SparkSession, bronze_dir: str, top: int = 10, min_films: int = 3, min_percent: int = 1
+    spark: SparkSession, catalogue_dir: str, top: int = 10, min_films: int = 3, min_percent: int = 1
 ) -> DataFrame:
     """Each genre's most typical keywords by lift: how much likelier the genre is given the keyword.
 
@@ -23,7 +23,7 @@ def genre_signature_keywords(
     """
     # A null genre or keyword stands for "any", so one aggregation yields the totals too.
     counts, measured = materialize_measured(
-        current_films(spark, bronze_dir, genres=genre_names(), keywords=keyword_ids())
+        current_films(spark, catalogue_dir, genres=genre_names, keywords=keyword_ids)
         .where("size(genres) > 0 AND size(keywords) > 0")
         .withColumn("genre", F.expr("explode(array_append(genres, NULL))"))
         .withColumn("keyword_id", F.expr("explode(array_append(keywords, NULL))"))
@@ -48,10 +48,10 @@ def genre_signature_keywords(
 
 
 def frequent_tag_sets(
-    spark: SparkSession, bronze_dir: str, min_share: float = 0.005, min_films: int = 5, max_tags: int = 4
+    spark: SparkSession, catalogue_dir: str, min_share: float = 0.005, min_films: int = 5, max_tags: int = 4
 ) -> DataFrame:
     """Combinations of genres ("g:") and keywords ("k:") that recur, with the mean revenue of their films."""
-    tagged = current_films(spark, bronze_dir, "revenue", genres=genre_names(), keywords=keyword_ids()).selectExpr(
+    tagged = current_films(spark, catalogue_dir, "revenue", genres=genre_names, keywords=keyword_ids).selectExpr(
         "revenue", "concat(transform(genres, name -> 'g:' || name), transform(keywords, id -> 'k:' || id)) AS tags"
     )
     return frequent_sets(tagged, "tags", "revenue", Fraction(str(min_share)), min_films, max_tags).selectExpr(

@@ -5,27 +5,64 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from silverreel.operators.similarity import nearest_sets, similar_pairs
+from silverreel.operators.ordered import scan_groups
+from silverreel.operators.similarity import nearest_sets, similar_clusters, similar_pairs
 from silverreel.plans.current import cast_ids, current_credits, current_films, keyword_ids
 
 
 def similar_movies(
-    spark: SparkSession, bronze_dir: str, top: int = 5, min_similarity: float = 0.5, min_keywords: int = 5
+    spark: SparkSession, catalogue_dir: str, top: int = 5, min_similarity: float = 0.5, min_keywords: int = 5
 ) -> DataFrame:
     """For each film, exactly those ``top`` films whose keywords overlap most with its own (Jaccard)."""
-    sets = current_films(spark, bronze_dir, tokens=keyword_ids()).withColumnRenamed("movie_id", "id")
+    sets = current_films(spark, catalogue_dir, tokens=keyword_ids).withColumnRenamed("movie_id", "id")
     return nearest_sets(sets, top, Fraction(str(min_similarity)), min_keywords).selectExpr(
         "id AS movie_id", "place", "other_id AS similar_id", "shared AS shared_keywords", "similarity"
     )
 
 
-def shared_casts(spark: SparkSession, bronze_dir: str, min_similarity: float = 0.5, min_actors: int = 5) -> DataFrame:
+def _casts(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return current_credits(spark, catalogue_dir, tokens=cast_ids).withColumnRenamed("movie_id", "id")
+
+
+def shared_casts(
+    spark: SparkSession, catalogue_dir: str, min_similarity: float = 0.5, min_actors: int = 5
+) -> DataFrame:
     """Pairs of films with largely the same cast, such as sequels and double entries.
 
     Most actors are rare, so the exact search has few candidates and hashing would only add misses.
     """
-    sets = current_credits(spark, bronze_dir, tokens=cast_ids()).withColumnRenamed("movie_id", "id")
-    return similar_pairs(sets, Fraction(str(min_similarity)), min_actors).selectExpr(
+    return similar_pairs(_casts(spark, catalogue_dir), Fraction(str(min_similarity)), min_actors).selectExpr(
         "id AS movie_a", "other_id AS movie_b", "shared AS shared_actors", "similarity"
     )
+
+
+def film_series(spark: SparkSession, catalogue_dir: str, min_similarity: float = 0.5, min_actors: int = 5) -> DataFrame:
+    """Series of films, found by chains of shared casts, and how each part earns against the one before.
+
+    A series is named after its smallest film id. Its parts are numbered by release, undated ones last.
+    """
+    parts = (
+        similar_clusters(_casts(spark, catalogue_dir), Fraction(str(min_similarity)), min_actors)
+        .toDF("movie_id", "series_id")
+        .join(current_films(spark, catalogue_dir, "title", "release_date", "revenue"), "movie_id", "left")
+        .withColumn("undated", F.isnull("release_date"))
+    )
+    return scan_groups(
+        parts,
+        ["series_id"],
+        ["undated", "release_date", "movie_id"],
+        running={"part_no": "1"},
+        total={"films": "1"},
+        previous={"revenue_before": "revenue"},
+    ).selectExpr(
+        "series_id",
+        "films",
+        "int(part_no) AS part_no",
+        "movie_id",
+        "title",
+        "release_date",
+        "revenue",
+        "revenue / revenue_before AS against_previous",
+    )

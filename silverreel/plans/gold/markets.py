@@ -9,21 +9,22 @@ from silverreel.functions.measures import decade
 from silverreel.operators.ordered import mark_middle
 from silverreel.operators.pairs import label_pairs
 from silverreel.operators.ranking import preferred_names
-from silverreel.plans.current import country_codes, current_films, elements
+from silverreel.plans.current import Derived, country_codes, current_films, elements
 from silverreel.schemas import LISTS, UNKNOWN_CODE, UNKNOWN_ID
 from silverreel.workspace import materialize
 
 
-def company_returns(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def company_returns(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """Whether each production company earns back its budgets, over its films with known budget and revenue."""
-    films = materialize(
-        current_films(spark, bronze_dir, "budget", "revenue", companies=elements("production_companies", "id", "name"))
-    )
+    companies = elements("production_companies", "id", "name")
+    films = materialize(current_films(spark, catalogue_dir, "budget", "revenue", companies=companies))
     is_company = F.col("company_id") != UNKNOWN_ID
-    names = preferred_names(films.selectExpr("inline(companies) AS (company_id, name)").where(is_company), ["company_id"])
-    stakes = films.selectExpr(
-        "explode(array_distinct(companies.id)) AS company_id", "movie_id", "budget", "revenue", "revenue / budget AS multiple"
-    ).where(is_company)
+    mentions = films.select(F.inline("companies").alias("company_id", "name")).where(is_company)
+    stakes = (
+        films.withColumn("company_id", F.explode(F.array_distinct("companies.id")))
+        .where(is_company)
+        .selectExpr("company_id", "movie_id", "budget", "revenue", "revenue / budget AS multiple")
+    )
     returns = (
         mark_middle(stakes, ["company_id"], "multiple", "movie_id")
         .groupBy("company_id")
@@ -36,12 +37,12 @@ def company_returns(spark: SparkSession, bronze_dir: str) -> DataFrame:
             F.expr("avg(int(revenue > budget)) AS profitable_share"),
         )
     )
-    return names.select("company_id", "name").join(returns, "company_id")
+    return preferred_names(mentions, ["company_id"]).select("company_id", "name").join(returns, "company_id")
 
 
-def country_coproductions(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def country_coproductions(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """Pairs of countries that produce together: shared films, their revenue, and their share of either's films."""
-    films = current_films(spark, bronze_dir, "revenue", countries=country_codes())
+    films = current_films(spark, catalogue_dir, "revenue", countries=country_codes)
     return label_pairs(films, "countries", "revenue").selectExpr(
         "a AS country_a",
         "b AS country_b",
@@ -51,32 +52,27 @@ def country_coproductions(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
 
 
-def language_country_cube(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def language_country_cube(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """Films and revenue by spoken language, production country and decade, with "ALL" for every subtotal.
 
     A film counts once per row. SQL's CUBE over the flat tables would count it once per language
     and country in the subtotals.
     """
 
-    def codes(list_name: str) -> Column:
+    def codes(list_name: str) -> Derived:
         key = LISTS[list_name].key
-        filled = F.transform(elements(list_name, key), lambda element: F.coalesce(element[key], F.lit(UNKNOWN_CODE)))
-        return F.sort_array(filled)
+        return lambda rows: F.sort_array(elements(list_name, key)(rows)[key])
 
     def each_and_all(column: str) -> Column:
-        return F.expr(f"explode(array_union(IF(size({column}) > 0, {column}, array('{UNKNOWN_CODE}')), array('ALL')))")
+        stated = F.when(F.size(column) > 0, F.col(column)).otherwise(F.array(F.lit(None)))
+        filled = F.transform(stated, lambda code: F.coalesce(code, F.lit(UNKNOWN_CODE)))
+        return F.explode(F.array_union(filled, F.array(F.lit("ALL"))))
 
-    films = current_films(
-        spark,
-        bronze_dir,
-        "release_date",
-        "revenue",
-        languages=codes("spoken_languages"),
-        countries=codes("production_countries"),
-    )
+    lists = {"languages": codes("spoken_languages"), "countries": codes("production_countries")}
     decades = F.array(F.coalesce(decade("release_date").cast("string"), F.lit("unknown")))
     return (
-        films.groupBy("languages", "countries", decades.alias("decades"))
+        current_films(spark, catalogue_dir, "release_date", "revenue", **lists)
+        .groupBy("languages", "countries", decades.alias("decades"))
         .agg(F.count("*").alias("films"), F.sum("revenue").alias("revenue"))
         .withColumn("language_code", each_and_all("languages"))
         .withColumn("country_code", each_and_all("countries"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverreel.operators.ordered import mark_middle, scan_groups
@@ -13,14 +13,15 @@ from silverreel.plans.current import current_films
 from silverreel.workspace import materialize_measured
 
 
-def _dated_films(spark: SparkSession, bronze_dir: str, *facts: str) -> DataFrame:
-    return current_films(spark, bronze_dir, "release_date", "revenue", *facts).where("release_date IS NOT NULL")
+def _dated_films(spark: SparkSession, catalogue_dir: str, *facts: str) -> DataFrame:
+    return current_films(spark, catalogue_dir, "release_date", "revenue", *facts).where("release_date IS NOT NULL")
 
 
-def release_period_revenue(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def release_period_revenue(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """Films and revenue per release month, per year and overall; ``level`` says which."""
+    level = F.when(F.isnull("release_year"), "all").when(F.isnull("release_month"), "year").otherwise("month")
     return (
-        _dated_films(spark, bronze_dir)
+        _dated_films(spark, catalogue_dir)
         .groupBy(F.year("release_date").alias("release_year"), F.month("release_date").alias("release_month"))
         .agg(F.count("*").alias("films"), F.count("revenue").alias("known"), F.sum("revenue").alias("revenue"))
         .rollup("release_year", "release_month")
@@ -29,11 +30,7 @@ def release_period_revenue(spark: SparkSession, bronze_dir: str) -> DataFrame:
             F.sum("known").alias("films_with_revenue"),
             F.sum("revenue").alias("total_revenue"),
         )
-        .selectExpr(
-            "CASE WHEN release_year IS NULL THEN 'all' WHEN release_month IS NULL THEN 'year' ELSE 'month' END AS level",
-            "*",
-            "try_divide(total_revenue, films_with_revenue) AS mean_revenue",
-        )
+        .select(level.alias("level"), "*", F.try_divide("total_revenue", "films_with_revenue").alias("mean_revenue"))
     )
 
 
@@ -43,13 +40,13 @@ def _with_centred_rank(counts: DataFrame, value: str, films: int) -> DataFrame:
     return ranked.selectExpr(*counts.columns, f"below + (films - {films}) / 2 AS rank")
 
 
-def release_revenue_correlation(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def release_revenue_correlation(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """Whether later films earn more: Pearson and Spearman correlation, and the trend in revenue per day.
 
     All three are null if the release day or the revenue never varies.
     """
     films, moments = materialize_measured(
-        _dated_films(spark, bronze_dir).where("revenue IS NOT NULL").selectExpr("unix_date(release_date) AS day", "revenue"),
+        _dated_films(spark, catalogue_dir).selectExpr("unix_date(release_date) AS day", "revenue").dropna(),
         varies=F.expr("min(day) < max(day) AND min(revenue) < max(revenue)"),
         covariance=F.covar_pop("day", "revenue"),
         day_variance=F.var_pop("day"),
@@ -80,14 +77,14 @@ def release_revenue_correlation(spark: SparkSession, bronze_dir: str) -> DataFra
     )
 
 
-def release_seasonality(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def release_seasonality(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """How well each month and weekday (1 is Monday) does for a release.
 
     ``mean_index`` compares each film with the mean of its own year, which takes growth out.
     """
     period = ["period_kind", "period_no"]
     films = (
-        _dated_films(spark, bronze_dir)
+        _dated_films(spark, catalogue_dir)
         .where("revenue IS NOT NULL")
         .selectExpr(
             "stack(2, 'month', month(release_date), 'weekday', weekday(release_date) + 1) AS (period_kind, period_no)",
@@ -116,26 +113,48 @@ def release_seasonality(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
 
 
-def release_competition(spark: SparkSession, bronze_dir: str, days: int = 7) -> DataFrame:
+def release_competition(spark: SparkSession, catalogue_dir: str, days: int = 7) -> DataFrame:
     """For each film, the rivals in its language released within ``days`` of it, and its share of that market.
 
     Films are never paired. They are added up per language and day, and a window slides over the days.
     """
     market = ["original_language", "release_date"]
-    films = _dated_films(spark, bronze_dir, "original_language").where("original_language IS NOT NULL")
-    over_days = "OVER (PARTITION BY original_language ORDER BY unix_date(release_date) RANGE BETWEEN"
+    films = _dated_films(spark, catalogue_dir, "original_language").where("original_language IS NOT NULL")
+    over_days = Window.partitionBy("original_language").orderBy(F.unix_date("release_date"))
+
+    def within(figure: str, first: int, last: int) -> Column:
+        return F.coalesce(F.sum(figure).over(over_days.rangeBetween(first, last)), F.lit(0))
+
     markets = (
         films.groupBy(*market)
         .agg(F.count("*").alias("films"), F.expr("coalesce(sum(revenue), 0) AS same_day"))
-        .selectExpr(
-            "*",
-            f"sum(films) {over_days} {days:d} PRECEDING AND {days:d} FOLLOWING) - 1 AS rivals",
-            f"coalesce(sum(same_day) {over_days} {days:d} PRECEDING AND 1 PRECEDING), 0) AS earlier",
-            f"coalesce(sum(same_day) {over_days} 1 FOLLOWING AND {days:d} FOLLOWING), 0) AS later",
+        .withColumns(
+            {
+                "rivals": within("films", -days, days) - 1,
+                "other_days": within("same_day", -days, -1) + within("same_day", 1, days),
+            }
         )
     )
-    return (
-        attach(films, markets, market, "films")
-        .withColumn("rival_revenue", F.expr("(same_day - coalesce(revenue, 0)) + earlier + later"))
-        .selectExpr("movie_id", "release_date", "rivals", "rival_revenue", "revenue / (revenue + rival_revenue) AS market_share")
+    return attach(films, markets, market, "films").selectExpr(
+        "movie_id",
+        "release_date",
+        "rivals",
+        "(same_day - coalesce(revenue, 0)) + other_days AS rival_revenue",
+        "revenue / (revenue + rival_revenue) AS market_share",
+    )
+
+
+def box_office_concentration(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """Per release year, how far the box office rests on a few hits.
+
+    ``top_tenth_share`` is the share of the best-earning tenth of the films, rounded up. ``gini``
+    runs from 0, when all films earn the same, toward 1, when one film earns everything.
+    """
+    films = _dated_films(spark, catalogue_dir).dropna().selectExpr("year(release_date) AS release_year", "*")
+    ranked = scan_groups(films, ["release_year"], ["revenue", "movie_id"], before={"below": "1"}, total={"films": "1"})
+    return ranked.groupBy("release_year", "films").agg(
+        F.expr("sum(revenue) AS total_revenue"),
+        F.expr("max(revenue) / sum(revenue) AS top_film_share"),
+        F.expr("sum(IF(films - below <= ceil(films / 10), revenue, 0)) / sum(revenue) AS top_tenth_share"),
+        F.expr("sum((2 * below + 1 - films) / films * revenue) / sum(revenue) AS gini"),
     )

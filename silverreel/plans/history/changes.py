@@ -62,10 +62,10 @@ def cast_change_feed(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
     Versions whose cast is missing or unparsable are skipped: they say nothing about who left.
     """
+    credits = read_bronze(spark, bronze_dir, CREDITS.name)
     casts = (
-        read_bronze(spark, bronze_dir, CREDITS.name)
-        .where("movie_id IS NOT NULL")
-        .select("movie_id", "export_seq", "delivery_date", elements("cast", "id")["id"].alias("people"))
+        credits.where("movie_id IS NOT NULL")
+        .select("movie_id", "export_seq", "delivery_date", elements("cast", "id")(credits)["id"].alias("people"))
         .dropDuplicates(["export_seq"])
         .where("people IS NOT NULL")
     )

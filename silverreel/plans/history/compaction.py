@@ -23,9 +23,9 @@ def verify_compaction(source: DataFrame, rewritten: DataFrame) -> None:
     """Fail unless ``rewritten`` holds each different source row exactly once. Only fingerprints are shuffled."""
     # The hash skips nulls, so the flags tell a value from the same value in the next column.
     content = ", ".join(f"`{name}`, `{name}` IS NULL" for name in source.columns)
-    sides = {"source": source, "rewritten": rewritten}
     mismatches = (
-        stack("side", {side: rows.selectExpr("export_seq", f"xxhash64({content}) AS row") for side, rows in sides.items()})
+        stack("side", {"source": source, "rewritten": rewritten.select(*source.columns)})
+        .selectExpr("side", "export_seq", f"xxhash64({content}) AS row")
         .groupBy("export_seq", "row")
         .agg(F.expr("any(side = 'source') AND count_if(side = 'rewritten') = 1 AS sound"))
         .where("NOT sound")

@@ -6,13 +6,18 @@ table's rows, so a later run resumes behind it and reads only what has landed si
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverreel.operators.conform import stack, with_zero_rows
 from silverreel.operators.merge import merge_by_key, newer_version_wins
 from silverreel.operators.ranking import newest
+from silverreel.plans.current import elements, newest_rows, snapshot_table
 from silverreel.plans.silver.tables import silver_table
-from silverreel.schemas import SILVER_TABLES
+from silverreel.schemas import DATASETS, LISTS, MOVIE_FACTS, SILVER_TABLES, Dataset
 from silverreel.sources.bronze import read_bronze
 from silverreel.sources.tables import Table
 from silverreel.steps import side_by_side
@@ -21,8 +26,15 @@ from silverreel.workspace import scratch_dir
 _MARK = "landed_through"
 
 
-def _after_mark(rows: DataFrame, mark: str | None) -> DataFrame:
-    return rows.where(f"landed_at > TIMESTAMP_NTZ '{mark}'") if mark else rows
+def _mark_of(table: Table) -> str:
+    """The landing time up to which a table has taken in bronze, as text that sorts; empty if it is new."""
+    return table.notes().get(_MARK) or ""
+
+
+def _landed(bronze: DataFrame, after: str, through: str | None = None) -> DataFrame:
+    if after:
+        bronze = bronze.where(f"landed_at > TIMESTAMP_NTZ '{after}'")
+    return bronze.where(f"landed_at <= TIMESTAMP_NTZ '{through}'") if through else bronze
 
 
 def _load_ends(pending: DataFrame, loads: int) -> list[str]:
@@ -34,56 +46,94 @@ def _load_ends(pending: DataFrame, loads: int) -> list[str]:
     return [end.isoformat(" ", "microseconds") for end in ends]
 
 
-def merge_load(table: Table, name: str, load: DataFrame, mark: str | None = None) -> None:
-    """Merge bronze rows into the current silver table ``name``.
+def merge_load(table: Table, changes: DataFrame, mark: str | None = None) -> None:
+    """Merge the newest version of each film of a load into ``table``.
 
-    A film's newest row replaces whatever is stored for it, if it is newer. Late rows and repeats
-    change nothing, so the same load can be merged any number of times.
+    It replaces whatever is stored for the film, if it is newer. Late rows and repeats change
+    nothing, so the same load can be merged any number of times.
     """
-    latest = newest(load, SILVER_TABLES[name].id_column, "export_seq")
-    changes = silver_table(name, latest, carry=["export_seq"])
     merge_by_key(table, changes, "movie_id", newer_version_wins("movie_id", "export_seq"), {_MARK: mark})
 
 
-def merge_new_loads(spark: SparkSession, bronze_dir: str, name: str, out_dir: str | None, loads: int) -> DataFrame:
-    """Bring ``current_<name>`` up to date in ``loads`` steps, and return it.
+def merge_new_loads(
+    table: Table, bronze: DataFrame, dataset: Dataset, changes_of: Callable[[DataFrame], DataFrame], loads: int
+) -> DataFrame:
+    """Bring ``table`` up to date in ``loads`` steps, and return it. ``changes_of`` shapes a load's rows.
 
-    Rows without a film id cannot be merged and are kept in ``current_<name>_without_id``.
+    Rows without a film id cannot be merged, and are kept beside it in ``<table>_without_id``.
     """
-    dataset = SILVER_TABLES[name]
-    path = f"{out_dir or scratch_dir(spark, 'merged')}/current_{name}"
-    table, aside = Table(spark, path), Table(spark, f"{path}_without_id")
-    bronze = read_bronze(spark, bronze_dir, dataset.name)
-
+    aside = Table(table.spark, f"{table.path}_without_id")
     # The two tables are published separately, so after a stop either may be ahead of the other.
-    def mark_of(target: Table) -> str:
-        return target.notes().get(_MARK) or ""
-
-    ends = _load_ends(_after_mark(bronze, min(mark_of(table), mark_of(aside))), loads)
-
-    def load_for(target: Table, end: str) -> DataFrame:
-        return _after_mark(bronze, mark_of(target)).where(f"landed_at <= TIMESTAMP_NTZ '{end}'")
+    ends = _load_ends(_landed(bronze, min(_mark_of(table), _mark_of(aside))), loads)
 
     def merge() -> None:
         for end in ends:
-            if end > mark_of(table):
-                merge_load(table, name, load_for(table, end), end)
-        if table.version() is None:
-            merge_load(table, name, bronze.where("false"))
+            if end > (mark := _mark_of(table)):
+                merge_load(table, changes_of(_landed(bronze, mark, end)), end)
+        if not table.exists():
+            merge_load(table, changes_of(bronze.where("false")))
 
     def set_aside() -> None:
-        if ends and ends[-1] > mark_of(aside):
-            aside.append(load_for(aside, ends[-1]).where(f"{dataset.id_column} IS NULL"), {_MARK: ends[-1]})
+        if ends and ends[-1] > (mark := _mark_of(aside)):
+            aside.append(_landed(bronze, mark, ends[-1]).where(F.isnull(dataset.id_column)), {_MARK: ends[-1]})
 
-    side_by_side(spark, {"merge": merge, "set aside": set_aside})
+    side_by_side(table.spark, {"merge": merge, "set aside": set_aside})
     return table.read()
 
 
+def silver_changes(name: str, load: DataFrame) -> DataFrame:
+    """The rows of the silver table ``name`` for the newest version of each film in a load, with ``export_seq``."""
+    return silver_table(name, newest(load, SILVER_TABLES[name].id_column, "export_seq"), carry=["export_seq"])
+
+
+def _merge_silver(name: str, spark: SparkSession, bronze_dir: str, out_dir: str | None, loads: int) -> DataFrame:
+    dataset = SILVER_TABLES[name]
+    table = Table(spark, f"{out_dir or scratch_dir(spark, 'merged')}/current_{name}")
+    bronze = read_bronze(spark, bronze_dir, dataset.name)
+    return merge_new_loads(table, bronze, dataset, partial(silver_changes, name), loads)
+
+
 def movies_upsert(spark: SparkSession, bronze_dir: str, out_dir: str | None = None, loads: int = 3) -> DataFrame:
     """Keep one current movies row per film, with its ``export_seq``, by merging what has newly landed."""
-    return merge_new_loads(spark, bronze_dir, "movies", out_dir, loads)
+    return _merge_silver("movies", spark, bronze_dir, out_dir, loads)
 
 
 def crew_replace_merge(spark: SparkSession, bronze_dir: str, out_dir: str | None = None, loads: int = 3) -> DataFrame:
     """Keep the crew table current. Newer credits replace all of a film's rows, so removed people disappear."""
-    return merge_new_loads(spark, bronze_dir, "crew", out_dir, loads)
+    return _merge_silver("crew", spark, bronze_dir, out_dir, loads)
+
+
+def _snapshot_changes(dataset: Dataset, load: DataFrame) -> DataFrame:
+    facts = [name for name in dataset.fields if name in MOVIE_FACTS]
+    lists = {spec.name: elements(spec.name, *spec.delivered_fields) for spec in dataset.lists}
+    return newest_rows(load, dataset, *facts, **lists)
+
+
+def refresh_snapshot(spark: SparkSession, bronze_dir: str, snapshot_dir: str) -> dict[Dataset, DataFrame]:
+    """Merge what has newly landed into the snapshot, and return its two tables as stored."""
+
+    def refresh(dataset: Dataset) -> DataFrame:
+        table, bronze = snapshot_table(spark, snapshot_dir, dataset), read_bronze(spark, bronze_dir, dataset.name)
+        return merge_new_loads(table, bronze, dataset, partial(_snapshot_changes, dataset), loads=1)
+
+    return side_by_side(spark, {dataset: partial(refresh, dataset) for dataset in DATASETS})
+
+
+def catalogue_snapshot(spark: SparkSession, bronze_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep every film's newest facts and lists, typed and parsed, for the reports to read in place of bronze.
+
+    Each run parses only what has landed since the last. Returns per list the ``films`` of its
+    dataset, the ``films_with_elements`` and the number of ``elements``.
+    """
+    stored = refresh_snapshot(spark, bronze_dir, out_dir or scratch_dir(spark, "snapshot"))
+    sizes = {name: stored[spec.dataset].select(F.array_size(name).alias("size")) for name, spec in LISTS.items()}
+    counts = (
+        stack("list_name", sizes)
+        .groupBy("list_name")
+        .agg(
+            F.count("*").alias("films"),
+            F.count_if(F.col("size") > 0).alias("films_with_elements"),
+            F.sum("size").alias("elements"),
+        )
+    )
+    return with_zero_rows(counts, "list_name", LISTS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from silverreel.workspace import materialize
 def _mentions(films: DataFrame, key: str) -> DataFrame:
     """Unpack films with one array of elements per list, marking each key's ``first`` mention in a list.
 
-    The window stays inside one film, where the rows already are, so it needs no shuffle.
+    The window stays inside one film, so no person or label can make it large.
     """
     lists = [name for name in films.columns if name != "movie_id"]
     pairs = ", ".join(f"'{name}', `{name}`" for name in lists)
@@ -29,20 +31,19 @@ def _mentions(films: DataFrame, key: str) -> DataFrame:
     )
 
 
-def person_dimension(spark: SparkSession, bronze_dir: str, out_dir: str | None = None) -> DataFrame:
+def person_dimension(spark: SparkSession, catalogue_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one row per person of cast and crew, with the number of ``namesakes`` who share the chosen name."""
     lists = {spec.name: elements(spec.name, "id", "name", "gender") for spec in CREDITS.lists}
-    mentions = _mentions(current_credits(spark, bronze_dir, **lists), "id").selectExpr(
+    mentions = _mentions(current_credits(spark, catalogue_dir, **lists), "id").selectExpr(
         "id AS person_id",
         "name",
         "CASE gender WHEN 1 THEN 1 WHEN 2 THEN -1 ELSE 0 END AS gender_margin",
         "int(first AND list_name = 'cast') AS cast_films",
         "int(first AND list_name = 'crew') AS crew_films",
     )
+    named = preferred_names(mentions, ["person_id"], ["gender_margin", "cast_films", "crew_films"])
     # Wrapped in a struct, the null name is a join key like any other and is spread if it is hot.
-    people = materialize(
-        preferred_names(mentions, ["person_id"], ["gender_margin", "cast_films", "crew_films"])
-    ).withColumn("name_key", F.struct("name"))
+    people = materialize(named).withColumn("name_key", F.struct("name"))
     shared_names = people.groupBy("name_key").agg(F.count("*").alias("bearers")).where("bearers > 1")
     dimension = attach(people, shared_names, ["name_key"], "bearers", "left").selectExpr(
         "person_id",
@@ -56,13 +57,13 @@ def person_dimension(spark: SparkSession, bronze_dir: str, out_dir: str | None =
     return store(dimension, "people", out_dir)
 
 
-def label_dimensions(spark: SparkSession, bronze_dir: str, out_dir: str | None = None) -> DataFrame:
+def label_dimensions(spark: SparkSession, catalogue_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every genre, keyword, company, country and language with its preferred name and film count."""
 
-    def labels(spec: JsonList) -> Column:
-        keyed = F.filter(elements(spec.name, spec.key, "name"), lambda label: label[spec.key] != spec.fill)
+    def labels(spec: JsonList, rows: DataFrame) -> Column:
+        keyed = F.filter(elements(spec.name, spec.key, "name")(rows), lambda label: label[spec.key] != spec.fill)
         return keyed.cast("array<struct<label_key string, name string>>")
 
-    films = current_films(spark, bronze_dir, **{spec.name: labels(spec) for spec in MOVIES.lists})
+    films = current_films(spark, catalogue_dir, **{spec.name: partial(labels, spec) for spec in MOVIES.lists})
     mentions = _mentions(films, "label_key").withColumn("films", F.col("first").cast("int"))
     return store(preferred_names(mentions, ["list_name", "label_key"], ["films"]), "labels", out_dir)

@@ -5,48 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverreel.plans.current import (
-    country_codes,
-    current_credits,
-    current_films,
-    director_ids,
-    elements,
-    genre_names,
-)
+from silverreel.functions.json_lists import distinct_values
+from silverreel.plans.current import country_codes, current_credits, current_films, director_ids, elements, genre_names
 from silverreel.sources.tables import store
 
 
-def movie_mart(spark: SparkSession, bronze_dir: str, out_dir: str | None = None, leads: int = 3) -> DataFrame:
+def movie_mart(spark: SparkSession, catalogue_dir: str, out_dir: str | None = None, leads: int = 3) -> DataFrame:
     """Store each film with its money, genres, countries, directors and top-billed actors.
 
     Lists are condensed inside their rows, so nothing is exploded and grouped again.
     """
-    films = current_films(
-        spark,
-        bronze_dir,
-        "title",
-        "release_date",
-        "budget",
-        "revenue",
-        genres=F.sort_array(genre_names()),
-        countries=F.sort_array(country_codes()),
+    facts = ("title", "release_date", "budget", "revenue")
+    films = current_films(spark, catalogue_dir, *facts, genres=genre_names, countries=country_codes)
+    credits = current_credits(
+        spark, catalogue_dir, roles=elements("cast", "id", "order"), crew=elements("crew", "id", "job")
     )
-    credits = current_credits(spark, bronze_dir, roles=elements("cast", "id", "order"), crew=elements("crew", "id", "job"))
-    by_billing = "sort_array(transform(roles, role -> struct(role.order IS NULL, role.order, role.id AS id))).id"
-    mart = films.join(credits, "movie_id", "left").withColumns(
-        {
-            "director_ids": F.coalesce(F.sort_array(director_ids("crew")), F.array()),
-            "actors": F.expr(f"coalesce(array_except({by_billing}, array(NULL)), array())"),
-        }
-    )
-    return store(
-        mart.selectExpr(
-            *films.columns,
-            "director_ids",
-            f"slice(actors, 1, {leads:d}) AS lead_ids",
-            "array_size(actors) AS cast_size",
-            "coalesce(array_size(array_except(crew.id, array(NULL))), 0) AS crew_size",
-        ),
-        "movie_mart",
-        out_dir,
+    billing = F.transform("roles", lambda role: F.struct(role.order.isNull(), role.order, role.id.alias("id")))
+    mart = (
+        films.join(credits, "movie_id", "left")
+        .withColumn("actors", distinct_values(F.sort_array(billing)["id"]))
+        .select(
+            "movie_id",
+            *facts,
+            F.sort_array("genres").alias("genres"),
+            F.sort_array("countries").alias("countries"),
+            F.sort_array(director_ids("crew")).alias("director_ids"),
+            F.slice("actors", 1, leads).alias("lead_ids"),
+            F.array_size("actors").alias("cast_size"),
+            F.array_size(distinct_values("crew.id")).alias("crew_size"),
+        )
     )
+    return store(mart, "movie_mart", out_dir)

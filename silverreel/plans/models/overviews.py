@@ -24,8 +24,8 @@ _TOPIC_VOCABULARY = 1 << 14
 _TOPIC_WORDS = 10
 
 
-def _described_films(spark: SparkSession, bronze_dir: str, *facts: str) -> DataFrame:
-    films = current_films(spark, bronze_dir, "overview", *facts, genres=genre_names())
+def _described_films(spark: SparkSession, catalogue_dir: str, *facts: str) -> DataFrame:
+    films = current_films(spark, catalogue_dir, "overview", *facts, genres=genre_names)
     return films.where(F.col("overview").rlike(r"\p{L}"))
 
 
@@ -40,43 +40,72 @@ def _vocabulary(films: DataFrame, size: int, wanted: Column | str = "true") -> d
     return dict(words.groupBy("word").count().where(wanted).orderBy(F.desc("count"), "word").take(size))
 
 
+def _fit_genre_model(training: DataFrame) -> PipelineModel:
+    """Naive Bayes from ``overview`` to ``predicted_genre``. A film gives each of its genres an equal weight."""
+    words = list(_vocabulary(training, _GENRE_VOCABULARY))
+    counter = PipelineModel([_tokenizer(), CountVectorizerModel.from_vocabulary(words, "words", "features")])
+    examples = counter.transform(training).selectExpr(
+        "features", "1 / size(genres) AS weight", "explode(genres) AS genre"
+    )
+    genres = StringIndexer(inputCol="genre", outputCol="label").fit(examples)
+    classifier = NaiveBayes(weightCol="weight").fit(genres.transform(examples))
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=genres.labels)
+    return PipelineModel([*counter.stages, classifier, naming])
+
+
 def genre_from_overview(
-    spark: SparkSession, bronze_dir: str, out_dir: str | None = None, test_from: str = TEST_FROM
+    spark: SparkSession, catalogue_dir: str, out_dir: str | None = None, test_from: str = TEST_FROM
 ) -> DataFrame:
     """Suggest a genre from the plot summary, for every film that was not learned from.
 
-    Naive Bayes learns from the films with genres released before ``test_from``; a film with several
-    genres gives each an equal part of its weight. The model is saved and the saved copy does the
-    scoring; its accuracy goes to the table ``genre_from_overview_quality``.
+    The model learns from the films with genres released before ``test_from``. It is saved and the
+    saved copy does the scoring; its accuracy goes to the table ``genre_from_overview_quality``.
     """
     out_dir = out_dir or scratch_dir(spark, "models")
-    teaches = (F.size("genres") > 0) & F.coalesce(F.col("release_date") < F.lit(test_from).cast("date"), F.lit(False))
+    is_earlier = F.coalesce(F.col("release_date") < F.lit(test_from).cast("date"), F.lit(False))
     films, measured = materialize_measured(
-        _described_films(spark, bronze_dir, "release_date").withColumn("teaches", teaches), training=F.count_if("teaches")
+        _described_films(spark, catalogue_dir, "release_date")
+        .withColumn("has_genres", F.size("genres") > 0)
+        .withColumn("teaches", F.col("has_genres") & is_earlier),
+        training=F.count_if("teaches"),
     )
-    training, others, model_path = films.where("teaches"), films.where("NOT teaches"), None
+    others, model_path = films.where("NOT teaches"), None
     if measured["training"]:
-        words = list(_vocabulary(training, _GENRE_VOCABULARY))
-        counter = PipelineModel([_tokenizer(), CountVectorizerModel.from_vocabulary(words, "words", "features")])
-        examples = counter.transform(training).selectExpr("features", "1 / size(genres) AS weight", "explode(genres) AS genre")
-        genres = StringIndexer(inputCol="genre", outputCol="label").fit(examples)
-        classifier = NaiveBayes(weightCol="weight").fit(genres.transform(examples))
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=genres.labels)
-        model_path = save_model(PipelineModel([*counter.stages, classifier, naming]), "genre_from_overview", out_dir)
+        model_path = save_model(_fit_genre_model(films.where("teaches")), "genre_from_overview", out_dir)
         scored = PipelineModel.load(model_path).transform(others)
     else:
         scored = others.withColumn("predicted_genre", F.lit(None).cast("string"))
-    suggestions = materialize(
-        scored.selectExpr(
-            "movie_id", "size(genres) > 0 AS has_genres", "predicted_genre", "array_contains(genres, predicted_genre) AS right"
-        )
-    )
+    right = F.array_contains("genres", F.col("predicted_genre")).alias("right")
+    suggestions = materialize(scored.select("movie_id", "has_genres", "predicted_genre", right))
     accuracy = suggestions.where("has_genres").selectExpr("count(*) AS tested_films", "avg(int(right)) AS accuracy")
     report_quality(accuracy, "genre_from_overview", out_dir, model_path)
     return suggestions.drop("right")
 
 
-def overview_topics(spark: SparkSession, bronze_dir: str, topics: int = 16) -> DataFrame:
+def _assign_topics(films: DataFrame, rows: int, topics: int) -> tuple[DataFrame, list[str]]:
+    """The films with their ``topic``, and the typical words of each topic."""
+    vocabulary = _vocabulary(films, _TOPIC_VOCABULARY, F.col("count").between(2, max(rows / 10, 2)))
+    if not vocabulary:
+        return films.withColumn("topic", F.lit(None).cast("int")), []
+    words = list(vocabulary)
+    rarity = Vectors.dense([math.log1p(rows / count) for count in vocabulary.values()])
+    counter = CountVectorizerModel.from_vocabulary(words, "words", "present", binary=True)
+    weigher = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features")
+    documents = materialize(
+        PipelineModel([_tokenizer(), counter, weigher]).transform(films).select("revenue", "genres", "features")
+    )
+    telling = F.size(F.unwrap_udt("features")["values"]) > 0
+    clustering = KMeans(k=topics, predictionCol="topic", distanceMeasure="cosine", initMode="random", solver="row")
+    model = clustering.setSeed(1).fit(documents.where(telling))
+    top_words = [
+        " ".join(words[index] for index in np.argsort(-centre, kind="stable")[:_TOPIC_WORDS] if centre[index] > 0)
+        for centre in model.clusterCenters()
+    ]
+    themed = model.transform(documents.where(telling))
+    return themed.unionByName(documents.where(~telling), allowMissingColumns=True), top_words
+
+
+def overview_topics(spark: SparkSession, catalogue_dir: str, topics: int = 16) -> DataFrame:
     """Recurring themes in the plot summaries, with their typical words and what their films earn.
 
     A summary is too short to mix many themes, so each gets one, by k-means on the angle between
@@ -84,26 +113,8 @@ def overview_topics(spark: SparkSession, bronze_dir: str, topics: int = 16) -> D
     filler words of any language without a list. A low ``main_genre_share`` marks a theme that cuts
     across the given genres. Films without any telling word are counted under the null topic.
     """
-    films, measured = materialize_measured(_described_films(spark, bronze_dir, "revenue"))
-    vocabulary = _vocabulary(films, _TOPIC_VOCABULARY, F.col("count").between(2, max(measured["rows"] / 10, 2)))
-    themed, top_words = films.withColumn("topic", F.lit(None).cast("int")), []
-    if words := list(vocabulary):
-        rarity = Vectors.dense([math.log1p(measured["rows"] / count) for count in vocabulary.values()])
-        counter = CountVectorizerModel.from_vocabulary(words, "words", "present", binary=True)
-        weigher = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features")
-        documents = materialize(
-            PipelineModel([_tokenizer(), counter, weigher]).transform(films).select("revenue", "genres", "features")
-        )
-        telling = F.size(F.unwrap_udt("features")["values"]) > 0
-        clustering = KMeans(
-            k=topics, predictionCol="topic", distanceMeasure="cosine", initMode="random", solver="row", seed=1
-        )
-        model = clustering.fit(documents.where(telling))
-        themed = model.transform(documents.where(telling)).unionByName(documents.where(~telling), True)
-        top_words = [
-            " ".join(words[index] for index in np.argsort(-centre, kind="stable")[:_TOPIC_WORDS] if centre[index] > 0)
-            for centre in model.clusterCenters()
-        ]
+    films, measured = materialize_measured(_described_films(spark, catalogue_dir, "revenue"))
+    themed, top_words = _assign_topics(films, measured["rows"], topics)
     # The null genre stands for all films of a topic.
     return (
         themed.selectExpr("topic", "revenue", "explode(array_append(genres, NULL)) AS genre")

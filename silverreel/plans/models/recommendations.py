@@ -8,15 +8,16 @@ of the colleague's hires. The whole trade counts as one last colleague, so every
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverreel.operators.ordered import scan_groups
 from silverreel.operators.ranking import top_per_group
-from silverreel.operators.skew import attach, hot_keys, salted_join
+from silverreel.operators.skew import ROWS_PER_SLICE, attach
 from silverreel.plans.current import current_films, directed_films
 from silverreel.plans.gold.directors import collaborations
 from silverreel.plans.models.saving import TEST_FROM, report_quality
+from silverreel.session import shuffle_partitions
 from silverreel.workspace import materialize, scratch_dir
 
 _PAIR = ["director_id", "member_id"]
@@ -25,80 +26,102 @@ _PAIR = ["director_id", "member_id"]
 _WHOLE_TRADE = 1 << 40
 
 
-def _links(hires: DataFrame, people: DataFrame) -> DataFrame:
-    """Each director's colleagues, with the ``strength`` of the link and how many people both have hired."""
-    borrowed = attach(hires, people, ["member_id"], "directors").where("director_id != home.director_id")
-    between = (
-        borrowed.selectExpr(
-            "shared_films",
-            "stack(2, director_id, people, bigint(home.director_id), home.people,"
-            " home.director_id, home.people, bigint(director_id), people)"
-            " AS (director_id, own_people, colleague, their_people)",
+def _people(hires: DataFrame) -> DataFrame:
+    """Each crew member with the number of ``directors`` who hired them, and their ``home``."""
+    return hires.groupBy("member_id").agg(
+        F.count("*").alias("directors"),
+        F.expr("min_by(struct(director_id, people), struct(-shared_films, jobs, director_id)) AS home"),
+    )
+
+
+def _links(hires: DataFrame, people: DataFrame, top: int) -> DataFrame:
+    """Each director's colleagues, with the ``strength`` of the link and the ``depth`` to which their list matters.
+
+    A director rules out only themselves and their own people, so nobody further down a colleague's
+    list can reach their ``top`` places.
+    """
+
+    def link(one: str, other: str) -> Column:
+        return F.struct(
+            F.col(f"{one}.director_id").alias("director_id"),
+            F.col(f"{other}.director_id").cast("bigint").alias("colleague"),
+            F.least(F.col(f"{one}.people") + top + 1, f"{other}.people").alias("depth"),
         )
-        .groupBy("director_id", "own_people", "colleague", "their_people")
+
+    between = (
+        attach(hires, people, ["member_id"], "directors")
+        .where("director_id != home.director_id")
+        .withColumn("hirer", F.struct("director_id", "people"))
+        .select("shared_films", F.inline(F.array(link("hirer", "home"), link("home", "hirer"))))
+        .groupBy("director_id", "colleague", "depth")
         .agg(F.sum("shared_films").alias("strength"))
     )
-    to_trade = hires.selectExpr("director_id", "people", f"{_WHOLE_TRADE}L", "bigint(NULL)", "0L").distinct()
-    return between.union(to_trade)
+    to_trade = hires.selectExpr("director_id", f"{_WHOLE_TRADE}L AS colleague", f"people + {top + 1} AS depth")
+    return between.unionByName(to_trade.distinct(), allowMissingColumns=True)
+
+
+def _favourites(hires: DataFrame, people: DataFrame) -> DataFrame:
+    """The people of each ``colleague`` by ``rank``, with their ``share`` of that colleague's hires."""
+    of_directors = hires.selectExpr("bigint(director_id) AS colleague", "member_id", "shared_films / jobs AS share")
+    of_trade = people.selectExpr(f"{_WHOLE_TRADE}L AS colleague", "member_id", "double(directors) AS share")
+    lists = of_directors.unionByName(of_trade).withColumn("descending", -F.col("share"))
+    return scan_groups(lists, ["colleague"], ["descending", "member_id"], running={"rank": "1"})
+
+
+def _each_rank(links: DataFrame) -> DataFrame:
+    """One row per link and ``rank`` up to its depth. The long lists of a busy director are dealt out in slices."""
+    slices = links.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(ROWS_PER_SLICE))))
+    last = F.least(F.col("first") + ROWS_PER_SLICE - 1, "depth")
+    spread = slices.repartition(shuffle_partitions(links.sparkSession), "director_id", "colleague", "first")
+    return spread.withColumn("rank", F.explode(F.sequence("first", last)))
 
 
 def recommend(hires: DataFrame, top: int) -> DataFrame:
     """For each director of ``hires`` the ``top`` people, by ``place``, whom only others have hired."""
     directors = hires.groupBy("director_id").agg(F.count("*").alias("people"), F.sum("shared_films").alias("jobs"))
     hires = materialize(attach(hires, directors, ["director_id"], "people"))
-    people = hires.groupBy("member_id").agg(
-        F.count("*").alias("directors"),
-        F.expr("min_by(struct(director_id, people), struct(-shared_films, jobs, director_id)) AS home"),
-    )
-    favourites = scan_groups(
-        hires.selectExpr("bigint(director_id) AS colleague", "member_id", "-shared_films / jobs AS less_liked").union(
-            people.selectExpr(f"{_WHOLE_TRADE}L", "member_id", "double(-directors)")
-        ),
-        ["colleague"],
-        ["less_liked", "member_id"],
-        running={"rank": "1"},
-    )
-    # A director rules out only themselves and their own people, so nobody further down a
-    # colleague's list can reach their top places.
-    lookups = materialize(_links(hires, people)).selectExpr(
-        "director_id", "colleague", "strength", f"explode(sequence(1L, least(own_people + {top + 1}, their_people))) AS rank"
-    )
-    entry = ["colleague", "rank"]
-    offers = salted_join(lookups, favourites, entry, hot_keys(lookups.groupBy(*entry).count(), entry, "count"))
+    people = materialize(_people(hires))
+    # The link to the whole trade has no strength, so its offers come after all others.
+    merit = F.coalesce(F.col("strength") * F.col("share"), -F.col("rank"))
     candidates = (
-        offers.where("member_id != director_id")
+        _each_rank(_links(hires, people, top))
+        .join(_favourites(hires, people), ["colleague", "rank"])
+        .where("member_id != director_id")
         .groupBy(*_PAIR)
-        .agg(F.expr("min(struct(strength * less_liked, rank)) AS merit"))
-        .join(hires, _PAIR, "anti")
+        .agg(F.max(merit).alias("merit"))
+        .join(hires.withColumn("hired", F.lit(True)), _PAIR, "left")
+        .where("hired IS NULL")
     )
-    return top_per_group(candidates, ["director_id"], ["merit", "member_id"], top).select("director_id", "place", "member_id")
+    best = top_per_group(candidates, ["director_id"], [F.desc("merit"), "member_id"], top)
+    return best.select("director_id", "place", "member_id")
 
 
 def hit_rate(suggestions: DataFrame, earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Of the directors who later hired someone they could have been offered, the share who were."""
-    known = earlier.groupBy("member_id").count()
-    new_hires = salted_join(
-        later.join(earlier, _PAIR, "anti"), known, ["member_id"], hot_keys(later.groupBy("member_id").count(), ["member_id"], "count"), "semi"
-    )
+    known = earlier.groupBy("member_id").agg(F.count("*").alias("directors"))
+    new_hires = attach(later.join(earlier, _PAIR, "anti"), known, ["member_id"], "directors", "semi")
+    offered, hired = F.isnotnull("place"), F.isnotnull("shared_films")
     return (
         new_hires.join(suggestions, _PAIR, "full")
         .groupBy("director_id")
-        .agg(F.expr("count(place) > 0 AND count(shared_films) > 0 AS testable"), F.expr("count(place + shared_films) > 0 AS hit"))
+        .agg((F.some(offered) & F.some(hired)).alias("testable"), F.some(offered & hired).alias("hit"))
         .where("testable")
         .selectExpr("count(*) AS testable_directors", "count_if(hit) AS hits", "avg(int(hit)) AS hit_rate")
     )
 
 
 def crew_recommendations(
-    spark: SparkSession, bronze_dir: str, out_dir: str | None = None, top: int = 10, test_from: str = TEST_FROM
+    spark: SparkSession, catalogue_dir: str, out_dir: str | None = None, top: int = 10, test_from: str = TEST_FROM
 ) -> DataFrame:
     """Suggest to each director crew members they have not worked with, from films released before ``test_from``.
 
     The hit rate on the later films goes to the table ``crew_recommendations_quality``.
     """
-    directed = materialize(directed_films(spark, bronze_dir).join(current_films(spark, bronze_dir, "release_date"), "movie_id"))
+    out_dir = out_dir or scratch_dir(spark, "models")
+    dates = current_films(spark, catalogue_dir, "release_date")
+    directed = materialize(directed_films(spark, catalogue_dir).join(dates, "movie_id"))
     is_later = F.col("release_date") >= F.lit(test_from).cast("date")
-    earlier, later = collaborations(directed.where(~is_later)), collaborations(directed.where(is_later))
+    earlier, later = materialize(collaborations(directed.where(~is_later))), collaborations(directed.where(is_later))
     suggestions = materialize(recommend(earlier, top))
-    report_quality(hit_rate(suggestions, earlier, later), "crew_recommendations", out_dir or scratch_dir(spark, "models"))
+    report_quality(hit_rate(suggestions, earlier, later), "crew_recommendations", out_dir)
     return suggestions

@@ -14,10 +14,17 @@ from silverreel.plans.current import cast_ids, company_ids, crew_ids, current_cr
 from silverreel.plans.models.saving import TEST_FROM, report_quality, save_model
 from silverreel.workspace import materialize, materialize_measured, scratch_dir, small_frame
 
-# MLlib solves up to 4096 features exactly, in one pass over the films.
-MAX_INDICATORS = 4000
+# The terms and their coefficients are held in memory. MLlib solves up to 4096 of them exactly in one
+# pass over the films, and more by iteration.
+MAX_INDICATORS = 1 << 20
 
 _GENRES_AND_MONTH = "array_append(transform(genres, name -> 'genre:' || name), 'month:' || month(release_date))"
+_FORECAST_NUMBERS = {
+    "log_budget": "ln(budget)",
+    "hours": "IF(runtime BETWEEN 30 AND 300, runtime, 100) / 60",
+    "log_cast": "log1p(coalesce(array_size(actors), 0))",
+    "log_crew": "log1p(coalesce(array_size(crew), 0))",
+}
 _FORECAST_INDICATORS = 256
 _MIN_STUDIO_FILMS = 30
 
@@ -38,15 +45,15 @@ def _fit_ridge(
     encoder = CountVectorizerModel.from_vocabulary(list(indicators), "indicators", "flags", binary=True)
     assembler = VectorAssembler(inputCols=[*numbers, "flags"], outputCol="features")
     regression = LinearRegression(
-        labelCol="log_revenue", solver="normal", standardization=False, regParam=deviation / rows, tol=1e-14, maxIter=1000
+        labelCol="log_revenue", standardization=False, regParam=deviation / rows, tol=1e-14, maxIter=1000
     )
     return PipelineModel([encoder, assembler, regression.fit(assembler.transform(encoder.transform(films)))])
 
 
-def revenue_drivers(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def revenue_drivers(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """The effect of budget, each genre and each release month on log revenue, each with the films it rests on."""
     films, measured = materialize_measured(
-        current_films(spark, bronze_dir, "release_date", "budget", "revenue", genres=genre_names())
+        current_films(spark, catalogue_dir, "release_date", "budget", "revenue", genres=genre_names)
         .dropna()
         .selectExpr("ln(revenue) AS log_revenue", "ln(budget) AS log_budget", f"{_GENRES_AND_MONTH} AS indicators"),
         deviation=F.stddev_pop("log_revenue"),
@@ -63,8 +70,28 @@ def revenue_drivers(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return small_frame(spark, terms, "term string, coefficient double, films bigint")
 
 
+def _forecast_inputs(spark: SparkSession, catalogue_dir: str, test_from: str) -> DataFrame:
+    """The films with a date and a budget, each with its features. Only earlier films have a ``log_revenue``."""
+    facts = ("release_date", "budget", "revenue", "runtime")
+    films = current_films(spark, catalogue_dir, *facts, genres=genre_names, studios=company_ids)
+    credits = current_credits(spark, catalogue_dir, actors=cast_ids, crew=crew_ids)
+    is_later = F.col("release_date") >= F.lit(test_from).cast("date")
+    return (
+        films.dropna(subset=["release_date", "budget"])
+        .join(credits, "movie_id", "left")
+        .select(
+            "movie_id",
+            "revenue",
+            is_later.alias("later"),
+            F.when(~is_later, F.ln("revenue")).alias("log_revenue"),
+            F.expr(f"concat({_GENRES_AND_MONTH}, transform(studios, id -> 'studio:' || id)) AS indicators"),
+            *(F.expr(value).alias(name) for name, value in _FORECAST_NUMBERS.items()),
+        )
+    )
+
+
 def revenue_forecast(
-    spark: SparkSession, bronze_dir: str, out_dir: str | None = None, test_from: str = TEST_FROM
+    spark: SparkSession, catalogue_dir: str, out_dir: str | None = None, test_from: str = TEST_FROM
 ) -> DataFrame:
     """Predict the box office of films released from ``test_from`` on, learning only from earlier ones.
 
@@ -74,21 +101,8 @@ def revenue_forecast(
     expected to earn its budget.
     """
     out_dir = out_dir or scratch_dir(spark, "models")
-    numbers = {
-        "log_budget": F.expr("ln(budget)"),
-        "hours": F.expr("IF(runtime BETWEEN 30 AND 300, runtime, 100) / 60"),
-        "log_cast": F.expr("log1p(coalesce(cast_size, 0))"),
-        "log_crew": F.expr("log1p(coalesce(crew_size, 0))"),
-    }
-    is_later = F.col("release_date") >= F.lit(test_from).cast("date")
-    sizes = current_credits(spark, bronze_dir, cast_size=F.size(cast_ids()), crew_size=F.size(crew_ids()))
     films, measured = materialize_measured(
-        current_films(spark, bronze_dir, "release_date", "budget", "revenue", "runtime", genres=genre_names(), studios=company_ids())
-        .dropna(subset=["release_date", "budget"])
-        .join(sizes, "movie_id", "left")
-        .withColumns({**numbers, "later": is_later, "log_revenue": F.when(~is_later, F.ln("revenue"))})
-        .withColumn("indicators", F.expr(f"concat({_GENRES_AND_MONTH}, transform(studios, id -> 'studio:' || id))"))
-        .select("movie_id", "revenue", "later", "log_revenue", "indicators", *numbers),
+        _forecast_inputs(spark, catalogue_dir, test_from),
         training=F.count("log_revenue"),
         deviation=F.stddev_pop("log_revenue"),
     )
@@ -97,7 +111,7 @@ def revenue_forecast(
         training = films.where("log_revenue IS NOT NULL")
         usable = _indicator_counts(training).where(f"NOT startswith(term, 'studio:') OR films >= {_MIN_STUDIO_FILMS}")
         indicators = [row.term for row in usable.take(_FORECAST_INDICATORS)]
-        model = _fit_ridge(training, list(numbers), indicators, measured["training"], measured["deviation"])
+        model = _fit_ridge(training, list(_FORECAST_NUMBERS), indicators, measured["training"], measured["deviation"])
         model_path = save_model(model, "revenue_forecast", out_dir)
         scored = PipelineModel.load(model_path).transform(later)
     else:

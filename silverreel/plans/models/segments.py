@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverreel.functions.measures import known_amount
@@ -12,21 +12,33 @@ from silverreel.plans.current import current_films
 from silverreel.sources.tables import store
 from silverreel.workspace import materialize_measured
 
-_AXES = {"log_budget": "ln(budget)", "log_revenue": "ln(revenue)", "log_votes": "ln(vote_count)", "rating": "double(vote_average)"}
+_AXES = {
+    "log_budget": "ln(budget)",
+    "log_revenue": "ln(revenue)",
+    "log_votes": "ln(vote_count)",
+    "rating": "double(vote_average)",
+}
 
 
-def movie_segments(spark: SparkSession, bronze_dir: str, out_dir: str | None = None, segments: int = 8) -> DataFrame:
+def _mean_and_scale(axis: str) -> Column:
+    """What standardises an axis: its mean, and one over its deviation or 0 if it never varies."""
+    return F.array(F.avg(axis), F.when(F.min(axis) < F.max(axis), 1 / F.stddev_pop(axis)).otherwise(0))
+
+
+def movie_segments(
+    spark: SparkSession, catalogue_dir: str, out_dir: str | None = None, segments: int = 8
+) -> DataFrame:
     """Group films into market segments by budget, revenue, audience size and rating, all weighted alike.
 
     Each segment's size and centre, in standard deviations and as a typical film, go to the table
     ``segment_centres``.
     """
     films, measured = materialize_measured(
-        current_films(spark, bronze_dir, "budget", "revenue", "vote_count", "vote_average")
-        .withColumns({name: known_amount(F.col(name)) for name in ("vote_count", "vote_average")})
+        current_films(spark, catalogue_dir, "budget", "revenue", "vote_count", "vote_average")
+        .withColumns({name: known_amount(name) for name in ("vote_count", "vote_average")})
         .dropna()
         .selectExpr("movie_id", *(f"{value} AS {axis}" for axis, value in _AXES.items())),
-        **{axis: F.expr(f"array(avg({axis}), IF(min({axis}) < max({axis}), 1 / stddev_pop({axis}), 0))") for axis in _AXES},
+        **{axis: _mean_and_scale(axis) for axis in _AXES},
     )
     point = F.array(*((F.col(axis) - measured[axis][0]) * measured[axis][1] for axis in _AXES))
     points = films.withColumn("point", point).withColumn("features", array_to_vector("point"))

@@ -2,39 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverreel.operators.graph import connected_components, distances_from_hub, pagerank, propagate_labels
 from silverreel.operators.skew import attach
-from silverreel.plans.current import cast_ids, current_credits, directed_films, people_ids
+from silverreel.plans.current import Derived, cast_ids, current_credits, directed_films, people_ids
 from silverreel.plans.gold.directors import collaborations
 from silverreel.workspace import materialize
 
 
-def _films_as_groups(spark: SparkSession, bronze_dir: str, people: Column) -> DataFrame:
-    return current_credits(spark, bronze_dir, nodes=people).withColumnRenamed("movie_id", "group")
+def _films_as_groups(spark: SparkSession, catalogue_dir: str, people: Derived) -> DataFrame:
+    return current_credits(spark, catalogue_dir, nodes=people).withColumnRenamed("movie_id", "group")
 
 
-def collaboration_components(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def collaboration_components(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """Split cast and crew into groups connected by chains of shared films, each named after its smallest id."""
-    components = connected_components(_films_as_groups(spark, bronze_dir, people_ids()))
+    components = connected_components(_films_as_groups(spark, catalogue_dir, people_ids))
     return components.toDF("person_id", "component_id", "component_size")
 
 
-def actor_separation(spark: SparkSession, bronze_dir: str, source_id: int | None = None) -> DataFrame:
+def actor_separation(spark: SparkSession, catalogue_dir: str, source_id: int | None = None) -> DataFrame:
     """Every actor's degrees of separation from ``source_id``, by default the actor with the most films."""
-    distances = distances_from_hub(_films_as_groups(spark, bronze_dir, cast_ids()), source_id)
+    distances = distances_from_hub(_films_as_groups(spark, catalogue_dir, cast_ids), source_id)
     return distances.toDF("person_id", "source_id", "degrees")
 
 
-def person_pagerank(spark: SparkSession, bronze_dir: str, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+def person_pagerank(
+    spark: SparkSession, catalogue_dir: str, damping: float = 0.85, tolerance: float = 0.01
+) -> DataFrame:
     """How central each person is in the network of shared films. Scores average 1."""
-    scores = pagerank(_films_as_groups(spark, bronze_dir, people_ids()), damping, tolerance)
+    scores = pagerank(_films_as_groups(spark, catalogue_dir, people_ids), damping, tolerance)
     return scores.toDF("person_id", "films", "score")
 
 
-def crew_communities(spark: SparkSession, bronze_dir: str, min_shared_films: int = 2) -> DataFrame:
+def crew_communities(spark: SparkSession, catalogue_dir: str, min_shared_films: int = 2) -> DataFrame:
     """The troupes of directors and crew who keep working together, one row per person in a troupe.
 
     Only working relationships of ``min_shared_films`` or more count: single hires are what joins
@@ -42,7 +44,7 @@ def crew_communities(spark: SparkSession, bronze_dir: str, min_shared_films: int
     from. ``leads`` marks directors with regulars of their own, and ``attachment`` is the share of
     the person's recurring work that ties them to the troupe.
     """
-    ties = collaborations(directed_films(spark, bronze_dir)).where(F.col("shared_films") >= min_shared_films)
+    ties = collaborations(directed_films(spark, catalogue_dir)).where(F.col("shared_films") >= min_shared_films)
     # Someone who both directs and works for others belongs where more of their work is.
     people = materialize(
         propagate_labels(ties.toDF("left", "right", "weight"))

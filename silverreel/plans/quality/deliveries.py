@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from silverreel.operators.conform import stack
 from silverreel.schemas import ARRIVAL_COLUMNS, DATASETS, Dataset
 from silverreel.sources.bronze import read_bronze
-from silverreel.sources.csv_records import reject_reason
+from silverreel.sources.csv_records import punctuation, reject_reason
 from silverreel.sources.tables import store
 
 
 def rejected_records(records: Mapping[Dataset, DataFrame]) -> DataFrame:
     """The records that landing would refuse, from tables of ``file_name``, ``record_no`` and ``csv_text``."""
     judged = {
-        dataset.name: rows.where("record_no != 0").select(
-            "file_name", "record_no", reject_reason(dataset.fields, dataset.id_column).alias("reason"), "csv_text"
-        )
+        dataset.name: rows.where("record_no != 0")
+        .withColumn("punctuation", punctuation("csv_text"))
+        .select("file_name", "record_no", reject_reason(dataset.fields, dataset.id_column).alias("reason"), "csv_text")
         for dataset, rows in records.items()
     }
     return stack("dataset", judged).where("reason IS NOT NULL")
@@ -68,4 +68,6 @@ def delivery_audit(spark: SparkSession, bronze_dir: str) -> DataFrame:
         .select(F.explode("days").alias("delivery_date"))
         .withColumn("dataset", F.explode(F.lit([dataset.name for dataset in DATASETS])))
     )
-    return calendar.join(files, delivery, "left").join(volumes, delivery, "left").join(films, delivery, "left").fillna(0)
+    for figures in (files, volumes, films):
+        calendar = calendar.join(figures, delivery, "left")
+    return calendar.fillna(0)

@@ -10,6 +10,7 @@ from silverreel.operators.skew import attach
 from silverreel.plans.current import current_credits, current_films
 from silverreel.schemas import MOVIE_FACTS, MOVIES
 from silverreel.sources.bronze import read_bronze
+from silverreel.workspace import materialize
 
 
 def conversion_failures(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -36,28 +37,29 @@ def conversion_failures(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
 
 
-def movies_credits_reconcile(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def movies_credits_reconcile(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """Films that only one dataset knows, or whose newest titles differ between the two."""
-    movies = current_films(spark, bronze_dir, "title").selectExpr("movie_id", "title AS movies_title", "1 AS in_movies")
-    credits = current_credits(spark, bronze_dir, "title").selectExpr(
-        "movie_id", "title AS credits_title", "1 AS in_credits"
+    movies = current_films(spark, catalogue_dir, "title").selectExpr("movie_id", "title AS movies_title", "1 AS movie")
+    credits = current_credits(spark, catalogue_dir, "title").selectExpr(
+        "movie_id", "title AS credits_title", "1 AS credits"
+    )
+    problem = (
+        F.when(F.isnull("credits"), "no_credits")
+        .when(F.isnull("movie"), "no_movie")
+        .when(~F.equal_null("movies_title", "credits_title"), "title_differs")
     )
-    problem = """CASE WHEN in_credits IS NULL THEN 'no_credits'
-                      WHEN in_movies IS NULL THEN 'no_movie'
-                      WHEN NOT movies_title <=> credits_title THEN 'title_differs' END"""
     return (
         movies.join(credits, "movie_id", "full")
-        .selectExpr("movie_id", f"{problem} AS problem", "movies_title", "credits_title")
+        .select("movie_id", problem.alias("problem"), "movies_title", "credits_title")
         .where("problem IS NOT NULL")
     )
 
 
-def duplicate_film_entries(spark: SparkSession, bronze_dir: str) -> DataFrame:
+def duplicate_film_entries(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """Films entered under several ids: same release date, and same title but for case, spacing and punctuation."""
     match_title = F.regexp_replace(F.lower("title"), r"[^\p{L}\p{Nd}]+", "")
-    films = current_films(spark, bronze_dir, "title", "release_date", match_title=match_title).where(
-        "release_date IS NOT NULL AND match_title != ''"
-    )
+    dated = current_films(spark, catalogue_dir, "title", "release_date").dropna()
+    films = materialize(dated.withColumn("match_title", match_title)).where("match_title != ''")
     same_film = ["match_title", "release_date"]
     groups = (
         films.groupBy(*same_film)

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverreel.functions.json_lists import is_blank, parse_list
-from silverreel.functions.json_shapes import element_shapes, field_types
 from silverreel.operators.conform import union_all, with_zero_rows
+from silverreel.operators.json_fields import count_field_types
 from silverreel.schemas import DATASETS, LISTS, JsonList
 from silverreel.sources.bronze import read_bronze
 from silverreel.sources.tables import store
@@ -45,7 +45,8 @@ def imputation_audit(spark: SparkSession, bronze_dir: str) -> DataFrame:
         parsed = parse_list(spec.column, {spec.key: spec.fields[spec.key]})
         # Per element: true with a key, false without one, null for a JSON null.
         has_key = F.transform(parsed, lambda element: F.when(element.isNotNull(), element[spec.key].isNotNull()))
-        return F.struct(F.lit(spec.name).alias("table_name"), is_blank(spec.column).alias("blank"), has_key.alias("keys"))
+        blank = is_blank(spec.column)
+        return F.struct(F.lit(spec.name).alias("table_name"), blank.alias("blank"), has_key.alias("keys"))
 
     causes = {
         "no_list": "int(blank)",
@@ -68,21 +69,17 @@ def imputation_audit(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def json_schema_drift(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Every field name and JSON type found in the strictly valid lists, and whether it is ``expected``.
 
-    Elements are reduced to their shapes and counted first, so only the few different shapes are
-    shuffled and taken apart.
+    An unexpected one is dropped or turned into null by silver, and ``first_delivery`` says since when.
     """
     declared = [
         f"{spec.name} {_JSON_TYPE[data_type]} {field}"
         for spec in LISTS.values()
         for field, data_type in spec.delivered_fields.items()
     ]
+    lists = _list_values(spark, bronze_dir, "delivery_date")
     return (
-        _list_values(spark, bronze_dir, "delivery_date")
-        .select("list_name", "delivery_date", F.explode(element_shapes("raw_text")).alias("shape"))
-        .groupBy("list_name", "shape")
-        .agg(F.count("*").alias("elements"), F.min("delivery_date").alias("first_delivery"))
-        .select("*", F.inline(field_types("shape")))
+        count_field_types(lists, ["list_name", "delivery_date"], "raw_text")
         .groupBy("list_name", "field_name", "json_type")
-        .agg(F.sum("elements").alias("element_count"), F.min("first_delivery").alias("first_delivery"))
+        .agg(F.sum("elements").alias("element_count"), F.min("delivery_date").alias("first_delivery"))
         .withColumn("expected", F.concat_ws(" ", "list_name", "json_type", "field_name").isin(declared))
     )

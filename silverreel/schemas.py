@@ -93,6 +93,9 @@ MOVIES = Dataset(
 )
 DATASETS = (CREDITS, MOVIES)
 
+# What the CSV header, and so bronze from other loaders, calls two fields. One is a SQL keyword.
+HEADER_NAMES = {"cast": "cast_json", "crew": "crew_json"}
+
 # The fields of the list elements, as the catalogue names and types them.
 _ROLE = {"cast_id": "int", "character": "string", "credit_id": "string", "gender": "int", "id": "int", "name": "string"}
 _JOB = {"credit_id": "string", "department": "string", "gender": "int", "id": "int", "job": "string", "name": "string"}

@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverreel.schemas import Dataset
+from silverreel.schemas import HEADER_NAMES, Dataset
 from silverreel.sources.storage import Storage
 from silverreel.sources.tables import Table
 
-# Other loaders keep the CSV header's names for these columns, one of which is a SQL keyword.
-_HEADER_NAMES = {"cast": "cast_json", "crew": "crew_json"}
+# Without an export order, a row is newer if its file is, and within a file if it comes later.
+_ARRIVAL_OF_FILE = {
+    "export_seq": "struct(_metadata.file_modification_time, _metadata.file_path, _metadata.row_index)",
+    "delivery_date": "date(convert_timezone('UTC', _metadata.file_modification_time))",
+    "landed_at": "convert_timezone('UTC', _metadata.file_modification_time)",
+    "batch_file": "_metadata.file_path",
+}
 
 
 def bronze_path(spark: SparkSession, bronze_dir: str, name: str) -> str:
@@ -28,14 +33,16 @@ def bronze_path(spark: SparkSession, bronze_dir: str, name: str) -> str:
 def read_bronze(spark: SparkSession, bronze_dir: str, name: str) -> DataFrame:
     """Every row of every Parquet file of a dataset, in the types its loader chose.
 
-    Of a compacted dataset, which is a versioned table, only the latest version is read.
+    Arrival columns that the loader did not write are taken from the files. Of a compacted dataset,
+    which is a versioned table, only the latest version is read.
     """
     path = bronze_path(spark, bronze_dir, name)
     compacted = Table(spark, path)
-    rows = compacted.read() if compacted.version() else spark.read.parquet(path, recursiveFileLookup=True)
-    if _HEADER_NAMES.keys() & set(rows.columns):
-        rows = rows.withColumnsRenamed(_HEADER_NAMES)
-    return rows if "batch_file" in rows.columns else rows.withColumn("batch_file", F.col("_metadata.file_path"))
+    rows = compacted.read() if compacted.exists() else spark.read.parquet(path, recursiveFileLookup=True)
+    present = set(rows.columns)
+    if missing := {column: F.expr(value) for column, value in _ARRIVAL_OF_FILE.items() if column not in present}:
+        rows = rows.withColumns(missing)
+    return rows.withColumnsRenamed(HEADER_NAMES) if HEADER_NAMES.keys() & present else rows
 
 
 def stream_bronze(

@@ -8,6 +8,7 @@ together, and each record is judged on its own text before ``from_csv`` parses i
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,46 +26,56 @@ _FIELD = r'(?:[^",]++|"[^"]*+")*+'
 _CERTAIN_START = r'\A(?:[^"]++|"")*+"(?!,|\r?\z)'
 
 
-def _has_open_quote(text: str) -> Column:
-    return F.expr(f"""(octet_length({text}) - octet_length(replace({text}, '"'))) % 2 = 1""")
+def punctuation(text: str) -> Column:
+    """The commas between the fields of the column ``text``, and the quote that stays open if there is one."""
+    # JSON fields are full of doubled quotes. Dropping those first leaves the pattern a few long runs.
+    return F.regexp_replace(F.replace(text, F.lit('""')), r'"[^"]*+"|[^",]++', "")
 
 
-def _numbered_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """All lines with their numbers, and the ``chunk`` of each.
+def _split_offsets(lines: DataFrame) -> DataFrame:
+    """Per input split, what turns the ``ordinal`` of its lines into line numbers, and where its chunk begins.
 
-    Chunks are the input splits with their borders moved forward to the next certain start of a
-    record, so no record crosses them.
+    There is one row per split, so these windows are no larger than the job's own list of tasks.
     """
-    lines = materialize(
-        spark.read.text(list(files), lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("ordinal"),
-            F.col("value").alias("line"),
-            F.col("value").rlike(_CERTAIN_START).alias("certain_start"),
-            _has_open_quote("value").alias("toggles"),
-        )
+    earlier = (Window.unboundedPreceding, -1)
+    earlier_in_file = Window.partitionBy("file_name").orderBy("split").rowsBetween(*earlier)
+    earlier_overall = Window.orderBy("file_name", "split").rowsBetween(*earlier)
+    splits = lines.groupBy("file_name", "split").agg(
+        F.min("ordinal").alias("first"),
+        F.expr("min(ordinal) FILTER (WHERE certain_start) AS border"),
+        F.count("*").alias("lines"),
     )
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    # One row per input split, so these windows are no larger than the job's own list of tasks.
-    splits = materialize(
-        lines.groupBy("file_name", "split")
-        .agg(
-            F.expr("min(ordinal) AS first"),
-            F.expr("min(ordinal) FILTER (WHERE certain_start) AS border"),
-            F.expr("count(*) AS lines"),
-        )
-        .selectExpr(
-            "file_name",
-            "split",
-            "border",
-            f"1 - first + coalesce(sum(lines) OVER (PARTITION BY file_name ORDER BY split {earlier}), 0) AS in_file",
-            f"1 - first + coalesce(sum(lines) OVER (ORDER BY file_name, split {earlier}), 0) AS overall",
-            f"max(IF(border IS NULL, NULL, split)) OVER (PARTITION BY file_name ORDER BY split {earlier}) AS open_chunk",
-            "sum(lines) OVER (PARTITION BY file_name) AS file_lines",
-        )
+
+    def offset(before: Window) -> Column:
+        return F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first") + 1
+
+    return splits.select(
+        "file_name",
+        "split",
+        "border",
+        offset(earlier_in_file).alias("in_file"),
+        offset(earlier_overall).alias("overall"),
+        F.max(F.when(F.isnotnull("border"), F.col("split"))).over(earlier_in_file).alias("open_chunk"),
+        F.sum("lines").over(Window.partitionBy("file_name")).alias("file_lines"),
     )
-    return lines.join(splits, ["file_name", "split"]).selectExpr(
+
+
+def read_lines(spark: SparkSession, files: Sequence[str], within: str) -> DataFrame:
+    """All lines of some files, numbered, stored under the temporary folder ``within``.
+
+    A line's ``chunk`` is its input split, with the borders moved forward to the next certain start
+    of a record, so that no record crosses them.
+    """
+    text = spark.read.text(list(files), lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("ordinal"),
+        F.col("value").alias("line"),
+        F.col("value").rlike(_CERTAIN_START).alias("certain_start"),
+        punctuation("value").alias("punctuation"),
+    )
+    lines = materialize(text, within)
+    return lines.join(materialize(_split_offsets(lines), within), ["file_name", "split"]).selectExpr(
         "file_name",
         "ordinal + in_file AS line_no",
         "ordinal + overall AS position",
@@ -72,10 +83,16 @@ def _numbered_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
         "ordinal + in_file = file_lines AS ends_file",
         "line",
         "certain_start",
-        "toggles",
+        "punctuation",
     )
 
 
+def read_headers(lines: DataFrame) -> dict[str, tuple[str, ...]]:
+    """The field names in the first line of each file, by ``file_name``."""
+    first_lines = lines.where("line_no = 1").select("file_name", "line").collect()
+    return {file: tuple(next(csv.reader([line.rstrip("\r").replace("\r", " ")]))) for file, line in first_lines}
+
+
 def _join_fragments(fragments: DataFrame) -> DataFrame:
     """Join lines into records by counting quotes from the last place where a record surely began."""
     in_order = Window.partitionBy("file_name", "chunk").orderBy("line_no")
@@ -89,26 +106,30 @@ def _join_fragments(fragments: DataFrame) -> DataFrame:
         .withColumn("record", F.expr("max(IF((toggled - toggled_at_fresh) % 2 = 0, line_no, NULL))").over(in_order))
         .groupBy("file_name", "chunk", "record")
         .agg(
-            F.expr("min(position) AS position"),
+            F.min("position").alias("position"),
             F.expr("sort_array(collect_list(struct(line_no, line))).line AS lines"),
             F.expr("count_if(toggles) % 2 = 0 OR any(ends_file) AS belong_together"),
         )
     )
     # A quote that is still open when the next record starts must not swallow the lines between.
-    return records.selectExpr(
-        "*", r"posexplode(IF(belong_together, array(array_join(lines, '\n')), lines)) AS (offset, line)"
-    ).selectExpr("file_name", "record + offset AS line_no", "position + offset AS position", "line")
+    return (
+        records.selectExpr(
+            "*", r"posexplode(IF(belong_together, array(array_join(lines, '\n')), lines)) AS (offset, line)"
+        )
+        .selectExpr("file_name", "record + offset AS line_no", "position + offset AS position", "line")
+        .withColumn("punctuation", punctuation("line"))
+    )
 
 
-def read_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """The records of CSV files, without each file's header.
+def read_records(lines: DataFrame) -> DataFrame:
+    """The records that the lines make up, without each file's header.
 
     Columns: ``file_name``; ``line_no``, where the record starts in its file; ``position``, the same
-    counted through all files in name order; and ``csv_text``. Only lines that may belong to a
-    longer record are shuffled.
+    counted through all files in name order; ``csv_text`` and its ``punctuation``. Only lines that
+    may belong to a longer record are shuffled.
     """
-    lines = _numbered_lines(spark, files)
-    complete = F.expr("certain_start AND NOT toggles")
+    lines = lines.withColumn("toggles", F.col("punctuation").contains('"'))
+    complete = F.col("certain_start") & ~F.col("toggles")
     joined = _join_fragments(lines.where(~complete))
     return (
         joined.unionByName(lines.where(complete).select(*joined.columns))
@@ -119,18 +140,18 @@ def read_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
 
 
 def reject_reason(fields: Sequence[str], id_field: str) -> Column:
-    """Why the record in ``csv_text`` cannot be loaded; null if it can.
+    """Why the record in ``csv_text``, with its ``punctuation``, cannot be loaded; null if it can.
 
     The first that applies of ``open_quote`` (an odd number of quotes), ``field_count`` and
     ``bad_id`` (an id that is neither empty nor a 64-bit integer, as in a repeated header).
     """
-    text = F.col("csv_text")
-    raw_id = F.regexp_extract(text, rf"\A(?:{_FIELD},){{{fields.index(id_field)}}}({_FIELD})", 1)
-    is_number = raw_id.rlike(r'\A("?)-?\d+\1\z') & F.btrim(raw_id, F.lit('"')).try_cast("bigint").isNotNull()
+    before_id, after_id = rf"\A(?:{_FIELD},){{{fields.index(id_field)}}}", r"(?:,|\z)"
+    digits = F.regexp_extract("csv_text", rf'{before_id}("?)(-?\d+)\1{after_id}', 2)
+    good_id = digits.try_cast("bigint").isNotNull() | F.col("csv_text").rlike(rf'{before_id}(?:"")?{after_id}')
     return (
-        F.when(_has_open_quote("csv_text"), "open_quote")
-        .when(~text.rlike(rf"\A(?:{_FIELD},){{{len(fields) - 1}}}{_FIELD}\z"), "field_count")
-        .when(~is_number & ~raw_id.isin("", '""'), "bad_id")
+        F.when(F.col("punctuation") == "," * (len(fields) - 1), F.when(~good_id, "bad_id"))
+        .when(F.col("punctuation").contains('"'), "open_quote")
+        .otherwise("field_count")
     )
 
 

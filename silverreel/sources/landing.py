@@ -15,16 +15,18 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from silverreel.schemas import Dataset
-from silverreel.sources.csv_records import parse_record, read_records, reject_reason
+from silverreel.operators.conform import union_all
+from silverreel.schemas import HEADER_NAMES, Dataset
+from silverreel.sources.csv_records import parse_record, read_headers, read_lines, read_records, reject_reason
 from silverreel.sources.storage import Storage
 from silverreel.steps import side_by_side
+from silverreel.workspace import temporary_dir
 
 ROWS_PER_FILE = 500
 
@@ -34,23 +36,18 @@ _DAY = r"\d{4}-\d{2}-\d{2}"
 _SEQUENCE_PER_DAY = 10**14
 
 
+class HeaderError(ValueError):
+    """A delivered file does not name the fields of its dataset."""
+
+
 def land_deliveries(
-    spark: SparkSession,
-    source_dir: str,
-    bronze_dir: str,
-    dataset: Dataset,
-    *,
-    rows_per_file: int = ROWS_PER_FILE,
-    field_order: Sequence[str] | None = None,
+    spark: SparkSession, source_dir: str, bronze_dir: str, dataset: Dataset, rows_per_file: int = ROWS_PER_FILE
 ) -> int:
     """Land the delivered files of ``dataset`` that are not in bronze yet, and return their number.
 
-    Only the film id is converted; all other text is stored as delivered. ``field_order`` is for
-    files that hold the dataset's fields in another order.
+    Each file's header says in which order it holds the dataset's fields. Only the film id is
+    converted; all other text is stored as delivered.
     """
-    fields = list(field_order or dataset.fields)
-    if sorted(fields) != sorted(dataset.fields):
-        raise ValueError(f"field_order must name each field of {dataset.name} once")
     storage = Storage(spark, bronze_dir)
     ledger, staging = f"{bronze_dir}/_loads/{dataset.name}", f"{bronze_dir}/_staging/{dataset.name}"
     loads = [storage.read_json(f"{ledger}/{name}") for name in storage.names(ledger)]
@@ -62,9 +59,10 @@ def land_deliveries(
         _move_into_place(storage, staging, bronze_dir, dataset, loads[-1]["name"])
     if pending:
         name = f"load-{len(loads) + 1:06d}-{uuid.uuid4().hex[:8]}"
-        records = read_records(spark, [_escape_glob(f"{deliveries}/{file}") for file in pending])
         positions_used = sum(load["positions"] for load in loads)
-        positions = _stage(records, dataset, fields, f"{staging}/{name}", positions_used, rows_per_file)
+        with temporary_dir(spark, "landing") as folder:
+            lines = read_lines(spark, [_escape_glob(f"{deliveries}/{file}") for file in pending], folder)
+            positions = _stage(_judge(lines, dataset), dataset, f"{staging}/{name}", positions_used, rows_per_file)
         entry = {"name": name, "files": pending, "positions": positions}
         storage.publish_json(entry, f"{staging}/{name}/entry", f"{ledger}/{len(loads) + 1:06d}.json")
         _move_into_place(storage, staging, bronze_dir, dataset, name)
@@ -90,32 +88,47 @@ def _escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _stage(
-    records: DataFrame, dataset: Dataset, fields: list[str], folder: str, positions_used: int, rows_per_file: int
-) -> int:
-    """Write one load's accepted and rejected records, and return how many positions it takes up."""
-    judged = records.withColumns(
-        {
-            "reason": reject_reason(fields, dataset.id_column),
-            "delivery_date": F.to_date(F.regexp_extract("file_name", f".*/{dataset.name}/({_DAY})/", 1)),
-        }
+def _files_by_field_order(lines: DataFrame, dataset: Dataset) -> dict[tuple[str, ...], list[str]]:
+    files = defaultdict(list)
+    for file, header in read_headers(lines).items():
+        fields = tuple(HEADER_NAMES.get(name, name) for name in header)
+        if sorted(fields) != sorted(dataset.fields):
+            raise HeaderError(f"the header of {file} must name each field of {dataset.name} once")
+        files[fields].append(file)
+    return files or {dataset.fields: []}
+
+
+def _judge(lines: DataFrame, dataset: Dataset) -> DataFrame:
+    """The records with their ``delivery_date``, the ``reason`` to reject them, and their fields as ``record``."""
+    day = F.to_date(F.regexp_extract("file_name", f".*/{dataset.name}/({_DAY})/", 1))
+    records = read_records(lines).withColumn("delivery_date", day)
+    orders = _files_by_field_order(lines, dataset)
+    return union_all(
+        (records.where(F.col("file_name").isin(files)) if len(orders) > 1 else records).withColumns(
+            {"reason": reject_reason(fields, dataset.id_column), "record": parse_record(fields)}
+        )
+        for fields, files in orders.items()
     )
+
+
+def _stage(judged: DataFrame, dataset: Dataset, folder: str, positions_used: int, rows_per_file: int) -> int:
+    """Write one load's accepted and rejected records, and return how many positions it takes up."""
     progress = Observation()
+    day_number = F.unix_date("delivery_date").cast("bigint")
     accepted = (
         judged.where("reason IS NULL")
-        .withColumn("record", parse_record(fields))
-        .observe(progress, F.expr("max(position) AS positions"))
-        .selectExpr(
-            f"bigint(record.{dataset.id_column}) AS {dataset.id_column}",
+        .observe(progress, F.max("position").alias("positions"))
+        .select(
+            F.col(f"record.{dataset.id_column}").cast("bigint").alias(dataset.id_column),
             *(f"record.{name}" for name in dataset.fields[1:]),
-            f"unix_date(delivery_date) * {_SEQUENCE_PER_DAY} + {positions_used} + position AS export_seq",
+            (day_number * _SEQUENCE_PER_DAY + positions_used + F.col("position")).alias("export_seq"),
             "delivery_date",
-            f"TIMESTAMP_NTZ '{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S.%f}' AS landed_at",
+            F.expr(f"TIMESTAMP_NTZ '{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S.%f}' AS landed_at"),
         )
     )
     rejected = judged.where("reason IS NOT NULL").select("file_name", "line_no", "delivery_date", "reason", "csv_text")
     side_by_side(
-        records.sparkSession,
+        judged.sparkSession,
         {
             "accepted": lambda: accepted.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/accepted"),
             "rejected": lambda: rejected.write.parquet(f"{folder}/rejected"),

@@ -39,6 +39,10 @@ class Version:
     folders: dict[str, str]
     notes: dict[str, Any]
 
+    @property
+    def struct(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
 
 class Table:
     """A versioned table of plain files at ``path``.
@@ -53,6 +57,10 @@ class Table:
         self.format = file_format
         self._storage = Storage(spark, path)
 
+    def exists(self) -> bool:
+        """Whether any version has been published."""
+        return self._storage.exists(self._version_file(1))
+
     def version(self, number: int | None = None) -> Version | None:
         """The version with this number, counted from 1, or the latest. None if there is no such version."""
         if number is None:
@@ -95,10 +103,7 @@ class Table:
     ) -> DataFrame:
         """Swap the ``replaced`` parts for the rows of ``df``. All other parts keep their files."""
         base = self.version()
-        if base and (base.format, StructType.fromJson(base.schema).simpleString()) != (
-            self.format,
-            df.schema.simpleString(),
-        ):
+        if base and (base.format != self.format or base.struct.simpleString() != df.schema.simpleString()):
             raise ValueError(f"the new rows differ from {self.path} in columns or format")
         kept = {name: folder for name, folder in (base.folders if base else {}).items() if name not in replaced}
         written = self._write(df, part)
@@ -106,6 +111,19 @@ class Table:
             raise ValueError(f"the new rows reach into parts of {self.path} that are not being replaced")
         return self._publish(base, df, {**kept, **written}, notes)
 
+    def expired_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that none of the last ``keep_versions`` versions uses, such as those of stopped runs.
+
+        They can be deleted by whoever looks after the storage, while no job is writing the table.
+        """
+        if keep_versions < 1:
+            raise ValueError("the latest version must be kept")
+        latest = self._latest_number()
+        kept = (self.version(number) for number in range(max(latest - keep_versions, 0) + 1, latest + 1))
+        in_use = {folder.partition("/")[0] for version in kept for folder in version.folders.values()}
+        names = self._storage.names(self.path)
+        return [f"{self.path}/{name}" for name in names if name.startswith("data-") and name not in in_use]
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 
@@ -138,7 +156,8 @@ class Table:
         notes: Notes | None,
         audit: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
-        version = Version(base.number + 1 if base else 1, self.format, df.schema.jsonValue(), folders, dict(notes or {}))
+        number = base.number + 1 if base else 1
+        version = Version(number, self.format, df.schema.jsonValue(), folders, dict(notes or {}))
         stored = self._load(version)
         if audit:
             audit(stored)
@@ -147,9 +166,8 @@ class Table:
         return stored
 
     def _load(self, version: Version, parts: Collection[str] | None = None) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
         paths = [f"{self.path}/{folder}" for name, folder in version.folders.items() if parts is None or name in parts]
-        return self.spark.read.load(paths, version.format, schema, recursiveFileLookup=True)
+        return self.spark.read.load(paths, version.format, version.struct, recursiveFileLookup=True)
 
 
 class LoggedTable:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverreel.operators.conform import stack
-from silverreel.operators.merge import folded_by, merge_into
+from silverreel.operators.merge import merge_into
 from silverreel.schemas import CREDITS, DATASETS
 from silverreel.sources.bronze import stream_bronze
 from silverreel.sources.tables import Table
@@ -42,7 +42,7 @@ def stream_arrival_windows(spark: SparkSession, bronze_dir: str, out_dir: str, p
 
     def apply(increment: Increment) -> None:
         if increment.is_new_to(seen):
-            merge_into(seen, increment.rows.distinct(), day, folded_by(lambda rows: rows.distinct()), increment.notes)
+            merge_into(seen, increment.rows, day, lambda rows: rows.drop("is_change").distinct(), increment.notes)
         if increment.is_new_to(hours):
             days = seen.notes()["merged_parts"]
             hours.replace_parts(_hourly_figures(seen.read(parts=days)), day, days or (), increment.notes)
@@ -52,6 +52,7 @@ def stream_arrival_windows(spark: SparkSession, bronze_dir: str, out_dir: str, p
 
 
 def _match(landings: DataFrame) -> DataFrame:
+    """One row per film and delivery, from new landings and from the matches stored so far."""
     state = """CASE
         WHEN credits_landed IS NULL THEN 'movies_only'
         WHEN movies_landed IS NULL THEN 'credits_only'
@@ -73,15 +74,13 @@ def stream_movies_credits_match(spark: SparkSession, bronze_dir: str, out_dir: s
         )
         for dataset in DATASETS
     }
-    landings = (
-        stack("feed", feeds)
-        .where("movie_id IS NOT NULL")
-        .selectExpr("movie_id", "delivery_date", *(f"IF(feed = '{name}', landed_at, NULL) AS {name}_landed" for name in feeds))
-    )
+    times = [f"IF(feed = '{name}', landed_at, NULL) AS {name}_landed" for name in feeds]
+    landings = stack("feed", feeds).where("movie_id IS NOT NULL").selectExpr("movie_id", "delivery_date", *times)
 
     def apply(increment: Increment) -> None:
         if increment.is_new_to(table):
-            merge_into(table, _match(increment.rows), F.col("delivery_date"), folded_by(_match), increment.notes)
+            unmatched = increment.rows.withColumn("match_state", F.lit(None).cast("string"))
+            merge_into(table, unmatched, F.col("delivery_date"), _match, increment.notes)
 
     run_increments(landings, apply, table, pace)
     return table.read()

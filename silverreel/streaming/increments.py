@@ -63,6 +63,6 @@ def run_increments(stream: DataFrame, apply: Callable[[Increment], None], result
         query.awaitTermination()
     finally:
         query.stop()
-    if result.version() is None:
+    if not result.exists():
         # No file has arrived yet. An empty increment ahead of the first gives readers empty tables.
         apply(Increment(-1, result.spark.read.schema(stream.schema).parquet()))

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverreel.functions.measures import finite
-from silverreel.operators.merge import bucket_of, folded_by, merge_by_key, newer_version_wins
-from silverreel.plans.current import genre_names, newest_films
+from silverreel.functions.measures import finite, known_amount
+from silverreel.operators.merge import bucket_of, merge_by_key, newer_version_wins
+from silverreel.plans.current import genre_names, newest_rows
 from silverreel.plans.silver.tables import silver_table
 from silverreel.schemas import MOVIES
 from silverreel.sources.bronze import stream_bronze
@@ -23,6 +23,7 @@ _LIVE_FACTS = ("title", "status", "revenue", "popularity", "vote_average", "vote
 
 
 def _fold_films(rows: DataFrame) -> DataFrame:
+    """One row per film. Accepts its own output, so it also merges stored rows with new ones."""
     return rows.groupBy("movie_id").agg(
         *(F.expr(f"max_by({name}, export_seq) AS {name}") for name in _LIVE_FACTS),
         F.expr("min(first_delivery) AS first_delivery"),
@@ -40,7 +41,7 @@ def stream_movies_upsert(spark: SparkSession, bronze_dir: str, out_dir: str, pac
 
     def apply(increment: Increment) -> None:
         if increment.is_new_to(table):
-            merge_by_key(table, _fold_films(increment.rows), "movie_id", folded_by(_fold_films), increment.notes)
+            merge_by_key(table, _fold_films(increment.rows), "movie_id", _fold_films, increment.notes)
 
     run_increments(sightings.select("movie_id", *_LIVE_FACTS, "first_delivery", "peak_popularity"), apply, table, pace)
     return table.read()
@@ -78,7 +79,8 @@ def stream_genre_revenue(spark: SparkSession, bronze_dir: str, out_dir: str, pac
 
     def apply(increment: Increment) -> None:
         if increment.is_new_to(films):
-            changes = newest_films(increment.rows, "revenue", genres=genre_names())
+            changes = newest_rows(increment.rows, MOVIES, "revenue", genres=genre_names)
+            changes = changes.withColumn("revenue", known_amount("revenue"))
             merge_by_key(films, changes, "movie_id", newer_version_wins("movie_id", "export_seq"), increment.notes)
         if increment.is_new_to(totals):
             totals.overwrite(_genre_totals(films, totals), increment.notes)

@@ -9,7 +9,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -45,19 +46,34 @@ def release_scratch(spark: SparkSession) -> None:
     Storage(spark, folder).remove(folder)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return a DataFrame that reads the stored result."""
+@contextmanager
+def temporary_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A fresh scratch path that is removed when the block ends, for steps that no result depends on."""
+    folder = scratch_dir(spark, purpose)
+    try:
+        yield folder
+    finally:
+        Storage(spark, folder).remove(folder)
+
+
+def materialize(df: DataFrame, within: str | None = None) -> DataFrame:
+    """Compute ``df`` once and return a DataFrame that reads the stored result.
+
+    It is kept until scratch is released, or for as long as the temporary folder ``within``.
+    """
     spark = df.sparkSession
-    path = scratch_dir(spark, "step")
+    path = f"{within or _run_dir(spark)}/step-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    df: DataFrame, within: str | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``df`` and, in the same pass, take its count as ``rows`` and the given small aggregates."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items()]
-    return materialize(df.observe(observation, *named)), observation.get
+    return materialize(df.observe(observation, *named), within), observation.get
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
