@@ -47,17 +47,16 @@ def implausible_facts(spark: SparkSession, catalogue_dir: str, out_dir: str | No
 
 
 def credit_id_collisions(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    """Credit ids that stand for more than one film or person, so that they cannot serve as a key.
+    """Credit ids that the current casts and crews use more than once, so that they cannot serve as a key.
 
-    ``uses`` counts the different pairs of film and person. A clash across films is the trace of a
-    copied entry.
+    Most are an element sent twice in one list. A clash ``across_films`` is the trace of a copied
+    entry, and one ``across_people`` a mistake at the source.
     """
     lists = {spec.name: elements(spec.name, "credit_id", "id") for spec in CREDITS.lists}
     return (
         current_credits(spark, catalogue_dir, **lists)
         .select("movie_id", F.inline(F.flatten(F.array_compact(F.array(*lists)))))
         .where((F.col("credit_id") != UNKNOWN_CREDIT) & F.isnotnull("id"))
-        .distinct()
         .groupBy("credit_id")
         .agg(
             F.count("*").alias("uses"),

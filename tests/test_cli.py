@@ -13,7 +13,10 @@ from tests.comparing import assert_same_rows
 
 @pytest.fixture
 def bronze(tmp_path):
-    films = [movie(1, 1, title="Small", revenue="10", release_date="2001-01-01"), movie(2, 2, title="Large", revenue="90")]
+    films = [
+        movie(1, 1, title="Small", revenue="10", release_date="2001-01-01"),
+        movie(2, 2, title="Large", revenue="90"),
+    ]
     credits = [
         credit(1, 1, cast=with_ids(5, name="Ode Lin"), crew=with_ids(7, name="Ira Voss", job="Editor")),
         credit(2, 2, cast=with_ids(6, name="ode lin"), crew=with_ids(7, 8, name="I. Voss", job="Director")),
@@ -31,13 +34,13 @@ def test_every_job_has_a_command_with_its_own_defaults():
 
 
 def test_a_report_takes_parameters_and_is_saved(spark, tmp_path, bronze, capsys):
-    main(["top_grossing_for_actor", "--bronze-dir", bronze, "--name", "Ode Lin", "--save", f"{tmp_path}/best"])
+    main(["top_grossing_for_actor", "--catalogue-dir", bronze, "--name", "Ode Lin", "--save", f"{tmp_path}/best"])
     assert "Small" in capsys.readouterr().out
     assert_same_rows(Table(spark, f"{tmp_path}/best").read().select("movie_id", "revenue"), [(1, 10.0)])
 
 
 def test_the_career_of_a_name_includes_its_other_spellings(spark, tmp_path, bronze):
-    main(["crew_career", "--bronze-dir", bronze, "--name", "Ira Voss", "--save", f"{tmp_path}/career", "--show", "0"])
+    main(["crew_career", "--catalogue-dir", bronze, "--name", "Ira Voss", "--save", f"{tmp_path}/career", "--show=0"])
     career = Table(spark, f"{tmp_path}/career").read().select("person_id", "film_no", "job")
     assert_same_rows(career, [(7, 1, "Editor"), (7, 2, "Director")])
 

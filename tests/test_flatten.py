@@ -1,14 +1,14 @@
 """Flattening JSON lists. The damaged texts are made up for these tests."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from silverreel.functions.json_shapes import element_shapes, field_types
 from silverreel.operators.flatten import flatten_json_list, impute
+from silverreel.operators.json_fields import count_field_types
 from silverreel.workspace import small_frame
 from tests.comparing import assert_same_rows
 
 PLACEHOLDER = [(-9999, None)]
+UNREADABLE_IDS = ("null", '"7"', "28.0", "99999999999", "NaN", "[1]")
 
 LISTS = {
     '[{"id": 28, "name": "Chase"}, {"id": 12, "name": "Quest"}]': [(28, "Chase"), (12, "Quest")],
@@ -16,7 +16,7 @@ LISTS = {
     **dict.fromkeys([None, "", " ", "[]", "5", "n/a", "[1]", '[{"id": 1', '[{"id": 1}, {"id": 2, "na'], PLACEHOLDER),
     '{"id": 1, "name": "a"}': [(1, "a")],
     '[null, {"id": 1, "name": "a"}]': [(-9999, None), (1, "a")],
-    **{f'[{{"id": {bad}, "name": "a"}}]': [(-9999, "a")] for bad in ("null", '"7"', "28.0", "99999999999", "NaN", "[1]")},
+    **{f'[{{"id": {bad}, "name": "a"}}]': [(-9999, "a")] for bad in UNREADABLE_IDS},
     '[{"name": "a"}]': [(-9999, "a")],
     '[{"id": 1}]': [(1, None)],
     '[{"id": 1, "name": 5}, {"id": 2, "name": {"a": 1}}, {"id": 3, "name": ""}]': [(1, "5"), (2, '{"a":1}'), (3, "")],
@@ -34,7 +34,9 @@ def test_every_list_gives_its_elements_or_a_placeholder(spark):
     assert_same_rows(flat, [(parent, *row) for parent, rows in enumerate(LISTS.values()) for row in rows])
 
 
-@pytest.mark.parametrize("fills", [{"number": "XX"}, {"text": -9999}, {"number": 1.5}, {"number": True}, {"text": None}])
+@pytest.mark.parametrize(
+    "fills", [{"number": "XX"}, {"text": -9999}, {"number": 1.5}, {"number": True}, {"text": None}]
+)
 def test_a_fill_of_the_wrong_type_is_refused(spark, fills):
     with pytest.raises(TypeError):
         impute(small_frame(spark, [], "number int, text string"), fills)
@@ -45,7 +47,7 @@ def test_a_fill_for_an_unknown_column_is_refused(spark):
         impute(spark.range(1), {"other": 1})
 
 
-def test_shapes_keep_names_and_types_of_strictly_valid_lists_only(spark):
+def test_fields_are_counted_by_type_in_strictly_valid_lists_only(spark):
     cases = {
         '[{"a1": 10, "b": -0, "c": 123456789012345678901234}]': {"a1": "integer", "b": "integer", "c": "integer"},
         '[{"a": 1.0, "b": 1e2, "c": -0.05E-300}]': {"a": "fraction", "b": "fraction", "c": "fraction"},
@@ -58,5 +60,5 @@ def test_shapes_keep_names_and_types_of_strictly_valid_lists_only(spark):
     invalid = ['{"a": 1}', "[{'a': 1}]", '[{"a": 1}] x', '[{"a": 1}], ["end"]]', '[{"a": 01}]', '[{"a": NaN}]']
     invalid += ['[{"a": "\\q"}]', '[{"a": "\t"}]', '[{"a": 1},]', '[{"a": 1}', '[{"a": 1}]]', "", None]
     texts = small_frame(spark, [(text,) for text in (*cases, *invalid)], "text string")
-    found = texts.withColumn("shape", F.explode(element_shapes("text"))).select("text", F.inline(field_types("shape")))
-    assert_same_rows(found, [(text, *field) for text, fields in cases.items() for field in fields.items()])
+    found = count_field_types(texts.union(texts).selectExpr("text AS label", "text"), ["label"], "text")
+    assert_same_rows(found, [(text, *field, 2) for text, fields in cases.items() for field in fields.items()])

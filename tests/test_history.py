@@ -5,7 +5,7 @@ import pytest
 from silverreel.operators.merge import diff_rows
 from silverreel.plans.history import merges
 from silverreel.plans.history.compaction import CompactionError, bronze_compaction, verify_compaction
-from silverreel.plans.history.merges import crew_replace_merge, merge_load, movies_upsert
+from silverreel.plans.history.merges import crew_replace_merge, merge_load, movies_upsert, silver_changes
 from silverreel.sources.bronze import read_bronze
 from silverreel.sources.tables import Table
 from silverreel.workspace import small_frame
@@ -33,20 +33,20 @@ def test_the_result_does_not_depend_on_the_loads(spark, tmp_path, loads):
     assert_same_rows(facts(movies_upsert(spark, bronze, f"{tmp_path}/out", loads)), CURRENT)
     table = Table(spark, f"{tmp_path}/out/current_movies")
     assert table.version().number == loads
-    merge_load(table, "movies", read_bronze(spark, bronze, "movies"))
+    merge_load(table, silver_changes("movies", read_bronze(spark, bronze, "movies")))
     assert_same_rows(facts(table.read()), CURRENT)
 
 
 def test_a_stopped_merge_resumes_after_the_last_finished_load(spark, tmp_path, monkeypatch):
     bronze, out, merged = write_catalogue(tmp_path, MOVIES), f"{tmp_path}/out", []
 
-    def stops_at_second_load(table, name, load, mark):
+    def stops_at_second_load(name, load):
         merged.append({row.export_seq for row in load.collect()})
         if len(merged) == 2:
             raise OSError("connection lost")
-        merge_load(table, name, load, mark)
+        return silver_changes(name, load)
 
-    monkeypatch.setattr(merges, "merge_load", stops_at_second_load)
+    monkeypatch.setattr(merges, "silver_changes", stops_at_second_load)
     with pytest.raises(OSError, match="connection lost"):
         movies_upsert(spark, bronze, out)
     for _ in range(2):

@@ -14,6 +14,8 @@ ROWS_WHEN_EMPTY = {
     "silver_completeness": 8,
     "silver_sql_catalog": 46,
     "imputation_audit": 7,
+    "catalogue_snapshot": 7,
+    "field_revisions": 14,
     "release_revenue_correlation": 1,
 }
 

@@ -9,7 +9,7 @@ import pytest
 from silverreel.plans.current import current_credits
 from silverreel.schemas import CREDITS
 from silverreel.sources.bronze import read_bronze
-from silverreel.sources.landing import land_deliveries, read_rejects
+from silverreel.sources.landing import HeaderError, land_deliveries, read_rejects
 from silverreel.sources.storage import Storage
 from tests.catalogue import csv_record, deliver
 from tests.comparing import assert_same_rows
@@ -72,7 +72,12 @@ def test_rejected_records_are_kept_aside_and_affect_no_other(spark, tmp_path, la
     deliver(tmp_path, CREDITS, [HEADER, *records])
     deliver(tmp_path, CREDITS, [HEADER, ",no id,,"], name="next [2].csv")
     assert land() == 2
-    assert landed() == [(1, "quoted", "[]", None), (6, "plain", "[]", "[]"), (7, "a", "[]", None), (None, "no id", None, None)]
+    assert landed() == [
+        (1, "quoted", "[]", None),
+        (6, "plain", "[]", "[]"),
+        (7, "a", "[]", None),
+        (None, "no id", None, None),
+    ]
     assert_same_rows(
         read_rejects(spark, f"{tmp_path}/bronze", CREDITS).select("line_no", "csv_text", "reason", "delivery_date"),
         [(line, *record, date(2024, 4, 20)) for line, record in enumerate(records.items(), 2) if record[1]],
@@ -117,10 +122,18 @@ def test_a_stopped_landing_is_completed_without_doubles(spark, tmp_path, monkeyp
     assert read_rejects(spark, f"{tmp_path}/bronze", CREDITS).count() == 1
 
 
-def test_fields_may_come_in_another_order(tmp_path, land, landed):
+def test_each_file_may_have_its_own_field_order(tmp_path, land, landed):
     deliver(tmp_path, CREDITS, ["crew,title,movie_id,cast", '"a,b",t,7,c', "a,t,seven,c"])
-    land(field_order=["crew_json", "title", "movie_id", "cast_json"])
-    assert landed() == [(7, "t", "c", "a,b")]
+    deliver(tmp_path, CREDITS, [HEADER, "8,t,c,a"], name="usual.csv")
+    land()
+    assert landed() == [(7, "t", "c", "a,b"), (8, "t", "c", "a")]
+
+
+def test_a_file_with_another_header_lands_nothing(tmp_path, land):
+    deliver(tmp_path, CREDITS, ["movie_id,title,cast,budget", "1,t,c,5"])
+    with pytest.raises(HeaderError, match="delivery.csv"):
+        land()
+    assert not (tmp_path / "bronze" / "credits").exists()
 
 
 def test_missing_and_misplaced_deliveries_are_reported(tmp_path, land):
