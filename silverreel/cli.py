@@ -1,4 +1,4 @@
-"""The command line: one sub-command per job, whose options are the job's parameters, and ``sql``."""
+"""The command line: one sub-command per job, whose options are the job's parameters."""
 
 from __future__ import annotations
 
@@ -10,13 +10,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from silverreel.jobs import JOBS
-from silverreel.plans.silver.inspection import query_silver
+from silverreel.plans.silver.catalog import query_silver, share_silver
 from silverreel.session import DELTA_SETTINGS, build_session, object_store_settings
 from silverreel.sources.tables import Table
 from silverreel.streaming.increments import CATCH_UP, Pace
 from silverreel.workspace import release_scratch
 
-_COMMANDS = {**JOBS, "sql": query_silver}
+_COMMANDS = {**JOBS, "sql": query_silver, "share_silver": share_silver}
 _OPTION_KINDS = {"str": {}, "int": {"type": int}, "float": {"type": float}, "Sequence[str]": {"nargs": "+"}}
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from silverreel.plans import ingest
 from silverreel.plans.gold import (
     actors,
     careers,
@@ -19,13 +20,14 @@ from silverreel.plans.marts import dimensions, movie_mart
 from silverreel.plans.models import overviews, recommendations, revenue, segments
 from silverreel.plans.network import people
 from silverreel.plans.quality import deliveries, films, lists, plausibility
-from silverreel.plans.silver import inspection, refresh, tables
+from silverreel.plans.silver import catalog, incremental, inspection, refresh, tables
 from silverreel.streaming import arrivals, live_films, silver
 
 AREAS = {
-    "daily run": (refresh.daily_refresh, publishing.gold_refresh),
+    "deliveries": (refresh.daily_refresh, ingest.ingest_credits_csv, ingest.ingest_movies_csv),
     "silver": (
         refresh.bronze_to_silver,
+        incremental.incremental_silver,
         tables.silver_cast,
         tables.silver_crew,
         tables.silver_movies,
@@ -35,7 +37,7 @@ AREAS = {
         tables.silver_production_countries,
         tables.silver_spoken_languages,
         tables.silver_movies_mixed_types,
-        inspection.silver_sql_catalog,
+        catalog.silver_sql_catalog,
         inspection.silver_completeness,
         inspection.silver_preview,
     ),
@@ -43,6 +45,7 @@ AREAS = {
         deliveries.csv_reject_report,
         deliveries.delivery_audit,
         lists.broken_list_quarantine,
+        lists.cut_list_salvage,
         lists.imputation_audit,
         lists.json_schema_drift,
         films.conversion_failures,
@@ -61,15 +64,19 @@ AREAS = {
         changes.cast_change_feed,
         changes.silver_version_diff,
         revisions.field_revisions,
+        revisions.last_known_facts,
         revisions.trending_films,
     ),
     "marts": (dimensions.person_dimension, dimensions.label_dimensions, movie_mart.movie_mart),
     "gold": (
+        publishing.gold_refresh,
         actors.top_grossing_for_actor,
         actors.top_grossing_per_actor,
         actors.costar_pairs,
         actors.cast_track_record,
+        actors.actor_revenue_lift,
         genres.genre_revenue,
+        genres.genre_revenue_gap,
         genres.genre_revenue_trend,
         genres.genre_pair_revenue,
         genres.top_rated_per_genre,
@@ -84,6 +91,7 @@ AREAS = {
         directors.director_actor_partnerships,
         careers.crew_career,
         careers.crew_career_summary,
+        careers.crew_job_moves,
         careers.crew_cohort_retention,
         careers.gender_share_by_department,
         markets.company_returns,

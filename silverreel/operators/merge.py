@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverreel.session import shuffle_partitions
-from silverreel.sources.tables import Notes, Table
+from silverreel.sources.tables import PART, Notes, Table
 from silverreel.workspace import materialize_measured, temporary_dir
 
 # Turns stored rows and changes, told apart by the column ``is_change``, into the new stored rows.
@@ -24,19 +24,21 @@ def merge_into(
     merge or none of it. The note ``merged_parts`` lists the replaced parts; None stands for all.
     """
 
-    def with_stored(rows: DataFrame, parts: list[str] | None) -> DataFrame:
-        return table.read(parts=parts).withColumn("is_change", F.lit(False)).unionByName(rows)
+    def merged(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+        rows = rows.withColumn("is_change", F.lit(True))
+        if stored is not None:
+            rows = stored.withColumn("is_change", F.lit(False)).unionByName(rows)
+        return resolve(rows).withColumn(PART, part)
 
-    changes = changes.withColumn("is_change", F.lit(True))
     if not table.exists():
-        table.overwrite(resolve(changes), {**notes, "merged_parts": None}, part)
+        table.overwrite(merged(changes, None), {**notes, "merged_parts": None})
     elif all_parts:
-        table.overwrite(resolve(with_stored(changes, None)), {**notes, "merged_parts": None}, part)
+        table.overwrite(merged(changes, table.read()), {**notes, "merged_parts": None})
     else:
         with temporary_dir(table.spark, "merge") as folder:
             changes, measured = materialize_measured(changes, folder, parts=F.collect_set(part.cast("string")))
             parts = sorted(measured["parts"])
-            table.replace_parts(resolve(with_stored(changes, parts)), part, parts, {**notes, "merged_parts": parts})
+            table.replace_parts(merged(changes, table.read(parts=parts)), parts, {**notes, "merged_parts": parts})
 
 
 def bucket_of(key: str, buckets: int) -> Column:

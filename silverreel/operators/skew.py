@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FractionalType
 
 from silverreel.session import shuffle_partitions
 from silverreel.workspace import materialize, materialize_measured
@@ -64,7 +65,9 @@ def salted_join(
         return facts.join(other, keys, how)
     hot = F.broadcast(hot)
     # A hash, unlike a random number, puts a row in the same slice when a lost task is run again.
-    own_slice = F.coalesce(F.pmod(F.xxhash64(*facts.columns), F.col("_slices")), F.lit(0))
+    # Sums of fractions and collected arrays are left out of it: they can differ between attempts.
+    steady = [field.name for field in facts.schema if not isinstance(field.dataType, (FractionalType, ArrayType))]
+    own_slice = F.coalesce(F.pmod(F.xxhash64(*steady), F.col("_slices")), F.lit(0))
     every_slice = F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1L))")
     spread = facts.join(hot, keys, "left").withColumn("_slice", own_slice).drop("_slices")
     repeated = other.join(hot, keys, "left").withColumn("_slice", every_slice).drop("_slices")

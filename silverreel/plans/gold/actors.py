@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from silverreel.operators.pairs import repeat_meetings
 from silverreel.operators.skew import attach
 from silverreel.plans.current import cast_ids, current_credits, current_films, elements
-from silverreel.workspace import materialize
+from silverreel.workspace import materialize, materialize_measured
 
 
 def top_grossing_for_actor(spark: SparkSession, catalogue_dir: str, name: str = "Orvane Teskalind") -> DataFrame:
-    """The highest-grossing film whose cast holds exactly this ``name``; no row if there is none."""
+    """The highest-grossing film whose cast holds exactly this ``name``; no row if there is none.
+
+    Any role counts, whatever its billing, and namesakes are not told apart. Films of unknown revenue
+    are left out, and a tie goes to the smaller film id.
+    """
 
     def stars(rows: DataFrame) -> Column:
         return F.array_contains(elements("cast", "name")(rows)["name"], name)
@@ -28,7 +32,11 @@ def top_grossing_for_actor(spark: SparkSession, catalogue_dir: str, name: str =
 
 
 def top_grossing_per_actor(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    """Every actor's total box office and highest-grossing film, over the films with known revenue."""
+    """Every actor's total box office and highest-grossing film, over the films with known revenue.
+
+    One row per ``person_id``, so namesakes stay apart. A tie goes to the smaller film id, and ``name``
+    is how that film credits the actor.
+    """
     films = current_films(spark, catalogue_dir, "title", "revenue").where("revenue IS NOT NULL")
     roles = (
         current_credits(spark, catalogue_dir, roles=elements("cast", "id", "name"))
@@ -50,7 +58,11 @@ def top_grossing_per_actor(spark: SparkSession, catalogue_dir: str) -> DataFrame
 
 
 def costar_pairs(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    """Pairs of actors who share at least two films, with the revenue and the time span of those films."""
+    """Pairs of actors who share at least two films, with the revenue and the time span of those films.
+
+    One row per ``person_a`` < ``person_b``. Casts count in full however large they are. A film without
+    a movies row is shared like any other, but adds no revenue or date.
+    """
     casts = current_credits(spark, catalogue_dir, actors=cast_ids)
     films = current_films(spark, catalogue_dir, "release_date", "revenue")
     return (
@@ -67,7 +79,12 @@ def costar_pairs(spark: SparkSession, catalogue_dir: str) -> DataFrame:
 
 
 def cast_track_record(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    """A film's star power at release, from the mean revenue of each actor's strictly earlier films."""
+    """A film's star power at release, from the mean revenue of each actor's strictly earlier films.
+
+    Nothing from the release day or later is used, so the figures can feed a forecast. One row per dated
+    film with a cast: the ``proven_actors`` who have such a record, and the mean and best of their
+    records.
+    """
     films = current_films(spark, catalogue_dir, "release_date", "revenue").where("release_date IS NOT NULL")
     casts = materialize(current_credits(spark, catalogue_dir, actors=cast_ids).join(films, "movie_id"))
     roles = casts.select("movie_id", "release_date", "revenue", F.explode("actors").alias("person_id"))
@@ -90,3 +107,29 @@ def cast_track_record(spark: SparkSession, catalogue_dir: str) -> DataFrame:
             F.max("record").alias("best_record"),
         )
     )
+
+
+def actor_revenue_lift(spark: SparkSession, catalogue_dir: str, min_films: int = 3, prior_films: int = 5) -> DataFrame:
+    """Whose films earn more than their budgets would suggest, for actors with ``min_films`` priced films.
+
+    A ranking by box office only finds the actors of expensive films. ``lift`` is the typical factor
+    by which an actor's films beat the catalogue's line of log revenue over log budget. It is pulled
+    toward 1 as if the actor had ``prior_films`` more films that lie right on the line.
+    """
+    films, line = materialize_measured(
+        current_films(spark, catalogue_dir, "budget", "revenue")
+        .dropna()
+        .selectExpr("movie_id", "ln(revenue) AS log_revenue", "ln(budget) AS log_budget"),
+        slope=F.expr("coalesce(regr_slope(log_revenue, log_budget), 0)"),
+        log_revenue=F.avg("log_revenue"),
+        log_budget=F.avg("log_budget"),
+    )
+    expected = (F.col("log_budget") - line["log_budget"]) * line["slope"] + line["log_revenue"]
+    return (
+        current_credits(spark, catalogue_dir, actors=cast_ids)
+        .join(films, "movie_id")
+        .select(F.explode("actors").alias("person_id"), (F.col("log_revenue") - expected).alias("excess"))
+        .groupBy("person_id")
+        .agg(F.count("*").alias("films"), F.exp(F.sum("excess") / (F.count("*") + prior_films)).alias("lift"))
+        .where(F.col("films") >= min_films)
+    )

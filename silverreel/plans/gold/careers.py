@@ -23,6 +23,9 @@ def crew_career(spark: SparkSession, catalogue_dir: str, name: str | None = None
     """Every crew member's films in release order, one row per department and job.
 
     With ``name``, just the careers of the people who were ever credited under that name.
+
+    ``film_no`` counts the person's films from 1, undated ones last and same-day ones by id. Several
+    jobs on one film share a number.
     """
     credits = current_credits(spark, catalogue_dir, "title", crew=elements("crew", "id", "name", "department", "job"))
     credited = _crew_rows(credits.join(current_films(spark, catalogue_dir, "release_date"), "movie_id", "left"))
@@ -47,7 +50,11 @@ def crew_career(spark: SparkSession, catalogue_dir: str, name: str | None = None
 
 
 def crew_career_summary(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    """One row per crew member: films, main job, first and last release, longest break and first film directed."""
+    """One row per crew member: films, main job, first and last release, longest break and first film directed.
+
+    The ``main_job`` is the one held on most films, the first by name on a tie. Undated films count
+    toward ``films`` and ``jobs`` only.
+    """
     credited = _crew_rows(current_credits(spark, catalogue_dir, crew=elements("crew", "id", "job")))
     jobs = (
         credited.where("job IS NOT NULL")
@@ -82,6 +89,28 @@ def crew_career_summary(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     )
 
 
+def crew_job_moves(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """The usual steps of a career: which job crew members take up next, and after how long.
+
+    Each person's jobs are put in the order of their first films, by name on the same day. Returns
+    per ``from_job`` and ``to_job`` the ``people`` who took up the second on a later day, and the
+    ``mean_years`` between the two starts.
+    """
+    credits = current_credits(spark, catalogue_dir, crew=elements("crew", "id", "job"))
+    starts = (
+        _crew_rows(credits.join(current_films(spark, catalogue_dir, "release_date"), "movie_id"))
+        .dropna()
+        .groupBy("person_id", "job")
+        .agg(F.min("release_date").alias("since"))
+    )
+    return (
+        scan_groups(starts, ["person_id"], ["since", "job"], previous={"from_job": "job", "from_since": "since"})
+        .where("from_since < since")
+        .groupBy("from_job", F.col("job").alias("to_job"))
+        .agg(F.count("*").alias("people"), (F.avg(F.datediff("since", "from_since")) / 365.25).alias("mean_years"))
+    )
+
+
 def crew_cohort_retention(spark: SparkSession, catalogue_dir: str, step_years: int = 5) -> DataFrame:
     """How long crew members stay in the trade, by the decade of their first film.
 

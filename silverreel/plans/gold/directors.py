@@ -18,7 +18,11 @@ def collaborations(directed: DataFrame) -> DataFrame:
 
 
 def director_crew_pairs(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    """How often each crew member joins each director. A ``ratio`` of 1 means on every film."""
+    """How often each crew member joins each director. A ``ratio`` of 1 means on every film.
+
+    One row per ``director_id`` and ``member_id`` who share a film. Co-directors are members of each
+    other's crews, and several jobs on a film count once.
+    """
     directed = directed_films(spark, catalogue_dir)
     directors = directed.groupBy("director_id").agg(
         F.count("*").alias("director_films"), F.sum(F.size("team")).alias("hires")
@@ -29,7 +33,12 @@ def director_crew_pairs(spark: SparkSession, catalogue_dir: str) -> DataFrame:
 
 
 def director_loyalty(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    """For directors of two or more films: how many crew members return, and how many are always there."""
+    """For directors of two or more films: how many crew members return, and how many are always there.
+
+    One verdict per director. ``returning_members`` were on two films or more and ``constant_members``
+    on all. ``repeat_share`` is the share of all hires that went to returning members, and
+    ``always_same`` says that the team never changed.
+    """
     # The null member is on all of a director's films. It marks the level of "always" without a join.
     directed = directed_films(spark, catalogue_dir).withColumn("team", F.expr("array_append(team, NULL)"))
     return (
@@ -51,7 +60,12 @@ def director_loyalty(spark: SparkSession, catalogue_dir: str) -> DataFrame:
 
 
 def director_crew_turnover(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    """Film by film in release order, how much of a director's team was kept, brought back or new."""
+    """Film by film in release order, how much of a director's team was kept, brought back or new.
+
+    One row per director and dated film. The team splits into ``kept`` from the film before,
+    ``returned`` from an earlier one, and ``newcomers``. ``retention`` is the share of the previous team
+    that was kept.
+    """
     dates = current_films(spark, catalogue_dir, "release_date").where("release_date IS NOT NULL")
     directed, measured = materialize_measured(directed_films(spark, catalogue_dir).join(dates, "movie_id"))
     in_order = scan_groups(
@@ -93,7 +107,10 @@ def director_crew_turnover(spark: SparkSession, catalogue_dir: str) -> DataFrame
 
 
 def director_actor_partnerships(spark: SparkSession, catalogue_dir: str, min_films: int = 2) -> DataFrame:
-    """Actors whom a director casts again, and what the director's films earn with and without them."""
+    """Actors whom a director casts again, and what the director's films earn with and without them.
+
+    One row per director and actor with ``min_films`` shared films. The means are over known revenues.
+    """
     directed = materialize(
         current_credits(spark, catalogue_dir, actors=cast_ids, crew=elements("crew", "id", "job"))
         .join(current_films(spark, catalogue_dir, "revenue"), "movie_id", "left")

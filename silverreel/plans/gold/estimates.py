@@ -40,7 +40,12 @@ def people_sketches(spark: SparkSession, catalogue_dir: str, out_dir: str | None
 
 
 def approx_distinct_people(spark: SparkSession, catalogue_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimate the different people per genre and decade. The "ALL" totals merge the stored sketches."""
+    """Estimate the different people per genre and decade. The "ALL" totals merge the stored sketches.
+
+    Distinct counts cannot be added up, but their sketches can, so any further total comes from the
+    small table ``people_sketches`` without reading the credits again. ``films`` is exact, and
+    ``people`` is typically within one percent.
+    """
     return (
         people_sketches(spark, catalogue_dir, out_dir)
         .withColumn("genre", F.expr("explode(array_union(array(genre), array('ALL')))"))
@@ -54,7 +59,11 @@ def approx_distinct_people(spark: SparkSession, catalogue_dir: str, out_dir: str
 
 
 def approx_revenue_quantiles(spark: SparkSession, catalogue_dir: str, accuracy: int = 2000) -> DataFrame:
-    """Quantiles of budget and revenue per decade and overall, off by at most 1 / ``accuracy`` in rank."""
+    """Quantiles of budget and revenue per decade and overall, off by at most 1 / ``accuracy`` in rank.
+
+    One row per ``measure``, ``decade`` (or "ALL") and ``percent``, over the dated films where the
+    measure is known. Each ``amount`` is that of a real film.
+    """
     return (
         current_films(spark, catalogue_dir, "release_date", "budget", "revenue")
         .unpivot("release_date", ["budget", "revenue"], "measure", "amount")

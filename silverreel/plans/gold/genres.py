@@ -9,10 +9,14 @@ from silverreel.operators.ordered import mark_middle
 from silverreel.operators.pairs import label_pairs
 from silverreel.operators.ranking import top_per_group
 from silverreel.plans.current import current_films, genre_names
+from silverreel.workspace import materialize_measured
 
 
 def genre_revenue(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    """Per genre: its films, and the total, mean, exact median and maximum of their known revenues."""
+    """Per genre: its films, and the total, mean, exact median and maximum of their known revenues.
+
+    This is the first look at which genres earn. The median is there because a few hits carry the mean.
+    """
     films = current_films(spark, catalogue_dir, "revenue", genres=genre_names)
     by_genre = films.select(F.explode("genres").alias("genre"), "revenue", "movie_id")
     return (
@@ -29,8 +33,49 @@ def genre_revenue(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     )
 
 
+def genre_revenue_gap(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """Whether a genre's films really earn more than the rest, or the difference may be chance.
+
+    A few hits dominate any mean, so this compares log revenues, over the films with a genre and a
+    known revenue. ``typical_revenue`` is the genre's geometric mean and ``against_others`` its ratio
+    to that of the films without the genre. A ``t_score`` (Welch) beyond 2 either way is rarely chance.
+    """
+    films, whole = materialize_measured(
+        current_films(spark, catalogue_dir, "revenue", genres=genre_names)
+        .where("revenue IS NOT NULL AND size(genres) > 0")
+        .select("genres", F.ln("revenue").alias("log_revenue")),
+        mean=F.avg("log_revenue"),
+        squares=F.var_pop("log_revenue") * F.count("*"),
+    )
+    # The moments of the other films follow from those of the genre and of the whole.
+    own, mean, squares = F.col("films"), F.col("mean"), F.col("variance") * F.col("films")
+    others = F.nullif(whole["rows"] - own, F.lit(0))
+    gap = (mean - whole["mean"]) * whole["rows"] / others
+    other_squares = F.greatest(F.lit(whole["squares"]) - squares - gap**2 * own * others / whole["rows"], F.lit(0))
+    error = F.sqrt(F.try_divide(squares / own, own - 1) + F.try_divide(other_squares / others, others - 1))
+    return (
+        films.select(F.explode("genres").alias("genre"), "log_revenue")
+        .groupBy("genre")
+        .agg(
+            F.count("*").alias("films"), F.avg("log_revenue").alias("mean"), F.var_pop("log_revenue").alias("variance")
+        )
+        .select(
+            "genre",
+            "films",
+            F.exp(mean).alias("typical_revenue"),
+            F.exp(gap).alias("against_others"),
+            F.try_divide(gap, error).alias("t_score"),
+        )
+    )
+
+
 def genre_revenue_trend(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    """Per genre and year: revenue, share of the year's box office, rank, growth and five-year total."""
+    """Per genre and year: revenue, share of the year's box office, rank, growth and five-year total.
+
+    It shows which genres gain or lose. Only dated films with a genre and a known revenue count. A
+    year's box office counts each film once, so the shares of a year add up to more than 1.
+    ``growth_factor`` is null after a year without revenue.
+    """
     # The null genre stands for all films, each counted once. The windows see one row per genre and year.
     yearly = (
         current_films(spark, catalogue_dir, "release_date", "revenue", genres=genre_names)
@@ -56,7 +101,11 @@ def genre_revenue_trend(spark: SparkSession, catalogue_dir: str) -> DataFrame:
 
 
 def genre_pair_revenue(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    """The mean revenue of films that mix two genres, next to that of films with only one of the two."""
+    """The mean revenue of films that mix two genres, next to that of films with only one of the two.
+
+    One row per ``genre_a`` < ``genre_b`` that share a film of known revenue. ``mean_only_a`` is over
+    the films with the first genre but not the second, and ``mean_only_b`` the reverse.
+    """
     films = current_films(spark, catalogue_dir, "revenue", genres=genre_names).where("revenue IS NOT NULL")
     return label_pairs(films, "genres", "revenue").selectExpr(
         "a AS genre_a",
@@ -69,7 +118,11 @@ def genre_pair_revenue(spark: SparkSession, catalogue_dir: str) -> DataFrame:
 
 
 def top_rated_per_genre(spark: SparkSession, catalogue_dir: str, top: int = 10, prior_votes: int = 100) -> DataFrame:
-    """Each genre's best-rated films. Ratings are pulled toward the overall mean by ``prior_votes`` made-up votes."""
+    """Each genre's best-rated films. Ratings are pulled toward the overall mean by ``prior_votes`` made-up votes.
+
+    That keeps a film with three enthusiastic votes off the list. Only films with votes and a rating
+    from 0 to 10 take part, and a tie goes to the smaller film id.
+    """
     films = current_films(spark, catalogue_dir, "title", "vote_average", "vote_count", genres=genre_names)
     rated = films.where("vote_count > 0 AND vote_average BETWEEN 0 AND 10")
     votes = F.col("vote_count").cast("double")

@@ -50,7 +50,11 @@ def genre_signature_keywords(
 def frequent_tag_sets(
     spark: SparkSession, catalogue_dir: str, min_share: float = 0.005, min_films: int = 5, max_tags: int = 4
 ) -> DataFrame:
-    """Combinations of genres ("g:") and keywords ("k:") that recur, with the mean revenue of their films."""
+    """Combinations of genres ("g:") and keywords ("k:") that recur, with the mean revenue of their films.
+
+    One row per set of two to ``max_tags`` tags that at least ``min_films`` and ``min_share`` of the
+    tagged films have. ``tags`` is the sorted set, joined by "|".
+    """
     tagged = current_films(spark, catalogue_dir, "revenue", genres=genre_names, keywords=keyword_ids).selectExpr(
         "revenue", "concat(transform(genres, name -> 'g:' || name), transform(keywords, id -> 'k:' || id)) AS tags"
     )

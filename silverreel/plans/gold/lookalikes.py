@@ -15,7 +15,12 @@ from silverreel.plans.current import cast_ids, current_credits, current_films, k
 def similar_movies(
     spark: SparkSession, catalogue_dir: str, top: int = 5, min_similarity: float = 0.5, min_keywords: int = 5
 ) -> DataFrame:
-    """For each film, exactly those ``top`` films whose keywords overlap most with its own (Jaccard)."""
+    """For each film, exactly those ``top`` films whose keywords overlap most with its own (Jaccard).
+
+    ``similarity`` is the keywords both films have over those either has. Films with fewer than
+    ``min_keywords`` say too little and take no part. A tie goes to the smaller film id, and a film with
+    nothing similar enough has no row.
+    """
     sets = current_films(spark, catalogue_dir, tokens=keyword_ids).withColumnRenamed("movie_id", "id")
     return nearest_sets(sets, top, Fraction(str(min_similarity)), min_keywords).selectExpr(
         "id AS movie_id", "place", "other_id AS similar_id", "shared AS shared_keywords", "similarity"

@@ -15,7 +15,12 @@ from silverreel.workspace import materialize
 
 
 def company_returns(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    """Whether each production company earns back its budgets, over its films with known budget and revenue."""
+    """Whether each production company earns back its budgets, over its films with known budget and revenue.
+
+    One row per company, under its most frequent name. A film counts in full for each of its companies.
+    ``median_multiple`` is the exact median of revenue over budget, and ``profitable_share`` the share
+    of the ``priced_films`` that earned more than they cost.
+    """
     companies = elements("production_companies", "id", "name")
     films = materialize(current_films(spark, catalogue_dir, "budget", "revenue", companies=companies))
     is_company = F.col("company_id") != UNKNOWN_ID
@@ -41,7 +46,11 @@ def company_returns(spark: SparkSession, catalogue_dir: str) -> DataFrame:
 
 
 def country_coproductions(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    """Pairs of countries that produce together: shared films, their revenue, and their share of either's films."""
+    """Pairs of countries that produce together: shared films, their revenue, and their share of either's films.
+
+    One row per ``country_a`` < ``country_b``. An ``overlap`` of 1 means that neither ever produces
+    without the other. The unknown country "XX" is left out.
+    """
     films = current_films(spark, catalogue_dir, "revenue", countries=country_codes)
     return label_pairs(films, "countries", "revenue").selectExpr(
         "a AS country_a",
@@ -57,6 +66,8 @@ def language_country_cube(spark: SparkSession, catalogue_dir: str) -> DataFrame:
 
     A film counts once per row. SQL's CUBE over the flat tables would count it once per language
     and country in the subtotals.
+
+    A missing language or country is "XX" and a missing date the decade "unknown", so no film drops out.
     """
 
     def codes(list_name: str) -> Derived:

@@ -18,7 +18,11 @@ def _dated_films(spark: SparkSession, catalogue_dir: str, *facts: str) -> DataFr
 
 
 def release_period_revenue(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    """Films and revenue per release month, per year and overall; ``level`` says which."""
+    """Films and revenue per release month, per year and overall; ``level`` says which.
+
+    Undated films are left out. ``films`` counts all others, while the total and the mean are over the
+    ``films_with_revenue``.
+    """
     level = F.when(F.isnull("release_year"), "all").when(F.isnull("release_month"), "year").otherwise("month")
     return (
         _dated_films(spark, catalogue_dir)
@@ -44,6 +48,9 @@ def release_revenue_correlation(spark: SparkSession, catalogue_dir: str) -> Data
     """Whether later films earn more: Pearson and Spearman correlation, and the trend in revenue per day.
 
     All three are null if the release day or the revenue never varies.
+
+    Returns a single row, over the dated films with a known revenue. Spearman compares ranks, so unlike
+    Pearson it is not swayed by a few blockbusters.
     """
     films, moments = materialize_measured(
         _dated_films(spark, catalogue_dir).selectExpr("unix_date(release_date) AS day", "revenue").dropna(),

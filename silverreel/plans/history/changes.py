@@ -25,6 +25,9 @@ def movie_history(spark: SparkSession, bronze_dir: str, out_dir: str | None = No
     """Store each film's title, status, release date, budget and revenue as versions with validity ranges.
 
     A delivered row opens a version if it differs from the row before it in a tracked column.
+
+    A version is valid from its row's ``export_seq`` and delivery day up to those of the next version,
+    which are null for the one that ``is_current``.
     """
     delivered = (
         conform(read_bronze(spark, bronze_dir, MOVIES.name), {name: MOVIE_FACTS[name] for name in TRACKED})
@@ -86,7 +89,11 @@ def latest_changes(table: Table, key: str) -> DataFrame:
 def silver_version_diff(
     spark: SparkSession, bronze_dir: str, out_dir: str | None = None, since: str = "2024-04-05"
 ) -> DataFrame:
-    """Publish the current movies as they stood just before ``since`` and as they stand now, and compare the two."""
+    """Publish the current movies as they stood just before ``since`` and as they stand now, and compare the two.
+
+    Both stay readable as versions of the table ``movie_snapshots``. Returns one row per film that was
+    ``inserted`` or ``updated``, with the ``changed_columns``; a film sent again unchanged has none.
+    """
     bronze = read_bronze(spark, bronze_dir, MOVIES.name)
     table = Table(spark, f"{out_dir or scratch_dir(spark, 'snapshots')}/movie_snapshots")
     for landed in (bronze.where(f"landed_at < TIMESTAMP_NTZ '{datetime.fromisoformat(since)}'"), bronze):

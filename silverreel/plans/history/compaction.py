@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from silverreel.operators.conform import stack
 from silverreel.schemas import DATASETS, Dataset
 from silverreel.sources.bronze import read_bronze
-from silverreel.sources.tables import Table
+from silverreel.sources.tables import PART, Table
 from silverreel.steps import side_by_side
-from silverreel.workspace import scratch_dir
+from silverreel.workspace import materialize, scratch_dir
 
 
 class CompactionError(RuntimeError):
@@ -35,17 +35,23 @@ def verify_compaction(source: DataFrame, rewritten: DataFrame) -> None:
         raise CompactionError(f"{mismatches} records were lost, changed or repeated")
 
 
-def _compact(spark: SparkSession, bronze_dir: str, out_dir: str, dataset: Dataset) -> DataFrame:
+def _compact(spark: SparkSession, bronze_dir: str, out_dir: str, rows_per_file: int, dataset: Dataset) -> DataFrame:
     source = read_bronze(spark, bronze_dir, dataset.name)
-    # Rebalancing gives a small day one file and cuts a large one into files of the advisory size.
-    rewritten = Table(spark, f"{out_dir}/{dataset.name}").overwrite(
-        source.dropDuplicates(["export_seq"]).hint("rebalance", "delivery_date"),
-        part=F.col("delivery_date"),
-        audit=partial(verify_compaction, source),
+    before = materialize(
+        source.groupBy("delivery_date").agg(
+            F.count("*").alias("rows_before"), F.count_distinct("batch_file").alias("files_before")
+        )
     )
-    before = source.groupBy("delivery_date").agg(
-        F.count("*").alias("rows_before"), F.count_distinct("batch_file").alias("files_before")
+    # A small day gets one file and a large one is dealt out over many tasks. There is one row of
+    # `before` per calendar day at most, so it is safe to broadcast.
+    files = F.least(F.ceil(F.col("rows_before") / rows_per_file), "files_before")
+    regrouped = (
+        source.dropDuplicates(["export_seq"])
+        .join(F.broadcast(before), "delivery_date")
+        .repartition("delivery_date", F.pmod(F.xxhash64("export_seq"), files))
+        .select(*source.columns, F.col("delivery_date").alias(PART))
     )
+    rewritten = Table(spark, f"{out_dir}/{dataset.name}").overwrite(regrouped, audit=partial(verify_compaction, source))
     list_chars = " + ".join(f"coalesce(length({spec.column}), 0L)" for spec in dataset.lists)
     after = (
         rewritten.selectExpr("delivery_date", f"{list_chars} AS chars", "_metadata.file_path AS file")
@@ -59,10 +65,16 @@ def _compact(spark: SparkSession, bronze_dir: str, out_dir: str, dataset: Datase
     return before.join(after, "delivery_date")
 
 
-def bronze_compaction(spark: SparkSession, bronze_dir: str, out_dir: str | None = None) -> DataFrame:
+def bronze_compaction(
+    spark: SparkSession, bronze_dir: str, out_dir: str | None = None, rows_per_file: int = 250_000
+) -> DataFrame:
     """Copy bronze without exact repeats into one folder per dataset and delivery day, and report the gain.
 
-    The copy is checked against the source before it is published. The source is left as it is.
+    Landing writes files of a few hundred rows, and opening those soon costs more than reading them.
+    The copy is checked against the source before it is published, and ``out_dir`` can then stand in
+    for bronze in every batch job. The source is left as it is.
+
+    Returns one row per dataset and day: rows and files before and after, and the characters in its lists.
     """
-    compact = partial(_compact, spark, bronze_dir, out_dir or scratch_dir(spark, "compacted"))
+    compact = partial(_compact, spark, bronze_dir, out_dir or scratch_dir(spark, "compacted"), rows_per_file)
     return stack("dataset", side_by_side(spark, {dataset.name: partial(compact, dataset) for dataset in DATASETS}))

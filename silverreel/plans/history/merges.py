@@ -94,12 +94,22 @@ def _merge_silver(name: str, spark: SparkSession, bronze_dir: str, out_dir: str
 
 
 def movies_upsert(spark: SparkSession, bronze_dir: str, out_dir: str | None = None, loads: int = 3) -> DataFrame:
-    """Keep one current movies row per film, with its ``export_seq``, by merging what has newly landed."""
+    """Keep one current movies row per film, with its ``export_seq``, by merging what has newly landed.
+
+    The pending rows are merged in ``loads`` steps by landing time, and a stopped run resumes after the
+    last finished one. A row replaces the stored one whole if its ``export_seq`` is higher, so late rows
+    and repeats change nothing. Returns the table ``current_movies``.
+    """
     return _merge_silver("movies", spark, bronze_dir, out_dir, loads)
 
 
 def crew_replace_merge(spark: SparkSession, bronze_dir: str, out_dir: str | None = None, loads: int = 3) -> DataFrame:
-    """Keep the crew table current. Newer credits replace all of a film's rows, so removed people disappear."""
+    """Keep the crew table current. Newer credits replace all of a film's rows, so removed people disappear.
+
+    The pending rows are merged in ``loads`` steps by landing time; late rows and repeats change
+    nothing. Returns the table ``current_crew``: the silver crew columns and the ``export_seq`` they
+    came with.
+    """
     return _merge_silver("crew", spark, bronze_dir, out_dir, loads)
 
 

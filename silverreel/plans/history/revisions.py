@@ -1,10 +1,11 @@
-"""What the repeated deliveries of a film reveal: which facts get revised, and which films are on the rise."""
+"""What the repeated deliveries of a film reveal: revised and lost facts, and films on the rise."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from silverreel.functions.conversions import convert
 from silverreel.functions.measures import known_amount
 from silverreel.operators.conform import conform, with_zero_rows
 from silverreel.operators.ordered import scan_groups
@@ -50,6 +51,29 @@ def field_revisions(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return with_zero_rows(counts, "column_name", MOVIE_FACTS).withColumn("revised_share", revised)
 
 
+def last_known_facts(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Facts that are null in a film's newest row although an earlier delivery had them.
+
+    A newer row replaces the older whole, so one garbled number erases a known one. Returns one row
+    per film and lost column, with the last readable ``raw_value`` and the delivery that brought it.
+    """
+    movies = read_bronze(spark, bronze_dir, MOVIES.name).where("id IS NOT NULL")
+    found = dict(movies.dtypes)
+
+    def last_readable(name: str) -> Column:
+        readable = convert(F.col(name), found[name], MOVIE_FACTS[name]).isNotNull()
+        sighting = F.struct(F.col(name).cast("string").alias("raw_value"), "export_seq", "delivery_date")
+        return F.max_by(sighting, F.when(readable, F.col("export_seq"))).alias(name)
+
+    return (
+        movies.groupBy(F.col("id").alias("movie_id"))
+        .agg(F.max("export_seq").alias("newest"), *map(last_readable, MOVIE_FACTS))
+        .unpivot(["movie_id", "newest"], list(MOVIE_FACTS), "column_name", "last")
+        .where("last.export_seq < newest")
+        .select("movie_id", "column_name", "last.*")
+    )
+
+
 def trending_films(spark: SparkSession, bronze_dir: str, top: int = 10) -> DataFrame:
     """Per delivery day, the ``top`` films by the popularity they gained since they were last delivered.
 

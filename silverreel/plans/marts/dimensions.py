@@ -32,7 +32,12 @@ def _mentions(films: DataFrame, key: str) -> DataFrame:
 
 
 def person_dimension(spark: SparkSession, catalogue_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store one row per person of cast and crew, with the number of ``namesakes`` who share the chosen name."""
+    """Store one row per person of cast and crew, with the number of ``namesakes`` who share the chosen name.
+
+    The catalogue spells and describes the same id differently from film to film. ``name`` is the most
+    frequent of the person's ``spellings``, and ``gender`` the more frequent of 1 (female) and 2 (male),
+    or 0 on a tie.
+    """
     lists = {spec.name: elements(spec.name, "id", "name", "gender") for spec in CREDITS.lists}
     mentions = _mentions(current_credits(spark, catalogue_dir, **lists), "id").selectExpr(
         "id AS person_id",
@@ -58,7 +63,12 @@ def person_dimension(spark: SparkSession, catalogue_dir: str, out_dir: str | Non
 
 
 def label_dimensions(spark: SparkSession, catalogue_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every genre, keyword, company, country and language with its preferred name and film count."""
+    """Store every genre, keyword, company, country and language with its preferred name and film count.
+
+    The table ``labels`` has one row per ``list_name`` and ``label_key``, which is the id as text or the
+    ISO code. Elements with a missing key are left out. ``name`` is the most frequent of the
+    ``spellings``.
+    """
 
     def labels(spec: JsonList, rows: DataFrame) -> Column:
         keyed = F.filter(elements(spec.name, spec.key, "name")(rows), lambda label: label[spec.key] != spec.fill)

@@ -14,6 +14,9 @@ def movie_mart(spark: SparkSession, catalogue_dir: str, out_dir: str | None = No
     """Store each film with its money, genres, countries, directors and top-billed actors.
 
     Lists are condensed inside their rows, so nothing is exploded and grouped again.
+
+    Dashboards and exports can use the table without a join. Every film of the movies feed has one row;
+    without credits its lists are empty and its sizes 0.
     """
     facts = ("title", "release_date", "budget", "revenue")
     films = current_films(spark, catalogue_dir, *facts, genres=genre_names, countries=country_codes)

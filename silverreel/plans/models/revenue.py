@@ -51,7 +51,11 @@ def _fit_ridge(
 
 
 def revenue_drivers(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    """The effect of budget, each genre and each release month on log revenue, each with the films it rests on."""
+    """The effect of budget, each genre and each release month on log revenue, each with the films it rests on.
+
+    Plain means per genre mostly show which genres are expensive. Fitted together in a ridge regression,
+    a ``coefficient`` of 0.1 says that such films earn about a tenth more at the same budget.
+    """
     films, measured = materialize_measured(
         current_films(spark, catalogue_dir, "release_date", "budget", "revenue", genres=genre_names)
         .dropna()

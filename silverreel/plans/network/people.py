@@ -17,13 +17,21 @@ def _films_as_groups(spark: SparkSession, catalogue_dir: str, people: Derived) -
 
 
 def collaboration_components(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    """Split cast and crew into groups connected by chains of shared films, each named after its smallest id."""
+    """Split cast and crew into groups connected by chains of shared films, each named after its smallest id.
+
+    One row per person. Most people are in one giant component; the small ones are film worlds of their
+    own, or entries whose people were given new ids.
+    """
     components = connected_components(_films_as_groups(spark, catalogue_dir, people_ids))
     return components.toDF("person_id", "component_id", "component_size")
 
 
 def actor_separation(spark: SparkSession, catalogue_dir: str, source_id: int | None = None) -> DataFrame:
-    """Every actor's degrees of separation from ``source_id``, by default the actor with the most films."""
+    """Every actor's degrees of separation from ``source_id``, by default the actor with the most films.
+
+    Actors who share a film are one step apart. ``degrees`` is the fewest steps, however many that
+    takes, and null where no chain of films leads.
+    """
     distances = distances_from_hub(_films_as_groups(spark, catalogue_dir, cast_ids), source_id)
     return distances.toDF("person_id", "source_id", "degrees")
 
@@ -31,7 +39,11 @@ def actor_separation(spark: SparkSession, catalogue_dir: str, source_id: int | N
 def person_pagerank(
     spark: SparkSession, catalogue_dir: str, damping: float = 0.85, tolerance: float = 0.01
 ) -> DataFrame:
-    """How central each person is in the network of shared films. Scores average 1."""
+    """How central each person is in the network of shared films. Scores average 1.
+
+    The score is PageRank for a walk from a person to one of their films and on to one of its people.
+    Unlike a count of ``films``, it rewards working with well-connected people.
+    """
     scores = pagerank(_films_as_groups(spark, catalogue_dir, people_ids), damping, tolerance)
     return scores.toDF("person_id", "films", "score")
 

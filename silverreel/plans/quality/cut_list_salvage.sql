@@ -1,0 +1,10 @@
+WITH pattern AS (
+    SELECT '(?:null|\{(?:[^"{}]|"(?:[^"\\]|\\.)*")*\})' AS element
+), repaired AS (
+    SELECT list_name, export_seq, movie_id,
+           regexp_extract(raw_text, '^\s*\[\s*' || element || '(?:\s*,\s*' || element || ')*') || ']' AS repaired_text
+    FROM broken_list_quarantine, pattern
+)
+SELECT *, json_array_length(try_cast(repaired_text AS JSON))::INTEGER AS elements
+FROM repaired
+WHERE elements > 0

@@ -36,7 +36,11 @@ def csv_reject_report(spark: SparkSession, records_dir: str, out_dir: str | None
 
 
 def delivery_audit(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Per dataset and calendar day: files, rows, repeats, late rows and new films. Missing days show zeros."""
+    """Per dataset and calendar day: files, rows, repeats, late rows and new films. Missing days show zeros.
+
+    ``repeated_rows`` were stored more than once, ``late_rows`` landed after their delivery day, and
+    ``new_films`` are in no earlier delivery of the dataset.
+    """
     rows = stack(
         "dataset",
         {

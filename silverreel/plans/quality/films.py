@@ -14,7 +14,11 @@ from silverreel.workspace import materialize
 
 
 def conversion_failures(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """The raw numbers and dates that become null in the movies table, with how often and when they came."""
+    """The raw numbers and dates that become null in the movies table, with how often and when they came.
+
+    Silver never fails on such a value, so this is where a new format shows up. One row per
+    ``column_name`` and ``raw_value``, over all delivered rows.
+    """
     movies = read_bronze(spark, bronze_dir, MOVIES.name)
     found = dict(movies.dtypes)
     typed = {name: wanted for name, wanted in MOVIE_FACTS.items() if wanted != "string"}
@@ -38,7 +42,11 @@ def conversion_failures(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def movies_credits_reconcile(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    """Films that only one dataset knows, or whose newest titles differ between the two."""
+    """Films that only one dataset knows, or whose newest titles differ between the two.
+
+    Such films silently drop out of joins. The ``problem`` is ``no_credits``, ``no_movie`` or
+    ``title_differs``; titles are compared exactly.
+    """
     movies = current_films(spark, catalogue_dir, "title").selectExpr("movie_id", "title AS movies_title", "1 AS movie")
     credits = current_credits(spark, catalogue_dir, "title").selectExpr(
         "movie_id", "title AS credits_title", "1 AS credits"
@@ -56,7 +64,11 @@ def movies_credits_reconcile(spark: SparkSession, catalogue_dir: str) -> DataFra
 
 
 def duplicate_film_entries(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    """Films entered under several ids: same release date, and same title but for case, spacing and punctuation."""
+    """Films entered under several ids: same release date, and same title but for case, spacing and punctuation.
+
+    They count twice in every revenue figure. One row per entry, with the smallest id of its group as
+    ``kept_id``.
+    """
     match_title = F.regexp_replace(F.lower("title"), r"[^\p{L}\p{Nd}]+", "")
     dated = current_films(spark, catalogue_dir, "title", "release_date").dropna()
     films = materialize(dated.withColumn("match_title", match_title)).where("match_title != ''")

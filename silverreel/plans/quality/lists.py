@@ -14,6 +14,10 @@ from silverreel.sources.tables import store
 
 _JSON_TYPE = {"int": "integer", "string": "string"}
 
+# An opening bracket and the flat objects or nulls that follow it, as far as they are complete.
+_ELEMENT = r'(?:null|\{(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+\})'
+_WHOLE_ELEMENTS = rf"\A\s*+\[\s*+{_ELEMENT}(?:\s*+,\s*+{_ELEMENT})*+"
+
 
 def _list_values(spark: SparkSession, bronze_dir: str, *columns: str) -> DataFrame:
     """One row per bronze row and list: ``movie_id``, ``columns``, ``list_name`` and ``raw_text``."""
@@ -26,20 +30,48 @@ def _list_values(spark: SparkSession, bronze_dir: str, *columns: str) -> DataFra
     return union_all(frames)
 
 
-def broken_list_quarantine(spark: SparkSession, bronze_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the list values that hold text but cannot be parsed, which silver turns into placeholders."""
+def _broken_lists(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The list values that hold text but cannot be parsed. Rows that were stored twice count once."""
     unparsable = parse_list("raw_text", {"id": "int"}).isNull()
-    broken = (
+    return (
         _list_values(spark, bronze_dir, "export_seq", "batch_file")
-        .where(~is_blank("raw_text") & unparsable)
+        .where(unparsable & ~is_blank("raw_text"))
         .select("list_name", "export_seq", "movie_id", "batch_file", "raw_text")
         .dropDuplicates(["list_name", "export_seq"])
     )
-    return store(broken, "broken_lists", out_dir)
+
+
+def broken_list_quarantine(spark: SparkSession, bronze_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the list values that hold text but cannot be parsed, which silver turns into placeholders.
+
+    In silver such a list looks like an empty one, so this is the only trace of the loss. One row per
+    value of every delivered version, with its text unchanged and the file it came in.
+    """
+    return store(_broken_lists(spark, bronze_dir), "broken_lists", out_dir)
+
+
+def cut_list_salvage(spark: SparkSession, bronze_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store what can be saved of lists that were cut off: the elements that were complete before the cut.
+
+    One missing bracket costs silver a film's whole cast. ``repaired_text`` is a valid list of the
+    ``elements`` saved, to stand in until the sender delivers the film again.
+    """
+    repaired = F.concat(F.regexp_substr("raw_text", F.lit(_WHOLE_ELEMENTS)), F.lit("]"))
+    salvaged = (
+        _broken_lists(spark, bronze_dir)
+        .select("list_name", "export_seq", "movie_id", repaired.alias("repaired_text"))
+        .withColumn("elements", F.array_size(parse_list("repaired_text", {"id": "int"})))
+        .where("elements > 0")
+    )
+    return store(salvaged, "salvaged_lists", out_dir)
 
 
 def imputation_audit(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Per flattened table, its rows and how many of their keys were filled for each of five causes."""
+    """Per flattened table, its rows and how many of their keys were filled for each of five causes.
+
+    Silver writes the same fill whether there was ``no_list``, an ``empty_list`` or a ``broken_list``, a
+    ``null_element``, or an element with a ``missing_key``. Only some of these are a loss of data.
+    """
 
     def outcome(spec: JsonList) -> Column:
         parsed = parse_list(spec.column, {spec.key: spec.fields[spec.key]})

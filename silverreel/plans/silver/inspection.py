@@ -1,4 +1,4 @@
-"""Looking at silver: SQL access, column statistics, a completeness check and a preview."""
+"""Looking at silver: a completeness check and a preview."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverreel.operators.conform import stack, union_all, with_zero_rows
-from silverreel.plans.silver.refresh import read_silver, refresh_silver
+from silverreel.plans.silver.refresh import refresh_silver
 from silverreel.plans.silver.tables import build_silver
 from silverreel.schemas import CREDITS, DATASETS, LISTS, MOVIES, SILVER_TABLES
 from silverreel.sources.bronze import read_bronze
@@ -21,37 +21,6 @@ class IncompleteSilverError(RuntimeError):
     """A silver table has lost or gained films compared with bronze."""
 
 
-def register_tables(tables: Mapping[str, DataFrame]) -> None:
-    """Make each table queryable in SQL under its name, replacing an earlier registration."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-
-
-def query_silver(spark: SparkSession, silver_dir: str, query: str, table_format: str = "parquet") -> DataFrame:
-    """Answer a SQL query over the published silver tables."""
-    register_tables(read_silver(spark, silver_dir, table_format))
-    return spark.sql(query)
-
-
-def describe_columns(spark: SparkSession, table_name: str) -> DataFrame:
-    """Each column of a registered table with its position, type, nulls and exact distinct values."""
-    columns = ", ".join(
-        f"""named_struct(
-            'column_name', '{name}', 'position', {position}, 'data_type', '{data_type}',
-            'null_count', count_if(`{name}` IS NULL), 'distinct_count', count(DISTINCT `{name}`)
-        )"""
-        for position, (name, data_type) in enumerate(spark.table(table_name).dtypes, 1)
-    )
-    return spark.sql(f"SELECT inline(array({columns})) FROM `{table_name}`")
-
-
-def silver_sql_catalog(spark: SparkSession, bronze_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish silver, register its tables for SQL, and describe every column of the registered tables."""
-    tables = refresh_silver(spark, bronze_dir, out_dir)
-    register_tables(tables)
-    return stack("table_name", {name: describe_columns(spark, name) for name in tables})
-
-
 def check_completeness(spark: SparkSession, bronze_dir: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Compare the films of stored silver tables with those of bronze, and fail on any difference.
 
@@ -103,7 +72,11 @@ def check_completeness(spark: SparkSession, bronze_dir: str, tables: Mapping[str
 
 
 def silver_completeness(spark: SparkSession, bronze_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish silver and check that every table still holds exactly the films of its bronze source."""
+    """Publish silver and check that every table still holds exactly the films of its bronze source.
+
+    A lost or added film fails the run. Otherwise returns per table the films in bronze and in silver,
+    and the ``films_empty`` that it knows only by a placeholder row.
+    """
     return check_completeness(spark, bronze_dir, refresh_silver(spark, bronze_dir, out_dir))
 
 

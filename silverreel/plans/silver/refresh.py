@@ -78,7 +78,12 @@ def bronze_to_silver(
     table_format: str = "parquet",
     run_id: str | None = None,
 ) -> DataFrame:
-    """Overwrite the eight silver tables from all of bronze, and summarize what was stored."""
+    """Overwrite the eight silver tables from all of bronze, and summarize what was stored.
+
+    A missing bronze column fails the run before anything is written, and each table is replaced whole
+    or not at all. To finish a stopped run without redoing its published tables, repeat its ``run_id``.
+    Returns per table its rows, its films, and the rows whose key was filled.
+    """
     return summarize(refresh_silver(spark, bronze_dir, out_dir, table_format, run_id))
 
 

@@ -8,7 +8,6 @@ together, and each record is judged on its own text before ``from_csv`` parses i
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -80,6 +79,7 @@ def read_lines(spark: SparkSession, files: Sequence[str], within: str) -> DataFr
         "ordinal + in_file AS line_no",
         "ordinal + overall AS position",
         "IF(ordinal >= border, split, open_chunk) AS chunk",
+        "split = 0 AND ordinal + in_file = 1 AS is_header",
         "ordinal + in_file = file_lines AS ends_file",
         "line",
         "certain_start",
@@ -87,10 +87,9 @@ def read_lines(spark: SparkSession, files: Sequence[str], within: str) -> DataFr
     )
 
 
-def read_headers(lines: DataFrame) -> dict[str, tuple[str, ...]]:
-    """The field names in the first line of each file, by ``file_name``."""
-    first_lines = lines.where("line_no = 1").select("file_name", "line").collect()
-    return {file: tuple(next(csv.reader([line.rstrip("\r").replace("\r", " ")]))) for file, line in first_lines}
+def read_headers(lines: DataFrame) -> DataFrame:
+    """Each ``file_name`` with the ``fields`` that its first line names."""
+    return lines.where("is_header").select("file_name", F.split(F.translate("line", '"\r', ""), ",").alias("fields"))
 
 
 def _join_fragments(fragments: DataFrame) -> DataFrame:

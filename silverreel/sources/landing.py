@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections import defaultdict
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,7 +25,7 @@ from silverreel.schemas import HEADER_NAMES, Dataset
 from silverreel.sources.csv_records import parse_record, read_headers, read_lines, read_records, reject_reason
 from silverreel.sources.storage import Storage
 from silverreel.steps import side_by_side
-from silverreel.workspace import temporary_dir
+from silverreel.workspace import materialize_measured, temporary_dir
 
 ROWS_PER_FILE = 500
 
@@ -62,7 +61,8 @@ def land_deliveries(
         positions_used = sum(load["positions"] for load in loads)
         with temporary_dir(spark, "landing") as folder:
             lines = read_lines(spark, [_escape_glob(f"{deliveries}/{file}") for file in pending], folder)
-            positions = _stage(_judge(lines, dataset), dataset, f"{staging}/{name}", positions_used, rows_per_file)
+            judged = _judge(lines, dataset, folder)
+            positions = _stage(judged, dataset, f"{staging}/{name}", positions_used, rows_per_file)
         entry = {"name": name, "files": pending, "positions": positions}
         storage.publish_json(entry, f"{staging}/{name}/entry", f"{ledger}/{len(loads) + 1:06d}.json")
         _move_into_place(storage, staging, bronze_dir, dataset, name)
@@ -88,27 +88,34 @@ def _escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _files_by_field_order(lines: DataFrame, dataset: Dataset) -> dict[tuple[str, ...], list[str]]:
-    files = defaultdict(list)
-    for file, header in read_headers(lines).items():
-        fields = tuple(HEADER_NAMES.get(name, name) for name in header)
-        if sorted(fields) != sorted(dataset.fields):
-            raise HeaderError(f"the header of {file} must name each field of {dataset.name} once")
-        files[fields].append(file)
-    return files or {dataset.fields: []}
+def _checked_headers(lines: DataFrame, dataset: Dataset, within: str) -> tuple[DataFrame, list[list[str]]]:
+    """Each file's ``fields`` under their bronze names, and the different orders in which they come."""
+    renames = F.create_map(*(F.lit(name) for rename in HEADER_NAMES.items() for name in rename))
+    in_bronze_terms = F.transform("fields", lambda name: F.coalesce(F.try_element_at(renames, name), name))
+    complete = F.sort_array("fields") == F.lit(sorted(dataset.fields))
+    headers, found = materialize_measured(
+        read_headers(lines).withColumn("fields", in_bronze_terms),
+        within,
+        orders=F.collect_set(F.when(complete, F.col("fields"))),
+        wrong=F.min(F.when(~complete, F.col("file_name"))),
+    )
+    if found["wrong"]:
+        raise HeaderError(f"the header of {found['wrong']} must name each field of {dataset.name} once")
+    return headers, found["orders"] or [list(dataset.fields)]
 
 
-def _judge(lines: DataFrame, dataset: Dataset) -> DataFrame:
+def _judge(lines: DataFrame, dataset: Dataset, within: str) -> DataFrame:
     """The records with their ``delivery_date``, the ``reason`` to reject them, and their fields as ``record``."""
     day = F.to_date(F.regexp_extract("file_name", f".*/{dataset.name}/({_DAY})/", 1))
     records = read_records(lines).withColumn("delivery_date", day)
-    orders = _files_by_field_order(lines, dataset)
-    return union_all(
-        (records.where(F.col("file_name").isin(files)) if len(orders) > 1 else records).withColumns(
-            {"reason": reject_reason(fields, dataset.id_column), "record": parse_record(fields)}
-        )
-        for fields, files in orders.items()
-    )
+    headers, orders = _checked_headers(lines, dataset, within)
+
+    def with_order(fields: list[str]) -> DataFrame:
+        files = headers.where(F.col("fields") == F.lit(fields))
+        own = records.join(files, "file_name", "semi") if len(orders) > 1 else records
+        return own.withColumns({"reason": reject_reason(fields, dataset.id_column), "record": parse_record(fields)})
+
+    return union_all(map(with_order, orders))
 
 
 def _stage(judged: DataFrame, dataset: Dataset, folder: str, positions_used: int, rows_per_file: int) -> int:

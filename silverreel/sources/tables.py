@@ -18,15 +18,21 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from silverreel.sources.storage import Storage
 from silverreel.workspace import scratch_dir
 
-_PART = "part"
+# Rows that come with this column are stored without it, in one folder per value: a *part* of the table.
+PART = "part"
 
 Notes = Mapping[str, Any]
+Audit = Callable[[DataFrame], None]
+
+
+def _stored_columns(df: DataFrame) -> StructType:
+    return StructType([field for field in df.schema if field.name != PART])
 
 
 @dataclass(frozen=True)
@@ -76,40 +82,34 @@ class Table:
 
     def read(self, version: int | None = None, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of the latest or the given version, optionally of some parts only."""
-        found = self.version(version)
-        if found is None:
-            raise FileNotFoundError(f"{self.path} has no published version {version or ''}".rstrip())
-        return self._load(found, parts)
+        return self._load(self._published(version), parts)
 
-    def overwrite(
-        self,
-        df: DataFrame,
-        notes: Notes | None = None,
-        part: Column | None = None,
-        audit: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
-        """Replace all rows and return them as stored, with one folder per value of ``part`` if given.
+    def relation(self) -> str:
+        """The files of the latest version, as a SQL query names them after FROM."""
+        latest = self._published()
+        return f"{latest.format}.`{self.path}/{{{','.join(latest.folders.values())}}}`"
+
+    def overwrite(self, df: DataFrame, notes: Notes | None = None, audit: Audit | None = None) -> DataFrame:
+        """Replace all rows and return them as stored.
 
         ``audit`` sees the written rows before any reader does, and stops the publish by raising.
         """
-        return self._publish(self.version(), df, self._write(df, part), notes, audit)
+        return self._publish(self.version(), df, self._write(df), notes, audit)
 
     def append(self, df: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add rows without touching the stored ones."""
-        return self.replace_parts(df, None, (), notes)
+        return self.replace_parts(df, (), notes)
 
-    def replace_parts(
-        self, df: DataFrame, part: Column | None, replaced: Collection[str], notes: Notes | None = None
-    ) -> DataFrame:
+    def replace_parts(self, df: DataFrame, replaced: Collection[str], notes: Notes | None = None) -> DataFrame:
         """Swap the ``replaced`` parts for the rows of ``df``. All other parts keep their files."""
         base = self.version()
-        if base and (base.format != self.format or base.struct.simpleString() != df.schema.simpleString()):
+        if base and (base.format, base.struct.simpleString()) != (self.format, _stored_columns(df).simpleString()):
             raise ValueError(f"the new rows differ from {self.path} in columns or format")
-        kept = {name: folder for name, folder in (base.folders if base else {}).items() if name not in replaced}
-        written = self._write(df, part)
+        kept = {name: base.folders[name] for name in base.folders.keys() - replaced} if base else {}
+        written = self._write(df)
         if kept.keys() & written.keys():
             raise ValueError(f"the new rows reach into parts of {self.path} that are not being replaced")
-        return self._publish(base, df, {**kept, **written}, notes)
+        return self._publish(base, df, dict(sorted({**kept, **written}.items())), notes)
 
     def expired_folders(self, keep_versions: int) -> list[str]:
         """The data folders that none of the last ``keep_versions`` versions uses, such as those of stopped runs.
@@ -124,6 +124,11 @@ class Table:
         names = self._storage.names(self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith("data-") and name not in in_use]
 
+    def _published(self, number: int | None = None) -> Version:
+        if found := self.version(number):
+            return found
+        raise FileNotFoundError(f"{self.path} has no published version {number or ''}".rstrip())
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 
@@ -138,15 +143,15 @@ class Table:
                 latest += step
         return latest
 
-    def _write(self, df: DataFrame, part: Column | None) -> dict[str, str]:
+    def _write(self, df: DataFrame) -> dict[str, str]:
         folder = f"data-{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
-        if part is None:
+        if PART not in df.columns:
             df.write.format(self.format).save(target)
             return {folder: folder}
-        df.withColumn(_PART, part).write.format(self.format).partitionBy(_PART).save(target)
-        names = [name for name in self._storage.names(target) if name.startswith(f"{_PART}=")]
-        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
+        df.write.format(self.format).partitionBy(PART).save(target)
+        names = [name for name in self._storage.names(target) if name.startswith(f"{PART}=")]
+        return {name.removeprefix(f"{PART}="): f"{folder}/{name}" for name in names}
 
     def _publish(
         self,
@@ -154,10 +159,10 @@ class Table:
         df: DataFrame,
         folders: dict[str, str],
         notes: Notes | None,
-        audit: Callable[[DataFrame], None] | None = None,
+        audit: Audit | None = None,
     ) -> DataFrame:
         number = base.number + 1 if base else 1
-        version = Version(number, self.format, df.schema.jsonValue(), folders, dict(notes or {}))
+        version = Version(number, self.format, _stored_columns(df).jsonValue(), folders, dict(notes or {}))
         stored = self._load(version)
         if audit:
             audit(stored)
@@ -166,7 +171,8 @@ class Table:
         return stored
 
     def _load(self, version: Version, parts: Collection[str] | None = None) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for name, folder in version.folders.items() if parts is None or name in parts]
+        names = version.folders.keys() if parts is None else version.folders.keys() & parts
+        paths = [f"{self.path}/{version.folders[name]}" for name in sorted(names)]
         return self.spark.read.load(paths, version.format, version.struct, recursiveFileLookup=True)
 
 
@@ -185,6 +191,9 @@ class LoggedTable:
     def read(self) -> DataFrame:
         return self.spark.read.load(self.path, self.format)
 
+    def relation(self) -> str:
+        return f"{self.format}.`{self.path}`"
+
     def overwrite(self, df: DataFrame, notes: Notes | None = None) -> DataFrame:
         df.write.save(self.path, self.format, "overwrite")
         return self.read()

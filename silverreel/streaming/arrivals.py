@@ -14,7 +14,7 @@ from silverreel.operators.conform import stack
 from silverreel.operators.merge import merge_into
 from silverreel.schemas import CREDITS, DATASETS
 from silverreel.sources.bronze import stream_bronze
-from silverreel.sources.tables import Table
+from silverreel.sources.tables import PART, Table
 from silverreel.streaming.increments import CATCH_UP, Increment, Pace, run_increments
 
 
@@ -28,7 +28,11 @@ def _hourly_figures(records: DataFrame) -> DataFrame:
 
 
 def stream_arrival_windows(spark: SparkSession, bronze_dir: str, out_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep ``credit_arrivals``: the different credits records per hour of landing, and how late they are."""
+    """Keep ``credit_arrivals``: the different credits records per hour of landing, and how late they are.
+
+    A record that was stored twice counts once, even across increments. It is late if it landed after
+    its delivery day. Returns the table, with one row per hour that has a record.
+    """
     seen, hours = Table(spark, f"{out_dir}/credit_records"), Table(spark, f"{out_dir}/credit_arrivals")
     # Built from its fields, because truncating would pass through the session's time zone.
     hour = "make_timestamp_ntz(year(landed_at), month(landed_at), day(landed_at), hour(landed_at), 0, 0)"
@@ -45,7 +49,8 @@ def stream_arrival_windows(spark: SparkSession, bronze_dir: str, out_dir: str, p
             merge_into(seen, increment.rows, day, lambda rows: rows.drop("is_change").distinct(), increment.notes)
         if increment.is_new_to(hours):
             days = seen.notes()["merged_parts"]
-            hours.replace_parts(_hourly_figures(seen.read(parts=days)), day, days or (), increment.notes)
+            figures = _hourly_figures(seen.read(parts=days)).withColumn(PART, day)
+            hours.replace_parts(figures, days or (), increment.notes)
 
     run_increments(records, apply, hours, pace)
     return hours.read()
@@ -66,7 +71,11 @@ def _match(landings: DataFrame) -> DataFrame:
 
 
 def stream_movies_credits_match(spark: SparkSession, bronze_dir: str, out_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep ``delivery_matches``: when each half of a film's delivery landed, and whether within a day of the other."""
+    """Keep ``delivery_matches``: when each half of a film's delivery landed, and whether within a day of the other.
+
+    One row per film and delivery day. Its ``match_state`` is ``movies_only`` or ``credits_only`` until
+    the other half arrives, however late, and then ``together`` or ``apart``.
+    """
     table = Table(spark, f"{out_dir}/delivery_matches")
     feeds = {
         dataset.name: stream_bronze(spark, bronze_dir, dataset, pace.files_per_increment).selectExpr(

@@ -32,7 +32,10 @@ def _fold_films(rows: DataFrame) -> DataFrame:
 
 
 def stream_movies_upsert(spark: SparkSession, bronze_dir: str, out_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep ``live_movies``: each film's newest figures, its first delivery and its peak popularity."""
+    """Keep ``live_movies``: each film's newest figures, its first delivery and its peak popularity.
+
+    A late older row never overwrites a newer one, but counts toward the first delivery and the peak.
+    """
     table = Table(spark, f"{out_dir}/live_movies")
     bronze = stream_bronze(spark, bronze_dir, MOVIES, pace.files_per_increment).where("id IS NOT NULL")
     sightings = silver_table("movies", bronze, carry=["export_seq", "delivery_date"]).withColumns(
@@ -73,7 +76,11 @@ def _genre_totals(films: Table, totals: Table) -> DataFrame:
 
 
 def stream_genre_revenue(spark: SparkSession, bronze_dir: str, out_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep ``live_genre_revenue``: films and revenue per genre, with every film in its newest version."""
+    """Keep ``live_genre_revenue``: films and revenue per genre, with every film in its newest version.
+
+    A revised film's old revenue and genres are taken back, so once the stream has caught up the figures
+    equal those of ``genre_revenue``.
+    """
     films, totals = Table(spark, f"{out_dir}/live_genre_films"), Table(spark, f"{out_dir}/live_genre_revenue")
     bronze = stream_bronze(spark, bronze_dir, MOVIES, pace.files_per_increment)
 

@@ -86,7 +86,8 @@ def write_catalogue(folder, movies=(), credits=(), typed_movies=(), odd_records=
     return str(folder)
 
 
-_ODD_NUMBERS = [None, "", "n/a", "NaN", "Infinity", "-5", "0", " 7 ", "\t8\n", "1e2", "2.5", "1,200", "$5", "3d", "9" * 11]
+_ODD_NUMBERS = [None, "", "n/a", "NaN", "Infinity", "-5", "0", " 7 ", "\t8\n", "1e2", "2.5"]
+_ODD_NUMBERS += ["1,200", "$5", "3d", "9" * 11]
 _ODD_DATES = [None, "", "2011-3-4", "2011-02-30", "2011", "2011-03-04 10:00:00", " 2011-03-04", "0999-12-31"]
 _ODD_IDS = [None, "7", 7.0, 2**31, -9999, 2**31 - 1, -(2**31), 0]
 _NAMES = ["Ann", "ann", "Ann ", "Änn", "\U0001f3ac", "\uff21nn", "", None, 12, "Orvane Teskalind"]
@@ -112,7 +113,8 @@ def awkward_catalogue(folder, seed=1, films=90):
 
     def person(pool):
         usual = [1, *draw.sample(range(2, pool), 5)]
-        return {"id": mostly(usual, _ODD_IDS, 0.93), "name": draw.choice(_NAMES), "gender": draw.choice([0, 1, 2, None])}
+        identity = {"id": mostly(usual, _ODD_IDS, 0.93), "name": draw.choice(_NAMES)}
+        return {**identity, "gender": draw.choice([0, 1, 2, None])}
 
     def role(pool=40):
         return {**person(pool), "order": draw.choice([0, 1, 1, None]), "credit_id": draw.choice(["c", None, "0" * 10])}
@@ -129,7 +131,7 @@ def awkward_catalogue(folder, seed=1, films=90):
 
     def facts():
         days = ["1969-12-31", "2004-02-29", "2008-06-01", "2009-12-25", "2009-12-31", "2010-01-01", "2010-01-08"]
-        amounts = ["1000", "2000", "2500", "5000000000"]
+        amounts, scores = ["1000", "2000", "2500", "5000000000"], ["5.5", "7", "10"]
         return {
             "title": draw.choice(_TITLES),
             "original_language": mostly(["qa", "qb"], [None, ""]),
@@ -137,7 +139,7 @@ def awkward_catalogue(folder, seed=1, films=90):
             "release_date": mostly(days, _ODD_DATES),
             "status": mostly(["Released"], [None]),
             **{name: mostly(amounts, _ODD_NUMBERS, 0.7) for name in ("budget", "revenue")},
-            **{name: mostly(["5.5", "7", "10"], _ODD_NUMBERS, 0.7) for name in ("popularity", "runtime", "vote_average")},
+            **{name: mostly(scores, _ODD_NUMBERS, 0.7) for name in ("popularity", "runtime", "vote_average")},
             "vote_count": mostly(["3", "2147483647"], _ODD_NUMBERS),
             "genres": listing(label(4, ["Drama", "drama", "Heist", "Épique", "", None]), 4),
             "keywords": listing(label(11), 12),
@@ -155,7 +157,8 @@ def awkward_catalogue(folder, seed=1, films=90):
         for seq in range(3 * films):
             film = mostly([-3, draw.randrange(films), draw.randrange(films)], [None, 2**40], 0.97)
             fields = mostly([content()], [fields], 0.7)
-            rows.append(make(film, seq * 3, draw.choice([0, 1, 5, 6, 8]), draw.choice([0, 2.5, 24, 26.5, 75]), **fields))
+            day, hours = draw.choice([0, 1, 5, 6, 8]), draw.choice([0, 2.5, 24, 26.5, 75])
+            rows.append(make(film, seq * 3, day, hours, **fields))
         rows += draw.choices(rows, k=films // 3)
         draw.shuffle(rows)
         return rows
@@ -164,5 +167,6 @@ def awkward_catalogue(folder, seed=1, films=90):
         movie(film, film, revenue=2**53 + 1, runtime=runtime, vote_count=2**31 - film, popularity=runtime)
         for film, runtime in enumerate([None, math.nan, math.inf, 1.2e7, -7.9, 3e9, 2147483647.5])
     ]
-    odd_records = ["", '1,"cut', "1,2,3", "x,,,", "+1,,,", '"-1",,,', f"{2**63},,,", f"{-(2**63)},,,", ",".join(MOVIES.fields)]
+    odd_ids = ["x", "+1", '"-1"', 2**63, -(2**63)]
+    odd_records = ["", '1,"cut', "1,2,3", *(f"{film},,," for film in odd_ids), ",".join(MOVIES.fields)]
     return write_catalogue(folder, deliveries(movie, facts), deliveries(credit, people), typed, odd_records)

@@ -37,8 +37,10 @@ def bronze(films, tmp_path_factory):
     credits = [credit(0, -1, cast=with_ids(-5))]
     for number, film in enumerate(films):
         facts = {"release_date": f"{film['year']}-06-01", "revenue": str(film["revenue"]), "budget": "NaN"}
-        movies.append(movie(number, number, genres=named(*film["genres"]), keywords=with_ids(*film["keywords"], -9999), **facts))
-        credits.append(credit(number, number, cast=with_ids(*film["people"][:9], None), crew=with_ids(*film["people"][6:])))
+        lists = {"genres": named(*film["genres"]), "keywords": with_ids(*film["keywords"], -9999)}
+        people = {"cast": with_ids(*film["people"][:9], None), "crew": with_ids(*film["people"][6:])}
+        movies.append(movie(number, number, **facts, **lists))
+        credits.append(credit(number, number, **people))
     return write_catalogue(tmp_path_factory.mktemp("large"), movies, credits)
 
 

@@ -6,12 +6,14 @@ from silverreel.jobs import AREAS, JOBS
 from tests.catalogue import credit, movie, named, with_ids, write_catalogue
 from tests.comparing import results_ahead
 
-BATCH_JOBS = [job.__name__ for area, jobs in AREAS.items() if area not in ("daily run", "streaming") for job in jobs]
+BATCH_JOBS = [job.__name__ for area, jobs in AREAS.items() if area not in ("deliveries", "streaming") for job in jobs]
 
 # Reports with a row per table, per column or for the whole catalogue keep those rows.
 ROWS_WHEN_EMPTY = {
     "bronze_to_silver": 8,
+    "incremental_silver": 8,
     "silver_completeness": 8,
+    "gold_refresh": 5,
     "silver_sql_catalog": 46,
     "imputation_audit": 7,
     "catalogue_snapshot": 7,

@@ -40,6 +40,14 @@ def quality(spark, folder, name):
     return Table(spark, f"{folder}/{name}_quality").read().first()
 
 
+def is_earlier(film):
+    return (film["release_date"] or date.max) < TEST_FROM
+
+
+def is_later(film):
+    return (film["release_date"] or date.min) >= TEST_FROM
+
+
 def terms(film):
     indicators = [f"month:{film['release_date'].month}", *(f"genre:{name}" for name in film["genres"])]
     return {"intercept": 1, "log_budget": math.log(film["budget"]), **dict.fromkeys(indicators, 1)}
@@ -68,7 +76,7 @@ def test_revenue_effects_with_terms_that_never_vary(spark, tmp_path):
         for number, genres in enumerate([["Drama"], ["Drama", "Heist"], ["Drama"], ["Drama", "Heist"], ["Drama"]])
     ]
     rows = [
-        movie(number, number, **{name: named(*value) if name == "genres" else str(value) for name, value in film.items()})
+        movie(number, number, **{name: str(value) for name, value in film.items()} | {"genres": named(*film["genres"])})
         for number, film in enumerate(films)
     ]
     fitted = revenue_drivers(spark, write_catalogue(tmp_path, rows)).collect()
@@ -77,7 +85,7 @@ def test_revenue_effects_with_terms_that_never_vary(spark, tmp_path):
 
 def test_forecast_is_as_good_as_the_plain_model(spark, tmp_path, catalogue, films):
     predicted = {row.movie_id: row for row in revenue_forecast(spark, catalogue, str(tmp_path)).collect()}
-    later = {key: film for key, film in films.items() if film["budget"] and (film["release_date"] or date.min) >= TEST_FROM}
+    later = {key: film for key, film in films.items() if film["budget"] and is_later(film)}
     assert {key: row.revenue for key, row in predicted.items()} == {key: film["revenue"] for key, film in later.items()}
     assert all(0 < row.predicted_revenue < math.inf for row in predicted.values())
 
@@ -95,7 +103,8 @@ def test_forecast_is_as_good_as_the_plain_model(spark, tmp_path, catalogue, film
 def test_forecast_knows_nothing_about_later_revenue(spark, tmp_path):
     def forecast(outcome):
         earlier = [movie(n, n, release_date="2005-01-01", budget=str(10**n), revenue=str(3 * 10**n)) for n in range(9)]
-        later = movie(99, 99, release_date="2010-01-01", budget="1000", revenue=outcome, popularity=outcome, vote_count=outcome)
+        hindsight = dict.fromkeys(("revenue", "popularity", "vote_count"), outcome)
+        later = movie(99, 99, release_date="2010-01-01", budget="1000", **hindsight)
         return revenue_forecast(spark, write_catalogue(tmp_path / outcome, [*earlier, later])).drop("revenue")
 
     assert_same_rows(forecast("1"), forecast("900000000"))
@@ -103,10 +112,11 @@ def test_forecast_knows_nothing_about_later_revenue(spark, tmp_path):
 
 def test_genre_suggestions_beat_the_commonest_genre(spark, tmp_path, catalogue, films):
     described = {key: film for key, film in films.items() if any(map(str.isalpha, film["overview"] or ""))}
-    training = {key for key, film in described.items() if film["genres"] and (film["release_date"] or date.max) < TEST_FROM}
+    training = {key for key, film in described.items() if film["genres"] and is_earlier(film)}
     known = Counter(genre for key in training for genre in films[key]["genres"])
     rows = genre_from_overview(spark, catalogue, str(tmp_path)).collect()
-    assert sorted(row[:2] for row in rows) == sorted((key, bool(films[key]["genres"])) for key in described.keys() - training)
+    others = described.keys() - training
+    assert sorted(row[:2] for row in rows) == sorted((key, bool(films[key]["genres"])) for key in others)
     assert {row.predicted_genre for row in rows} <= set(known)
 
     tested = [(row.predicted_genre, films[row.movie_id]["genres"]) for row in rows if row.has_genres]
@@ -116,14 +126,16 @@ def test_genre_suggestions_beat_the_commonest_genre(spark, tmp_path, catalogue,
     if len(training) >= 4000:
         assert accuracy >= np.mean([known.most_common(1)[0][0] in genres for _, genres in tested]) + 0.25
 
-    shouted = small_frame(spark, [(row.movie_id, films[row.movie_id]["overview"].upper()) for row in rows], "id bigint, overview string")
+    in_capitals = [(row.movie_id, films[row.movie_id]["overview"].upper()) for row in rows]
+    shouted = small_frame(spark, in_capitals, "id bigint, overview string")
     again = PipelineModel.load(reported.model_path).transform(shouted).select("id", "predicted_genre")
     assert_same_rows(again, [(row.movie_id, row.predicted_genre) for row in rows])
 
 
 def test_segments_are_compact(spark, tmp_path, catalogue, films):
     axes = ("budget", "revenue", "vote_count", "vote_average")
-    raw = {key: [film[axis] for axis in axes] for key, film in films.items() if all(0 < (film[axis] or 0) < math.inf for axis in axes)}
+    stated = {key: [film[axis] or 0 for axis in axes] for key, film in films.items()}
+    raw = {key: point for key, point in stated.items() if all(0 < value < math.inf for value in point)}
     assigned = dict(movie_segments(spark, catalogue, str(tmp_path)).collect())
     assert assigned.keys() == raw.keys()
     assert len({(*raw[key], assigned[key]) for key in raw}) == len({tuple(point) for point in raw.values()})
@@ -179,7 +191,8 @@ def test_topics_find_themes_that_cut_across_genres(spark, tmp_path):
         for genre in ["Drama", "Heist"] * 150:
             overview = "The " + ", the ".join(draw.choice(words, 5, replace=False))
             rows.append(movie(len(rows), len(rows), overview=overview, revenue=str(revenue), genres=named(genre)))
-    topics = {row.mean_revenue: row for row in overview_topics(spark, write_catalogue(tmp_path, rows), topics=2).collect()}
+    found = overview_topics(spark, write_catalogue(tmp_path, rows), topics=2)
+    topics = {row.mean_revenue: row for row in found.collect()}
     assert topics.keys() == {None, 100, 900} and topics[None][:3] == (None, None, 1)
     for revenue, words in themes.items():
         assert set(topics[revenue].top_words.split()) <= set(words)

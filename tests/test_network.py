@@ -67,7 +67,8 @@ def test_troupes_are_told_apart_although_shared_people_connect_them(spark, tmp_p
             guest, wanderer = min(troupes[number - 1]) + 2 + turn, 1
             crew = with_ids(director, job="Director") + with_ids(*regulars, guest, wanderer, 1000 + len(films))
             films.append(credit(len(films), len(films), crew=crew))
-    people = crew_communities(spark, write_catalogue(tmp_path, credits=[*films, credit(None, 99), credit(99, 100)])).collect()
+    catalogue = write_catalogue(tmp_path, credits=[*films, credit(None, 99), credit(99, 100)])
+    people = crew_communities(spark, catalogue).collect()
 
     found = {row.troupe_id: {other.person_id for other in people if other.troupe_id == row.troupe_id} for row in people}
     assert sorted((members - {1} for members in found.values()), key=min) == troupes

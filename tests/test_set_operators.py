@@ -41,7 +41,9 @@ def all_similar(sets, threshold, min_size):
     ]
 
 
-@pytest.mark.parametrize(("threshold", "min_size", "rare"), [("1/2", 5, 0), ("1/2", 5, 32), ("3/10", 1, 4), ("1", 2, 0)])
+@pytest.mark.parametrize(
+    ("threshold", "min_size", "rare"), [("1/2", 5, 0), ("1/2", 5, 32), ("3/10", 1, 4), ("1", 2, 0)]
+)
 def test_similar_pairs_misses_none(spark, threshold, min_size, rare):
     sets, threshold = related_sets(rare), Fraction(threshold)
     expected = [pair for pair in all_similar(sets, threshold, min_size) if pair[0] < pair[1]]
@@ -69,7 +71,8 @@ def test_a_large_family_of_near_copies_is_not_compared_pair_by_pair(spark):
 @pytest.mark.parametrize("small_group", [0, 32])
 def test_repeat_meetings_lists_every_shared_group(spark, small_group):
     draw = random.Random(small_group)
-    casts = {key: {int(draw.random() ** 3 * 900) for _ in range(draw.choice([0, 1, 3, 9, 20, 150]))} for key in range(40)}
+    sizes = [0, 1, 3, 9, 20, 150]
+    casts = {key: {int(draw.random() ** 3 * 900) for _ in range(draw.choice(sizes))} for key in range(40)}
     shared = defaultdict(list)
     for key, cast in casts.items():
         for pair in itertools.combinations(sorted(cast), 2):

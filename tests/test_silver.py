@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from silverreel import steps
 from silverreel.operators.conform import MissingColumnsError
 from silverreel.plans.silver import refresh
-from silverreel.plans.silver.inspection import IncompleteSilverError, check_completeness, query_silver, silver_preview
+from silverreel.plans.silver.catalog import query_silver, share_silver
+from silverreel.plans.silver.incremental import incremental_silver
+from silverreel.plans.silver.inspection import IncompleteSilverError, check_completeness, silver_preview
 from silverreel.plans.silver.refresh import bronze_to_silver, daily_refresh, publish_silver, read_silver
 from silverreel.plans.silver.tables import build_silver, silver_cast
 from silverreel.schemas import CREDITS, DATASETS, MOVIES
@@ -48,7 +50,9 @@ PEOPLE = credit(
     41,
     1,
     title="Glass Harbour",
-    cast=[{"cast_id": 17, "character": "Pilot", "credit_id": "c1", "gender": 2, "id": 6, "name": "Ode Lin", "order": 0}],
+    cast=[
+        {"cast_id": 17, "character": "Pilot", "credit_id": "c1", "gender": 2, "id": 6, "name": "Ode Lin", "order": 0}
+    ],
     crew=[
         {"credit_id": "c2", "department": "Sound", "gender": 0, "id": 9, "job": "Designer", "name": "Ira Voss"},
         {"department": "Sound", "gender": 0, "id": 9, "job": "Editor", "name": "Ira Voss"},
@@ -77,6 +81,11 @@ def assert_silver(spark, folder, copies=1):
         assert_same_rows(rows, SILVER[name] * copies)
 
 
+def later(row, days=1):
+    """The same record, delivered again."""
+    return {**row, "export_seq": row["export_seq"] + days, "delivery_date": row["delivery_date"] + timedelta(days)}
+
+
 def tables_of(spark, bronze):
     return build_silver(*(read_bronze(spark, bronze, dataset.name) for dataset in DATASETS))
 
@@ -187,6 +196,29 @@ def test_sql_sees_the_latest_publish(spark, tmp_path, bronze):
         assert_same_rows(query_silver(spark, f"{tmp_path}/silver", question), [(title,)])
 
 
+def test_other_sessions_see_the_shared_views_of_the_latest_publish(spark, tmp_path, bronze):
+    doubled = write_catalogue(tmp_path / "doubled", [FILM, later(FILM)], [PEOPLE, later(PEOPLE)])
+    for publish, source in ((bronze_to_silver, bronze), (incremental_silver, doubled)):
+        publish(spark, source, f"{tmp_path}/silver")
+        assert share_silver(spark, f"{tmp_path}/silver", "shared_silver").count() == 8
+    other = spark.newSession()
+    for name, rows in SILVER.items():
+        assert_same_rows(other.sql(f"SELECT * FROM shared_silver.{name}"), rows * 2)
+
+
+def test_only_the_delivery_days_that_changed_are_rebuilt(spark, tmp_path):
+    def folders_after(movies):
+        incremental_silver(spark, write_catalogue(tmp_path / "bronze", movies, [PEOPLE] * 2), f"{tmp_path}/silver")
+        return Table(spark, f"{tmp_path}/silver/genres").version().folders
+
+    first = folders_after([FILM, {**later(FILM), "title": "Withdrawn"}, later(FILM, days=2)])
+    second = folders_after([FILM, {**later(FILM), "export_seq": 77}])
+    assert list(second) == ["2024-03-30", "2024-03-31"]
+    assert [first[day] == folder for day, folder in second.items()] == [True, False]
+    assert Table(spark, f"{tmp_path}/silver/cast").version().number == 1
+    assert_silver(spark, tmp_path / "silver", copies=2)
+
+
 def test_preview_shows_whole_rows_with_their_nulls(spark, tmp_path):
     bronze = write_catalogue(tmp_path, [{**FILM, "overview": "long " * 999}], [credit(1, 1, cast=with_ids(*range(9)))])
     shown = {(row.table_name, row.row_no): json.loads(row.row_json) for row in silver_preview(spark, bronze).collect()}

@@ -15,7 +15,7 @@ AS_ON_A_CLUSTER = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadca
 
 
 def largest_task_share(df):
-    sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).agg(F.count(df.columns[-1]).alias("count")).collect()]
+    sizes = [size for _, size in df.groupBy(F.spark_partition_id()).agg(F.count(df.columns[-1])).collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -27,8 +27,9 @@ def mostly_one_key(spark):
 def test_scan_equals_a_plain_window(spark, settings, partitions):
     settings({"spark.sql.shuffle.partitions": partitions})
     draw = random.Random(partitions)
+    days, values = [None, 1, 2], [None, -2, 5]
     rows = [
-        (draw.choice([0, 0, 0, 1, None, draw.randrange(99)]), draw.choice([None, 1, 2]), number, draw.choice([None, -2, 5]))
+        (draw.choice([0, 0, 0, 1, None, draw.randrange(99)]), draw.choice(days), number, draw.choice(values))
         for number in range(1500)
     ]
     df = small_frame(spark, rows, "key int, day int, id int, value int")
@@ -62,7 +63,8 @@ def test_scan_spreads_a_hot_group(spark, settings):
 
 def test_middle_rows_give_the_exact_median(spark):
     draw = random.Random(3)
-    groups = {size: [draw.choice([None, 5.0, 5.0, draw.random() * 9]) for _ in range(size)] for size in (*range(1, 12), 900, 901)}
+    sizes = (*range(1, 12), 900, 901)
+    groups = {size: [draw.choice([None, 5.0, 5.0, draw.random() * 9]) for _ in range(size)] for size in sizes}
     groups[0] = [None, None]
     rows = [(key, value, number) for key, values in groups.items() for number, value in enumerate(values)]
     marked = mark_middle(small_frame(spark, rows, "key int, value double, id int"), ["key"], "value", "id")

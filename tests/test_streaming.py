@@ -18,11 +18,12 @@ from tests.comparing import assert_same_rows
 
 ONE_BY_ONE = Pace(files_per_increment=1)
 
+MISTYPED = movie(1, 20, day=1, revenue="1e30", popularity="2", genres=named("Drama", "Gone"))
 REVISED = movie(1, 30, day=1, hours=2.5, title="new", revenue="7", popularity="NaN", genres=named("Drama"))
 REPEATED = credit(1, 30, day=1, hours=2.5, cast=with_ids(5, 6), crew=with_ids(8))
 FILES = {
     MOVIES: [
-        [movie(1, 20, day=1, revenue="1e30", popularity="2", genres=named("Drama", "Gone")), movie(None, 21, genres=named("Drama"))],
+        [MISTYPED, movie(None, 21, genres=named("Drama"))],
         [REVISED, movie(2, 31, day=30, revenue="0", genres=named("Drama", "Heist"))],
         [REVISED, movie(1, 10, title="old", revenue="5", popularity="9", genres=named("Gone"))],
     ],
@@ -38,7 +39,8 @@ EXPECTED = {
     + [(film, None, None, None, NO_ID, None, None, None) for film in (None, 1, 2, 3)],
     stream_silver_crew: [(1, None, NO_ID, None, None, 8, None, None)] * 2
     + [(film, None, NO_ID, None, None, None, None, None) for film in (None, 1, 2, 3)],
-    stream_silver_tables: [("movies", 6, 2, 0), ("genres", 8, 2, 0), *((spec.name, 6, 2, 6) for spec in MOVIES.lists[1:])],
+    stream_silver_tables: [("movies", 6, 2, 0), ("genres", 8, 2, 0)]
+    + [(spec.name, 6, 2, 6) for spec in MOVIES.lists[1:]],
     stream_movies_upsert: [
         ("1", "new", None, 7.0, float("nan"), None, None, 30, date(2024, 3, 30), 9.0),
         ("2", None, None, 0.0, None, None, None, 31, date(2024, 4, 29), None),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from silverreel.sources.tables import LoggedTable, Table, open_table
+from silverreel.sources.tables import PART, LoggedTable, Table, open_table
 from silverreel.workspace import materialize, release_scratch, scratch_dir
 
 
@@ -62,13 +62,22 @@ def test_a_failed_audit_stops_the_publish(spark, tmp_path):
 
 def test_replacing_parts_leaves_the_files_of_other_parts(spark, tmp_path):
     table, part = Table(spark, str(tmp_path)), F.expr("id div 10")
-    table.overwrite(spark.range(0, 30, 5), part=part)
+    table.overwrite(spark.range(0, 30, 5).withColumn(PART, part))
     untouched = set(table.read(parts=["0"]).inputFiles())
-    table.replace_parts(spark.range(11, 12), part, ["1", "2"])
+    table.replace_parts(spark.range(11, 12).withColumn(PART, part), ["1", "2"])
     assert ids(table.read()) == [0, 5, 11]
     assert untouched < set(table.read().inputFiles())
     with pytest.raises(ValueError, match="not being replaced"):
-        table.replace_parts(spark.range(1), part, ["1"])
+        table.replace_parts(spark.range(1).withColumn(PART, part), ["1"])
+
+
+def test_expired_folders_are_those_no_kept_version_reads(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.overwrite(spark.range(1))
+    table.overwrite(spark.range(2))
+    table.append(spark.range(3))
+    assert table.expired_folders(keep_versions=3) == []
+    assert table.expired_folders(keep_versions=1) == [f"{tmp_path}/{name}" for name in table.version(1).folders]
 
 
 def test_appending_other_columns_is_refused(spark, tmp_path):
