@@ -37,10 +37,10 @@ def node_degrees(groups: DataFrame) -> DataFrame:
 
 
 def _contractions(groups: DataFrame) -> Iterator[DataFrame]:
-    """Merge nodes into neighbours until no group joins two of them. Yields each round's ``node`` and ``leader``.
+    """Merge nodes into neighbours until no group joins two of them. Yields each level's ``node`` and ``leader``.
 
     A leader is known by its hash, which for a single 64-bit number is a permutation: no two nodes
-    get the same name, and every round puts them in a new random order.
+    get the same name, and every level puts them in a new random order.
     """
     while True:
         offers = groups.select(F.array_min(F.transform("nodes", lambda node: F.xxhash64(node))).alias("low"), "nodes")
@@ -67,22 +67,22 @@ def connected_components(groups: DataFrame) -> DataFrame:
 
     By randomised contraction (Bögeholz et al., ICDE 2020): every node merges into the neighbour
     with the lowest hash, and groups that shrink to one node drop out. The graph gets smaller by a
-    constant factor each time, so even a long chain takes only a logarithmic number of rounds.
+    constant factor each time, so even a long chain takes only a logarithmic number of levels.
     """
     node_type = groups.schema["nodes"].dataType.elementType
-    rounds = list(_contractions(materialize(groups.withColumn("nodes", F.col("nodes").cast("array<bigint>")))))
+    levels = list(_contractions(materialize(groups.withColumn("nodes", F.col("nodes").cast("array<bigint>")))))
 
-    # Going back through the rounds, a node takes over its leader's root. A leader that took no
-    # further part is a root itself. Names repeat from round to round, so a root includes the round.
+    # Going back through the levels, a node takes over its leader's root. A leader that took no
+    # further part is a root itself. Names repeat from level to level, so a root includes the level.
     # Both sides of these joins come straight from a shuffle, so adaptive execution splits a hot leader.
-    roots = rounds[-1].selectExpr("node", f"{len(rounds)} AS round", "leader AS root")
-    for number, leaders in reversed(list(enumerate(rounds[:-1], 1))):
+    roots = levels[-1].selectExpr("node", f"{len(levels)} AS level", "leader AS root")
+    for number, leaders in reversed(list(enumerate(levels[:-1], 1))):
         roots = leaders.join(roots.withColumnRenamed("node", "leader"), "leader", "left").selectExpr(
-            "node", f"coalesce(round, {number}) AS round", "coalesce(root, leader) AS root"
+            "node", f"coalesce(level, {number}) AS level", "coalesce(root, leader) AS root"
         )
     roots = materialize(roots)
-    components = roots.groupBy("round", "root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return attach(roots, components, ["round", "root"], "size").select(
+    components = roots.groupBy("level", "root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return attach(roots, components, ["level", "root"], "size").select(
         F.col("node").cast(node_type), F.col("component").cast(node_type), "size"
     )
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverreel.operators.skew import attach
+from silverreel.session import shuffle_partitions
 from silverreel.workspace import materialize_measured
 
 SMALL_GROUP = 32
@@ -39,56 +42,81 @@ def label_pairs(df: DataFrame, labels: str, amount: str) -> DataFrame:
     )
 
 
-def _with_later_members(groups: DataFrame, leading: str, carried: list[str]) -> DataFrame:
-    """Pair each of the first ``leading`` members with the members after it."""
-    return (
-        groups.selectExpr("*", f"posexplode(slice(members, 1, {leading})) AS (earlier, one)")
-        .selectExpr("one", "explode(slice(members, earlier + 2, size(members))) AS other", *carried)
-        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", *carried)
-    )
-
+def _line_ups(groups: DataFrame, key: str, members: str, facts: DataFrame, figures: list[Column]) -> DataFrame:
+    """The different sets of ``members`` that groups have once the members of a single group are left out.
 
-def repeat_meetings(
-    groups: DataFrame, key: str, members: str, facts: DataFrame, small_group: int = SMALL_GROUP
-) -> DataFrame:
-    """One row per group for each pair ``a`` < ``b`` of its members that shares two groups or more,
-    with the group's ``key`` and ``facts``. Some pairs that share a single group appear too, once.
-
-    A large group is never expanded into all its pairs. Members of only one group are left out
-    first. Of the n that remain, those in more than sqrt(n) groups are paired directly, which costs
-    less than sqrt(n) rows per membership of theirs. The others have few groups, so it is cheaper to
-    look at those and pair just the members who turn up in the same one. In a group of up to
-    ``small_group`` members that detour would cost more than it saves.
+    Each comes with its members' ``degrees``, highest first, and the ``figures`` of its groups.
     """
     roles = groups.select(key, F.explode(members).alias("member"))
     regulars = roles.groupBy("member").agg(F.count("*").alias("degree")).where("degree > 1")
-    ranked, measured = materialize_measured(
+    return (
         attach(roles, regulars, ["member"], "degree")
         .groupBy(key)
         .agg(F.expr("sort_array(collect_list(struct(degree, member)), false) AS roles"))
         .where("size(roles) > 1")
-        .selectExpr(
-            key,
-            "roles.member AS members",
-            "roles.degree AS degrees",
-            f"size(filter(roles, role -> size(roles) <= {small_group} OR role.degree > sqrt(size(roles)))) AS direct",
-        )
-        .join(facts, key, "left"),
-        busiest_indirect=F.expr("max(get(degrees, direct))"),
+        .join(facts, key, "left")
+        .withColumn("groups", F.lit(1))
+        .groupBy("roles")
+        .agg(F.min(key).alias("line_up"), *figures)
+        .withColumns({"members": F.col("roles.member"), "degrees": F.col("roles.degree")})
+        .drop("roles")
     )
-    carried = [key, *(name for name in facts.columns if name != key)]
-    direct = _with_later_members(ranked, "direct", carried)
-    if measured["busiest_indirect"] is None:
-        return direct
-
-    elsewhere = ranked.selectExpr(
-        f"{key} AS elsewhere", "inline(arrays_zip(members, degrees)) AS (member, degree)"
-    ).where(F.col("degree") <= measured["busiest_indirect"])
+
+
+def _with_later_members(line_ups: DataFrame, leading: str, carried: list[str]) -> DataFrame:
+    """Pair each of the first ``leading`` members with the members after it."""
+    return (
+        line_ups.selectExpr("*", f"posexplode(slice(members, 1, {leading})) AS (earlier, one)")
+        .selectExpr("one", "explode(slice(members, earlier + 2, size(members))) AS other", *carried)
+        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", *carried)
+    )
+
+
+def _reunited(line_ups: DataFrame, highest_degree: int, carried: list[str]) -> DataFrame:
+    """Of each line-up's members behind the first ``direct``, the pairs that share another line-up too."""
+    elsewhere = line_ups.selectExpr("line_up AS elsewhere", "inline(arrays_zip(members, degrees)) AS (member, degree)")
     reunions = (
-        ranked.selectExpr(*carried, "explode(slice(members, direct + 1, size(members))) AS member")
-        .join(elsewhere, "member")
-        .where(f"elsewhere != {key}")
+        line_ups.selectExpr(*carried, "explode(slice(members, direct + 1, size(members))) AS member")
+        .join(elsewhere.where(F.col("degree") <= highest_degree), "member")
+        .where("elsewhere != line_up")
         .groupBy(*carried, "elsewhere")
-        .agg(F.collect_list("member").alias("members"))
+        .agg(F.sort_array(F.collect_list("member")).alias("members"))
+        .where("size(members) > 1")
+        .drop("elsewhere")
+        # These few rows turn into many pairs, so they must not be coalesced by their size.
+        .repartition(shuffle_partitions(line_ups.sparkSession), "line_up", "members")
+        .distinct()
+    )
+    return _with_later_members(reunions, "size(members)", carried).distinct()
+
+
+def repeat_pairs(
+    groups: DataFrame,
+    key: str,
+    members: str,
+    facts: DataFrame,
+    merges: Mapping[str, Callable[[str], Column]],
+    small_group: int = SMALL_GROUP,
+) -> DataFrame:
+    """The pairs of members ``a`` < ``b`` that share two ``groups`` or more, with the ``facts`` of those merged.
+
+    ``merges`` gives each column of ``facts`` an aggregate that accepts its own results, such as a sum.
+
+    A large group is never expanded into pairs that meet only there. Members of a single group are
+    left out, and groups that are then alike are paired once. Of the n members of any other, those
+    in more than sqrt(n) groups are paired directly, which costs less than sqrt(n) rows per
+    membership of theirs. The rest have few groups, so it is cheaper to look at those and pair just
+    the members who turn up in the same one. Up to ``small_group`` members that detour does not pay.
+    """
+    figures = [F.sum("groups").alias("groups"), *(merge(name).alias(name) for name, merge in merges.items())]
+    all_direct = f"groups > 1 OR size(degrees) <= {small_group}"
+    direct = f"size(filter(degrees, degree -> {all_direct} OR degree > sqrt(size(degrees)))) AS direct"
+    line_ups, measured = materialize_measured(
+        _line_ups(groups, key, members, facts, figures).selectExpr("*", direct),
+        busiest_indirect=F.expr("max(get(degrees, direct))"),
     )
-    return direct.unionByName(_with_later_members(reunions, "size(members)", carried).distinct())
+    carried = ["line_up", "groups", *merges]
+    pairs = _with_later_members(line_ups, "direct", carried)
+    if measured["busiest_indirect"] is not None:
+        pairs = pairs.unionByName(_reunited(line_ups, measured["busiest_indirect"], carried))
+    return pairs.groupBy("a", "b").agg(*figures).where("groups > 1")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from silverreel.operators.pairs import repeat_meetings
+from silverreel.operators.pairs import repeat_pairs
 from silverreel.operators.skew import attach
 from silverreel.plans.current import cast_ids, current_credits, current_films, elements
 from silverreel.workspace import materialize, materialize_measured
@@ -64,17 +64,12 @@ def costar_pairs(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     a movies row is shared like any other, but adds no revenue or date.
     """
     casts = current_credits(spark, catalogue_dir, actors=cast_ids)
-    films = current_films(spark, catalogue_dir, "release_date", "revenue")
-    return (
-        repeat_meetings(casts, "movie_id", "actors", films)
-        .groupBy(F.col("a").alias("person_a"), F.col("b").alias("person_b"))
-        .agg(
-            F.count("*").alias("shared_films"),
-            F.sum("revenue").alias("total_revenue"),
-            F.min("release_date").alias("first_release"),
-            F.max("release_date").alias("last_release"),
-        )
-        .where("shared_films > 1")
+    films = current_films(spark, catalogue_dir, "release_date", "revenue").selectExpr(
+        "movie_id", "revenue AS total_revenue", "release_date AS first_release", "release_date AS last_release"
+    )
+    merges = {"total_revenue": F.sum, "first_release": F.min, "last_release": F.max}
+    return repeat_pairs(casts, "movie_id", "actors", films, merges).selectExpr(
+        "a AS person_a", "b AS person_b", "groups AS shared_films", *merges
     )
 
 

@@ -11,6 +11,10 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and increments run the same generated code again. A class loader per session, which
+    # every stream start would bring, and the small default cache both make Spark compile it anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # Settings that switch Delta Lake on, for sessions that have its jars.

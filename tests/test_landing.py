@@ -32,9 +32,9 @@ def landed(spark, tmp_path):
     return in_export_order
 
 
-@pytest.mark.parametrize(("line_break", "split_bytes"), [("\n", 97), ("\r\n", 1000), ("\n", 1 << 20)])
-def test_any_text_survives_wherever_the_file_is_split(tmp_path, settings, land, landed, line_break, split_bytes):
-    draw = random.Random(split_bytes)
+@pytest.mark.parametrize(("line_break", "splits"), [("\n", 100), ("\r\n", 10), ("\n", 1)])
+def test_any_text_survives_wherever_the_file_is_split(tmp_path, settings, land, landed, line_break, splits):
+    draw = random.Random(splits)
     pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "a", "é", "\U0001f3ac", "#", '","', "\n1,2,3,4\n"]
 
     def text():
@@ -43,7 +43,7 @@ def test_any_text_survives_wherever_the_file_is_split(tmp_path, settings, land,
     rows = [(draw.choice([None, -film, film]), text(), text(), text()) for film in range(300)]
     rows.append((1, "many lines\n" * 100, '[{"id": 1}]' * 50, None))
     deliver(tmp_path, CREDITS, [HEADER, *(csv_record(*row) for row in rows)], line_break=line_break)
-    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    settings({"spark.sql.files.minPartitionNum": splits, "spark.sql.files.openCostInBytes": 1})
     land()
     assert landed() == rows
 

@@ -8,8 +8,9 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from silverreel.operators import pairs
 from silverreel.operators.itemsets import frequent_sets
-from silverreel.operators.pairs import repeat_meetings
+from silverreel.operators.pairs import repeat_pairs
 from silverreel.operators.similarity import nearest_sets, similar_pairs
 from silverreel.workspace import small_frame
 from tests.comparing import assert_same_rows
@@ -56,8 +57,8 @@ def test_nearest_sets_are_exact(spark, k, rare):
     ranked = sorted(all_similar(sets, half, 5), key=lambda pair: (pair[0], -pair[3], pair[1]))
     expected = [
         (one, place, *pair[1:])
-        for one, pairs in itertools.groupby(ranked, lambda pair: pair[0])
-        for place, pair in zip(range(1, k + 1), pairs)
+        for one, own_pairs in itertools.groupby(ranked, lambda pair: pair[0])
+        for place, pair in zip(range(1, k + 1), own_pairs)
     ]
     assert_same_rows(nearest_sets(as_frame(spark, sets), k, half, 5, rare), expected)
 
@@ -69,23 +70,45 @@ def test_a_large_family_of_near_copies_is_not_compared_pair_by_pair(spark):
 
 
 @pytest.mark.parametrize("small_group", [0, 32])
-def test_repeat_meetings_lists_every_shared_group(spark, small_group):
+def test_repeat_pairs_list_every_shared_group(spark, small_group):
     draw = random.Random(small_group)
     sizes = [0, 1, 3, 9, 20, 150]
     casts = {key: {int(draw.random() ** 3 * 900) for _ in range(draw.choice(sizes))} for key in range(40)}
+    casts |= {100 + key: casts[key] | {1000 + key} for key in range(8)}
     shared = defaultdict(list)
     for key, cast in casts.items():
         for pair in itertools.combinations(sorted(cast), 2):
             shared[pair].append(key)
     groups = as_frame(spark, casts)
-    meetings = repeat_meetings(groups, "id", "tokens", groups.select("id"), small_group)
-    found = meetings.groupBy("a", "b").agg(F.sort_array(F.collect_list("id")).alias("ids")).where("size(ids) > 1")
-    assert_same_rows(found, [(*pair, keys) for pair, keys in shared.items() if len(keys) > 1])
+    merges = {"ids": lambda name: F.sort_array(F.flatten(F.collect_list(name)))}
+    found = repeat_pairs(groups, "id", "tokens", groups.selectExpr("id", "array(id) AS ids"), merges, small_group)
+    assert_same_rows(found, [(*pair, len(keys), keys) for pair, keys in shared.items() if len(keys) > 1])
 
 
-def test_a_giant_group_is_not_expanded_into_all_its_pairs(spark):
+@pytest.fixture
+def pairs_formed(monkeypatch):
+    """A function that counts the pairs formed on the way to the result."""
+    expansions, expand = [], pairs._with_later_members
+
+    def recorded(*arguments):
+        expansions.append(expand(*arguments))
+        return expansions[-1]
+
+    monkeypatch.setattr(pairs, "_with_later_members", recorded)
+    return lambda: sum(rows.count() for rows in expansions)
+
+
+def test_a_giant_group_is_not_expanded_into_all_its_pairs(spark, pairs_formed):
     groups = as_frame(spark, {-1: range(20_000), **{duo: (2 * duo, 2 * duo + 1) for duo in range(10_000)}})
-    assert repeat_meetings(groups, "id", "tokens", groups.select("id")).count() == 20_000
+    assert repeat_pairs(groups, "id", "tokens", groups.select("id"), {}).count() == 10_000
+    assert pairs_formed() == 20_000
+
+
+def test_copies_of_a_group_are_paired_once(spark, pairs_formed):
+    copies = spark.range(5000).selectExpr("id", "array_append(sequence(-100L, -1L), id) AS tokens")
+    found = repeat_pairs(copies, "id", "tokens", copies.select("id"), {})
+    assert_same_rows(found.groupBy("groups").count(), [(5000, 4950)])
+    assert pairs_formed() == 4950
 
 
 def test_frequent_sets_equal_counting_every_subset(spark):
