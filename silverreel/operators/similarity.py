@@ -1,12 +1,21 @@
 """Exact Jaccard similarity between sets, without comparing all sets that share a token.
 
-With every set sorted rarest token first, two similar sets must have their first common tokens near
-the front (prefix filtering: Xiao et al., WWW 2008; Wang et al., SIGMOD 2012). Sets therefore meet
-on *signatures*, short runs of front tokens. A rare token is a signature by itself. Common tokens
-are extended by further ones until the run is rare, so a token that half of all sets have brings
-together almost none of them. No qualifying pair is missed, and every candidate is checked in full.
-
-Sets that differ only in tokens nobody else has behave alike, and are compared once as a *family*.
+Every set is sorted rarest token first. Two similar sets then have their first common tokens near
+the front (prefix filtering: Xiao et al., WWW 2008; Wang et al., SIGMOD 2012), and whatever comes
+before those tokens adds nothing but size. The search uses that twice:
+
+1. A set is seen through a few *tails*, each starting where its tokens get an order of magnitude
+   more common. Sets of one size with the same tail are a *family* and are compared once. Near
+   copies, which differ in their rarer tokens, thus collapse however many there are.
+2. Families meet on *signatures*, short runs of tokens from the front of the tail. A rare token is
+   a signature by itself. A common one is extended by further tokens until the run is rare, so a
+   token that half of all sets have brings together almost none of them.
+
+Two sets can meet through several tails. Comparing tails never overstates what the sets share, and
+it is exact for the tails that hold their first common token.
+
+All functions take ``sets`` with a unique ``id`` and an array of distinct integer ``tokens``. Sets
+below ``min_size`` take no part. ``rare`` tunes the work and has no effect on the result.
 """
 
 from __future__ import annotations
@@ -15,7 +24,7 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverreel.operators.graph import connected_components
@@ -27,16 +36,16 @@ RARE_SIGNATURE = 32
 
 # The longest signature by the size of the smaller set: the number of runs grows quickly with both.
 _LONGEST_SIGNATURE = ((1, 16, 4), (17, 128, 2), (129, 2**31 - 1, 1))
-_SKEW_SAMPLE = 32
 
 
 @dataclass(frozen=True)
 class _Families:
-    """``members`` (id, family), the ``hot`` families, and their similar ``pairs``: each once, self-pairs included."""
+    """The ``members`` of each family, the ``hot`` families, and their ``first`` members with ``signatures``."""
 
     members: DataFrame
     hot: DataFrame | None
-    pairs: DataFrame
+    first: DataFrame
+    signatures: DataFrame
 
 
 def _at_least(share: Fraction, size: str) -> str:
@@ -44,109 +53,132 @@ def _at_least(share: Fraction, size: str) -> str:
     return f"int((({size}) * {share.numerator}L + {share.denominator - 1}) div {share.denominator})"
 
 
-def _signatures(sets: DataFrame, set_count: int, depth: int, rare: int) -> DataFrame:
-    """Every run that could be the first common tokens with a partner sharing ``needed`` tokens.
+def _needed(threshold: Fraction, other_size: str) -> str:
+    """SQL for the tokens that a set of ``size`` must share with one of ``other_size``."""
+    return _at_least(threshold / (1 + threshold), f"size + {other_size}")
+
+
+def _tails(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """One row per set and tail: its ``family``, its ``tokens`` with their ``counts``, and the tokens ``skipped``.
 
-    Whether a run is extended depends on the run and ``longest`` alone, so both sets of a pair stop
-    at the same one.
+    The first ``heads`` tokens of a tail are those that the next tail skips.
     """
-    fixed = ("id", "size", "tokens", "counts", "needed", "longest")
-    runs = sets.where("size(tokens) >= needed").selectExpr(
-        *fixed, "bigint(longest) AS signature", "0 AS matched", "0 AS used", f"double({set_count}) AS expected"
-    )
-    for step in range(1, depth + 1):
-        goes_on = "true" if step == 1 else f"{step} <= longest AND expected > {rare}"
-        choices = f"IF({goes_on}, sequence(used + 1, size(tokens) - needed + {step}), array(0))"
-        runs = runs.selectExpr("*", f"explode({choices}) AS next").selectExpr(
-            *fixed,
-            "IF(next = 0, signature, xxhash64(signature, tokens[next - 1])) AS signature",
-            "matched + int(next > 0) AS matched",
-            "greatest(used, next) AS used",
-            f"IF(next = 0, expected, expected * counts[next - 1] / {set_count}) AS expected",
+    held = sets.selectExpr("id", "size(tokens) AS size", "explode(tokens) AS token")
+    shareable = held.groupBy("token").count().where("count > 1")
+    return (
+        attach(held, shareable, ["token"], "count")
+        .groupBy("id", "size")
+        .agg(F.expr("sort_array(collect_list(struct(count, token, int(log10(count)) AS magnitude))) AS ranked"))
+        .selectExpr("*", "explode(array_distinct(ranked.magnitude)) AS magnitude")
+        .withColumn("start", F.expr("int(array_position(ranked.magnitude, magnitude))"))
+        .selectExpr(
+            "id",
+            "size",
+            f"greatest({min_size}, {_at_least(threshold, 'size')}) AS smallest_partner",
+            "slice(ranked.token, 1, start - 1) AS skipped",
+            "slice(ranked.token, start, size) AS tokens",
+            "slice(ranked.count, start, size) AS counts",
+            "size(ranked) - size(array_remove(ranked.magnitude, magnitude)) AS heads",
         )
-    return runs.selectExpr("signature", "id", "size", "matched + size(tokens) - used AS reach")
+        .where(f"size(tokens) >= {_needed(threshold, 'smallest_partner')}")
+        .withColumn("family", F.expr("unhex(md5(string(struct(size, tokens))))"))
+    )
 
 
-def _candidates(families: DataFrame, threshold: Fraction, set_count: int, min_size: int, rare: int) -> DataFrame:
-    """Pairs of families (``id``, ``other_id``) that may reach the threshold; the other is the smaller."""
-    overlap = threshold / (1 + threshold)
-    least_shared = math.ceil(2 * overlap * min_size)
-    depth = min(least_shared, _LONGEST_SIGNATURE[0][2])
-    bands = ", ".join(f"struct({low}, {high}, {longest})" for low, high, longest in _LONGEST_SIGNATURE)
-    banded = families.selectExpr("*", f"inline(array({bands})) AS (low, high, longest)")
+def _signatures(tails: DataFrame, threshold: Fraction, min_size: int, set_count: int, rare: int) -> DataFrame:
+    """One row per tail and run that could be its first tokens in common with a partner.
 
-    as_smaller = banded.where("size BETWEEN low AND high").selectExpr(
-        "*", f"{_at_least(2 * overlap, 'size')} AS needed"
-    )
-    smallest_partner = f"greatest(low, {min_size}, {_at_least(threshold, 'size')})"
-    as_larger = banded.where(f"{smallest_partner} <= least(high, size)").selectExpr(
-        "*", f"{_at_least(overlap, f'size + {smallest_partner}')} AS needed"
+    ``reach`` is the most it can share with such a partner. Rows of one ``kind`` agree in the run,
+    the tokens behind it and the size. Whether a run is extended depends on the run and ``longest``
+    alone, so both sets of a pair stop at the same one.
+    """
+    bands = ", ".join(f"struct({low}, {high}, {longest})" for low, high, longest in _LONGEST_SIGNATURE)
+    owner = ("id", "family", "place", "alone", "size")
+    fixed = (*owner, "longest", "tokens", "counts", "needed")
+    runs = (
+        tails.selectExpr("*", f"inline(array({bands})) AS (low, high, longest)")
+        .withColumn("needed", F.expr(_needed(threshold, "greatest(low, smallest_partner)")))
+        .where("low <= size AND smallest_partner <= high AND needed <= size(tokens)")
+        .selectExpr(*fixed, "explode(sequence(1, least(heads, size(tokens) - needed + 1))) AS used")
+        .selectExpr("*", "array(tokens[used - 1]) AS run", "double(counts[used - 1]) AS expected")
     )
-    smaller = _signatures(as_smaller, set_count, depth, rare).toDF("signature", "other_id", "other_size", "other_reach")
-    # Tokens that go together can still make a signature common. A sample shows which to spread.
-    sample = as_larger.where(F.abs(F.xxhash64("id") / 2.0**63) < 1 / _SKEW_SAMPLE)
-    estimate = (F.count("*") * _SKEW_SAMPLE).alias("sets")
-    sizes = _signatures(sample, set_count, depth, rare).groupBy("signature").agg(estimate)
-    larger = _signatures(as_larger, set_count, depth, rare)
-    return (
-        salted_join(larger, smaller.hint("merge"), ["signature"], hot_keys(sizes, ["signature"], "sets"))
-        .where("other_size < size OR (other_size = size AND other_id < id)")
-        .where(f"least(reach, other_reach) >= {_at_least(overlap, 'size + other_size')}")
-        .select("id", "other_id")
-        .distinct()
+    least_shared = math.ceil(2 * min_size * threshold / (1 + threshold))
+    for length in range(2, min(least_shared, _LONGEST_SIGNATURE[0][2]) + 1):
+        goes_on = f"{length} <= longest AND expected > {rare}"
+        choices = f"IF({goes_on}, sequence(used + 1, size(tokens) - needed + {length}), NULL)"
+        runs = runs.selectExpr("*", f"explode_outer({choices}) AS next").selectExpr(
+            *fixed,
+            "IF(next IS NULL, run, array_append(run, tokens[next - 1])) AS run",
+            "coalesce(next, used) AS used",
+            f"coalesce(expected * counts[next - 1] / {set_count}, expected) AS expected",
+        )
+    return runs.selectExpr(
+        *owner,
+        "xxhash64(longest, run) AS signature",
+        "size(run) + size(tokens) - used AS reach",
+        "unhex(md5(string(struct(longest, run, slice(tokens, used + 1, size), size)))) AS kind",
     )
 
 
-def _similar_families(sets: DataFrame, threshold: Fraction, min_size: int, rare: int) -> _Families:
+def _families(sets: DataFrame, threshold: Fraction, min_size: int, rare: int, first_members: int = 1) -> _Families:
     if not 0 < threshold <= 1 or min_size < 1:
         raise ValueError("the threshold must lie in (0, 1] and min_size must be positive")
     sets, measured = materialize_measured(sets.where(F.size("tokens") >= min_size))
-    set_count = max(measured["rows"], 1)
-    held = sets.selectExpr("id", "size(tokens) AS size", "explode(tokens) AS token")
-    shareable = held.groupBy("token").count().where("count > 1")
-    members = materialize(
-        attach(held, shareable, ["token"], "count")
-        .groupBy("id", "size")
-        .agg(F.expr("sort_array(collect_list(struct(count, token))) AS ranked"))
-        .where(f"size(ranked) >= {_at_least(threshold, 'size')}")
-        .selectExpr("id", "size", "ranked.token AS tokens", "ranked.count AS counts")
-        .withColumn("family", F.expr("unhex(sha2(to_json(struct(size, tokens)), 256))"))
-    )
-    families, hot = materialize_sizes(
-        members.groupBy("family", "size", "tokens", "counts").agg(F.min("id").alias("id"), F.count("*").alias("sets")),
-        ["family"],
-        "sets",
-        fan_out=True,
+    tails = materialize(_tails(sets, threshold, min_size))
+    _, hot = materialize_sizes(tails.groupBy("family").count().where("count > 1"), ["family"], "count", fan_out=True)
+    first = materialize(
+        top_per_group(tails.drop("skipped"), ["family"], ["id"], max(first_members, 2))
+        .withColumn("alone", F.lead("id").over(Window.partitionBy("family").orderBy("id")).isNull())
+        .where(F.col("place") <= first_members)
     )
-    others = families.select(*(F.col(name).alias(f"other_{name}") for name in ("id", "family", "size", "tokens")))
-    between = (
-        _candidates(families, threshold, set_count, min_size, rare)
-        .join(families, "id")
-        .join(others, "other_id")
-        .selectExpr("family", "other_family", "size(array_intersect(tokens, other_tokens))", "size + other_size")
-    )
-    within = families.where("sets > 1").selectExpr("family", "family", "size(tokens)", "2 * size")
-    pairs = (
-        between.union(within)
-        .toDF("family", "other_family", "shared", "sizes")
-        .where(f"shared >= {_at_least(threshold / (1 + threshold), 'sizes')}")
-        .selectExpr("family", "other_family", "shared", "shared / (sizes - shared) AS similarity")
-    )
-    return _Families(members.select("id", "family"), hot, pairs)
+    signatures = _signatures(first, threshold, min_size, max(measured["rows"], 1), rare)
+    return _Families(tails.select("id", "family", "skipped"), hot, first, signatures)
 
 
-def similar_pairs(sets: DataFrame, threshold: Fraction, min_size: int = 1, rare: int = RARE_SIGNATURE) -> DataFrame:
-    """All pairs ``id`` < ``other_id`` at or above the threshold, with ``shared`` and ``similarity``.
+def _as_other(df: DataFrame, *kept: str) -> DataFrame:
+    return df.toDF(*(name if name in kept else f"other_{name}" for name in df.columns))
+
+
+def _matches(families: _Families, offered: DataFrame, threshold: Fraction, wanted: str = "true") -> DataFrame:
+    """Each ``family``, led by ``id``, with the ``offered`` tails (``other_id``, ``other_family``) that are similar.
 
-    ``sets`` has a unique ``id`` and an array of distinct ``tokens``; those below ``min_size`` take no part.
+    A tail's match with itself stands for the pairs within its family, unless it is ``alone`` there.
     """
-    found = _similar_families(sets, threshold, min_size, rare)
-    halves = salted_join(found.members, found.pairs, ["family"], found.hot).selectExpr(
-        "id AS first_id", "other_family AS family", "family = other_family AS related", "shared", "similarity"
+    asking = families.signatures.where("place = 1").drop("kind")
+    # Tokens that go together can make a signature more common than its parts suggest.
+    hot = hot_keys(asking.groupBy("signature").count(), ["signature"], "count")
+    needed = _needed(threshold, "other_size")
+    tails = families.first.where("place = 1").select("family", "size", "tokens")
+    return (
+        salted_join(asking, _as_other(offered, "signature"), ["signature"], hot, always_shuffle=True)
+        .where(f"({wanted}) AND (id != other_id OR NOT alone) AND least(reach, other_reach) >= {needed}")
+        .select("id", "family", "other_id", "other_family")
+        .distinct()
+        .join(_as_other(tails), "other_family")
+        .join(tails, "family")
+        .withColumn("shared", F.size(F.array_intersect("tokens", "other_tokens")))
+        .where(f"shared >= {needed}")
+        .withColumn("similarity", F.expr("shared / (size + other_size - shared)"))
+        .select("id", "family", "other_id", "other_family", "shared", "similarity")
+    )
+
+
+def similar_pairs(sets: DataFrame, threshold: Fraction, min_size: int = 1, rare: int = RARE_SIGNATURE) -> DataFrame:
+    """All pairs ``id`` < ``other_id`` at or above the threshold, with ``shared`` and ``similarity``."""
+    families = _families(sets, threshold, min_size, rare)
+    matches = _matches(families, families.signatures, threshold, "id <= other_id").drop("id", "other_id")
+    halves = salted_join(families.members, matches, ["family"], families.hot).selectExpr(
+        "id AS first_id",
+        "skipped AS first_skipped",
+        "family = other_family AS related",
+        "other_family AS family",
+        "shared",
+        "similarity",
     )
+    # Of a pair's meetings only the exact one is kept: that where no common token was skipped.
     return (
-        salted_join(halves, found.members, ["family"], found.hot)
-        .where("NOT related OR first_id < id")
+        salted_join(halves, families.members, ["family"], families.hot)
+        .where("(NOT related OR first_id < id) AND NOT arrays_overlap(first_skipped, skipped)")
         .selectExpr("least(first_id, id) AS id", "greatest(first_id, id) AS other_id", "shared", "similarity")
     )
 
@@ -154,18 +186,21 @@ def similar_pairs(sets: DataFrame, threshold: Fraction, min_size: int = 1, rare:
 def similar_clusters(sets: DataFrame, threshold: Fraction, min_size: int = 1, rare: int = RARE_SIGNATURE) -> DataFrame:
     """Each set's ``id`` with its ``cluster``, the smallest id that a chain of similar sets leads to.
 
-    Sets without a similar one are left out. Only families are linked, so copies are never paired.
+    Sets without a similar one are left out. A family is linked through its first member, so copies
+    are never paired.
     """
-    found = _similar_families(sets, threshold, min_size, rare)
-    named = found.members.groupBy("family").agg(F.min("id").alias("node"))
+    families = _families(sets, threshold, min_size, rare)
+    matches = materialize(_matches(families, families.signatures, threshold))
+    leaders = matches.selectExpr("family", "id AS other_id").distinct()
     links = (
-        found.pairs.join(named, "family")
-        .join(named.toDF("other_family", "other_node"), "other_family")
-        .select(F.struct("node", "other_node").alias("group"), F.array_distinct(F.array("node", "other_node")))
-        .toDF("group", "nodes")
+        salted_join(families.members, leaders, ["family"], families.hot)
+        .select("id", "other_id")
+        .union(matches.select("id", "other_id"))
+        .where("id > other_id")
+        .distinct()
+        .selectExpr("struct(id, other_id) AS group", "array(id, other_id) AS nodes")
     )
-    clusters = connected_components(links).join(named, "node").select("family", F.col("component").alias("cluster"))
-    return salted_join(found.members, clusters, ["family"], found.hot).select("id", "cluster")
+    return connected_components(links).selectExpr("node AS id", "component AS cluster")
 
 
 def nearest_sets(
@@ -173,17 +208,18 @@ def nearest_sets(
 ) -> DataFrame:
     """Each set's ``k`` most similar others at or above the threshold, by ``place``, ties to the smaller id.
 
-    Members of a family tie, so only its k + 1 smallest ids can be anyone's nearest, and the
-    work for a family of copies grows with its size instead of its square.
+    The members of a family tie, and so do the signatures of one kind for any partner they first meet
+    there. Only their k + 1 smallest ids can be anyone's nearest. So neither a large family nor a
+    common signature is expanded into all its pairs, and nothing is missed.
     """
-    found = _similar_families(sets, threshold, min_size, rare)
-    leaders = top_per_group(found.members, ["family"], ["id"], k + 1).selectExpr(
-        "family AS other_family", "id AS other_id"
-    )
-    both_ways = found.pairs.selectExpr(
-        "shared", "similarity", "stack(2, family, other_family, true, other_family, family, family != other_family)"
-    ).toDF("shared", "similarity", "family", "other_family", "wanted")
+    families = _families(sets, threshold, min_size, rare, first_members=k + 1)
+    matches = _matches(families, top_per_group(families.signatures, ["kind"], ["id"], k + 1), threshold)
     best_first = [F.desc("similarity"), "other_id"]
-    shortlist = top_per_group(both_ways.where("wanted").join(leaders, "other_family"), ["family"], best_first, k + 1)
-    offered = salted_join(found.members, shortlist, ["family"], found.hot).where("id != other_id")
-    return top_per_group(offered, ["id"], best_first, k).select("id", "place", "other_id", "shared", "similarity")
+    shortlists = top_per_group(matches, ["family"], best_first, k + 1).drop("id")
+    candidates = (
+        salted_join(families.members, shortlists, ["family"], families.hot)
+        .where("id != other_id")
+        .groupBy("id", "other_id")
+        .agg(F.max("shared").alias("shared"), F.max("similarity").alias("similarity"))
+    )
+    return top_per_group(candidates, ["id"], best_first, k).select("id", "place", "other_id", "shared", "similarity")

@@ -50,28 +50,40 @@ def materialize_sizes(
     return sizes, materialize(hot_keys(sizes, keys, size)) if any_hot else None
 
 
+def _with_slices(facts: DataFrame, other: DataFrame, keys: list[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Put each row of ``facts`` in one ``_slice`` of its key, and each row of ``other`` in all of them."""
+    # A hash, unlike a random number, puts a row in the same slice when a lost task is run again.
+    # Sums of fractions and collected arrays are left out of it: they can differ between attempts.
+    steady = [field.name for field in facts.schema if not isinstance(field.dataType, (FractionalType, ArrayType))]
+    own_slice = F.coalesce(F.pmod(F.xxhash64(*steady), F.col("_slices")), F.lit(0))
+    every_slice = F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1L))")
+    return (
+        facts.join(hot, keys, "left").withColumn("_slice", own_slice).drop("_slices"),
+        other.join(hot, keys, "left").withColumn("_slice", every_slice).drop("_slices"),
+    )
+
+
 def salted_join(
-    facts: DataFrame, other: DataFrame, keys: Sequence[str], hot: DataFrame | None, how: str = "inner"
+    facts: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame | None,
+    how: str = "inner",
+    always_shuffle: bool = False,
 ) -> DataFrame:
     """Join on ``keys``, spreading the ``facts`` of each ``hot`` key over several tasks.
 
     The matching rows of ``other`` are repeated for every slice, so the result is that of the plain
-    inner, left, semi or anti join. Pass None when no key is hot.
+    inner, left, semi or anti join. Pass None when no key is hot. ``always_shuffle`` is for sides
+    that were exploded into far more rows than the optimizer assumes, and must not be broadcast.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a salted join cannot be {how!r}")
     keys = list(keys)
-    if hot is None:
-        return facts.join(other, keys, how)
-    hot = F.broadcast(hot)
-    # A hash, unlike a random number, puts a row in the same slice when a lost task is run again.
-    # Sums of fractions and collected arrays are left out of it: they can differ between attempts.
-    steady = [field.name for field in facts.schema if not isinstance(field.dataType, (FractionalType, ArrayType))]
-    own_slice = F.coalesce(F.pmod(F.xxhash64(*steady), F.col("_slices")), F.lit(0))
-    every_slice = F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1L))")
-    spread = facts.join(hot, keys, "left").withColumn("_slice", own_slice).drop("_slices")
-    repeated = other.join(hot, keys, "left").withColumn("_slice", every_slice).drop("_slices")
-    return spread.join(repeated, [*keys, "_slice"], how).drop("_slice")
+    if hot is not None:
+        facts, other = _with_slices(facts, other, keys, F.broadcast(hot))
+        keys.append("_slice")
+    return facts.join(other.hint("merge") if always_shuffle else other, keys, how).drop("_slice")
 
 
 def attach(facts: DataFrame, totals: DataFrame, keys: Sequence[str], size: str, how: str = "inner") -> DataFrame:

@@ -41,14 +41,18 @@ def _vocabulary(films: DataFrame, size: int, wanted: Column | str = "true") -> d
 
 
 def _fit_genre_model(training: DataFrame) -> PipelineModel:
-    """Naive Bayes from ``overview`` to ``predicted_genre``. A film gives each of its genres an equal weight."""
+    """Naive Bayes from ``overview`` to ``predicted_genre``. A film gives each of its genres an equal weight.
+
+    The complement variant (Rennie et al., ICML 2003) learns a genre from the films that lack it. The
+    plain one has too few words for the small genres, and answers with the largest far too often.
+    """
     words = list(_vocabulary(training, _GENRE_VOCABULARY))
     counter = PipelineModel([_tokenizer(), CountVectorizerModel.from_vocabulary(words, "words", "features")])
     examples = counter.transform(training).selectExpr(
         "features", "1 / size(genres) AS weight", "explode(genres) AS genre"
     )
     genres = StringIndexer(inputCol="genre", outputCol="label").fit(examples)
-    classifier = NaiveBayes(weightCol="weight").fit(genres.transform(examples))
+    classifier = NaiveBayes(modelType="complement", weightCol="weight").fit(genres.transform(examples))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=genres.labels)
     return PipelineModel([*counter.stages, classifier, naming])
 
@@ -82,6 +86,15 @@ def genre_from_overview(
     return suggestions.drop("right")
 
 
+def _typical_words(centres: np.ndarray, words: list[str]) -> list[str]:
+    """Per topic, the words that weigh much in its centre and little in the others."""
+    typical = centres**2 / np.maximum(centres.sum(axis=0), np.finfo(float).tiny)
+    return [
+        " ".join(words[index] for index in np.argsort(-weights, kind="stable")[:_TOPIC_WORDS] if weights[index] > 0)
+        for weights in typical
+    ]
+
+
 def _assign_topics(films: DataFrame, rows: int, topics: int) -> tuple[DataFrame, list[str]]:
     """The films with their ``topic``, and the typical words of each topic."""
     vocabulary = _vocabulary(films, _TOPIC_VOCABULARY, F.col("count").between(2, max(rows / 10, 2)))
@@ -97,10 +110,7 @@ def _assign_topics(films: DataFrame, rows: int, topics: int) -> tuple[DataFrame,
     telling = F.size(F.unwrap_udt("features")["values"]) > 0
     clustering = KMeans(k=topics, predictionCol="topic", distanceMeasure="cosine", initMode="random", solver="row")
     model = clustering.setSeed(1).fit(documents.where(telling))
-    top_words = [
-        " ".join(words[index] for index in np.argsort(-centre, kind="stable")[:_TOPIC_WORDS] if centre[index] > 0)
-        for centre in model.clusterCenters()
-    ]
+    top_words = _typical_words(np.array(model.clusterCenters()), words)
     themed = model.transform(documents.where(telling))
     return themed.unionByName(documents.where(~telling), allowMissingColumns=True), top_words
 

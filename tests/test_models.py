@@ -21,9 +21,11 @@ from tests.comparing import assert_same_rows, run_sql
 TEST_FROM = date(2010, 1, 1)
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
+@pytest.fixture(scope="module", params=["sf0.1", "awkward"])
 def catalogue(request, data_dir, tmp_path_factory):
-    return f"{data_dir}/sf0.1" if request.param == "sample" else awkward_catalogue(tmp_path_factory.mktemp("awkward"))
+    if request.param == "awkward":
+        return awkward_catalogue(tmp_path_factory.mktemp("awkward"))
+    return f"{data_dir}/{request.param}"
 
 
 @pytest.fixture(scope="module")
@@ -110,6 +112,7 @@ def test_forecast_knows_nothing_about_later_revenue(spark, tmp_path):
     assert_same_rows(forecast("1"), forecast("900000000"))
 
 
+@pytest.mark.parametrize("catalogue", ["sf0.1", "awkward", "sf0.01"], indirect=True)
 def test_genre_suggestions_beat_the_commonest_genre(spark, tmp_path, catalogue, films):
     described = {key: film for key, film in films.items() if any(map(str.isalpha, film["overview"] or ""))}
     training = {key for key, film in described.items() if film["genres"] and is_earlier(film)}
@@ -123,7 +126,7 @@ def test_genre_suggestions_beat_the_commonest_genre(spark, tmp_path, catalogue,
     accuracy = np.mean([genre in genres for genre, genres in tested])
     reported = quality(spark, tmp_path, "genre_from_overview")
     assert reported.accuracy == pytest.approx(accuracy)
-    if len(training) >= 4000:
+    if len(training) >= 400:
         assert accuracy >= np.mean([known.most_common(1)[0][0] in genres for _, genres in tested]) + 0.25
 
     in_capitals = [(row.movie_id, films[row.movie_id]["overview"].upper()) for row in rows]

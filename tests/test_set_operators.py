@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from silverreel.operators import pairs
 from silverreel.operators.itemsets import frequent_sets
 from silverreel.operators.pairs import repeat_pairs
-from silverreel.operators.similarity import nearest_sets, similar_pairs
+from silverreel.operators.similarity import nearest_sets, similar_clusters, similar_pairs
 from silverreel.workspace import small_frame
 from tests.comparing import assert_same_rows
 
+HALF = Fraction(1, 2)
+
 
 def related_sets(seed):
     """Sets of many sizes, each a copy of a few originals with some tokens dropped and some added."""
@@ -51,24 +53,49 @@ def test_similar_pairs_misses_none(spark, threshold, min_size, rare):
     assert_same_rows(similar_pairs(as_frame(spark, sets), threshold, min_size, rare), expected)
 
 
-@pytest.mark.parametrize(("k", "rare"), [(5, 1), (1, 32)])
-def test_nearest_sets_are_exact(spark, k, rare):
-    sets, half = related_sets(k), Fraction(1, 2)
-    ranked = sorted(all_similar(sets, half, 5), key=lambda pair: (pair[0], -pair[3], pair[1]))
-    expected = [
+def all_nearest(sets, k):
+    ranked = sorted(all_similar(sets, HALF, 5), key=lambda pair: (pair[0], -pair[3], pair[1]))
+    return [
         (one, place, *pair[1:])
         for one, own_pairs in itertools.groupby(ranked, lambda pair: pair[0])
         for place, pair in zip(range(1, k + 1), own_pairs)
     ]
-    assert_same_rows(nearest_sets(as_frame(spark, sets), k, half, 5, rare), expected)
+
+
+@pytest.mark.parametrize(("k", "rare"), [(5, 1), (1, 32)])
+def test_nearest_sets_are_exact(spark, k, rare):
+    sets = related_sets(k)
+    assert_same_rows(nearest_sets(as_frame(spark, sets), k, HALF, 5, rare), all_nearest(sets, k))
 
 
 def test_a_large_family_of_near_copies_is_not_compared_pair_by_pair(spark):
     copies = spark.range(50_000).selectExpr("id", "array(-1L, -2L, -3L, -4L, -5L, id) AS tokens")
-    nearest = nearest_sets(copies, 2, Fraction(1, 2), 5)
+    nearest = nearest_sets(copies, 2, HALF, 5)
     assert_same_rows(nearest.groupBy("other_id").count(), [(0, 49_999), (1, 49_999), (2, 2)])
 
 
+def test_near_copies_with_shared_rare_tokens_are_not_compared_pair_by_pair(spark):
+    couples = spark.range(50_000).selectExpr("id", "array(-1L, -2L, -3L, -4L, -5L, id div 2) AS tokens")
+    nearest = nearest_sets(couples, 2, HALF, 5).withColumn("is_partner", F.expr("id div 2 = other_id div 2"))
+    summary = nearest.groupBy("place", "shared", "is_partner").agg(F.count("*"), F.max("other_id"))
+    assert_same_rows(summary, [(1, 6, True, 50_000, 49_999), (2, 5, False, 50_000, 2)])
+
+
+def test_nearest_sets_are_exact_when_all_tokens_are_common(spark):
+    draw = random.Random(8)
+    sets = {key: {int(14 * draw.random() ** 1.5) for _ in range(draw.randint(5, 10))} for key in range(500)}
+    assert_same_rows(nearest_sets(as_frame(spark, sets), 2, HALF, 5, rare=0), all_nearest(sets, 2))
+
+
+def test_clusters_follow_chains_of_similar_sets(spark):
+    sets = related_sets(3)
+    similar = [pair[:2] for pair in all_similar(sets, HALF, 5)]
+    cluster = {one: one for one, _ in similar}
+    while lower := {one: cluster[other] for one, other in similar if cluster[other] < cluster[one]}:
+        cluster |= lower
+    assert_same_rows(similar_clusters(as_frame(spark, sets), HALF, 5), list(cluster.items()))
+
+
 @pytest.mark.parametrize("small_group", [0, 32])
 def test_repeat_pairs_list_every_shared_group(spark, small_group):
     draw = random.Random(small_group)
