@@ -7,38 +7,39 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from silverreel.session import shuffle_partitions
+from silverreel.sources.storage import Storage
 from silverreel.sources.tables import PART, Notes, Table
 from silverreel.workspace import materialize_measured, temporary_dir
 
+MIN_BUCKETS = 8
+BUCKET_BYTES = 256 << 20
+
 # Turns stored rows and changes, told apart by the column ``is_change``, into the new stored rows.
 Resolve = Callable[[DataFrame], DataFrame]
 
 
-def merge_into(
-    table: Table, changes: DataFrame, part: Column, resolve: Resolve, notes: Notes, all_parts: bool = False
+def _merge_parts(
+    table: Table, changes: DataFrame, part: Column, parts: list[str] | None, resolve: Resolve, notes: Notes
 ) -> None:
-    """Replace the parts that ``changes`` fall into by what ``resolve`` makes of them and the stored rows.
+    """Replace the ``parts``, or all if None, by what ``resolve`` makes of their rows and the ``changes``.
 
-    Other parts are neither read nor written unless ``all_parts`` says so, and readers see the whole
-    merge or none of it. The note ``merged_parts`` lists the replaced parts; None stands for all.
+    Other parts are neither read nor written, and readers see the whole merge or none of it. The
+    note ``merged_parts`` tells later steps what was replaced.
     """
+    rows = changes.withColumn("is_change", F.lit(True))
+    if table.exists():
+        rows = table.read(parts=parts).withColumn("is_change", F.lit(False)).unionByName(rows)
+    merged = resolve(rows).withColumn(PART, part)
+    if parts is None:
+        table.overwrite(merged, {**notes, "merged_parts": None})
+    else:
+        table.replace_parts(merged, parts, {**notes, "merged_parts": parts})
 
-    def merged(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
-        rows = rows.withColumn("is_change", F.lit(True))
-        if stored is not None:
-            rows = stored.withColumn("is_change", F.lit(False)).unionByName(rows)
-        return resolve(rows).withColumn(PART, part)
 
-    if not table.exists():
-        table.overwrite(merged(changes, None), {**notes, "merged_parts": None})
-    elif all_parts:
-        table.overwrite(merged(changes, table.read()), {**notes, "merged_parts": None})
-    else:
-        with temporary_dir(table.spark, "merge") as folder:
-            changes, measured = materialize_measured(changes, folder, parts=F.collect_set(part.cast("string")))
-            parts = sorted(measured["parts"])
-            table.replace_parts(merged(changes, table.read(parts=parts)), parts, {**notes, "merged_parts": parts})
+def merge_by_day(table: Table, changes: DataFrame, day: Column, resolve: Resolve, notes: Notes) -> None:
+    """Merge into a table that has one part per ``day``, rewriting only the days that ``changes`` have rows for."""
+    days = sorted(str(row[0]) for row in changes.select(day).distinct().collect()) if table.exists() else None
+    _merge_parts(table, changes, day, days, resolve, notes)
 
 
 def bucket_of(key: str, buckets: int) -> Column:
@@ -46,23 +47,31 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.hash(key), F.lit(buckets))
 
 
-def merge_by_key(table: Table, changes: DataFrame, key: str, resolve: Resolve, notes: Notes) -> None:
+def merge_by_key(
+    table: Table, changes: DataFrame, key: str, resolve: Resolve, notes: Notes, bucket_bytes: int = BUCKET_BYTES
+) -> None:
     """Merge into a table whose parts are hash buckets of ``key``. ``changes`` hold one version per key.
 
-    One shuffle sends each bucket to one task, which resolves its keys and writes one file. No key is
-    hot there, since it has two versions at most. There is a bucket per shuffle partition; when that
-    setting is raised for a table that has grown, the next merge deals the rows out afresh.
+    One shuffle sends each touched bucket to one task, which resolves its keys and writes one file.
+    No key is hot there, since it has two versions at most. When the buckets would outgrow
+    ``bucket_bytes``, their number is doubled and this merge deals all rows out afresh.
     """
-    stored_buckets = table.notes().get("buckets", 0)
-    buckets = max(stored_buckets, shuffle_partitions(table.spark))
-    merge_into(
-        table,
-        changes,
-        bucket_of(key, buckets),
-        lambda rows: resolve(rows.repartition(buckets, key)),
-        {**notes, "buckets": buckets},
-        all_parts=buckets != stored_buckets,
-    )
+    stored_buckets = table.notes().get("buckets", 1)
+    touched = F.sort_array(F.collect_set(bucket_of(key, stored_buckets).cast("string")))
+    with temporary_dir(table.spark, "merge") as folder:
+        changes, measured = materialize_measured(changes, folder, parts=touched)
+        total_bytes = Storage(table.spark, folder).size(folder) + stored_buckets * table.part_size("0")
+        buckets = max(stored_buckets, MIN_BUCKETS)
+        while buckets * bucket_bytes < total_bytes:
+            buckets *= 2
+        _merge_parts(
+            table,
+            changes,
+            bucket_of(key, buckets),
+            measured["parts"] if buckets == stored_buckets else None,
+            lambda rows: resolve(rows.repartition(buckets, key)),
+            {**notes, "buckets": buckets},
+        )
 
 
 def newer_version_wins(key: str, sequence: str) -> Resolve:

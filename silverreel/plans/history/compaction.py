@@ -12,7 +12,7 @@ from silverreel.schemas import DATASETS, Dataset
 from silverreel.sources.bronze import read_bronze
 from silverreel.sources.tables import PART, Table
 from silverreel.steps import side_by_side
-from silverreel.workspace import materialize, scratch_dir
+from silverreel.workspace import materialize_measured, scratch_dir
 
 
 class CompactionError(RuntimeError):
@@ -37,18 +37,21 @@ def verify_compaction(source: DataFrame, rewritten: DataFrame) -> None:
 
 def _compact(spark: SparkSession, bronze_dir: str, out_dir: str, rows_per_file: int, dataset: Dataset) -> DataFrame:
     source = read_bronze(spark, bronze_dir, dataset.name)
-    before = materialize(
+    files = F.least(F.ceil(F.col("rows_before") / rows_per_file), "files_before")
+    before, planned = materialize_measured(
         source.groupBy("delivery_date").agg(
             F.count("*").alias("rows_before"), F.count_distinct("batch_file").alias("files_before")
-        )
+        ),
+        files=F.sum(files),
     )
-    # A small day gets one file and a large one is dealt out over many tasks. There is one row of
-    # `before` per calendar day at most, so it is safe to broadcast.
-    files = F.least(F.ceil(F.col("rows_before") / rows_per_file), "files_before")
+    # A small day goes to one task and a large one to many consecutive ones, each writing one file of it.
+    # There is one row of `before` per calendar day at most, so it is safe to broadcast.
+    tasks = planned["files"] or 1
+    task = F.pmod(F.hash("delivery_date") + F.pmod(F.xxhash64("export_seq"), files), F.lit(tasks))
     regrouped = (
         source.dropDuplicates(["export_seq"])
         .join(F.broadcast(before), "delivery_date")
-        .repartition("delivery_date", F.pmod(F.xxhash64("export_seq"), files))
+        .repartitionById(tasks, task.cast("int"))
         .select(*source.columns, F.col("delivery_date").alias(PART))
     )
     rewritten = Table(spark, f"{out_dir}/{dataset.name}").overwrite(regrouped, audit=partial(verify_compaction, source))

@@ -84,6 +84,11 @@ class Table:
         """The rows of the latest or the given version, optionally of some parts only."""
         return self._load(self._published(version), parts)
 
+    def part_size(self, part: str) -> int:
+        """The bytes that a part of the latest version takes up; 0 if there is no such part."""
+        latest = self.version()
+        return self._storage.size(f"{self.path}/{latest.folders[part]}") if latest and part in latest.folders else 0
+
     def relation(self) -> str:
         """The files of the latest version, as a SQL query names them after FROM."""
         latest = self._published()

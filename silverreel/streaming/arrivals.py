@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverreel.operators.conform import stack
-from silverreel.operators.merge import merge_into
+from silverreel.operators.merge import merge_by_day
 from silverreel.schemas import CREDITS, DATASETS
 from silverreel.sources.bronze import stream_bronze
 from silverreel.sources.tables import PART, Table
@@ -46,7 +46,7 @@ def stream_arrival_windows(spark: SparkSession, bronze_dir: str, out_dir: str, p
 
     def apply(increment: Increment) -> None:
         if increment.is_new_to(seen):
-            merge_into(seen, increment.rows, day, lambda rows: rows.drop("is_change").distinct(), increment.notes)
+            merge_by_day(seen, increment.rows, day, lambda rows: rows.drop("is_change").distinct(), increment.notes)
         if increment.is_new_to(hours):
             days = seen.notes()["merged_parts"]
             figures = _hourly_figures(seen.read(parts=days)).withColumn(PART, day)
@@ -89,7 +89,7 @@ def stream_movies_credits_match(spark: SparkSession, bronze_dir: str, out_dir: s
     def apply(increment: Increment) -> None:
         if increment.is_new_to(table):
             unmatched = increment.rows.withColumn("match_state", F.lit(None).cast("string"))
-            merge_into(table, unmatched, F.col("delivery_date"), _match, increment.notes)
+            merge_by_day(table, unmatched, F.col("delivery_date"), _match, increment.notes)
 
     run_increments(landings, apply, table, pace)
     return table.read()

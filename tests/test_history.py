@@ -2,7 +2,7 @@
 
 import pytest
 
-from silverreel.operators.merge import diff_rows
+from silverreel.operators.merge import diff_rows, merge_by_key, newer_version_wins
 from silverreel.plans.history import merges
 from silverreel.plans.history.compaction import CompactionError, bronze_compaction, verify_compaction
 from silverreel.plans.history.merges import crew_replace_merge, merge_load, movies_upsert, silver_changes
@@ -67,6 +67,22 @@ def test_a_small_load_rewrites_only_the_bucket_of_its_film(spark, tmp_path):
     assert len(table.version(2).folders.items() - table.version(1).folders.items()) == 1
 
 
+def test_a_growing_table_gets_more_buckets_and_keeps_its_rows(spark, tmp_path):
+    table, buckets = Table(spark, str(tmp_path)), []
+    for version, films in enumerate([100, 20_000, 3]):
+        changes = spark.range(films, numPartitions=1).selectExpr("id", f"{version} AS version", "xxhash64(id) AS fact")
+        merge_by_key(table, changes, "id", newer_version_wins("id", "version"), {}, bucket_bytes=25_000)
+        buckets.append((table.notes()["buckets"], table.notes()["merged_parts"] is None))
+    assert buckets == [(8, True), (16, True), (16, False)]
+    assert_same_rows(table.read().groupBy("version").count(), [(1, 19_997), (2, 3)])
+
+
+def test_a_large_day_is_compacted_into_several_files_but_no_more_than_it_had(spark, tmp_path):
+    films = [movie(seq, seq, day=seq % 2, hours=seq % 2 * (seq % 20)) for seq in range(400)]
+    report = bronze_compaction(spark, write_catalogue(tmp_path, films), rows_per_file=50).collect()
+    assert {row.files_before: row.files_after for row in report} == {1: 1, 10: 4}
+
+
 def test_compacted_bronze_is_bronze_and_compacts_to_itself(spark, tmp_path):
     bronze = write_catalogue(tmp_path / "bronze", MOVIES, [credit(1, 1)] * 2)
     bronze_compaction(spark, bronze, f"{tmp_path}/once")
