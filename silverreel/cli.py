@@ -16,6 +16,8 @@ from silverreel.sources.tables import Table
 from silverreel.streaming.increments import CATCH_UP, Pace
 from silverreel.workspace import release_scratch
 
+log = logging.getLogger(__name__)
+
 _COMMANDS = {**JOBS, "sql": query_silver, "share_silver": share_silver}
 _OPTION_KINDS = {"str": {}, "int": {"type": int}, "float": {"type": float}, "Sequence[str]": {"nargs": "+"}}
 
@@ -71,6 +73,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("silverreel").setLevel(logging.INFO)
+    if "out_dir" in options and options.out_dir is None:
+        log.warning("without --out-dir, the tables of this job go to scratch space and are removed when it ends")
     settings = object_store_settings(options.s3_endpoint) if options.s3_endpoint else {}
     if getattr(options, "table_format", None) == "delta":
         settings |= DELTA_SETTINGS

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, IndexToString, RegexTokenizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,9 @@ from silverreel.plans.current import current_films, genre_names
 from silverreel.plans.models.saving import TEST_FROM, report_quality, save_model
 from silverreel.workspace import materialize, materialize_measured, scratch_dir
 
-# Models hold one weight per word and class, so the vocabulary bounds what is sent to the executors.
+# Models hold one weight per word and class, so these bound what is sent to the executors. A catalogue
+# has a few dozen genres; names beyond the commonest 128 are misspellings that nobody wants suggested.
+_GENRE_CLASSES = 128
 _GENRE_VOCABULARY = 1 << 16
 _TOPIC_VOCABULARY = 1 << 14
 
@@ -48,12 +50,16 @@ def _fit_genre_model(training: DataFrame) -> PipelineModel:
     """
     words = list(_vocabulary(training, _GENRE_VOCABULARY))
     counter = PipelineModel([_tokenizer(), CountVectorizerModel.from_vocabulary(words, "words", "features")])
-    examples = counter.transform(training).selectExpr(
-        "features", "1 / size(genres) AS weight", "explode(genres) AS genre"
+    by_genre = training.select(F.explode("genres").alias("genre")).groupBy("genre").count()
+    genres = [row.genre for row in by_genre.orderBy(F.desc("count"), "genre").take(_GENRE_CLASSES)]
+    examples = (
+        counter.transform(training)
+        .selectExpr("features", "1 / size(genres) AS weight", "explode(genres) AS genre")
+        .withColumn("label", F.array_position(F.lit(genres), F.col("genre")) - 1)
+        .where("label >= 0")
     )
-    genres = StringIndexer(inputCol="genre", outputCol="label").fit(examples)
-    classifier = NaiveBayes(modelType="complement", weightCol="weight").fit(genres.transform(examples))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=genres.labels)
+    classifier = NaiveBayes(modelType="complement", weightCol="weight").fit(examples)
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=genres)
     return PipelineModel([*counter.stages, classifier, naming])
 
 

@@ -36,8 +36,8 @@ class Dataset:
         return self.fields[0]
 
     @property
-    def bronze_schema(self) -> str:
-        return ddl({**dict.fromkeys(self.fields, "string"), self.id_column: "bigint", **ARRIVAL_COLUMNS})
+    def bronze_columns(self) -> dict[str, str]:
+        return {**dict.fromkeys(self.fields, "string"), self.id_column: "bigint", **ARRIVAL_COLUMNS}
 
     @property
     def lists(self) -> list[JsonList]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverreel.schemas import HEADER_NAMES, Dataset
+from silverreel.schemas import ARRIVAL_COLUMNS, HEADER_NAMES, Dataset, ddl
 from silverreel.sources.storage import Storage
 from silverreel.sources.tables import Table
 
@@ -48,9 +48,25 @@ def read_bronze(spark: SparkSession, bronze_dir: str, name: str) -> DataFrame:
 def stream_bronze(
     spark: SparkSession, bronze_dir: str, dataset: Dataset, files_per_increment: int | None = None
 ) -> DataFrame:
-    """A dataset's files as a stream, oldest first, with at most ``files_per_increment`` in each increment."""
-    reader = spark.readStream.schema(dataset.bronze_schema).option("recursiveFileLookup", True)
+    """A dataset's files as a stream, oldest first, with at most ``files_per_increment`` in each increment.
+
+    A declared column that a file lacks is read as null. So the lists are looked for under their header
+    names too, and a job that uses a missing arrival column fails instead of getting the order wrong.
+    """
+    aliases = {alias: name for alias, name in HEADER_NAMES.items() if name in dataset.fields}
+    # By default Spark skips a new file whose timestamp is a week behind the newest one seen.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
-    # By default Spark skips a new file whose timestamp is a week behind the newest one seen.
-    return reader.option("maxFileAge", "36500d").parquet(f"{bronze_dir}/{dataset.name}")
+    schema = ddl({**dataset.bronze_columns, **dict.fromkeys(aliases, "string")})
+    fallbacks = {name: F.col(alias) for alias, name in aliases.items()} | {
+        name: F.raise_error(f"a file of bronze {dataset.name} lacks {name}; land it with the ingest job")
+        for name in ARRIVAL_COLUMNS
+    }
+    fallbacks["batch_file"] = F.expr(_ARRIVAL_OF_FILE["batch_file"])
+    return (
+        reader.schema(schema)
+        .parquet(f"{bronze_dir}/{dataset.name}")
+        .withColumns({name: F.coalesce(name, fallback) for name, fallback in fallbacks.items()})
+        .drop(*aliases)
+    )

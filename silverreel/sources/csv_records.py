@@ -31,19 +31,22 @@ def punctuation(text: str) -> Column:
     return F.regexp_replace(F.replace(text, F.lit('""')), r'"[^"]*+"|[^",]++', "")
 
 
-def _split_offsets(lines: DataFrame) -> DataFrame:
+def _split_offsets(lines: DataFrame, delivery: Column) -> DataFrame:
     """Per input split, what turns the ``ordinal`` of its lines into line numbers, and where its chunk begins.
 
     There is one row per split, so these windows are no larger than the job's own list of tasks.
     """
     earlier = (Window.unboundedPreceding, -1)
     earlier_in_file = Window.partitionBy("file_name").orderBy("split").rowsBetween(*earlier)
-    earlier_overall = Window.orderBy("file_name", "split").rowsBetween(*earlier)
+    earlier_in_delivery = Window.partitionBy(delivery).orderBy("file_name", "split").rowsBetween(*earlier)
     splits = lines.groupBy("file_name", "split").agg(
         F.min("ordinal").alias("first"),
-        F.expr("min(ordinal) FILTER (WHERE certain_start) AS border"),
+        F.expr("min(ordinal) FILTER (WHERE certain_start) AS first_certain"),
+        F.expr("max_by(toggles, ordinal) FILTER (WHERE toggles OR certain_start) AS may_end_open"),
         F.count("*").alias("lines"),
     )
+    may_begin_open = F.last("may_end_open", ignorenulls=True).over(earlier_in_file)
+    splits = splits.withColumn("border", F.when(may_begin_open, F.col("first_certain")).otherwise(F.col("first")))
 
     def offset(before: Window) -> Column:
         return F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first") + 1
@@ -53,17 +56,18 @@ def _split_offsets(lines: DataFrame) -> DataFrame:
         "split",
         "border",
         offset(earlier_in_file).alias("in_file"),
-        offset(earlier_overall).alias("overall"),
+        offset(earlier_in_delivery).alias("in_delivery"),
         F.max(F.when(F.isnotnull("border"), F.col("split"))).over(earlier_in_file).alias("open_chunk"),
         F.sum("lines").over(Window.partitionBy("file_name")).alias("file_lines"),
     )
 
 
-def read_lines(spark: SparkSession, files: Sequence[str], within: str) -> DataFrame:
+def read_lines(spark: SparkSession, files: Sequence[str], delivery: Column, within: str) -> DataFrame:
     """All lines of some files, numbered, stored under the temporary folder ``within``.
 
-    A line's ``chunk`` is its input split, with the borders moved forward to the next certain start
-    of a record, so that no record crosses them.
+    ``delivery`` tells from the ``file_name`` which files belong together. A line ``toggles`` if it
+    has an odd number of quotes. Its ``chunk`` is its input split, except that a border where a quote
+    may be open moves forward to the next certain start, so that no record crosses it.
     """
     text = spark.read.text(list(files), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -73,16 +77,17 @@ def read_lines(spark: SparkSession, files: Sequence[str], within: str) -> DataFr
         F.col("value").rlike(_CERTAIN_START).alias("certain_start"),
         punctuation("value").alias("punctuation"),
     )
-    lines = materialize(text, within)
-    return lines.join(materialize(_split_offsets(lines), within), ["file_name", "split"]).selectExpr(
+    lines = materialize(text.withColumn("toggles", F.col("punctuation").contains('"')), within)
+    return lines.join(materialize(_split_offsets(lines, delivery), within), ["file_name", "split"]).selectExpr(
         "file_name",
         "ordinal + in_file AS line_no",
-        "ordinal + overall AS position",
+        "ordinal + in_delivery AS position",
         "IF(ordinal >= border, split, open_chunk) AS chunk",
         "split = 0 AND ordinal + in_file = 1 AS is_header",
         "ordinal + in_file = file_lines AS ends_file",
         "line",
         "certain_start",
+        "toggles",
         "punctuation",
     )
 
@@ -124,10 +129,9 @@ def read_records(lines: DataFrame) -> DataFrame:
     """The records that the lines make up, without each file's header.
 
     Columns: ``file_name``; ``line_no``, where the record starts in its file; ``position``, the same
-    counted through all files in name order; ``csv_text`` and its ``punctuation``. Only lines that
-    may belong to a longer record are shuffled.
+    counted through the files of its delivery in name order; ``csv_text`` and its ``punctuation``.
+    Only lines that may belong to a longer record are shuffled.
     """
-    lines = lines.withColumn("toggles", F.col("punctuation").contains('"'))
     complete = F.col("certain_start") & ~F.col("toggles")
     joined = _join_fragments(lines.where(~complete))
     return (

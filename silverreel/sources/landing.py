@@ -17,7 +17,7 @@ import re
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from silverreel.operators.conform import union_all
@@ -56,12 +56,13 @@ def land_deliveries(
 
     if loads:
         _move_into_place(storage, staging, bronze_dir, dataset, loads[-1]["name"])
-    if pending:
+    # The first load is written even if it is empty, so that there is a dataset to read.
+    if pending or not loads:
         name = f"load-{len(loads) + 1:06d}-{uuid.uuid4().hex[:8]}"
         positions_used = sum(load["positions"] for load in loads)
         with temporary_dir(spark, "landing") as folder:
-            lines = read_lines(spark, [_escape_glob(f"{deliveries}/{file}") for file in pending], folder)
-            judged = _judge(lines, dataset, folder)
+            paths = [_escape_glob(f"{deliveries}/{file}") for file in pending]
+            judged = _judge(read_lines(spark, paths, _delivery_date(dataset), folder), dataset, folder)
             positions = _stage(judged, dataset, f"{staging}/{name}", positions_used, rows_per_file)
         entry = {"name": name, "files": pending, "positions": positions}
         storage.publish_json(entry, f"{staging}/{name}/entry", f"{ledger}/{len(loads) + 1:06d}.json")
@@ -88,6 +89,11 @@ def _escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def _delivery_date(dataset: Dataset) -> Column:
+    """The day whose folder holds the file ``file_name``."""
+    return F.to_date(F.regexp_extract("file_name", f".*/{dataset.name}/({_DAY})/", 1))
+
+
 def _checked_headers(lines: DataFrame, dataset: Dataset, within: str) -> tuple[DataFrame, list[list[str]]]:
     """Each file's ``fields`` under their bronze names, and the different orders in which they come."""
     renames = F.create_map(*(F.lit(name) for rename in HEADER_NAMES.items() for name in rename))
@@ -106,8 +112,7 @@ def _checked_headers(lines: DataFrame, dataset: Dataset, within: str) -> tuple[D
 
 def _judge(lines: DataFrame, dataset: Dataset, within: str) -> DataFrame:
     """The records with their ``delivery_date``, the ``reason`` to reject them, and their fields as ``record``."""
-    day = F.to_date(F.regexp_extract("file_name", f".*/{dataset.name}/({_DAY})/", 1))
-    records = read_records(lines).withColumn("delivery_date", day)
+    records = read_records(lines).withColumn("delivery_date", _delivery_date(dataset))
     headers, orders = _checked_headers(lines, dataset, within)
 
     def with_order(fields: list[str]) -> DataFrame:

@@ -92,6 +92,8 @@ class Table:
     def relation(self) -> str:
         """The files of the latest version, as a SQL query names them after FROM."""
         latest = self._published()
+        if not latest.folders:
+            return f"(SELECT {', '.join(f'NULL AS `{name}`' for name in latest.struct.names)} WHERE false)"
         return f"{latest.format}.`{self.path}/{{{','.join(latest.folders.values())}}}`"
 
     def overwrite(self, df: DataFrame, notes: Notes | None = None, audit: Audit | None = None) -> DataFrame:

@@ -5,10 +5,12 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from silverreel.plans.current import current_credits
 from silverreel.schemas import CREDITS
 from silverreel.sources.bronze import read_bronze
+from silverreel.sources.csv_records import read_lines, read_records
 from silverreel.sources.landing import HeaderError, land_deliveries, read_rejects
 from silverreel.sources.storage import Storage
 from tests.catalogue import csv_record, deliver
@@ -48,6 +50,16 @@ def test_any_text_survives_wherever_the_file_is_split(tmp_path, settings, land,
     assert landed() == rows
 
 
+def test_a_file_with_hardly_any_quotes_is_still_shared_between_tasks(spark, tmp_path, settings):
+    records = [f"{film},plain,[],[]" for film in range(2000)]
+    records[1000:1000] = [csv_record(-1, "a line\n" * 500, "", ""), csv_record(-2, "a, b", "", "")]
+    deliver(tmp_path, CREDITS, [HEADER, *records])
+    settings({"spark.sql.files.minPartitionNum": 20, "spark.sql.files.openCostInBytes": 1})
+    lines = read_lines(spark, [str(next(tmp_path.rglob("*.csv")))], F.col("file_name"), str(tmp_path))
+    assert max(size for _, size in lines.groupBy("chunk").count().collect()) < 700
+    assert [row.csv_text for row in read_records(lines).orderBy("line_no").collect()] == records
+
+
 def test_very_long_fields_stay_whole(tmp_path, land, landed):
     row = (1, "t", '{"id": 1, "name": "a, b"}, ' * 100_000, "x" * 1_000_000)
     deliver(tmp_path, CREDITS, [HEADER, csv_record(*row)])
@@ -96,6 +108,13 @@ def test_a_file_with_only_a_header_lands_no_rows(tmp_path, land, landed):
     assert (land(), landed()) == (1, [])
 
 
+def test_bronze_is_readable_before_the_first_delivery(tmp_path, land, landed):
+    (tmp_path / "source" / "credits").mkdir(parents=True)
+    assert (land(), landed()) == (0, [])
+    deliver(tmp_path, CREDITS, [HEADER, "1,first,,"])
+    assert (land(), landed()) == (1, [(1, "first", None, None)])
+
+
 def test_later_files_are_added_and_a_late_delivery_is_not_the_newest(spark, tmp_path, land, landed):
     for day, title in (("2024-04-21", "second"), ("2024-04-21", "corrected"), ("2024-04-20", "first")):
         deliver(tmp_path, CREDITS, [HEADER, f"1,{title},,"], day, f"{title}.csv")
@@ -104,6 +123,13 @@ def test_later_files_are_added_and_a_late_delivery_is_not_the_newest(spark, tmp_
     assert_same_rows(current_credits(spark, f"{tmp_path}/bronze", "title"), [(1, "corrected")])
 
 
+def test_several_days_in_one_load_keep_their_order(tmp_path, land, landed):
+    for day, name in (("2024-04-21", "a"), ("2024-04-20", "b"), ("2024-04-20", "c")):
+        deliver(tmp_path, CREDITS, [HEADER, f"1,{name}1,,", f"1,{name}2,,"], day, f"{name}.csv")
+    assert land() == 3
+    assert [row[1] for row in landed()] == ["b1", "b2", "c1", "c2", "a1", "a2"]
+
+
 @pytest.mark.parametrize("failing_move", ["entry", "accepted", "rejected"])
 def test_a_stopped_landing_is_completed_without_doubles(spark, tmp_path, monkeypatch, land, landed, failing_move):
     deliver(tmp_path, CREDITS, [HEADER, "1,a,,", "broken"])

@@ -206,6 +206,13 @@ def test_other_sessions_see_the_shared_views_of_the_latest_publish(spark, tmp_pa
         assert_same_rows(other.sql(f"SELECT * FROM shared_silver.{name}"), rows * 2)
 
 
+def test_tables_without_any_day_can_be_shared(spark, tmp_path):
+    incremental_silver(spark, write_catalogue(tmp_path / "empty"), f"{tmp_path}/silver")
+    share_silver(spark, f"{tmp_path}/silver", "empty_silver")
+    genres = spark.table("empty_silver.genres")
+    assert (genres.dtypes, genres.count()) == ([("movie_id", "string"), ("id", "int"), ("name", "string")], 0)
+
+
 def test_only_the_delivery_days_that_changed_are_rebuilt(spark, tmp_path):
     def folders_after(movies):
         incremental_silver(spark, write_catalogue(tmp_path / "bronze", movies, [PEOPLE] * 2), f"{tmp_path}/silver")

@@ -3,6 +3,8 @@
 import os
 from datetime import date, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -113,3 +115,13 @@ def test_a_table_that_another_job_wrote_is_not_appended_to(spark, tmp_path):
     Table(spark, f"{tmp_path}/live/cast").overwrite(spark.range(1))
     with pytest.raises(StreamingQueryException, match="is at increment None"):
         run(stream_silver_cast, spark, tmp_path)
+
+
+def test_files_of_another_loader_feed_silver_and_are_refused_where_arrival_matters(spark, tmp_path):
+    folder = tmp_path / "bronze" / "credits"
+    folder.mkdir(parents=True)
+    record = {"movie_id": 1, "title": "t", "cast": '[{"id": 5}]', "crew": "[]"}
+    pq.write_table(pa.Table.from_pylist([record]), folder / "part.parquet")
+    assert_same_rows(run(stream_silver_cast, spark, tmp_path).select("movie_id", "id"), [(1, 5)])
+    with pytest.raises(StreamingQueryException, match="a file of bronze credits lacks"):
+        run(stream_arrival_windows, spark, tmp_path)
