@@ -89,13 +89,19 @@ def latest_changes(table: Table, key: str) -> DataFrame:
 def silver_version_diff(
     spark: SparkSession, bronze_dir: str, out_dir: str | None = None, since: str = "2024-04-05"
 ) -> DataFrame:
-    """Publish the current movies as they stood just before ``since`` and as they stand now, and compare the two.
+    """Publish the current movies as a new version of ``movie_snapshots``, and show what that changed.
 
-    Both stay readable as versions of the table ``movie_snapshots``. Returns one row per film that was
-    ``inserted`` or ``updated``, with the ``changed_columns``; a film sent again unchanged has none.
+    On the first run, the version to compare with is made from the rows that landed before ``since``.
+    Earlier versions stay readable. Returns one row per film that was ``inserted`` or ``updated``,
+    with the ``changed_columns``; a film sent again unchanged has none.
     """
     bronze = read_bronze(spark, bronze_dir, MOVIES.name)
     table = Table(spark, f"{out_dir or scratch_dir(spark, 'snapshots')}/movie_snapshots")
-    for landed in (bronze.where(f"landed_at < TIMESTAMP_NTZ '{datetime.fromisoformat(since)}'"), bronze):
+
+    def publish(landed: DataFrame) -> None:
         table.overwrite(silver_table("movies", newest(landed, "id", "export_seq")))
+
+    if not table.exists():
+        publish(bronze.where(f"landed_at < TIMESTAMP_NTZ '{datetime.fromisoformat(since)}'"))
+    publish(bronze)
     return latest_changes(table, "movie_id")

@@ -32,7 +32,7 @@ def share_silver(spark: SparkSession, silver_dir: str, database: str, table_form
     A view keeps showing the version it was made from, so run this after every publish. Returns the
     views of the database.
     """
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in SILVER_TABLES:
         table = open_table(spark, f"{silver_dir}/{name}", table_format)
         columns = ", ".join(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in table.read().dtypes)

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from silverreel.sources.storage import Storage
 
 _RUN_FOLDER = f"silverreel-{uuid.uuid4().hex}"
+_own_folders: set[str] = set()
 
 
 def _run_dir(spark: SparkSession) -> str:
@@ -32,7 +33,9 @@ def _run_dir(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="silverreel-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+    folder = f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+    _own_folders.add(folder)
+    return folder
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
@@ -41,9 +44,10 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder this process made. DataFrames that read from it stop working."""
-    folder = _run_dir(spark)
-    Storage(spark, folder).remove(folder)
+    """Remove the scratch folder this process made, if any. DataFrames that read from it stop working."""
+    while _own_folders:
+        folder = _own_folders.pop()
+        Storage(spark, folder).remove(folder)
 
 
 @contextmanager

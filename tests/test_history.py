@@ -4,6 +4,7 @@ import pytest
 
 from silverreel.operators.merge import diff_rows, merge_by_key, newer_version_wins
 from silverreel.plans.history import merges
+from silverreel.plans.history.changes import silver_version_diff
 from silverreel.plans.history.compaction import CompactionError, bronze_compaction, verify_compaction
 from silverreel.plans.history.merges import crew_replace_merge, merge_load, movies_upsert, silver_changes
 from silverreel.sources.bronze import read_bronze
@@ -102,6 +103,17 @@ def test_a_faulty_rewrite_is_noticed(spark, rewritten):
         verify_compaction(small_frame(spark, [(1, "a", None)] * 2, schema), small_frame(spark, rewritten, schema))
 
 
+def test_each_later_publish_is_compared_with_the_one_before(spark, tmp_path):
+    def published(movies):
+        return silver_version_diff(spark, write_catalogue(tmp_path, movies), f"{tmp_path}/out", since="2024-03-31")
+
+    assert_same_rows(published(MOVIES), [("1", "updated", "tagline,title"), ("2", "inserted", None)])
+    assert_same_rows(published([*MOVIES, movie(2, 40, day=9, title="renamed")]), [("2", "updated", "title")])
+    table = Table(spark, f"{tmp_path}/out/movie_snapshots")
+    assert table.version().number == 3
+    assert_same_rows(table.read(1).select("title"), [("first",)])
+
+
 def test_diff_treats_null_and_nan_as_values(spark):
     nan, schema = float("nan"), "id int, title string, budget double"
     old = small_frame(spark, [(1, None, nan), (2, "a", 1.0), (3, None, None)], schema)

@@ -116,6 +116,13 @@ def test_a_second_run_replaces_the_tables(spark, tmp_path, bronze):
     assert_silver(spark, tmp_path / "silver")
 
 
+@pytest.mark.parametrize("table_format", ["orc", "json"])
+def test_silver_can_be_stored_in_other_file_formats(spark, tmp_path, bronze, table_format):
+    bronze_to_silver(spark, bronze, f"{tmp_path}/silver", table_format)
+    assert_silver(spark, tmp_path / "silver")
+    assert list(tmp_path.glob(f"silver/movies/*/*.{table_format}"))
+
+
 def test_a_missing_column_fails_before_any_write(spark, tmp_path, bronze):
     read_bronze(spark, bronze, "credits").write.parquet(f"{tmp_path}/short/credits")
     read_bronze(spark, bronze, "movies").drop("spoken_languages").write.parquet(f"{tmp_path}/short/movies")

@@ -1,6 +1,8 @@
 """Streams give the same tables whatever the order of the files and wherever a run stops."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -110,6 +112,35 @@ def test_a_stream_may_start_before_the_first_file_and_get_them_in_any_order(spar
     assert_same_rows(run(job, spark, tmp_path), EXPECTED[job])
 
 
+def test_a_stream_goes_on_after_its_folders_were_folded_into_one(spark, tmp_path):
+    arrive(tmp_path, 0, 1)
+    run(stream_silver_cast, spark, tmp_path)
+    table = Table(spark, f"{tmp_path}/live/cast")
+    table.overwrite(table.read(), table.notes())
+    arrive(tmp_path, 2)
+    assert_same_rows(run(stream_silver_cast, spark, tmp_path), EXPECTED[stream_silver_cast])
+    assert len(table.version().folders) == 2
+
+
+def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    arrive(tmp_path / "waiting", 0, 1, 2)
+    feed, table = tmp_path / "bronze" / "credits", Table(spark, f"{tmp_path}/live/crew")
+    feed.mkdir(parents=True)
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(poll_every="100 milliseconds")
+        running = pool.submit(stream_silver_crew, spark, f"{tmp_path}/bronze", f"{tmp_path}/live", pace)
+        deadline = time.monotonic() + 120
+        for number, file in enumerate(sorted(tmp_path.glob("waiting/bronze/credits/*"))):
+            file.rename(feed / file.name)
+            while table.notes().get("increment") != number and not running.done() and time.monotonic() < deadline:
+                time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert_same_rows(running.result(), EXPECTED[stream_silver_crew])
+    assert table.version().number == 3
+
+
 def test_a_table_that_another_job_wrote_is_not_appended_to(spark, tmp_path):
     arrive(tmp_path, 0)
     Table(spark, f"{tmp_path}/live/cast").overwrite(spark.range(1))

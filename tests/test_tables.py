@@ -106,7 +106,9 @@ def test_scratch_lies_in_the_shared_folder_and_only_its_own_part_is_removed(spar
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_a_shared_folder(master):
+def test_a_cluster_must_name_a_shared_folder_only_to_use_it(spark, master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_dir(session, "anything")
+    release_scratch(spark)
+    release_scratch(session)
