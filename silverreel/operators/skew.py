@@ -37,17 +37,18 @@ def hot_keys(sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
 
 
 def materialize_sizes(
-    sizes: DataFrame, keys: Sequence[str], size: str, fan_out: bool = False
+    sizes: DataFrame, keys: Sequence[str], size: str, fan_out: bool = False, within: str | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Materialize a table of row counts for repeated use, and return it with its hot keys.
 
     Those are None if no key fills a quarter of a shuffle partition, which spares the joins their
     salting. With ``fan_out``, where each row meets many others, a far smaller key is hot too.
+    Both tables last as long as the temporary folder ``within``, if one is given.
     """
-    sizes, measured = materialize_measured(sizes, largest=F.max(size), total=F.sum(size))
+    sizes, measured = materialize_measured(sizes, within, largest=F.max(size), total=F.sum(size))
     harmless = 0 if fan_out else (measured["total"] or 0) / (4 * shuffle_partitions(sizes.sparkSession))
     any_hot = (measured["largest"] or 0) > max(harmless, ROWS_PER_SLICE)
-    return sizes, materialize(hot_keys(sizes, keys, size)) if any_hot else None
+    return sizes, materialize(hot_keys(sizes, keys, size), within) if any_hot else None
 
 
 def _with_slices(facts: DataFrame, other: DataFrame, keys: list[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:

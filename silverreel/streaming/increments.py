@@ -50,11 +50,14 @@ class Increment:
         return applied < self.number
 
 
-def run_increments(stream: DataFrame, apply: Callable[[Increment], None], result: Table, pace: Pace) -> None:
+def run_increments(
+    stream: DataFrame, apply: Callable[[Increment], None], result: Table, pace: Pace, output_mode: str = "append"
+) -> None:
     """Hand each new increment of a stream to ``apply``. Progress is saved inside the table ``result``."""
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(lambda rows, number: apply(Increment(number, rows)))
+        .outputMode(output_mode)
         .option("checkpointLocation", f"{result.path}/_checkpoint")
         .trigger(**trigger)
         .start()
