@@ -13,7 +13,7 @@ Neither may be null.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -140,13 +140,16 @@ class _Counts:
         return probability
 
 
-def perplexities(texts: DataFrame, counts: DataFrame, order: int = ORDER, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
+def perplexities(
+    texts: DataFrame, counts: DataFrame, order: int = ORDER, alike: Sequence[str] = (), block_bytes: int = _BLOCK_BYTES
+) -> DataFrame:
     """Replace ``text`` by its ``perplexity`` per symbol under the ``counts`` of its ``model``.
 
     The model is never gathered anywhere. Texts are dealt by hash into blocks of about ``block_bytes``.
     A block asks once for each distinct n-gram in it, the questions are joined to the counts on the
     n-gram, and the answers come back to the block. However common an n-gram is, it thus costs one row
-    per block. A model without counts gives every text the perplexity ``SYMBOLS``.
+    per block. The texts of a block agree in the columns ``alike``, such as their language, so that
+    they have fewer distinct n-grams. A model without counts gives the perplexity ``SYMBOLS``.
     """
     carried = [name for name in texts.columns if name != "text"]
     schema = texts.select(*carried, F.lit(0.0).alias("perplexity")).schema.toNullable()
@@ -168,11 +171,11 @@ def perplexities(texts: DataFrame, counts: DataFrame, order: int = ORDER, block_
         return block.select(carried).append_column("perplexity", pa.array(np.exp(-np.concatenate(mean_logs))))
 
     row_bytes = F.octet_length("text").cast("long") + 64
-    sizes = texts.groupBy("model").agg(F.ceil(F.sum(row_bytes) / block_bytes).alias("_blocks"))
+    sizes = texts.groupBy("model", *alike).agg(F.ceil(F.sum(row_bytes) / block_bytes).alias("_blocks"))
     blocks = (
         in_small_batches(texts)
-        .join(lookup_table(sizes), "model")
-        .select(*texts.columns, F.pmod(F.xxhash64(*texts.columns), "_blocks").alias("_block"))
+        .join(lookup_table(sizes), ["model", *alike])
+        .select(*texts.columns, F.xxhash64(*alike, F.pmod(F.xxhash64(*texts.columns), "_blocks")).alias("_block"))
         .groupBy("model", "_block")
     )
     answers = blocks.applyInArrow(ask, "model string, _block long, gram long").join(counts, ["model", "gram"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverreel.llm import kneser_ney
@@ -11,6 +11,9 @@ from silverreel.workspace import materialize
 
 _STEPS_PER_NAT = 1000
 
+# The perplexity of a few words says little. So every text is forgiven this much surprise, at most 1 per byte.
+_FORGIVEN_NATS = 50
+
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
     """The ``doc_id`` of documents whose ``quality`` labels, nulls aside, are all 1."""
@@ -40,27 +43,25 @@ def classify_quality(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``lang``, ``perplexity``, its language's ``threshold``, ``kept`` and ``text_hash``.
 
-    ``trusted`` holds the ``doc_id`` of good documents. Each language's texts are split in two halves
-    by their hash, and each half is scored by a Kneser-Ney model of the trusted texts in the other, so
-    no text is judged by a model that has seen it or a copy of it. A document is kept if its perplexity
-    is at most ``margin`` times the ``quantile`` among the trusted documents of its language.
+    ``trusted`` holds the ``doc_id`` of good documents. The texts are split in two halves by their
+    hash, and each half is scored by a Kneser-Ney model of the trusted texts in the other, so no text
+    is judged by a model that has seen it or a copy of it. The models cover all languages, so that a
+    foreign quotation does not condemn a document. A language's threshold is ``margin`` times the
+    ``quantile`` of perplexity among its trusted documents. Very short texts may lie a little above it.
 
     A null ``lang`` is a language like any other. A language without trusted documents has no threshold,
     and is kept whole. A null text is scored as empty, a long one whole, and a null id is never trusted.
     Repeated rows each count and get the same verdict. Other columns are ignored.
     """
-    texts, trusted = texts_of(docs, "lang"), lookup_table(trusted.select("doc_id"))
-    half = F.pmod("text_hash", F.lit(2))
-
-    def with_model(df: DataFrame, number: Column) -> DataFrame:
-        return df.withColumn("model", F.concat_ws("/", or_empty("lang"), number))
-
-    counts = kneser_ney.train(with_model(texts.join(trusted, "doc_id", "semi"), half), order)
-    scores = materialize(kneser_ney.perplexities(with_model(texts, 1 - half), counts, order))
-    scores = scores.withColumn("language", or_empty("lang"))
+    texts = texts_of(docs, "lang", or_empty("lang").alias("language")).withColumn("bytes", F.octet_length("text"))
+    trusted, half = lookup_table(trusted.select("doc_id")), F.pmod("text_hash", F.lit(2))
+    counts = kneser_ney.train(texts.join(trusted, "doc_id", "semi").withColumn("model", half.cast("string")), order)
+    by_other_half = texts.withColumn("model", (1 - half).cast("string"))
+    scores = materialize(kneser_ney.perplexities(by_other_half, counts, order, alike=["language"]))
     quantiles = lookup_table(_quantiles(scores.join(trusted, "doc_id", "semi"), quantile))
     threshold = margin * F.col("quantile")
-    kept = F.coalesce(F.col("perplexity") <= threshold, F.lit(True))
+    leeway = F.expr(f"exp(least(bytes, {_FORGIVEN_NATS}) / (bytes + 1))")
+    kept = F.coalesce(F.col("perplexity") <= threshold * leeway, F.lit(True))
     return scores.join(quantiles, "language", "left").select(
         "doc_id", "lang", "perplexity", threshold.alias("threshold"), kept.alias("kept"), "text_hash"
     )

@@ -41,7 +41,7 @@ def test_patterns_and_their_least_lengths(spark):
 
 
 def test_entropy_finds_each_class_and_only_the_random_stretch(spark):
-    texts = [f"use {RANDOM_KEY} here", "9F3A7C1E5B8D2046ACE97", "K7Q2M9X4T1ZR8WV5N3HB", "a1" * 60 + RANDOM_KEY + "a1" * 60]
+    texts = [f"use {RANDOM_KEY} here", "9F3A7C1E5B8D2046ACE97", "K7Q2M9X4T1ZR8WV5N3HB", "z1" * 60 + RANDOM_KEY + "z1" * 60]
     *plain, [(_, stretch)] = found(spark, texts)
     assert plain == [[("entropy_base64", RANDOM_KEY)], [("entropy_hex", texts[1])], [("entropy_base36", texts[2])]]
     assert RANDOM_KEY in stretch and len(stretch) < len(RANDOM_KEY) + WINDOW
