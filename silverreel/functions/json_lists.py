@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from silverreel.schemas import ddl
 
+# Text in pieces that leave nothing out: strings in either kind of quotes, brackets, null, and what lies between.
+_PIECE = r"""(?s)"(?:[^"\\]++|\\.)*+"?|'(?:[^'\\]++|\\.)*+'?|null|[^"'\[\]{}n]++|."""
+
 
 def parse_list(text: Column | str, fields: Mapping[str, str]) -> Column:
     """The elements of a JSON list as structs of ``fields``; null if the text is no list of objects.
@@ -20,6 +23,27 @@ def parse_list(text: Column | str, fields: Mapping[str, str]) -> Column:
     return F.from_json(text, f"array<struct<{ddl(fields)}>>")
 
 
+def close_list(text: str) -> Column:
+    """A cut-off list up to its last complete element, closed with a bracket; null if it has no such element.
+
+    Elements may nest to any depth, and brackets inside strings do not count.
+    """
+
+    def state(depth: Column, read: Column, complete: Column) -> Column:
+        return F.struct(depth.alias("depth"), read.alias("read"), complete.alias("complete"))
+
+    def step(before: Column, piece: Column) -> Column:
+        depth = before["depth"] + F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
+        read = before["read"] + F.length(piece)
+        complete = F.when((depth == 1) & piece.isin("}", "null"), read).otherwise(before["complete"])
+        return F.when((before["depth"] == 0) & (before["complete"] > 0), before).otherwise(state(depth, read, complete))
+
+    pieces = F.regexp_extract_all(text, F.lit(_PIECE), 0)
+    complete = F.aggregate(pieces, state(F.lit(0), F.lit(0), F.lit(0)), step)["complete"]
+    closed = F.nullif(F.concat(F.left(text, complete), F.lit("]")), F.lit("]"))
+    return F.when(F.col(text).rlike(r"\A\s*\["), closed)
+
+
 def distinct_values(values: Column | str, ignoring: str | int | None = None) -> Column:
     """The different values in an array, without null and ``ignoring``. Never null itself."""
     unwanted = F.array(F.lit(None), F.lit(ignoring))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from silverreel.operators.exact_sums import exact_sums, sum_by_band, total, with_units
 from silverreel.operators.skew import attach
 from silverreel.session import shuffle_partitions
 from silverreel.workspace import materialize_measured
@@ -16,29 +17,32 @@ SMALL_GROUP = 32
 
 def label_pairs(df: DataFrame, labels: str, amount: str) -> DataFrame:
     """For labels ``a`` < ``b`` from an array of distinct labels: the ``rows`` that have both, how many
-    of those have an amount (``amounts``), and their ``total``. The same figures for each label alone
-    follow as ``rows_a``, ``rows_b`` and so on.
+    of those have an amount (``amounts``), and their ``total``. ``rows_a`` and ``rows_b`` count the rows
+    of each label, and ``total_only_a`` and ``total_only_b`` add up those that lack the other label.
 
-    Rows are first added up per combination of labels, so the pairs are formed once for each
-    combination instead of once for each row, and every pair formed is part of the result.
+    Amounts are null or finite and above 0. Rows are first added up per combination of labels, so the
+    pairs are formed once for each combination instead of once for each row, and every pair formed is
+    part of the result.
     """
-    figures = ("rows", "amounts", "total")
-    combinations = df.groupBy(F.sort_array(labels).alias("labels")).agg(
-        F.count("*").alias("rows"), F.count(amount).alias("amounts"), F.sum(amount).alias("total")
-    )
+    combinations = sum_by_band(with_units(df, amount), [F.sort_array(labels).alias("labels")])
     # Pairing each label with itself as well yields its own figures in the same aggregation.
+    pairs = combinations.selectExpr("*", "posexplode(labels) AS (earlier, a)").selectExpr(
+        "*", "explode(slice(labels, earlier + 1, size(labels))) AS b"
+    )
     alone = {
-        f"{name}_{side}": F.max(F.when(F.col("a") == F.col("b"), F.col(name))).over(Window.partitionBy(side))
+        f"{name}_{side}": F.expr(f"first(IF(a = b, {name}, NULL), true)").over(Window.partitionBy(side))
         for side in "ab"
-        for name in figures
+        for name in ("rows", "exact")
     }
     return (
-        combinations.selectExpr("*", "posexplode(labels) AS (earlier, a)")
-        .selectExpr("a", "explode(slice(labels, earlier + 1, size(labels))) AS b", *figures)
-        .groupBy("a", "b")
-        .agg(*(F.sum(name).alias(name) for name in figures))
+        exact_sums(pairs, ["a", "b"])
         .withColumns(alone)
         .where("a < b")
+        .selectExpr(
+            *("a", "b", "rows", "amounts", "rows_a", "rows_b"),
+            f"IF(amounts > 0, {total('exact')}, NULL) AS total",
+            *(f"{total(f'exact_{side}', without='exact')} AS total_only_{side}" for side in "ab"),
+        )
     )
 
 

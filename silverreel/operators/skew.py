@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FractionalType
+from pyspark.sql.types import ArrayType, FractionalType, MapType
 
 from silverreel.session import shuffle_partitions
 from silverreel.workspace import materialize, materialize_measured
@@ -54,8 +54,9 @@ def materialize_sizes(
 def _with_slices(facts: DataFrame, other: DataFrame, keys: list[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Put each row of ``facts`` in one ``_slice`` of its key, and each row of ``other`` in all of them."""
     # A hash, unlike a random number, puts a row in the same slice when a lost task is run again.
-    # Sums of fractions and collected arrays are left out of it: they can differ between attempts.
-    steady = [field.name for field in facts.schema if not isinstance(field.dataType, (FractionalType, ArrayType))]
+    # Sums of fractions and collected values are left out of it: they can differ between attempts.
+    unsteady = (FractionalType, ArrayType, MapType)
+    steady = [field.name for field in facts.schema if not isinstance(field.dataType, unsteady)]
     own_slice = F.coalesce(F.pmod(F.xxhash64(*steady), F.col("_slices")), F.lit(0))
     every_slice = F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1L))")
     return (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverreel.operators.exact_sums import exact_sums, total, with_units
 from silverreel.operators.ordered import scan_groups
 from silverreel.operators.skew import attach
 from silverreel.plans.current import cast_ids, current_credits, current_films, directed_films, director_ids, elements
@@ -116,24 +117,15 @@ def director_actor_partnerships(spark: SparkSession, catalogue_dir: str, min_fil
         .join(current_films(spark, catalogue_dir, "revenue"), "movie_id", "left")
         .select(F.explode(director_ids("crew")).alias("director_id"), "actors", "revenue")
     )
-    directors = directed.groupBy("director_id").agg(
-        F.count("*").alias("director_films"),
-        F.count("revenue").alias("all_known"),
-        F.sum("revenue").alias("all_earned"),
-        F.sum(F.size("actors")).alias("roles"),
-    )
-    partners = (
-        directed.withColumn("actor_id", F.explode("actors"))
-        .where("actor_id != director_id")
-        .groupBy("director_id", "actor_id")
-        .agg(F.count("*").alias("shared_films"), F.count("revenue").alias("known"), F.sum("revenue").alias("earned"))
-        .where(F.col("shared_films") >= min_films)
-    )
-    return attach(partners, directors, ["director_id"], "roles").selectExpr(
+    directed = with_units(directed, "revenue")
+    directors = exact_sums(directed, ["director_id"]).toDF("director_id", "director_films", "all_known", "all_earned")
+    roles = directed.withColumn("actor_id", F.explode("actors")).where("actor_id != director_id")
+    partners = exact_sums(roles, ["director_id", "actor_id"]).where(F.col("rows") >= min_films)
+    return attach(partners, directors, ["director_id"], "director_films").selectExpr(
         "director_id",
         "actor_id",
-        "shared_films",
+        "rows AS shared_films",
         "director_films",
-        "try_divide(earned, known) AS mean_revenue_together",
-        "try_divide(all_earned - coalesce(earned, 0), all_known - known) AS mean_revenue_apart",
+        f"try_divide({total('exact')}, amounts) AS mean_revenue_together",
+        f"try_divide({total('all_earned', without='exact')}, all_known - amounts) AS mean_revenue_apart",
     )

@@ -112,8 +112,8 @@ def genre_pair_revenue(spark: SparkSession, catalogue_dir: str) -> DataFrame:
         "b AS genre_b",
         "rows AS films",
         "total / rows AS mean_revenue",
-        "try_divide(total_a - total, rows_a - rows) AS mean_only_a",
-        "try_divide(total_b - total, rows_b - rows) AS mean_only_b",
+        "try_divide(total_only_a, rows_a - rows) AS mean_only_a",
+        "try_divide(total_only_b, rows_b - rows) AS mean_only_b",
     )
 
 
@@ -124,9 +124,11 @@ def top_rated_per_genre(spark: SparkSession, catalogue_dir: str, top: int = 10,
     from 0 to 10 take part, and a tie goes to the smaller film id.
     """
     films = current_films(spark, catalogue_dir, "title", "vote_average", "vote_count", genres=genre_names)
-    rated = films.where("vote_count > 0 AND vote_average BETWEEN 0 AND 10")
+    rated, measured = materialize_measured(
+        films.where("vote_count > 0 AND vote_average BETWEEN 0 AND 10"), mean=F.avg("vote_average")
+    )
     votes = F.col("vote_count").cast("double")
-    mean_rating = rated.agg(F.avg("vote_average")).scalar()
+    mean_rating = F.lit(measured["mean"]).cast("double")
     score = (votes * F.col("vote_average") + prior_votes * mean_rating) / (votes + prior_votes)
     scored = rated.withColumn("score", score).withColumn("genre", F.explode("genres"))
     return top_per_group(scored, ["genre"], [F.desc("score"), "movie_id"], top).select(

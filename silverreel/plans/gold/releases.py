@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from silverreel.operators.exact_sums import exact_sums, total, with_units
 from silverreel.operators.ordered import mark_middle, scan_groups
 from silverreel.operators.skew import attach
 from silverreel.plans.current import current_films
@@ -127,14 +128,15 @@ def release_competition(spark: SparkSession, catalogue_dir: str, days: int = 7)
     """
     market = ["original_language", "release_date"]
     films = _dated_films(spark, catalogue_dir, "original_language").where("original_language IS NOT NULL")
+    films = with_units(films, "revenue")
     over_days = Window.partitionBy("original_language").orderBy(F.unix_date("release_date"))
 
     def within(figure: str, first: int, last: int) -> Column:
         return F.coalesce(F.sum(figure).over(over_days.rangeBetween(first, last)), F.lit(0))
 
     markets = (
-        films.groupBy(*market)
-        .agg(F.count("*").alias("films"), F.expr("coalesce(sum(revenue), 0) AS same_day"))
+        exact_sums(films, market)
+        .selectExpr(*market, "rows AS films", "exact", f"{total('exact')} AS same_day")
         .withColumns(
             {
                 "rivals": within("films", -days, days) - 1,
@@ -146,7 +148,7 @@ def release_competition(spark: SparkSession, catalogue_dir: str, days: int = 7)
         "movie_id",
         "release_date",
         "rivals",
-        "(same_day - coalesce(revenue, 0)) + other_days AS rival_revenue",
+        f"{total('exact', without='map(band, units)')} + other_days AS rival_revenue",
         "revenue / (revenue + rival_revenue) AS market_share",
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverreel.functions.json_lists import is_blank, parse_list
+from silverreel.functions.json_lists import close_list, is_blank, parse_list
 from silverreel.operators.conform import union_all, with_zero_rows
 from silverreel.operators.json_fields import count_field_types
 from silverreel.schemas import DATASETS, LISTS, JsonList
@@ -14,10 +14,6 @@ from silverreel.sources.tables import store
 
 _JSON_TYPE = {"int": "integer", "string": "string"}
 
-# An opening bracket and the flat objects or nulls that follow it, as far as they are complete.
-_ELEMENT = r'(?:null|\{(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+\})'
-_WHOLE_ELEMENTS = rf"\A\s*+\[\s*+{_ELEMENT}(?:\s*+,\s*+{_ELEMENT})*+"
-
 
 def _list_values(spark: SparkSession, bronze_dir: str, *columns: str) -> DataFrame:
     """One row per bronze row and list: ``movie_id``, ``columns``, ``list_name`` and ``raw_text``."""
@@ -56,10 +52,9 @@ def cut_list_salvage(spark: SparkSession, bronze_dir: str, out_dir: str | None =
     One missing bracket costs silver a film's whole cast. ``repaired_text`` is a valid list of the
     ``elements`` saved, to stand in until the sender delivers the film again.
     """
-    repaired = F.concat(F.regexp_substr("raw_text", F.lit(_WHOLE_ELEMENTS)), F.lit("]"))
     salvaged = (
         _broken_lists(spark, bronze_dir)
-        .select("list_name", "export_seq", "movie_id", repaired.alias("repaired_text"))
+        .select("list_name", "export_seq", "movie_id", close_list("raw_text").alias("repaired_text"))
         .withColumn("elements", F.array_size(parse_list("repaired_text", {"id": "int"})))
         .where("elements > 0")
     )

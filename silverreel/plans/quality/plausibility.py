@@ -50,18 +50,18 @@ def credit_id_collisions(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """Credit ids that the current casts and crews use more than once, so that they cannot serve as a key.
 
     Most are an element sent twice in one list. A clash ``across_films`` is the trace of a copied
-    entry, and one ``across_people`` a mistake at the source.
+    entry, and one ``across_people`` a mistake at the source. A use counts even if its person is unreadable.
     """
     lists = {spec.name: elements(spec.name, "credit_id", "id") for spec in CREDITS.lists}
     return (
         current_credits(spark, catalogue_dir, **lists)
         .select("movie_id", F.inline(F.flatten(F.array_compact(F.array(*lists)))))
-        .where((F.col("credit_id") != UNKNOWN_CREDIT) & F.isnotnull("id"))
+        .where(F.col("credit_id") != UNKNOWN_CREDIT)
         .groupBy("credit_id")
         .agg(
             F.count("*").alias("uses"),
             (F.min("movie_id") < F.max("movie_id")).alias("across_films"),
-            (F.min("id") < F.max("id")).alias("across_people"),
+            (~F.min("id").eqNullSafe(F.max("id"))).alias("across_people"),
             F.min("movie_id").alias("first_movie_id"),
         )
         .where("uses > 1")
