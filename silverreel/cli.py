@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from silverreel.jobs import JOBS
 from silverreel.plans.silver.catalog import query_silver, share_silver
 from silverreel.session import DELTA_SETTINGS, build_session, object_store_settings
-from silverreel.sources.tables import Table
+from silverreel.sources.tables import PlainTable
 from silverreel.streaming.increments import CATCH_UP, Pace
 from silverreel.workspace import release_scratch
 
@@ -55,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
         common = command.add_argument_group("session and output")
         common.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE")
         common.add_argument("--s3-endpoint", metavar="URL", help="a self-hosted object store for s3a:// paths")
-        common.add_argument("--save", metavar="PATH", help="publish the result as a table")
+        common.add_argument("--save", metavar="PATH", help="publish the result as a Parquet folder")
         common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
     return parser
 
@@ -69,20 +69,25 @@ def job_arguments(options: argparse.Namespace) -> dict[str, object]:
     }
 
 
+def session_settings(options: argparse.Namespace) -> dict[str, str]:
+    """What the chosen object store and table format need, with the caller's own settings on top."""
+    settings = object_store_settings(options.s3_endpoint) if options.s3_endpoint else {}
+    if getattr(options, "table_format", None) == "delta":
+        settings |= DELTA_SETTINGS
+    return settings | dict(options.conf)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("silverreel").setLevel(logging.INFO)
     if "out_dir" in options and options.out_dir is None:
         log.warning("without --out-dir, the tables of this job go to scratch space and are removed when it ends")
-    settings = object_store_settings(options.s3_endpoint) if options.s3_endpoint else {}
-    if getattr(options, "table_format", None) == "delta":
-        settings |= DELTA_SETTINGS
-    spark = build_session(settings | dict(options.conf))
+    spark = build_session(session_settings(options))
     try:
         result = _COMMANDS[options.command](spark, **job_arguments(options))
         if options.save:
-            result = Table(spark, options.save).overwrite(result)
+            result = PlainTable(spark, options.save).overwrite(result)
         if options.show:
             result.printSchema()
             result.show(options.show, truncate=60)

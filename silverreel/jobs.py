@@ -39,6 +39,7 @@ AREAS = {
         tables.silver_movies_mixed_types,
         catalog.silver_sql_catalog,
         inspection.silver_completeness,
+        inspection.silver_join_integrity,
         inspection.silver_preview,
     ),
     "quality": (

@@ -2,88 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from silverreel.sources.storage import Storage
 from silverreel.sources.tables import PART, Notes, Table
-from silverreel.workspace import materialize_measured, temporary_dir
 
-MIN_BUCKETS = 8
-BUCKET_BYTES = 256 << 20
+# The number of the merge that brought a row into a keyed table.
+MERGE_NO = "merge_no"
 
-# Turns stored rows and changes, told apart by the column ``is_change``, into the new stored rows.
+# Reduces rows, old and new together, to those that count. It must accept its own output.
 Resolve = Callable[[DataFrame], DataFrame]
 
 
-def _merge_parts(
-    table: Table, changes: DataFrame, part: Column, parts: list[str] | None, resolve: Resolve, notes: Notes
-) -> None:
-    """Replace the ``parts``, or all if None, by what ``resolve`` makes of their rows and the ``changes``.
+class KeyedTable(Table):
+    """A table in which later rows can supersede earlier ones of the same key.
 
-    Other parts are neither read nor written, and readers see the whole merge or none of it. The
-    note ``merged_parts`` tells later steps what was replaced.
+    A merge only appends its changes, so it costs what the load costs however large the table is.
+    Reading resolves the keys across the parts; no key is hot there, since a part holds one version of
+    it at most. Small parts are folded as they pile up, which is when superseded rows leave the files.
     """
-    rows = changes.withColumn("is_change", F.lit(True))
-    if table.exists():
-        rows = table.read(parts=parts).withColumn("is_change", F.lit(False)).unionByName(rows)
-    merged = resolve(rows).withColumn(PART, part)
-    if parts is None:
-        table.overwrite(merged, {**notes, "merged_parts": None})
-    else:
-        table.replace_parts(merged, parts, {**notes, "merged_parts": parts})
 
+    max_appended_parts = 8
 
-def merge_by_day(table: Table, changes: DataFrame, day: Column, resolve: Resolve, notes: Notes) -> None:
-    """Merge into a table that has one part per ``day``, rewriting only the days that ``changes`` have rows for."""
-    days = sorted(str(row[0]) for row in changes.select(day).distinct().collect()) if table.exists() else None
-    _merge_parts(table, changes, day, days, resolve, notes)
+    def __init__(self, spark: SparkSession, path: str, resolve: Resolve) -> None:
+        super().__init__(spark, path)
+        self._resolve = resolve
 
+    def read(self, version: int | None = None, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows that count. A table of one part needs no shuffle for that."""
+        rows = super().read(version, parts)
+        return (self._resolve(rows) if len(self.version(version).folders) > 1 else rows).drop(MERGE_NO)
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """The partition that ``repartition(buckets, key)`` sends a row to."""
-    return F.pmod(F.hash(key), F.lit(buckets))
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that count of some ``keys``. Only their versions are resolved."""
+        return self._resolve(super().read().join(keys, keys.columns, "semi")).drop(MERGE_NO)
 
+    def merge(self, changes: DataFrame, notes: Notes | None = None) -> None:
+        """Take in one version each of some keys. Readers see the whole merge or none of it."""
+        latest = self.version()
+        self.append(changes.withColumn(MERGE_NO, F.lit(latest.number + 1 if latest else 1)), notes)
 
-def merge_by_key(
-    table: Table, changes: DataFrame, key: str, resolve: Resolve, notes: Notes, bucket_bytes: int = BUCKET_BYTES
-) -> None:
-    """Merge into a table whose parts are hash buckets of ``key``. ``changes`` hold one version per key.
+    def compact(self) -> None:
+        """Fold all parts into one, which spares readers the shuffle until the next merge."""
+        self.overwrite(self._resolve(super().read()), self.notes())
 
-    One shuffle sends each touched bucket to one task, which resolves its keys and writes one file.
-    No key is hot there, since it has two versions at most. When the buckets would outgrow
-    ``bucket_bytes``, their number is doubled and this merge deals all rows out afresh.
-    """
-    stored_buckets = table.notes().get("buckets", 1)
-    touched = F.sort_array(F.collect_set(bucket_of(key, stored_buckets).cast("string")))
-    with temporary_dir(table.spark, "merge") as folder:
-        changes, measured = materialize_measured(changes, folder, parts=touched)
-        total_bytes = Storage(table.spark, folder).size(folder) + stored_buckets * table.part_size("0")
-        buckets = max(stored_buckets, MIN_BUCKETS)
-        while buckets * bucket_bytes < total_bytes:
-            buckets *= 2
-        _merge_parts(
-            table,
-            changes,
-            bucket_of(key, buckets),
-            measured["parts"] if buckets == stored_buckets else None,
-            lambda rows: resolve(rows.repartition(buckets, key)),
-            {**notes, "buckets": buckets},
-        )
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return self._resolve(rows)
 
 
 def newer_version_wins(key: str, sequence: str) -> Resolve:
-    """A change with a higher ``sequence`` replaces all stored rows of its ``key``; any other is ignored."""
+    """All rows of a key's highest ``sequence`` count. If that was merged twice, only those of the first time do."""
 
     def resolve(rows: DataFrame) -> DataFrame:
-        rank = F.rank().over(Window.partitionBy(key).orderBy(F.desc(sequence), "is_change"))
-        return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank", "is_change")
+        rank = F.rank().over(Window.partitionBy(key).orderBy(F.desc(sequence), MERGE_NO))
+        return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
     return resolve
 
 
+def merge_by_day(table: Table, changes: DataFrame, day: Column, resolve: Resolve, notes: Notes) -> None:
+    """Merge into a table that has one part per ``day``, rewriting only the days that ``changes`` have rows for.
+
+    The note ``merged_parts`` tells later steps which those were, and is None if the table is new.
+    """
+    days = None
+    if table.exists():
+        days = sorted(str(row[0]) for row in changes.select(day).distinct().collect())
+        changes = table.read(parts=days).unionByName(changes)
+    table.replace_parts(resolve(changes).withColumn(PART, day), days or (), {**notes, "merged_parts": days})
+
+
 def diff_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The keys that were ``inserted``, ``deleted`` or ``updated``, the last with their ``changed_columns``."""
     columns = sorted(name for name in new.columns if name != key)

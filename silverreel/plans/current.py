@@ -5,7 +5,7 @@ Those jobs take a ``catalogue_dir`` and name just the facts and list fields they
 * bronze, whose lists are then parsed and reduced before the one shuffle, so that no JSON text
   crosses the network and movies and credits come out partitioned alike; or
 * a snapshot kept by ``catalogue_snapshot``, of which single nested columns are read, with nothing
-  left to parse or deduplicate. That is the cheaper way to run many jobs on the same day.
+  left to parse. That is the cheaper way to run many jobs on the same day.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from silverreel.functions.json_lists import distinct_values, parse_list
 from silverreel.functions.measures import known_amount
 from silverreel.operators.conform import conform
+from silverreel.operators.merge import KeyedTable, newer_version_wins
 from silverreel.operators.ranking import newest
 from silverreel.schemas import CREDITS, LISTS, MOVIE_FACTS, MOVIES, UNKNOWN_CODE, UNKNOWN_ID, Dataset
 from silverreel.sources.bronze import read_bronze
-from silverreel.sources.tables import Table
 
 DIRECTOR = "Director"
 
@@ -64,9 +64,14 @@ def director_ids(crew: str) -> Column:
     return distinct_values(F.filter(crew, lambda person: person.job == DIRECTOR)["id"])
 
 
-def snapshot_table(spark: SparkSession, snapshot_dir: str, dataset: Dataset) -> Table:
+def film_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A table that keeps the rows of each film's newest version."""
+    return KeyedTable(spark, path, newer_version_wins("movie_id", "export_seq"))
+
+
+def snapshot_table(spark: SparkSession, snapshot_dir: str, dataset: Dataset) -> KeyedTable:
     """Where a snapshot keeps the newest rows of a dataset."""
-    return Table(spark, f"{snapshot_dir}/snapshot_{dataset.name}")
+    return film_table(spark, f"{snapshot_dir}/snapshot_{dataset.name}")
 
 
 def _select(rows: DataFrame, film_id: str, facts: Sequence[str], derived: Mapping[str, Derived]) -> DataFrame:

@@ -1,34 +1,45 @@
-"""Keeping stored tables current by merging new bronze loads into them.
+"""Keeping stored tables current by merging what is new in bronze into them.
 
-A load is a span of landing times. The end of the last merged span is published together with the
-table's rows, so a later run resumes behind it and reads only what has landed since.
+Beside each table, ``<table>_merged`` records the last landed load and every other file that it has taken
+in. So a run opens only new files, and misses none whatever times they carry. It merges their rows in
+steps by landing time. Each step is published together with how far it got, and merging rows again changes
+nothing, so a run may stop anywhere.
 """
 
 from __future__ import annotations
 
+import hashlib
+import itertools
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from silverreel.operators.conform import stack, with_zero_rows
-from silverreel.operators.merge import merge_by_key, newer_version_wins
+from silverreel.operators.merge import KeyedTable, newer_version_wins
 from silverreel.operators.ranking import newest
-from silverreel.plans.current import elements, newest_rows, snapshot_table
+from silverreel.plans.current import elements, film_table, newest_rows, snapshot_table
 from silverreel.plans.silver.tables import silver_table
-from silverreel.schemas import DATASETS, LISTS, MOVIE_FACTS, SILVER_TABLES, Dataset
-from silverreel.sources.bronze import read_bronze
+from silverreel.schemas import ARRIVAL_COLUMNS, DATASETS, LISTS, MOVIE_FACTS, SILVER_TABLES, Dataset
+from silverreel.sources.bronze import LANDED_MARK, Holdings, holdings, list_files, read_holdings
+from silverreel.sources.storage import Storage, escape_glob
 from silverreel.sources.tables import Table
 from silverreel.steps import side_by_side
-from silverreel.workspace import scratch_dir
+from silverreel.workspace import scratch_dir, small_frame
 
-_MARK = "landed_through"
 
-
-def _mark_of(table: Table) -> str:
-    """The landing time up to which a table has taken in bronze, as text that sorts; empty if it is new."""
-    return table.notes().get(_MARK) or ""
+def _unmerged(ledger: Table, held: Holdings) -> tuple[Holdings, list[Row]]:
+    """The complete loads and the other files that the ledger lacks, and the rows that it needs for those files."""
+    spark, last_load = ledger.spark, ledger.notes().get("last_load", "")
+    later = (load for load in held.loads if load.rpartition("/")[2] > last_load)
+    loads = list(itertools.takewhile(lambda load: Storage(spark, load).exists(f"{load}/{LANDED_MARK}"), later))
+    files = []
+    if held.others:
+        found = list_files(spark, held.others).selectExpr("path", "length", "unix_millis(modificationTime) AS written")
+        files = sorted((found.join(ledger.read(), found.columns, "anti") if ledger.exists() else found).collect())
+    return replace(held, loads=loads, others=[escape_glob(file.path) for file in files]), files
 
 
 def _landed(bronze: DataFrame, after: str, through: str | None = None) -> DataFrame:
@@ -43,41 +54,43 @@ def _load_ends(pending: DataFrame, loads: int) -> list[str]:
     if first is None:
         return []
     ends = [last - (last - first) * remaining / loads for remaining in reversed(range(loads))]
-    return [end.isoformat(" ", "microseconds") for end in ends]
-
+    return sorted({end.isoformat(" ", "microseconds") for end in ends})
 
-def merge_load(table: Table, changes: DataFrame, mark: str | None = None) -> None:
-    """Merge the newest version of each film of a load into ``table``.
 
-    It replaces whatever is stored for the film, if it is newer. Late rows and repeats change
-    nothing, so the same load can be merged any number of times.
-    """
-    merge_by_key(table, changes, "movie_id", newer_version_wins("movie_id", "export_seq"), {_MARK: mark})
+def rows_without_id(table: Table) -> KeyedTable:
+    """The bronze rows that could not be merged into ``table`` because they name no film, each once."""
+    return KeyedTable(table.spark, f"{table.path}_without_id", newer_version_wins("export_seq", "export_seq"))
 
 
 def merge_new_loads(
-    table: Table, bronze: DataFrame, dataset: Dataset, changes_of: Callable[[DataFrame], DataFrame], loads: int
+    table: KeyedTable, bronze_dir: str, dataset: Dataset, changes_of: Callable[[DataFrame], DataFrame], loads: int
 ) -> DataFrame:
-    """Bring ``table`` up to date in ``loads`` steps, and return it. ``changes_of`` shapes a load's rows.
-
-    Rows without a film id cannot be merged, and are kept beside it in ``<table>_without_id``.
-    """
-    aside = Table(table.spark, f"{table.path}_without_id")
-    # The two tables are published separately, so after a stop either may be ahead of the other.
-    ends = _load_ends(_landed(bronze, min(_mark_of(table), _mark_of(aside))), loads)
+    """Bring ``table`` up to date in ``loads`` steps, and return it. ``changes_of`` shapes a step's rows."""
+    spark = table.spark
+    ledger = Table(spark, f"{table.path}_merged")
+    pending, files = _unmerged(ledger, holdings(spark, bronze_dir, dataset.name))
+    if table.exists() and not pending.loads and not files:
+        return table.read()
+    bronze = read_holdings(spark, pending)
+    # How far a stopped run got holds only for the very files that it was working on.
+    batch = hashlib.sha256(repr((pending.loads, files)).encode()).hexdigest()
 
     def merge() -> None:
-        for end in ends:
-            if end > (mark := _mark_of(table)):
-                merge_load(table, changes_of(_landed(bronze, mark, end)), end)
+        notes = table.notes()
+        done = notes["landed_through"] if notes.get("batch") == batch else ""
+        for start, end in itertools.pairwise([done, *_load_ends(_landed(bronze, done), loads)]):
+            table.merge(changes_of(_landed(bronze, start, end)), {"batch": batch, "landed_through": end})
         if not table.exists():
-            merge_load(table, changes_of(bronze.where("false")))
+            table.merge(changes_of(bronze.where("false")))
 
     def set_aside() -> None:
-        if ends and ends[-1] > (mark := _mark_of(aside)):
-            aside.append(_landed(bronze, mark, ends[-1]).where(F.isnull(dataset.id_column)), {_MARK: ends[-1]})
+        as_text = [F.col(name).cast("string") for name in dataset.fields[1:]]
+        nameless = bronze.where(F.isnull(dataset.id_column)).select(*as_text, *ARRIVAL_COLUMNS)
+        rows_without_id(table).merge(nameless.dropDuplicates(["export_seq"]))
 
-    side_by_side(table.spark, {"merge": merge, "set aside": set_aside})
+    side_by_side(spark, {"merge": merge, "set aside": set_aside})
+    last_load = {"last_load": pending.loads[-1].rpartition("/")[2]} if pending.loads else ledger.notes()
+    ledger.append(small_frame(spark, files, "path string, length bigint, written bigint"), last_load)
     return table.read()
 
 
@@ -87,10 +100,8 @@ def silver_changes(name: str, load: DataFrame) -> DataFrame:
 
 
 def _merge_silver(name: str, spark: SparkSession, bronze_dir: str, out_dir: str | None, loads: int) -> DataFrame:
-    dataset = SILVER_TABLES[name]
-    table = Table(spark, f"{out_dir or scratch_dir(spark, 'merged')}/current_{name}")
-    bronze = read_bronze(spark, bronze_dir, dataset.name)
-    return merge_new_loads(table, bronze, dataset, partial(silver_changes, name), loads)
+    table = film_table(spark, f"{out_dir or scratch_dir(spark, 'merged')}/current_{name}")
+    return merge_new_loads(table, bronze_dir, SILVER_TABLES[name], partial(silver_changes, name), loads)
 
 
 def movies_upsert(spark: SparkSession, bronze_dir: str, out_dir: str | None = None, loads: int = 3) -> DataFrame:
@@ -123,8 +134,8 @@ def refresh_snapshot(spark: SparkSession, bronze_dir: str, snapshot_dir: str) ->
     """Merge what has newly landed into the snapshot, and return its two tables as stored."""
 
     def refresh(dataset: Dataset) -> DataFrame:
-        table, bronze = snapshot_table(spark, snapshot_dir, dataset), read_bronze(spark, bronze_dir, dataset.name)
-        return merge_new_loads(table, bronze, dataset, partial(_snapshot_changes, dataset), loads=1)
+        table = snapshot_table(spark, snapshot_dir, dataset)
+        return merge_new_loads(table, bronze_dir, dataset, partial(_snapshot_changes, dataset), loads=1)
 
     return side_by_side(spark, {dataset: partial(refresh, dataset) for dataset in DATASETS})
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverreel.operators.conform import union_all
-from silverreel.plans.silver.refresh import read_silver, refresh_silver
+from silverreel.plans.silver.publishing import name_table, read_silver
+from silverreel.plans.silver.refresh import refresh_silver
 from silverreel.schemas import SILVER_TABLES
 from silverreel.sources.tables import open_table
 from silverreel.workspace import small_frame
@@ -27,16 +28,13 @@ def query_silver(spark: SparkSession, silver_dir: str, query: str, table_format:
 
 
 def share_silver(spark: SparkSession, silver_dir: str, database: str, table_format: str = "parquet") -> DataFrame:
-    """Offer the published silver tables to other sessions, as views of a database in the metastore.
+    """Give the silver tables of a folder names in a further database, and return the views of that database.
 
-    A view keeps showing the version it was made from, so run this after every publish. Returns the
-    views of the database.
+    Publishing names the tables by itself. This is for a second catalog, and for tables that streams
+    append to, whose views show what they held when this last ran.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in SILVER_TABLES:
-        table = open_table(spark, f"{silver_dir}/{name}", table_format)
-        columns = ", ".join(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in table.read().dtypes)
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS SELECT {columns} FROM {table.relation()}")
+        name_table(open_table(spark, f"{silver_dir}/{name}", table_format), database)
     return spark.sql(f"SHOW VIEWS IN {database}").where("NOT isTemporary").drop("isTemporary")
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverreel.operators.conform import require_columns
+from silverreel.plans.silver.publishing import name_table
 from silverreel.plans.silver.refresh import summarize
 from silverreel.plans.silver.tables import silver_table
-from silverreel.schemas import DATASETS, SILVER_TABLES
+from silverreel.schemas import DATASETS, SILVER_TABLES, Dataset
 from silverreel.sources.bronze import read_bronze
-from silverreel.sources.tables import PART, Table
+from silverreel.sources.tables import PART, PlainTable, Table
 from silverreel.steps import side_by_side
 from silverreel.workspace import scratch_dir
 
@@ -40,20 +41,30 @@ def catch_up(table: Table, name: str, bronze: DataFrame, days: dict[str, str]) -
     return table.replace_parts(silver_table(name, changed, carry=[PART]), stale, {"days": days})
 
 
-def incremental_silver(spark: SparkSession, bronze_dir: str, out_dir: str | None = None) -> DataFrame:
+def incremental_silver(
+    spark: SparkSession, bronze_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Bring the eight silver tables up to date by rebuilding only the delivery days that changed in bronze.
 
     The tables and the summary come out as those of ``bronze_to_silver``, at the cost of a day's
     data instead of the whole history. Late files and withdrawn deliveries are picked up by
-    themselves, and after a stop the next run does what is left.
+    themselves, and after a stop the next run does what is left. The tables change day by day, so they
+    are no plain folders: analysts query them by name in ``database``, by default named after ``out_dir``.
     """
-    out_dir = out_dir or scratch_dir(spark, "silver")
+    folder = (out_dir or scratch_dir(spark, "silver")).rstrip("/")
     bronze = {dataset: read_bronze(spark, bronze_dir, dataset.name) for dataset in DATASETS}
     for dataset, rows in bronze.items():
         require_columns(rows, dataset.fields, f"bronze {dataset.name}")
     days = side_by_side(spark, {dataset: partial(day_fingerprints, rows) for dataset, rows in bronze.items()})
-    steps = {
-        name: partial(catch_up, Table(spark, f"{out_dir}/{name}"), name, bronze[dataset], days[dataset])
-        for name, dataset in SILVER_TABLES.items()
-    }
-    return summarize(side_by_side(spark, steps))
+
+    def publish(name: str, dataset: Dataset) -> DataFrame:
+        table = Table(spark, f"{folder}/{name}")
+        # Left in place, the files of an earlier full rebuild would look current to plain readers.
+        if (rebuilt := PlainTable(spark, table.path)).version():
+            rebuilt.retire()
+        stored = catch_up(table, name, bronze[dataset], days[dataset])
+        if out_dir:
+            name_table(table, database)
+        return stored
+
+    return summarize(side_by_side(spark, {name: partial(publish, name, of) for name, of in SILVER_TABLES.items()}))

@@ -1,4 +1,4 @@
-"""Looking at silver: a completeness check and a preview."""
+"""Looking at silver: checks of completeness and of joins, and a preview."""
 
 from __future__ import annotations
 
@@ -80,6 +80,48 @@ def silver_completeness(spark: SparkSession, bronze_dir: str, out_dir: str | Non
     return check_completeness(spark, bronze_dir, refresh_silver(spark, bronze_dir, out_dir))
 
 
+def check_joins(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per stored silver table, its repeated rows and what a join to ``movies`` would make of its rows.
+
+    Both sides are counted per film first, so a film with very many rows is one row of the join.
+    """
+
+    def per_film(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*rows.columns)
+            .count()
+            .groupBy(F.expr("try_cast(movie_id AS bigint) AS film"))
+            .agg(F.sum("count").alias("rows"), F.count("*").alias("distinct_rows"))
+        )
+
+    partners = tables["movies"].groupBy(F.expr("try_cast(movie_id AS bigint) AS film")).agg(F.count("*").alias("matches"))
+    counts = (
+        stack("table_name", {name: per_film(rows) for name, rows in tables.items()})
+        .join(partners, "film", "left")
+        .groupBy("table_name")
+        .agg(
+            F.expr("sum(rows) AS row_count"),
+            F.expr("sum(rows - distinct_rows) AS repeated_rows"),
+            F.expr("sum(rows) FILTER (WHERE film IS NULL) AS rows_without_id"),
+            F.expr("sum(rows) FILTER (WHERE film IS NOT NULL AND matches IS NULL) AS orphan_rows"),
+            F.expr("sum(rows) FILTER (WHERE matches = 1) AS single_rows"),
+            F.expr("sum(rows) FILTER (WHERE matches > 1) AS multiplied_rows"),
+            F.expr("sum(rows * matches) AS joined_rows"),
+        )
+    )
+    return with_zero_rows(counts, "table_name", tables)
+
+
+def silver_join_integrity(spark: SparkSession, bronze_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish silver and count, per table, the repeats and the rows that a join to movies loses or multiplies.
+
+    Silver keeps every delivered version of a film, so a plain join on ``movie_id`` inflates sums. A row
+    is without an id, an orphan, or matches a single movies row or several. ``joined_rows`` is the size
+    of the inner join. Findings never fail the run.
+    """
+    return check_joins(refresh_silver(spark, bronze_dir, out_dir))
+
+
 def preview(spark: SparkSession, tables: Mapping[str, DataFrame], rows: int = 5) -> DataFrame:
     """Some ``rows`` of each table as JSON objects, nulls included and no text shortened.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import uuid
 from collections.abc import Mapping
 from functools import partial
@@ -11,44 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverreel.operators.conform import stack, with_zero_rows
+from silverreel.plans.silver.publishing import publish_silver
 from silverreel.plans.silver.tables import build_silver
-from silverreel.schemas import CREDITS, DATASETS, LISTS, MOVIES, SILVER_TABLES
+from silverreel.schemas import DATASETS, LISTS
 from silverreel.sources.bronze import read_bronze
 from silverreel.sources.landing import ROWS_PER_FILE, land_deliveries
-from silverreel.sources.tables import open_table
 from silverreel.steps import side_by_side, with_retry
-from silverreel.workspace import scratch_dir
-
-log = logging.getLogger(__name__)
-
-
-def publish_silver(
-    spark: SparkSession,
-    tables: Mapping[str, DataFrame],
-    silver_dir: str,
-    table_format: str = "parquet",
-    run_id: str | None = None,
-    workers: int | None = None,
-) -> dict[str, DataFrame]:
-    """Overwrite each table in the folder of its name, whole or not at all, and return them as stored.
-
-    After a failure, calling again with the same ``run_id`` keeps the tables that run has published
-    and writes only the rest.
-    """
-
-    def publish(name: str) -> DataFrame:
-        table = open_table(spark, f"{silver_dir}/{name}", table_format)
-        if run_id is not None and table.notes().get("run_id") == run_id:
-            log.info("%s is already published by run %s", name, run_id)
-            return table.read()
-        return table.overwrite(tables[name], {"run_id": run_id})
-
-    return side_by_side(spark, {name: partial(publish, name) for name in tables}, workers)
-
-
-def read_silver(spark: SparkSession, silver_dir: str, table_format: str = "parquet") -> dict[str, DataFrame]:
-    """The latest published state of the eight tables, by name."""
-    return {name: open_table(spark, f"{silver_dir}/{name}", table_format).read() for name in SILVER_TABLES}
 
 
 def summarize(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -77,14 +44,16 @@ def bronze_to_silver(
     out_dir: str | None = None,
     table_format: str = "parquet",
     run_id: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Overwrite the eight silver tables from all of bronze, and summarize what was stored.
 
     A missing bronze column fails the run before anything is written, and each table is replaced whole
     or not at all. To finish a stopped run without redoing its published tables, repeat its ``run_id``.
+    Analysts can then read each folder, or query ``database``, which is named after ``out_dir`` by default.
     Returns per table its rows, its films, and the rows whose key was filled.
     """
-    return summarize(refresh_silver(spark, bronze_dir, out_dir, table_format, run_id))
+    return summarize(refresh_silver(spark, bronze_dir, out_dir, table_format, run_id, database))
 
 
 def refresh_silver(
@@ -93,10 +62,11 @@ def refresh_silver(
     silver_dir: str | None = None,
     table_format: str = "parquet",
     run_id: str | None = None,
+    database: str | None = None,
 ) -> dict[str, DataFrame]:
     """Overwrite the eight silver tables from all of bronze, and return them as stored."""
-    tables = build_silver(read_bronze(spark, bronze_dir, CREDITS.name), read_bronze(spark, bronze_dir, MOVIES.name))
-    return publish_silver(spark, tables, silver_dir or scratch_dir(spark, "silver"), table_format, run_id)
+    tables = build_silver(*(read_bronze(spark, bronze_dir, dataset.name, dataset.fields) for dataset in DATASETS))
+    return publish_silver(spark, tables, silver_dir, table_format, run_id, database=database)
 
 
 def daily_refresh(
@@ -108,6 +78,7 @@ def daily_refresh(
     rows_per_file: int = ROWS_PER_FILE,
     retries: int = 1,
     retry_delay_seconds: float = 5.0,
+    database: str | None = None,
 ) -> DataFrame:
     """The daily run: land both CSV deliveries side by side and, once both are in, rebuild silver.
 
@@ -118,5 +89,5 @@ def daily_refresh(
     land = partial(land_deliveries, spark, source_dir, bronze_dir, rows_per_file=rows_per_file)
     landings = {dataset: partial(retried, f"landing {dataset.name}", partial(land, dataset)) for dataset in DATASETS}
     side_by_side(spark, landings)
-    run_id = uuid.uuid4().hex
-    return retried("publishing silver", lambda: bronze_to_silver(spark, bronze_dir, silver_dir, table_format, run_id))
+    publish = partial(bronze_to_silver, spark, bronze_dir, silver_dir, table_format, uuid.uuid4().hex, database)
+    return retried("publishing silver", publish)

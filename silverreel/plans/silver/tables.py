@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from silverreel.operators.conform import conform, require_columns, union_all
 from silverreel.operators.flatten import flatten_json_list
+from silverreel.plans.silver.publishing import publish_silver
 from silverreel.schemas import CREDITS, LISTS, MOVIE_FACTS, MOVIES, SILVER_TABLES
-from silverreel.sources.bronze import read_bronze
-from silverreel.sources.tables import store
+from silverreel.sources.bronze import has_dataset, read_bronze
 
 
 def silver_table(name: str, bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -37,48 +37,67 @@ def build_silver(credits: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
     return {name: silver_table(name, sources[dataset]) for name, dataset in SILVER_TABLES.items()}
 
 
-def _publish(name: str, spark: SparkSession, bronze_dir: str, out_dir: str | None) -> DataFrame:
-    return store(silver_table(name, read_bronze(spark, bronze_dir, SILVER_TABLES[name].name)), name, out_dir)
+def _publish(name: str, spark: SparkSession, bronze_dir: str, out_dir: str | None, table_format: str) -> DataFrame:
+    dataset = SILVER_TABLES[name]
+    needed = [dataset.id_column, *([LISTS[name].column] if name in LISTS else MOVIE_FACTS)]
+    rows = silver_table(name, read_bronze(spark, bronze_dir, dataset.name, needed))
+    return publish_silver(spark, {name: rows}, out_dir, table_format)[name]
 
 
-def silver_cast(spark: SparkSession, bronze_dir: str, out_dir: str | None = None) -> DataFrame:
+def silver_cast(
+    spark: SparkSession, bronze_dir: str, out_dir: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Publish ``cast``: one row per role. A missing credit id becomes "0000000000"."""
-    return _publish("cast", spark, bronze_dir, out_dir)
+    return _publish("cast", spark, bronze_dir, out_dir, table_format)
 
 
-def silver_crew(spark: SparkSession, bronze_dir: str, out_dir: str | None = None) -> DataFrame:
+def silver_crew(
+    spark: SparkSession, bronze_dir: str, out_dir: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Publish ``crew``: one row per job held. A missing credit id becomes "0000000000"."""
-    return _publish("crew", spark, bronze_dir, out_dir)
+    return _publish("crew", spark, bronze_dir, out_dir, table_format)
 
 
-def silver_movies(spark: SparkSession, bronze_dir: str, out_dir: str | None = None) -> DataFrame:
+def silver_movies(
+    spark: SparkSession, bronze_dir: str, out_dir: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Publish ``movies``: the films' facts with proper types. Unreadable values become null."""
-    return _publish("movies", spark, bronze_dir, out_dir)
+    return _publish("movies", spark, bronze_dir, out_dir, table_format)
 
 
-def silver_genres(spark: SparkSession, bronze_dir: str, out_dir: str | None = None) -> DataFrame:
+def silver_genres(
+    spark: SparkSession, bronze_dir: str, out_dir: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Publish ``genres``: one row per film and genre. A missing id becomes -9999."""
-    return _publish("genres", spark, bronze_dir, out_dir)
+    return _publish("genres", spark, bronze_dir, out_dir, table_format)
 
 
-def silver_keywords(spark: SparkSession, bronze_dir: str, out_dir: str | None = None) -> DataFrame:
+def silver_keywords(
+    spark: SparkSession, bronze_dir: str, out_dir: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Publish ``keywords``: one row per film and keyword. A missing id becomes -9999."""
-    return _publish("keywords", spark, bronze_dir, out_dir)
+    return _publish("keywords", spark, bronze_dir, out_dir, table_format)
 
 
-def silver_production_companies(spark: SparkSession, bronze_dir: str, out_dir: str | None = None) -> DataFrame:
+def silver_production_companies(
+    spark: SparkSession, bronze_dir: str, out_dir: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Publish ``production_companies``: one row per film and company. A missing id becomes -9999."""
-    return _publish("production_companies", spark, bronze_dir, out_dir)
+    return _publish("production_companies", spark, bronze_dir, out_dir, table_format)
 
 
-def silver_production_countries(spark: SparkSession, bronze_dir: str, out_dir: str | None = None) -> DataFrame:
+def silver_production_countries(
+    spark: SparkSession, bronze_dir: str, out_dir: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Publish ``production_countries``: one row per film and country. A missing code becomes "XX"."""
-    return _publish("production_countries", spark, bronze_dir, out_dir)
+    return _publish("production_countries", spark, bronze_dir, out_dir, table_format)
 
 
-def silver_spoken_languages(spark: SparkSession, bronze_dir: str, out_dir: str | None = None) -> DataFrame:
+def silver_spoken_languages(
+    spark: SparkSession, bronze_dir: str, out_dir: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Publish ``spoken_languages``: one row per film and language. A missing code becomes "XX"."""
-    return _publish("spoken_languages", spark, bronze_dir, out_dir)
+    return _publish("spoken_languages", spark, bronze_dir, out_dir, table_format)
 
 
 def silver_movies_mixed_types(
@@ -86,11 +105,13 @@ def silver_movies_mixed_types(
     bronze_dir: str,
     out_dir: str | None = None,
     datasets: Sequence[str] = ("movies", "movies_typed"),
+    table_format: str = "parquet",
 ) -> DataFrame:
     """Publish one ``movies`` table from loaders that stored numbers as text and as numbers.
 
-    Each dataset is converted according to its own Parquet schema before the union; a union first
-    would force one side through the other's type.
+    The files may lie in one folder or in several ``datasets``, of which only the first must exist. Each
+    is converted according to its own Parquet schema, so no value is forced through another's type.
     """
-    parts = [silver_table("movies", read_bronze(spark, bronze_dir, name)) for name in datasets]
-    return store(union_all(parts), "movies", out_dir)
+    names = [name for name in datasets if name == datasets[0] or has_dataset(spark, bronze_dir, name)]
+    parts = [silver_table("movies", read_bronze(spark, bronze_dir, name, ["id", *MOVIE_FACTS])) for name in names]
+    return publish_silver(spark, {"movies": union_all(parts)}, out_dir, table_format)["movies"]

@@ -1,48 +1,179 @@
-"""Reading the bronze layer, as a table or as a stream of arriving files."""
+"""Reading the bronze layer: whole, just what is new, or as a stream of arriving files.
+
+A dataset's folder holds the loads that landing made, which all have one schema, and possibly files
+from other loaders, which may differ from file to file in column names and types.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverreel.schemas import ARRIVAL_COLUMNS, HEADER_NAMES, Dataset, ddl
-from silverreel.sources.storage import Storage
+from silverreel.operators.conform import conform, require_columns
+from silverreel.schemas import ARRIVAL_COLUMNS, DATASETS, HEADER_NAMES, MOVIE_FACTS, Dataset, ddl
+from silverreel.sources.storage import Storage, escape_glob
 from silverreel.sources.tables import Table
 
+# export_seq sorts by delivery day first, so a delivery that lands late does not pass for the newest.
+SEQUENCE_PER_DAY = 10**14
+
+# Put in a load's folder once all its files are there.
+LANDED_MARK = "_LANDED"
+
+_LOAD_NAME = re.compile(r"load-\d{6}-[0-9a-f]{8}")
+_WRITTEN_AT = "convert_timezone('UTC', _metadata.file_modification_time)"
+_FILE_SEQUENCE = (
+    f"unix_date(date({_WRITTEN_AT})) * {SEQUENCE_PER_DAY}"
+    " + pmod(unix_micros(_metadata.file_modification_time), 86400000000) * 1000"
+)
+
 # Without an export order, a row is newer if its file is, and within a file if it comes later.
 _ARRIVAL_OF_FILE = {
-    "export_seq": "struct(_metadata.file_modification_time, _metadata.file_path, _metadata.row_index)",
-    "delivery_date": "date(convert_timezone('UTC', _metadata.file_modification_time))",
-    "landed_at": "convert_timezone('UTC', _metadata.file_modification_time)",
+    "export_seq": f"struct({_FILE_SEQUENCE} AS seq, _metadata.file_path AS file, _metadata.row_index AS row)",
+    "delivery_date": f"date({_WRITTEN_AT})",
+    "landed_at": _WRITTEN_AT,
     "batch_file": "_metadata.file_path",
 }
 
 
-def bronze_path(spark: SparkSession, bronze_dir: str, name: str) -> str:
-    """Where a dataset lies: in the folder ``<name>``, or in an export called ``bronze_<name>.parquet``."""
-    export = f"{bronze_dir}/bronze_{name}.parquet"
-    folder = f"{bronze_dir}/{name}"
-    storage = Storage(spark, bronze_dir)
-    if not storage.exists(export):
-        return folder
-    if storage.exists(folder):
-        raise ValueError(f"both {folder} and {export} exist; move the export into the folder")
-    return export
+@dataclass(frozen=True)
+class Holdings:
+    """What there is of the dataset ``name``, as path patterns: the folders of landed ``loads``, and all ``others``.
+
+    If ``uniform``, the others come from one writer and have one schema.
+    """
+
+    name: str
+    loads: Sequence[str] = ()
+    others: Sequence[str] = ()
+    uniform: bool = False
+
+
+def _locations(bronze_dir: str, name: str) -> tuple[str, str]:
+    return f"{bronze_dir}/bronze_{name}.parquet", f"{bronze_dir}/{name}"
+
+
+def has_dataset(spark: SparkSession, bronze_dir: str, name: str) -> bool:
+    return any(map(Storage(spark, bronze_dir).exists, _locations(bronze_dir, name)))
 
 
-def read_bronze(spark: SparkSession, bronze_dir: str, name: str) -> DataFrame:
-    """Every row of every Parquet file of a dataset, in the types its loader chose.
+def holdings(spark: SparkSession, bronze_dir: str, name: str) -> Holdings:
+    """Find a dataset: in the folder ``<name>``, or in an export called ``bronze_<name>.parquet``.
 
-    Arrival columns that the loader did not write are taken from the files. Of a compacted dataset,
-    which is a versioned table, only the latest version is read.
+    Of a compacted dataset, which is a versioned table, only the latest version counts.
     """
-    path = bronze_path(spark, bronze_dir, name)
-    compacted = Table(spark, path)
-    rows = compacted.read() if compacted.exists() else spark.read.parquet(path, recursiveFileLookup=True)
+    (export, folder), storage = _locations(bronze_dir, name), Storage(spark, bronze_dir)
+    if storage.exists(export):
+        if storage.exists(folder):
+            raise ValueError(f"both {folder} and {export} exist; move the export into the folder")
+        return Holdings(name, others=[export], uniform=True)
+    if (compacted := Table(spark, folder)).exists():
+        return Holdings(name, others=compacted.folders(), uniform=True)
+    if not storage.any_match(f"{folder}/load-*"):
+        return Holdings(name, others=[folder])
+    loads, others = [], []
+    for entry in storage.names(folder):
+        if not entry.startswith(("_", ".")):
+            (loads if _LOAD_NAME.fullmatch(entry) else others).append(f"{folder}/{escape_glob(entry)}")
+    return Holdings(name, loads, others)
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path``, ``length``, ``modificationTime`` and ``content`` of the files below some paths."""
+    return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+
+
+def _read_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """One frame for each schema among the files. Executors fetch the files and look at their footers."""
+
+    @F.arrow_udf("string")
+    def schema_of(footers: pa.Array) -> pa.Array:
+        schemas = (pq.read_schema(pa.BufferReader(footer.as_buffer())) for footer in footers)
+        return pa.array([str(sorted(map(str, schema))) for schema in schemas], pa.string())
+
+    # A Parquet file ends with its footer, the footer's length in four little-endian bytes, and four more.
+    length_bytes = ", ".join(f"substr(content, -{back}, 1)" for back in range(5, 9))
+    footer = F.expr(f"substr(content, -8 - int(conv(hex(concat({length_bytes})), 16, 10)))")
+    groups: dict[str, list[str]] = {}
+    for path, schema in list_files(spark, paths).select("path", F.md5(schema_of(footer))).collect():
+        groups.setdefault(schema, []).append(escape_glob(path))
+    return [spark.read.parquet(*files) for _, files in sorted(groups.items())]
+
+
+def _read_others(spark: SparkSession, paths: Sequence[str], file_by_file: bool) -> list[DataFrame]:
+    """Files of unknown origin. Merging their schemas reads only footers, and mostly shows that one frame will do."""
+    try:
+        rows = spark.read.parquet(*paths, recursiveFileLookup=True, mergeSchema=True)
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        return _read_by_schema(spark, paths)
+    both_spellings = any({*names} <= {*rows.columns} for names in HEADER_NAMES.items())
+    stamps = " OR ".join(f"{name} IS NULL" for name in ARRIVAL_COLUMNS if name in rows.columns)
+    if file_by_file or both_spellings or stamps and not rows.where(stamps).isEmpty():
+        return _read_by_schema(spark, paths)
+    return [rows]
+
+
+def _in_bronze_terms(rows: DataFrame) -> DataFrame:
     present = set(rows.columns)
     if missing := {column: F.expr(value) for column, value in _ARRIVAL_OF_FILE.items() if column not in present}:
         rows = rows.withColumns(missing)
-    return rows.withColumnsRenamed(HEADER_NAMES) if HEADER_NAMES.keys() & present else rows
+    renames = {alias: name for alias, name in HEADER_NAMES.items() if alias in present and name not in present}
+    return rows.withColumnsRenamed(renames) if renames else rows
+
+
+def _combine(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows of frames that may disagree on types. A disputed column gets the type that landing gives it.
+
+    A number is first converted by value as silver would, so its text reads back as just that value.
+    """
+    kinds = {pair for frame in frames for pair in frame.dtypes}
+    disputed = {name for name, kind in kinds if any(name == other and kind != its for other, its in kinds)}
+    landed_types = {name: kind for dataset in DATASETS for name, kind in dataset.bronze_columns.items()}
+    combined = None
+    for frame in frames:
+        if "export_seq" in disputed and not dict(frame.dtypes)["export_seq"].startswith("struct"):
+            frame = frame.withColumn("export_seq", F.expr("struct(bigint(export_seq) AS seq, '' AS file, 0L AS row)"))
+        own = {name: kind for name, kind in frame.dtypes if name in disputed - {"export_seq"}}
+        frame = conform(frame, {name: MOVIE_FACTS[name] for name in own.keys() & MOVIE_FACTS if own[name] != "string"})
+        frame = conform(frame, {name: landed_types.get(name, "string") for name in own})
+        combined = frame if combined is None else combined.unionByName(frame, allowMissingColumns=True)
+    return combined
+
+
+def read_holdings(spark: SparkSession, held: Holdings, needed: Sequence[str] = ()) -> DataFrame:
+    """Every row of every file. Fails if any one file lacks a ``needed`` column."""
+    frames = []
+    if held.loads or not held.others:
+        columns = next(dataset.bronze_columns for dataset in DATASETS if dataset.name == held.name)
+        del columns["batch_file"]
+        frames.append(spark.read.schema(ddl(columns)).parquet(*held.loads))
+    if held.others and held.uniform:
+        frames.append(spark.read.parquet(*held.others, recursiveFileLookup=True))
+    elif held.others:
+        frames += _read_others(spark, held.others, file_by_file=bool(needed))
+    frames = [_in_bronze_terms(frame) for frame in frames]
+    for frame in frames:
+        require_columns(frame, needed, f"bronze {held.name}")
+    return _combine(frames) if len(frames) > 1 else frames[0]
+
+
+def read_bronze(spark: SparkSession, bronze_dir: str, name: str, needed: Sequence[str] = ()) -> DataFrame:
+    """Every row of every Parquet file of a dataset, in the types its loaders chose as far as they agree.
+
+    Arrival columns that a loader did not write are taken from the files. Any other column that some
+    files lack is null for their rows, unless it is ``needed``: that fails before a row is read.
+    """
+    return read_holdings(spark, holdings(spark, bronze_dir, name), needed)
 
 
 def stream_bronze(

@@ -4,6 +4,10 @@ Quoted fields hold line breaks. Spark's ``multiLine`` reader handles those only
 file to one task, and it accepts a file that was cut off inside its last field as if it were
 complete. So files are read here as splittable text, the few records that span lines are put back
 together, and each record is judged on its own text before ``from_csv`` parses it.
+
+A quote may never close: the file ends first, or a line comes that can only start a record. The text
+cannot tell whether the lines in between continue the broken record or are records of their own. They
+are all *in doubt*, and are rejected line by line together with it, so that no fragment passes for a film.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverreel.schemas import ddl
-from silverreel.workspace import materialize
+from silverreel.workspace import materialize, materialize_measured
 
 # Quotes inside a field are doubled; a backslash is an ordinary character.
 _CSV_OPTIONS = {"quote": '"', "escape": '"'}
@@ -24,6 +28,8 @@ _FIELD = r'(?:[^",]++|"[^"]*+")*+'
 # cannot be a continuation, so it starts a record whatever came before it.
 _CERTAIN_START = r'\A(?:[^"]++|"")*+"(?!,|\r?\z)'
 
+_MAX_BROADCAST_SPLITS = 200_000
+
 
 def punctuation(text: str) -> Column:
     """The commas between the fields of the column ``text``, and the quote that stays open if there is one."""
@@ -34,19 +40,33 @@ def punctuation(text: str) -> Column:
 def _split_offsets(lines: DataFrame, delivery: Column) -> DataFrame:
     """Per input split, what turns the ``ordinal`` of its lines into line numbers, and where its chunk begins.
 
-    There is one row per split, so these windows are no larger than the job's own list of tasks.
+    Whether a quote is open is carried from split to split. If one is, the lines before the ``border``
+    go to the ``open_chunk`` where that record began, provided that the quote ever closes. There is one
+    row per split, so these windows are no larger than the job's own list of tasks.
     """
     earlier = (Window.unboundedPreceding, -1)
-    earlier_in_file = Window.partitionBy("file_name").orderBy("split").rowsBetween(*earlier)
+    in_file = Window.partitionBy("file_name").orderBy("split")
+    earlier_in_file = in_file.rowsBetween(*earlier)
+    from_here_on = Window.partitionBy("file_name").orderBy(F.desc("split"))
     earlier_in_delivery = Window.partitionBy(delivery).orderBy("file_name", "split").rowsBetween(*earlier)
+    # A certain start wipes out the state, so only the quotes from a split's last one on carry over.
     splits = lines.groupBy("file_name", "split").agg(
         F.min("ordinal").alias("first"),
-        F.expr("min(ordinal) FILTER (WHERE certain_start) AS first_certain"),
-        F.expr("max_by(toggles, ordinal) FILTER (WHERE toggles OR certain_start) AS may_end_open"),
         F.count("*").alias("lines"),
+        F.expr("any(certain_start) AS resets"),
+        F.expr("min(struct(ordinal, certain_start)) FILTER (WHERE toggles OR certain_start) AS turn"),
+        F.expr("collect_list(IF(toggles, ordinal, NULL)) AS toggling"),
+        F.expr("max(IF(certain_start, ordinal, 0)) AS last_reset"),
+    )
+    toggled = F.sum(F.expr("size(filter(toggling, ordinal -> ordinal >= last_reset))")).over(earlier_in_file)
+    toggled_at_reset = F.coalesce(F.expr("max(IF(resets, toggled, NULL))").over(earlier_in_file), F.lit(0))
+    closes = F.last(~F.col("turn.certain_start"), ignorenulls=True).over(from_here_on)
+    splits = (
+        splits.withColumn("toggled", F.coalesce(toggled, F.lit(0)))
+        .withColumn("begins_open", (F.col("toggled") - toggled_at_reset) % 2 == 1)
+        .withColumn("continues", F.col("begins_open") & F.coalesce(closes, F.lit(False)))
+        .withColumn("border", F.expr("IF(continues, turn.ordinal + 1, first)"))
     )
-    may_begin_open = F.last("may_end_open", ignorenulls=True).over(earlier_in_file)
-    splits = splits.withColumn("border", F.when(may_begin_open, F.col("first_certain")).otherwise(F.col("first")))
 
     def offset(before: Window) -> Column:
         return F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first") + 1
@@ -55,10 +75,10 @@ def _split_offsets(lines: DataFrame, delivery: Column) -> DataFrame:
         "file_name",
         "split",
         "border",
+        F.expr("IF(begins_open AND NOT continues, coalesce(turn.ordinal, first + lines), first) AS doubt_until"),
         offset(earlier_in_file).alias("in_file"),
         offset(earlier_in_delivery).alias("in_delivery"),
         F.max(F.when(F.isnotnull("border"), F.col("split"))).over(earlier_in_file).alias("open_chunk"),
-        F.sum("lines").over(Window.partitionBy("file_name")).alias("file_lines"),
     )
 
 
@@ -66,8 +86,10 @@ def read_lines(spark: SparkSession, files: Sequence[str], delivery: Column, with
     """All lines of some files, numbered, stored under the temporary folder ``within``.
 
     ``delivery`` tells from the ``file_name`` which files belong together. A line ``toggles`` if it
-    has an odd number of quotes. Its ``chunk`` is its input split, except that a border where a quote
-    may be open moves forward to the next certain start, so that no record crosses it.
+    has an odd number of quotes. Its ``chunk`` is the input split in which its record begins. It is
+    ``in_doubt`` if a quote from an earlier split is open and never closes.
+
+    The lines are stored because Spark may split the same files differently from one job to the next.
     """
     text = spark.read.text(list(files), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -78,13 +100,16 @@ def read_lines(spark: SparkSession, files: Sequence[str], delivery: Column, with
         punctuation("value").alias("punctuation"),
     )
     lines = materialize(text.withColumn("toggles", F.col("punctuation").contains('"')), within)
-    return lines.join(materialize(_split_offsets(lines, delivery), within), ["file_name", "split"]).selectExpr(
+    offsets, measured = materialize_measured(_split_offsets(lines, delivery), within)
+    if measured["rows"] <= _MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    return lines.join(offsets, ["file_name", "split"]).selectExpr(
         "file_name",
         "ordinal + in_file AS line_no",
         "ordinal + in_delivery AS position",
         "IF(ordinal >= border, split, open_chunk) AS chunk",
         "split = 0 AND ordinal + in_file = 1 AS is_header",
-        "ordinal + in_file = file_lines AS ends_file",
+        "ordinal < doubt_until AS in_doubt",
         "line",
         "certain_start",
         "toggles",
@@ -102,25 +127,19 @@ def _join_fragments(fragments: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("file_name", "chunk").orderBy("line_no")
     follows_gap = F.coalesce(F.col("line_no") - F.lag("line_no").over(in_order) > 1, F.lit(True))
     toggles = F.col("toggles").cast("int")
-    records = (
+    return (
         fragments.withColumns(
             {"fresh": F.col("certain_start") | follows_gap, "toggled": F.sum(toggles).over(in_order) - toggles}
         )
         .withColumn("toggled_at_fresh", F.expr("max(IF(fresh, toggled, NULL))").over(in_order))
         .withColumn("record", F.expr("max(IF((toggled - toggled_at_fresh) % 2 = 0, line_no, NULL))").over(in_order))
-        .groupBy("file_name", "chunk", "record")
+        .withColumn("in_doubt", F.sum(toggles).over(Window.partitionBy("file_name", "chunk", "record")) % 2 == 1)
+        .groupBy("file_name", "chunk", F.expr("IF(in_doubt, line_no, record) AS record"), "in_doubt")
         .agg(
             F.min("position").alias("position"),
-            F.expr("sort_array(collect_list(struct(line_no, line))).line AS lines"),
-            F.expr("count_if(toggles) % 2 = 0 OR any(ends_file) AS belong_together"),
-        )
-    )
-    # A quote that is still open when the next record starts must not swallow the lines between.
-    return (
-        records.selectExpr(
-            "*", r"posexplode(IF(belong_together, array(array_join(lines, '\n')), lines)) AS (offset, line)"
+            F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS line"),
         )
-        .selectExpr("file_name", "record + offset AS line_no", "position + offset AS position", "line")
+        .select("file_name", F.col("record").alias("line_no"), "position", "in_doubt", "line")
         .withColumn("punctuation", punctuation("line"))
     )
 
@@ -129,13 +148,13 @@ def read_records(lines: DataFrame) -> DataFrame:
     """The records that the lines make up, without each file's header.
 
     Columns: ``file_name``; ``line_no``, where the record starts in its file; ``position``, the same
-    counted through the files of its delivery in name order; ``csv_text`` and its ``punctuation``.
-    Only lines that may belong to a longer record are shuffled.
+    counted through the files of its delivery in name order; ``csv_text`` and its ``punctuation``; and
+    whether it is a single line ``in_doubt``. Only lines that may belong to a longer record are shuffled.
     """
-    complete = F.col("certain_start") & ~F.col("toggles")
-    joined = _join_fragments(lines.where(~complete))
+    settled = F.col("in_doubt") | F.col("certain_start") & ~F.col("toggles")
+    joined = _join_fragments(lines.where(~settled))
     return (
-        joined.unionByName(lines.where(complete).select(*joined.columns))
+        joined.unionByName(lines.where(settled).select(*joined.columns))
         .where("line_no > 1")
         .withColumn("csv_text", F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"))
         .drop("line")

@@ -9,30 +9,33 @@
 
 A load is written to a staging folder, entered in the ledger and only then moved into place. A run
 that stops before the entry has landed nothing; one that stops after it is finished by the next.
+
+Every entry also sums up each day's folder as it was landed. A run therefore reads the last entry, and
+goes through the files and the earlier entries of just those days that have changed since.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from silverreel.operators.conform import union_all
 from silverreel.schemas import HEADER_NAMES, Dataset
+from silverreel.sources.bronze import LANDED_MARK, SEQUENCE_PER_DAY
 from silverreel.sources.csv_records import parse_record, read_headers, read_lines, read_records, reject_reason
-from silverreel.sources.storage import Storage
-from silverreel.steps import side_by_side
+from silverreel.sources.storage import Storage, escape_glob
 from silverreel.workspace import materialize_measured, temporary_dir
 
 ROWS_PER_FILE = 500
 
 _DAY = r"\d{4}-\d{2}-\d{2}"
-
-# export_seq sorts by delivery day first, so a delivery that lands late does not pass for the newest.
-_SEQUENCE_PER_DAY = 10**14
+_REJECTION = "struct<file_name: string, line_no: bigint, reason: string, csv_text: string>"
 
 
 class HeaderError(ValueError):
@@ -48,45 +51,56 @@ def land_deliveries(
     converted; all other text is stored as delivered.
     """
     storage = Storage(spark, bronze_dir)
-    ledger, staging = f"{bronze_dir}/_loads/{dataset.name}", f"{bronze_dir}/_staging/{dataset.name}"
-    loads = [storage.read_json(f"{ledger}/{name}") for name in storage.names(ledger)]
-    landed = {file for load in loads for file in load["files"]}
-    deliveries = f"{source_dir}/{dataset.name}"
-    pending = [file for file in _delivered_files(spark, deliveries) if file not in landed]
+    deliveries, staging = f"{source_dir}/{dataset.name}", f"{bronze_dir}/_staging/{dataset.name}"
 
+    def entry_file(number: int) -> str:
+        return f"{bronze_dir}/_loads/{dataset.name}/{number:06d}.json"
+
+    loads = storage.last_numbered(entry_file)
+    last = storage.read_json(entry_file(loads)) if loads else {"positions": 0, "days": {}}
+    pending, days = _pending_files(
+        spark, deliveries, last["days"], lambda number: storage.read_json(entry_file(number))["files"], loads + 1
+    )
     if loads:
-        _move_into_place(storage, staging, bronze_dir, dataset, loads[-1]["name"])
+        _move_into_place(storage, staging, bronze_dir, dataset, last["name"])
     # The first load is written even if it is empty, so that there is a dataset to read.
     if pending or not loads:
-        name = f"load-{len(loads) + 1:06d}-{uuid.uuid4().hex[:8]}"
-        positions_used = sum(load["positions"] for load in loads)
+        name = f"load-{loads + 1:06d}-{uuid.uuid4().hex[:8]}"
         with temporary_dir(spark, "landing") as folder:
-            paths = [_escape_glob(f"{deliveries}/{file}") for file in pending]
+            paths = [escape_glob(f"{deliveries}/{file}") for file in pending]
             judged = _judge(read_lines(spark, paths, _delivery_date(dataset), folder), dataset, folder)
-            positions = _stage(judged, dataset, f"{staging}/{name}", positions_used, rows_per_file)
-        entry = {"name": name, "files": pending, "positions": positions}
-        storage.publish_json(entry, f"{staging}/{name}/entry", f"{ledger}/{len(loads) + 1:06d}.json")
+            positions = _stage(judged, dataset, f"{staging}/{name}", last["positions"], rows_per_file)
+        entry = {"name": name, "files": pending, "positions": last["positions"] + positions, "days": days}
+        storage.publish_json(entry, f"{staging}/{name}/entry", entry_file(loads + 1))
         _move_into_place(storage, staging, bronze_dir, dataset, name)
     return len(pending)
 
 
 def read_rejects(spark: SparkSession, bronze_dir: str, dataset: Dataset) -> DataFrame:
-    """The records that landing kept aside, with their file, line and reason."""
-    return spark.read.parquet(f"{bronze_dir}/rejects/{dataset.name}", recursiveFileLookup=True)
+    """The records that landing kept aside, with their file, line, reason and text, and their ``delivery_date``."""
+    reader = spark.read.schema(f"rejection {_REJECTION}, delivery_date date")
+    rejects = reader.parquet(f"{bronze_dir}/rejects/{dataset.name}", recursiveFileLookup=True)
+    return rejects.select("rejection.*", "delivery_date")
 
 
-def _delivered_files(spark: SparkSession, deliveries: str) -> list[str]:
+def _pending_files(
+    spark: SparkSession, deliveries: str, days: dict[str, Any], files_of: Callable[[int], list[str]], load: int
+) -> tuple[list[str], dict[str, Any]]:
+    """The files that have not landed, and ``days`` as they will be once those have as load number ``load``."""
     storage = Storage(spark, deliveries)
     if not storage.exists(deliveries):
         raise FileNotFoundError(f"no deliveries at {deliveries}")
-    files = storage.data_files(deliveries)
-    if strays := [file for file in files if not re.match(f"{_DAY}/", file)]:
-        raise ValueError(f"{deliveries} must hold one folder per day, named yyyy-MM-dd; found {strays[0]}")
-    return files
-
-
-def _escape_glob(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    pending, days = [], dict(days)
+    for day in (name for name in storage.names(deliveries) if not name.startswith(("_", "."))):
+        if not re.fullmatch(_DAY, day):
+            raise ValueError(f"{deliveries} must hold one folder per day, named yyyy-MM-dd; found {day}")
+        known, summary = days.get(day, {"summary": None, "loads": []}), storage.summary(f"{deliveries}/{day}")
+        if summary != known["summary"]:
+            landed = {file for number in known["loads"] for file in files_of(number)}
+            new = [path for file in storage.data_files(f"{deliveries}/{day}") if (path := f"{day}/{file}") not in landed]
+            days[day] = {"summary": summary, "loads": [*known["loads"], load] if new else known["loads"]}
+            pending += new
+    return pending, days
 
 
 def _delivery_date(dataset: Dataset) -> Column:
@@ -118,40 +132,39 @@ def _judge(lines: DataFrame, dataset: Dataset, within: str) -> DataFrame:
     def with_order(fields: list[str]) -> DataFrame:
         files = headers.where(F.col("fields") == F.lit(fields))
         own = records.join(files, "file_name", "semi") if len(orders) > 1 else records
-        return own.withColumns({"reason": reject_reason(fields, dataset.id_column), "record": parse_record(fields)})
+        reason = F.when(F.col("in_doubt"), "open_quote").otherwise(reject_reason(fields, dataset.id_column))
+        return own.withColumns({"reason": reason, "record": parse_record(fields)})
 
     return union_all(map(with_order, orders))
 
 
 def _stage(judged: DataFrame, dataset: Dataset, folder: str, positions_used: int, rows_per_file: int) -> int:
-    """Write one load's accepted and rejected records, and return how many positions it takes up."""
-    progress = Observation()
+    """Write one load's accepted and rejected records in one pass, and return how many positions it takes up."""
+    progress, accepted = Observation(), F.isnull("reason")
     day_number = F.unix_date("delivery_date").cast("bigint")
-    accepted = (
-        judged.where("reason IS NULL")
-        .observe(progress, F.max("position").alias("positions"))
+    records = (
+        judged.observe(progress, F.max("position").alias("positions"))
+        .withColumn("record", F.when(accepted, F.col("record")))
         .select(
             F.col(f"record.{dataset.id_column}").cast("bigint").alias(dataset.id_column),
             *(f"record.{name}" for name in dataset.fields[1:]),
-            (day_number * _SEQUENCE_PER_DAY + positions_used + F.col("position")).alias("export_seq"),
+            (day_number * SEQUENCE_PER_DAY + positions_used + F.col("position")).alias("export_seq"),
             "delivery_date",
             F.expr(f"TIMESTAMP_NTZ '{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S.%f}' AS landed_at"),
+            F.when(~accepted, F.struct("file_name", "line_no", "reason", "csv_text")).alias("rejection"),
+            F.when(accepted, "accepted").otherwise("rejected").alias("outcome"),
         )
     )
-    rejected = judged.where("reason IS NOT NULL").select("file_name", "line_no", "delivery_date", "reason", "csv_text")
-    side_by_side(
-        judged.sparkSession,
-        {
-            "accepted": lambda: accepted.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/accepted"),
-            "rejected": lambda: rejected.write.parquet(f"{folder}/rejected"),
-        },
-    )
+    records.write.option("maxRecordsPerFile", rows_per_file).partitionBy("outcome").parquet(folder)
     return progress.get["positions"] or 0
 
 
 def _move_into_place(storage: Storage, staging: str, bronze_dir: str, dataset: Dataset, load: str) -> None:
-    for kind, home in (("accepted", bronze_dir), ("rejected", f"{bronze_dir}/rejects")):
-        source, target = f"{staging}/{load}/{kind}", f"{home}/{dataset.name}/{load}"
+    mark = f"{bronze_dir}/{dataset.name}/{load}/{LANDED_MARK}"
+    if storage.exists(mark):
+        return
+    for outcome, home in (("accepted", bronze_dir), ("rejected", f"{bronze_dir}/rejects")):
+        source, target = f"{staging}/{load}/outcome={outcome}", f"{home}/{dataset.name}/{load}"
         if storage.exists(target):
             # An object store moves a folder file by file, so a move can have stopped halfway.
             for name in storage.names(source):
@@ -159,3 +172,6 @@ def _move_into_place(storage: Storage, staging: str, bronze_dir: str, dataset: D
                     storage.move(f"{source}/{name}", f"{target}/{name}")
         elif storage.exists(source):
             storage.move(source, target)
+        else:
+            storage.make_folder(target)
+    storage.touch(mark)

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Storage:
     """The Hadoop file system that holds ``location``. For folders and small records, never for data."""
 
@@ -18,6 +25,20 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def any_match(self, pattern: str) -> bool:
+        return bool(self._fs.globStatus(self._path(pattern)))
+
+    def last_numbered(self, path_of: Callable[[int], str]) -> int:
+        """The last of some files numbered from 1 without gaps, or 0. Doubling and halving needs no listing."""
+        step = 1
+        while self.exists(path_of(step)):
+            step *= 2
+        last = step = step // 2
+        while step := step // 2:
+            if self.exists(path_of(last + step)):
+                last += step
+        return last
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
@@ -43,6 +64,14 @@ class Storage:
         """The bytes of all files below a folder."""
         return self._fs.getContentSummary(self._path(folder)).getLength()
 
+    def summary(self, folder: str) -> list[int]:
+        """Figures that change when files are added below a folder: their number and their bytes."""
+        content = self._fs.getContentSummary(self._path(folder))
+        return [content.getFileCount(), content.getLength()]
+
+    def touch(self, path: str) -> None:
+        self._fs.createNewFile(self._path(path))
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

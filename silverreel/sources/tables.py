@@ -1,18 +1,21 @@
 """Stored tables that change whole or not at all.
 
 Spark's overwrite of a plain folder deletes first and writes afterwards, so a run that stops in
-between leaves readers with nothing. Here each write goes to a new sub-folder and becomes visible
-through one small numbered file, which lists the folders that make up that version::
+between leaves readers with nothing. Here each write goes to a new folder that plain readers skip.
+
+A :class:`PlainTable` then swaps that folder into place, so any tool can read it. A :class:`Table`
+changes part by part. It becomes visible through one small numbered file, which lists the folders
+that make up that version::
 
     movies/_versions/0000000002.json
-    movies/data-5f0c.../part-*.parquet
+    movies/_parts/data-5f0c.../part-*.parquet
 
-Folders that no version lists, such as those of a stopped run, are never read. Nothing is deleted,
-so earlier versions stay readable. A table has one writer at a time.
+Folders of a stopped run are never read, and nothing is deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
@@ -50,6 +53,10 @@ class Version:
         return StructType.fromJson(self.schema)
 
 
+def _no_rows(version: Version) -> str:
+    return f"(SELECT {', '.join(f'NULL AS `{name}`' for name in version.struct.names)} WHERE false)"
+
+
 class Table:
     """A versioned table of plain files at ``path``.
 
@@ -57,10 +64,13 @@ class Table:
     the rows, which lets a restarted job tell exactly what is done.
     """
 
+    max_appended_parts = 32
+
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.format = file_format
+        self._parts = f"{self.path}/_parts"
         self._storage = Storage(spark, path)
 
     def exists(self) -> bool:
@@ -70,7 +80,7 @@ class Table:
     def version(self, number: int | None = None) -> Version | None:
         """The version with this number, counted from 1, or the latest. None if there is no such version."""
         if number is None:
-            number = self._latest_number()
+            number = self._storage.last_numbered(self._version_file)
         if not self._storage.exists(self._version_file(number)):
             return None
         return Version(**self._storage.read_json(self._version_file(number)))
@@ -84,17 +94,16 @@ class Table:
         """The rows of the latest or the given version, optionally of some parts only."""
         return self._load(self._published(version), parts)
 
-    def part_size(self, part: str) -> int:
-        """The bytes that a part of the latest version takes up; 0 if there is no such part."""
-        latest = self.version()
-        return self._storage.size(f"{self.path}/{latest.folders[part]}") if latest and part in latest.folders else 0
+    def folders(self) -> list[str]:
+        """The data folders of the latest version."""
+        return [f"{self._parts}/{folder}" for folder in self._published().folders.values()]
 
     def relation(self) -> str:
         """The files of the latest version, as a SQL query names them after FROM."""
         latest = self._published()
         if not latest.folders:
-            return f"(SELECT {', '.join(f'NULL AS `{name}`' for name in latest.struct.names)} WHERE false)"
-        return f"{latest.format}.`{self.path}/{{{','.join(latest.folders.values())}}}`"
+            return _no_rows(latest)
+        return f"{latest.format}.`{self._parts}/{{{','.join(latest.folders.values())}}}`"
 
     def overwrite(self, df: DataFrame, notes: Notes | None = None, audit: Audit | None = None) -> DataFrame:
         """Replace all rows and return them as stored.
@@ -104,8 +113,22 @@ class Table:
         return self._publish(self.version(), df, self._write(df), notes, audit)
 
     def append(self, df: DataFrame, notes: Notes | None = None) -> DataFrame:
-        """Add rows without touching the stored ones."""
-        return self.replace_parts(df, (), notes)
+        """Add rows as a new part, and return all rows.
+
+        Beyond ``max_appended_parts`` the smallest parts are folded into one. A large part takes part only
+        once the smaller ones together reach half its size, so a row is rewritten a few times in its life.
+        """
+        stored = self.replace_parts(df, (), notes)
+        folders = self.version().folders
+        if len(folders) <= self.max_appended_parts:
+            return stored
+        folded, total = [], 0
+        for size, name in sorted((self._storage.size(f"{self._parts}/{path}"), name) for name, path in folders.items()):
+            if len(folded) >= max(2, len(folders) // 2) and size > 2 * total:
+                break
+            folded.append(name)
+            total += size
+        return self.replace_parts(self._folded(self._load(self.version(), folded)), folded, notes)
 
     def replace_parts(self, df: DataFrame, replaced: Collection[str], notes: Notes | None = None) -> DataFrame:
         """Swap the ``replaced`` parts for the rows of ``df``. All other parts keep their files."""
@@ -125,11 +148,14 @@ class Table:
         """
         if keep_versions < 1:
             raise ValueError("the latest version must be kept")
-        latest = self._latest_number()
+        latest = self._storage.last_numbered(self._version_file)
         kept = (self.version(number) for number in range(max(latest - keep_versions, 0) + 1, latest + 1))
         in_use = {folder.partition("/")[0] for version in kept for folder in version.folders.values()}
-        names = self._storage.names(self.path)
-        return [f"{self.path}/{name}" for name in names if name.startswith("data-") and name not in in_use]
+        return [f"{self._parts}/{name}" for name in self._storage.names(self._parts) if name not in in_use]
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several parts are stored as when those become one."""
+        return rows
 
     def _published(self, number: int | None = None) -> Version:
         if found := self.version(number):
@@ -139,20 +165,9 @@ class Table:
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 
-    def _latest_number(self) -> int:
-        """Versions are numbered without gaps, so doubling and halving finds the last without a listing."""
-        step = 1
-        while self._storage.exists(self._version_file(step)):
-            step *= 2
-        latest = step = step // 2
-        while step := step // 2:
-            if self._storage.exists(self._version_file(latest + step)):
-                latest += step
-        return latest
-
     def _write(self, df: DataFrame) -> dict[str, str]:
         folder = f"data-{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
+        target = f"{self._parts}/{folder}"
         if PART not in df.columns:
             df.write.format(self.format).save(target)
             return {folder: folder}
@@ -179,10 +194,76 @@ class Table:
 
     def _load(self, version: Version, parts: Collection[str] | None = None) -> DataFrame:
         names = version.folders.keys() if parts is None else version.folders.keys() & parts
-        paths = [f"{self.path}/{version.folders[name]}" for name in sorted(names)]
+        paths = [f"{self._parts}/{version.folders[name]}" for name in sorted(names)]
         return self.spark.read.load(paths, version.format, version.struct, recursiveFileLookup=True)
 
 
+class PlainTable:
+    """A folder that holds the files of its latest publish and nothing else, for any tool to read.
+
+    A publish is written under ``_history/<name>`` beside the folder. Two renames then move the old
+    folder there and the new one into place. Should a run stop between them, this class still finds
+    the new rows, and the next run completes the swap. On an object store a rename copies file by
+    file, so plain readers can meet a part of a publish there; use a format with a log instead.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.format = file_format
+        parent, _, name = self.path.rpartition("/")
+        self._history = f"{parent or '.'}/_history/{name}"
+        self._next = f"{self._history}/next"
+        self._storage = Storage(spark, path)
+
+    def version(self) -> Version | None:
+        """The latest publish, or None if there is none."""
+        record = f"{self._folder()}/_version.json"
+        return Version(**self._storage.read_json(record)) if self._storage.exists(record) else None
+
+    def notes(self) -> Notes:
+        """The notes of the latest publish, for a writer that resumes. It completes a swap that was left half done."""
+        self._complete_swap()
+        latest = self.version()
+        return latest.notes if latest else {}
+
+    def read(self) -> DataFrame:
+        if not (latest := self.version()):
+            raise FileNotFoundError(f"{self.path} has no published version")
+        return self.spark.read.load(self._folder(), latest.format, latest.struct)
+
+    def relation(self) -> str:
+        """The folder, as a SQL query names it after FROM. Empty JSON files cannot tell their columns."""
+        latest = self.version()
+        if latest.format == "json" and self.read().isEmpty():
+            return _no_rows(latest)
+        return f"{latest.format}.`{self.path}`"
+
+    def overwrite(self, df: DataFrame, notes: Notes | None = None) -> DataFrame:
+        """Replace all rows and return them as stored. DataFrames of an earlier publish stop working."""
+        self._complete_swap()
+        base, draft = self.version(), f"{self._history}/draft-{uuid.uuid4().hex}"
+        df.write.save(draft, self.format, ignoreNullFields=False)
+        version = Version(base.number + 1 if base else 1, self.format, df.schema.jsonValue(), {}, dict(notes or {}))
+        self._storage.publish_json(asdict(version), f"{draft}/_version.draft", f"{draft}/_version.json")
+        self._storage.move(draft, self._next)
+        self._complete_swap()
+        return self.spark.read.load(self.path, self.format, df.schema)
+
+    def retire(self) -> None:
+        """Move what the folder holds into the history, where it stays until a retention job deletes it."""
+        if self._storage.exists(self.path):
+            self._storage.move(self.path, f"{self._history}/superseded-{time.time_ns()}")
+
+    def _folder(self) -> str:
+        return self.path if self._storage.exists(self.path) else self._next
+
+    def _complete_swap(self) -> None:
+        if self._storage.exists(self._next):
+            self.retire()
+            self._storage.move(self._next, self.path)
+
+
 class LoggedTable:
     """A table in a format with a transaction log of its own, which makes a plain overwrite atomic."""
 
@@ -206,12 +287,18 @@ class LoggedTable:
         return self.read()
 
 
-def open_table(spark: SparkSession, path: str, table_format: str = "parquet") -> Table | LoggedTable:
-    """The table at ``path``: a Delta table as Delta keeps it, any file format as a versioned table."""
-    return (LoggedTable if table_format == "delta" else Table)(spark, path, table_format)
+def table_for_publishing(spark: SparkSession, path: str, table_format: str = "parquet") -> PlainTable | LoggedTable:
+    """A table that is replaced whole: a Delta table as Delta keeps it, any file format as a plain folder."""
+    return (LoggedTable if table_format == "delta" else PlainTable)(spark, path, table_format)
+
+
+def open_table(spark: SparkSession, path: str, table_format: str = "parquet") -> Table | PlainTable | LoggedTable:
+    """The table at ``path``, of whichever kind it is."""
+    versioned = Table(spark, path, table_format)
+    return versioned if versioned.exists() else table_for_publishing(spark, path, table_format)
 
 
 def store(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
-    """Publish ``df`` as the table ``name`` under ``out_dir``, or in scratch space, and read it back."""
+    """Publish ``df`` as the plain Parquet folder ``name`` under ``out_dir``, or in scratch space, and read it back."""
     spark = df.sparkSession
-    return Table(spark, f"{out_dir or scratch_dir(spark, 'tables')}/{name}").overwrite(df)
+    return PlainTable(spark, f"{out_dir or scratch_dir(spark, 'tables')}/{name}").overwrite(df)

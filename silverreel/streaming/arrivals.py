@@ -46,7 +46,7 @@ def stream_arrival_windows(spark: SparkSession, bronze_dir: str, out_dir: str, p
 
     def apply(increment: Increment) -> None:
         if increment.is_new_to(seen):
-            merge_by_day(seen, increment.rows, day, lambda rows: rows.drop("is_change").distinct(), increment.notes)
+            merge_by_day(seen, increment.rows, day, lambda rows: rows.distinct(), increment.notes)
         if increment.is_new_to(hours):
             days = seen.notes()["merged_parts"]
             figures = _hourly_figures(seen.read(parts=days)).withColumn(PART, day)

@@ -1,8 +1,7 @@
 """Live tables about films.
 
-What is known about each film is kept in a bucketed table, not in the stream's state store. A film
-can be revised at any time, so no watermark could ever release it, and an increment only has to
-touch the buckets of its own films.
+What is known about each film is kept in a keyed table, not in the stream's state store. A film can
+be revised at any time, so no watermark could ever release it. An increment writes only its own films.
 """
 
 from __future__ import annotations
@@ -11,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverreel.functions.measures import finite, known_amount
-from silverreel.operators.merge import bucket_of, merge_by_key, newer_version_wins
-from silverreel.plans.current import genre_names, newest_rows
+from silverreel.operators.exact_sums import exact_sums, total, with_units
+from silverreel.operators.merge import MERGE_NO, KeyedTable
+from silverreel.plans.current import film_table, genre_names, newest_rows
 from silverreel.plans.silver.tables import silver_table
 from silverreel.schemas import MOVIES
 from silverreel.sources.bronze import stream_bronze
 from silverreel.sources.tables import Table
 from silverreel.streaming.increments import CATCH_UP, Increment, Pace, run_increments
+from silverreel.workspace import materialize, temporary_dir
 
 _LIVE_FACTS = ("title", "status", "revenue", "popularity", "vote_average", "vote_count", "export_seq")
 
@@ -28,6 +29,7 @@ def _fold_films(rows: DataFrame) -> DataFrame:
         *(F.expr(f"max_by({name}, export_seq) AS {name}") for name in _LIVE_FACTS),
         F.expr("min(first_delivery) AS first_delivery"),
         F.expr("max(peak_popularity) AS peak_popularity"),
+        F.max(MERGE_NO).alias(MERGE_NO),
     )
 
 
@@ -36,7 +38,7 @@ def stream_movies_upsert(spark: SparkSession, bronze_dir: str, out_dir: str, pac
 
     A late older row never overwrites a newer one, but counts toward the first delivery and the peak.
     """
-    table = Table(spark, f"{out_dir}/live_movies")
+    table = KeyedTable(spark, f"{out_dir}/live_movies", _fold_films)
     bronze = stream_bronze(spark, bronze_dir, MOVIES, pace.files_per_increment).where("id IS NOT NULL")
     sightings = silver_table("movies", bronze, carry=["export_seq", "delivery_date"]).withColumns(
         {"first_delivery": F.col("delivery_date"), "peak_popularity": finite("popularity")}
@@ -44,34 +46,44 @@ def stream_movies_upsert(spark: SparkSession, bronze_dir: str, out_dir: str, pac
 
     def apply(increment: Increment) -> None:
         if increment.is_new_to(table):
-            merge_by_key(table, _fold_films(increment.rows), "movie_id", _fold_films, increment.notes)
+            table.merge(_fold_films(increment.rows.withColumn(MERGE_NO, F.lit(0))), increment.notes)
 
     run_increments(sightings.select("movie_id", *_LIVE_FACTS, "first_delivery", "peak_popularity"), apply, table, pace)
     return table.read()
 
 
-def _genre_totals(films: Table, totals: Table) -> DataFrame:
-    """The totals after the latest merge into ``films``.
+def _genre_totals(films: KeyedTable, totals: Table, changes: DataFrame) -> DataFrame:
+    """The totals as they will be once ``changes`` are merged into ``films``.
 
-    Each genre keeps a subtotal per bucket, and those of the merged buckets are taken afresh. That
-    withdraws a revised film's old figures without the rounding drift of subtracting them.
+    A newer version is added and the one it replaces is taken back. The sums are exact, so that leaves
+    no trace even of a revenue that was mistyped by many digits.
     """
-    notes = films.notes()
-    merged = notes["merged_parts"]
-    subtotals = (
-        films.read(parts=merged)
-        .select(F.explode("genres").alias("genre"), bucket_of("movie_id", notes["buckets"]).alias("bucket"), "revenue")
-        .groupBy("genre", "bucket")
-        .agg(F.count("*").alias("films"), F.count("revenue").alias("known"), F.sum("revenue").alias("revenue"))
+    known = films.read_keys(changes.select("movie_id")) if films.exists() else changes.where("false")
+    version = F.struct("export_seq", "revenue", "genres")
+    moves = (
+        changes.select("movie_id", version.alias("new"))
+        .join(known.select("movie_id", version.alias("old")), "movie_id", "left")
+        .where("old IS NULL OR new.export_seq > old.export_seq")
+        .selectExpr("stack(2, 1, new.revenue, new.genres, -1, old.revenue, old.genres) AS (sign, revenue, genres)")
     )
-    if merged is not None:
-        stored = totals.read().select("genre", F.inline("by_bucket"))
-        subtotals = subtotals.unionByName(stored.where(~F.col("bucket").cast("string").isin(merged)))
-    return subtotals.groupBy("genre").agg(
-        F.expr("sum(films) AS films"),
-        F.expr("sum(known) AS films_with_revenue"),
-        F.expr("sum(revenue) AS total_revenue"),
-        F.expr("collect_list(struct(bucket, films, known, revenue)) AS by_bucket"),
+    figures = with_units(moves, "revenue").selectExpr(
+        "explode(genres) AS genre", "band", *(f"sign * {name} AS {name}" for name in ("units", "rows", "amounts"))
+    )
+    if totals.exists():
+        stored = totals.read().selectExpr("*", "posexplode(exact) AS (place, band, units)")
+        figures = figures.union(
+            stored.selectExpr("genre", "band", "units", "IF(place = 0, films, 0)", "IF(place = 0, films_with_revenue, 0)")
+        )
+    return (
+        exact_sums(figures, ["genre"])
+        .where("rows > 0")
+        .selectExpr(
+            "genre",
+            "rows AS films",
+            "amounts AS films_with_revenue",
+            f"IF(amounts > 0, {total('exact')}, NULL) AS total_revenue",
+            "exact",
+        )
     )
 
 
@@ -81,16 +93,19 @@ def stream_genre_revenue(spark: SparkSession, bronze_dir: str, out_dir: str, pac
     A revised film's old revenue and genres are taken back, so once the stream has caught up the figures
     equal those of ``genre_revenue``.
     """
-    films, totals = Table(spark, f"{out_dir}/live_genre_films"), Table(spark, f"{out_dir}/live_genre_revenue")
+    films, totals = film_table(spark, f"{out_dir}/live_genre_films"), Table(spark, f"{out_dir}/live_genre_revenue")
     bronze = stream_bronze(spark, bronze_dir, MOVIES, pace.files_per_increment)
 
     def apply(increment: Increment) -> None:
-        if increment.is_new_to(films):
+        if not increment.is_new_to(films):
+            return
+        with temporary_dir(spark, "increment") as folder:
             changes = newest_rows(increment.rows, MOVIES, "revenue", genres=genre_names)
-            changes = changes.withColumn("revenue", known_amount("revenue"))
-            merge_by_key(films, changes, "movie_id", newer_version_wins("movie_id", "export_seq"), increment.notes)
-        if increment.is_new_to(totals):
-            totals.overwrite(_genre_totals(films, totals), increment.notes)
+            changes = materialize(changes.withColumn("revenue", known_amount("revenue")), folder)
+            # The totals go first, because they need the films as they were before this increment.
+            if increment.is_new_to(totals):
+                totals.overwrite(_genre_totals(films, totals, changes), increment.notes)
+            films.merge(changes, increment.notes)
 
     run_increments(bronze.select("id", "export_seq", "revenue", "genres"), apply, totals, pace)
-    return totals.read().drop("by_bucket")
+    return totals.read().drop("exact")

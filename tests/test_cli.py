@@ -3,10 +3,10 @@
 import inspect
 
 import pytest
+from pyspark.sql import SparkSession
 
 from silverreel.cli import build_parser, job_arguments, main
 from silverreel.jobs import JOBS
-from silverreel.sources.tables import Table
 from tests.catalogue import credit, movie, with_ids, write_catalogue
 from tests.comparing import assert_same_rows
 
@@ -36,12 +36,12 @@ def test_every_job_has_a_command_with_its_own_defaults():
 def test_a_report_takes_parameters_and_is_saved(spark, tmp_path, bronze, capsys):
     main(["top_grossing_for_actor", "--catalogue-dir", bronze, "--name", "Ode Lin", "--save", f"{tmp_path}/best"])
     assert "Small" in capsys.readouterr().out
-    assert_same_rows(Table(spark, f"{tmp_path}/best").read().select("movie_id", "revenue"), [(1, 10.0)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/best").select("movie_id", "revenue"), [(1, 10.0)])
 
 
 def test_the_career_of_a_name_includes_its_other_spellings(spark, tmp_path, bronze):
     main(["crew_career", "--catalogue-dir", bronze, "--name", "Ira Voss", "--save", f"{tmp_path}/career", "--show=0"])
-    career = Table(spark, f"{tmp_path}/career").read().select("person_id", "film_no", "job")
+    career = spark.read.parquet(f"{tmp_path}/career").select("person_id", "film_no", "job")
     assert_same_rows(career, [(7, 1, "Editor"), (7, 2, "Director")])
 
 
@@ -49,3 +49,22 @@ def test_sql_runs_on_published_silver(spark, tmp_path, bronze, capsys):
     main(["bronze_to_silver", "--bronze-dir", bronze, "--out-dir", f"{tmp_path}/silver", "--show", "0"])
     main(["sql", "--silver-dir", f"{tmp_path}/silver", "--query", "SELECT sum(revenue) FROM movies"])
     assert "100.0" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("job", ["bronze_to_silver", "silver_cast"])
+def test_object_store_and_table_format_settings_reach_the_session(monkeypatch, job):
+    asked = {}
+
+    def record_and_stop(builder):
+        asked.update(builder._options)
+        raise InterruptedError
+
+    monkeypatch.setattr(SparkSession.Builder, "getOrCreate", record_and_stop)
+    options = ["--table-format=delta", "--s3-endpoint=https://store.example", "--conf=spark.sql.session.timeZone=CET"]
+    with pytest.raises(InterruptedError):
+        main([job, "--bronze-dir=s3a://lake/bronze", "--out-dir=s3a://lake/silver", *options])
+    assert asked["spark.hadoop.fs.s3a.endpoint"] == "https://store.example"
+    assert asked["spark.hadoop.fs.s3a.path.style.access"] == "true"
+    assert asked["spark.sql.extensions"] == "io.delta.sql.DeltaSparkSessionExtension"
+    assert asked["spark.sql.catalog.spark_catalog"].endswith("DeltaCatalog")
+    assert asked["spark.sql.session.timeZone"] == "CET"

@@ -12,7 +12,6 @@ from silverreel.plans.gold.estimates import (
     approx_frequent_keywords,
     approx_revenue_quantiles,
 )
-from silverreel.sources.tables import Table
 from tests.catalogue import credit, movie, named, with_ids, write_catalogue
 
 
@@ -58,7 +57,7 @@ def test_people_estimates_are_within_five_percent(spark, tmp_path, films, bronze
     rows = approx_distinct_people(spark, bronze, str(tmp_path)).collect()
     assert {row[:2]: row.films for row in rows} == counted
     assert all(row.people == pytest.approx(len(people[row[:2]]), rel=0.05) for row in rows)
-    assert all(len(row.sketch) < 20_000 for row in Table(spark, f"{tmp_path}/people_sketches").read().collect())
+    assert all(len(row.sketch) < 20_000 for row in spark.read.parquet(f"{tmp_path}/people_sketches").collect())
 
 
 def test_quantiles_are_values_near_the_wanted_rank(spark, films, bronze):

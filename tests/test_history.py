@@ -1,16 +1,27 @@
 """Merges, compaction and comparing versions."""
 
+import pyarrow.dataset as ds
 import pytest
 
-from silverreel.operators.merge import diff_rows, merge_by_key, newer_version_wins
+from silverreel import schemas
+from silverreel.operators.merge import KeyedTable, diff_rows, newer_version_wins
+from silverreel.plans.current import film_table
+from silverreel.plans.gold.publishing import gold_refresh
 from silverreel.plans.history import merges
 from silverreel.plans.history.changes import silver_version_diff
 from silverreel.plans.history.compaction import CompactionError, bronze_compaction, verify_compaction
-from silverreel.plans.history.merges import crew_replace_merge, merge_load, movies_upsert, silver_changes
-from silverreel.sources.bronze import read_bronze
+from silverreel.plans.history.merges import (
+    catalogue_snapshot,
+    crew_replace_merge,
+    movies_upsert,
+    rows_without_id,
+    silver_changes,
+)
+from silverreel.sources.bronze import LANDED_MARK, read_bronze
+from silverreel.sources.landing import land_deliveries
 from silverreel.sources.tables import Table
 from silverreel.workspace import small_frame
-from tests.catalogue import credit, movie, with_ids, write_catalogue
+from tests.catalogue import credit, csv_record, deliver, movie, named, with_ids, write_catalogue, write_rows
 from tests.comparing import assert_same_rows
 
 MOVIES = [
@@ -32,9 +43,9 @@ def facts(df):
 def test_the_result_does_not_depend_on_the_loads(spark, tmp_path, loads):
     bronze = write_catalogue(tmp_path, MOVIES)
     assert_same_rows(facts(movies_upsert(spark, bronze, f"{tmp_path}/out", loads)), CURRENT)
-    table = Table(spark, f"{tmp_path}/out/current_movies")
+    table = film_table(spark, f"{tmp_path}/out/current_movies")
     assert table.version().number == loads
-    merge_load(table, silver_changes("movies", read_bronze(spark, bronze, "movies")))
+    table.merge(silver_changes("movies", read_bronze(spark, bronze, "movies")))
     assert_same_rows(facts(table.read()), CURRENT)
 
 
@@ -53,29 +64,66 @@ def test_a_stopped_merge_resumes_after_the_last_finished_load(spark, tmp_path, m
     for _ in range(2):
         assert_same_rows(facts(movies_upsert(spark, bronze, out, loads=1)), CURRENT)
     assert merged == [{10, 11, 12}, {30}, {20, 30}]
-    assert_same_rows(Table(spark, f"{out}/current_movies_without_id").read().select("title"), [("no id",)])
-
-
-def test_a_small_load_rewrites_only_the_bucket_of_its_film(spark, tmp_path):
-    first = [credit(film, film, crew=with_ids(7, 7, 8)) for film in range(50)]
-    crew_replace_merge(spark, write_catalogue(tmp_path, credits=first), f"{tmp_path}/out", loads=1)
-    bronze = write_catalogue(tmp_path, credits=[*first, credit(3, 99, day=1, crew="cut off")])
-    crew = crew_replace_merge(spark, bronze, f"{tmp_path}/out", loads=1)
-
-    assert_same_rows(crew.where("movie_id = 3").select("credit_id", "id", "export_seq"), [("0000000000", None, 99)])
-    assert crew.count() == 49 * 3 + 1
-    table = Table(spark, f"{tmp_path}/out/current_crew")
-    assert len(table.version(2).folders.items() - table.version(1).folders.items()) == 1
-
-
-def test_a_growing_table_gets_more_buckets_and_keeps_its_rows(spark, tmp_path):
-    table, buckets = Table(spark, str(tmp_path)), []
-    for version, films in enumerate([100, 20_000, 3]):
-        changes = spark.range(films, numPartitions=1).selectExpr("id", f"{version} AS version", "xxhash64(id) AS fact")
-        merge_by_key(table, changes, "id", newer_version_wins("id", "version"), {}, bucket_bytes=25_000)
-        buckets.append((table.notes()["buckets"], table.notes()["merged_parts"] is None))
-    assert buckets == [(8, True), (16, True), (16, False)]
-    assert_same_rows(table.read().groupBy("version").count(), [(1, 19_997), (2, 3)])
+    assert_same_rows(rows_without_id(Table(spark, f"{out}/current_movies")).read().select("title"), [("no id",)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table_name"),
+    [
+        (movies_upsert, "current_movies"),
+        (crew_replace_merge, "current_crew"),
+        (catalogue_snapshot, "snapshot_credits"),
+        (gold_refresh, "snapshot_movies"),
+    ],
+)
+def test_a_file_that_shows_up_with_an_equal_or_earlier_time_is_merged(spark, tmp_path, job, table_name):
+    def arrive(name, *versions):
+        movies = [movie(*version, title=name, genres=named(name)) for version in versions]
+        credits = [credit(*version, title=name, crew=with_ids(version[1])) for version in versions]
+        for dataset, rows in ((schemas.MOVIES, movies), (schemas.CREDITS, credits)):
+            write_rows(tmp_path / dataset.name / f"{name}.parquet", dataset, rows)
+
+    arrive("first", (1, 10, 5), (2, 11, 5), (None, 12, 5))
+    job(spark, str(tmp_path), f"{tmp_path}/out")
+    arrive("straggler [2]", (1, 20, 5), (2, 1, 0), (3, 2, 0), (None, 3, 0), (None, 12, 5))
+    assert_same_rows(job(spark, str(tmp_path), f"{tmp_path}/out"), job(spark, str(tmp_path), f"{tmp_path}/fresh"))
+    table = film_table(spark, f"{tmp_path}/out/{table_name}")
+    assert_same_rows(table.read().selectExpr("int(movie_id)", "export_seq"), [(1, 20), (2, 11), (3, 2)])
+    assert_same_rows(rows_without_id(table).read().select("export_seq"), [(3,), (12,)])
+
+
+def test_a_small_load_writes_only_its_own_rows_and_opens_no_old_load(spark, tmp_path):
+    def land(day, films, crew):
+        deliver(tmp_path, schemas.CREDITS, ["movie_id,title,cast,crew", *(csv_record(n, "", "", crew) for n in films)], day)
+        land_deliveries(spark, f"{tmp_path}/source", f"{tmp_path}/bronze", schemas.CREDITS)
+
+    def merge():
+        return crew_replace_merge(spark, f"{tmp_path}/bronze", f"{tmp_path}/out")
+
+    land("2024-04-20", range(2000), '[{"id": 7}, {"id": 7}]')
+    merge()
+    for old_file in tmp_path.glob("bronze/credits/*/*.parquet"):
+        old_file.write_text("made unreadable for this test")
+    land("2024-04-21", range(0, 2000, 100), "cut off")
+
+    # A load whose move into bronze is unfinished waits for the next run.
+    mark = next(tmp_path.glob(f"bronze/credits/load-000002-*/{LANDED_MARK}"))
+    mark.unlink()
+    assert merge().count() == 4000
+    mark.touch()
+    assert_same_rows(merge().groupBy("id").count(), [(7, 2 * 1980), (None, 20)])
+    assert ds.dataset(tmp_path / "out/current_crew/_parts").count_rows() == 4000 + 20
+
+
+def test_a_keyed_table_folds_its_parts_and_keeps_its_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), newer_version_wins("id", "version"))
+    table.max_appended_parts = 3
+    for version, films in [(1, 20_000), (2, 3), (0, 5), (2, 3), (3, 1)]:
+        table.merge(spark.range(films, numPartitions=1).selectExpr("id", f"{version} AS version"), {"last": version})
+    for parts in (3, 1):
+        assert (len(table.folders()), table.notes()) == (parts, {"last": 3})
+        assert_same_rows(table.read().groupBy("version").count(), [(1, 19_997), (2, 2), (3, 1)])
+        table.compact()
 
 
 def test_a_large_day_is_compacted_into_several_files_but_no_more_than_it_had(spark, tmp_path):

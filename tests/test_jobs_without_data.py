@@ -13,6 +13,7 @@ ROWS_WHEN_EMPTY = {
     "bronze_to_silver": 8,
     "incremental_silver": 8,
     "silver_completeness": 8,
+    "silver_join_integrity": 8,
     "gold_refresh": 5,
     "silver_sql_catalog": 46,
     "imputation_audit": 7,

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from silverreel.plans.current import current_credits
-from silverreel.schemas import CREDITS
+from silverreel.plans.ingest import ingest_credits_csv, ingest_movies_csv
+from silverreel.schemas import CREDITS, MOVIES
 from silverreel.sources.bronze import read_bronze
 from silverreel.sources.csv_records import read_lines, read_records
 from silverreel.sources.landing import HeaderError, land_deliveries, read_rejects
@@ -60,6 +61,43 @@ def test_a_file_with_hardly_any_quotes_is_still_shared_between_tasks(spark, tmp_
     assert [row.csv_text for row in read_records(lines).orderBy("line_no").collect()] == records
 
 
+@pytest.mark.parametrize("opening", ['-1,"two\nlines",,', '-1,"never closed'])
+def test_plain_lines_after_a_quote_stay_with_their_own_splits(spark, tmp_path, settings, opening):
+    deliver(tmp_path, CREDITS, [HEADER, opening, *(f"{film},plain,[],[]" for film in range(20_000))])
+    settings({"spark.sql.files.minPartitionNum": 20, "spark.sql.files.openCostInBytes": 1})
+    lines = read_lines(spark, [str(next(tmp_path.rglob("*.csv")))], F.col("file_name"), str(tmp_path))
+    assert max(size for _, size in lines.groupBy("chunk").count().collect()) < 1200
+    assert_same_rows(read_records(lines).groupBy("in_doubt").count(), [("never" in opening, 20_001)])
+
+
+@pytest.mark.parametrize("splits", [1, 7, 60])
+def test_all_lines_from_an_open_quote_to_the_next_certain_record_are_rejected(spark, tmp_path, settings, land, landed, splits):
+    doubtful = ['2,a,"cut off', *(f"{film},may be,a fragment,or not" for film in range(10, 30))]
+    deliver(tmp_path, CREDITS, [HEADER, "1,before,,", *doubtful, '3,"certain",,', "4,after,,"])
+    settings({"spark.sql.files.minPartitionNum": splits, "spark.sql.files.openCostInBytes": 1})
+    land()
+    assert [row[0] for row in landed()] == [1, 3, 4]
+    rejects = read_rejects(spark, f"{tmp_path}/bronze", CREDITS).select("line_no", "csv_text", "reason")
+    assert_same_rows(rejects, [(line_no, line, "open_quote") for line_no, line in enumerate(doubtful, 3)])
+
+
+def test_only_the_days_that_changed_are_listed(tmp_path, monkeypatch, land):
+    for day in ("2024-04-20", "2024-04-21", "2024-04-22"):
+        deliver(tmp_path, CREDITS, [HEADER, "1,a,,"], day)
+    land()
+    deliver(tmp_path, CREDITS, [HEADER, "2,late,,"], "2024-04-21", "late.csv")
+    listed, data_files = [], Storage.data_files
+    monkeypatch.setattr(Storage, "data_files", lambda storage, folder: listed.append(folder[-10:]) or data_files(storage, folder))
+    assert (land(), land(), listed) == (1, 0, ["2024-04-21"])
+
+
+@pytest.mark.parametrize(("ingest", "dataset"), [(ingest_credits_csv, CREDITS), (ingest_movies_csv, MOVIES)])
+def test_the_ingest_jobs_return_what_bronze_holds(spark, tmp_path, ingest, dataset):
+    fields = (7, 'A "B",\nC', *[None] * (len(dataset.fields) - 2))
+    deliver(tmp_path, dataset, [",".join(dataset.fields), csv_record(*fields), "broken"])
+    assert_same_rows(ingest(spark, f"{tmp_path}/source", f"{tmp_path}/bronze"), [(*fields, date(2024, 4, 20))])
+
+
 def test_very_long_fields_stay_whole(tmp_path, land, landed):
     row = (1, "t", '{"id": 1, "name": "a, b"}, ' * 100_000, "x" * 1_000_000)
     deliver(tmp_path, CREDITS, [HEADER, csv_record(*row)])
@@ -76,10 +114,11 @@ def test_rejected_records_are_kept_aside_and_affect_no_other(spark, tmp_path, la
         HEADER: "bad_id",
         f"{2**63},a,b,c": "bad_id",
         " 4,a,b,c": "bad_id",
-        '5,a,"[{""cut': "open_quote",
         "6,plain,[],[]": None,
+        '5,a,"[{""cut': "open_quote",
         '"7",a,"[]",': None,
-        '8,a,b,"[{""cut in the last field\n9,looks,like,one': "open_quote",
+        '8,a,b,"[{""cut in the last field': "open_quote",
+        "9,looks,like,one": "open_quote",
     }
     deliver(tmp_path, CREDITS, [HEADER, *records])
     deliver(tmp_path, CREDITS, [HEADER, ",no id,,"], name="next [2].csv")

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from datetime import date, timedelta
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,12 +14,18 @@ from silverreel.operators.conform import MissingColumnsError
 from silverreel.plans.silver import refresh
 from silverreel.plans.silver.catalog import query_silver, share_silver
 from silverreel.plans.silver.incremental import incremental_silver
-from silverreel.plans.silver.inspection import IncompleteSilverError, check_completeness, silver_preview
-from silverreel.plans.silver.refresh import bronze_to_silver, daily_refresh, publish_silver, read_silver
+from silverreel.plans.silver.inspection import (
+    IncompleteSilverError,
+    check_completeness,
+    silver_join_integrity,
+    silver_preview,
+)
+from silverreel.plans.silver.publishing import publish_silver, read_silver
+from silverreel.plans.silver.refresh import bronze_to_silver, daily_refresh
 from silverreel.plans.silver.tables import build_silver, silver_cast
 from silverreel.schemas import CREDITS, DATASETS, MOVIES
 from silverreel.sources.bronze import read_bronze
-from silverreel.sources.tables import Table
+from silverreel.sources.tables import PlainTable, Table
 from tests.catalogue import credit, csv_record, deliver, movie, with_ids, write_catalogue
 from tests.comparing import assert_same_rows
 
@@ -120,7 +127,7 @@ def test_a_second_run_replaces_the_tables(spark, tmp_path, bronze):
 def test_silver_can_be_stored_in_other_file_formats(spark, tmp_path, bronze, table_format):
     bronze_to_silver(spark, bronze, f"{tmp_path}/silver", table_format)
     assert_silver(spark, tmp_path / "silver")
-    assert list(tmp_path.glob(f"silver/movies/*/*.{table_format}"))
+    assert list(tmp_path.glob(f"silver/movies/*.{table_format}"))
 
 
 def test_a_missing_column_fails_before_any_write(spark, tmp_path, bronze):
@@ -148,7 +155,7 @@ def test_a_stopped_run_leaves_whole_tables_and_is_resumed(spark, tmp_path, bronz
 
     publish_silver(spark, doubled, silver, run_id="second")
     assert_silver(spark, silver, copies=2)
-    assert {Table(spark, f"{silver}/{name}").version().number for name in SILVER} == {2}
+    assert {PlainTable(spark, f"{silver}/{name}").version().number for name in SILVER} == {2}
 
 
 def test_daily_runs_add_each_delivery_once(spark, tmp_path):
@@ -203,6 +210,34 @@ def test_sql_sees_the_latest_publish(spark, tmp_path, bronze):
         assert_same_rows(query_silver(spark, f"{tmp_path}/silver", question), [(title,)])
 
 
+def test_publishing_alone_makes_the_latest_rows_readable_by_folder_and_by_name(spark, tmp_path):
+    analyst, silver = spark.newSession(), f"{tmp_path}/Open-Silver"
+    for copies in (2, 1):
+        bronze_to_silver(spark, write_catalogue(tmp_path / "bronze", [FILM] * copies, [PEOPLE] * copies), silver)
+        for name, rows in SILVER.items():
+            assert_same_rows(analyst.sql(f"SELECT * FROM open_silver.{name}"), rows * copies)
+            assert ds.dataset(f"{silver}/{name}").count_rows() == len(rows) * copies
+    for recursive in (False, True):
+        assert_same_rows(analyst.read.parquet(f"{silver}/crew", recursiveFileLookup=recursive), SILVER["crew"])
+
+
+@pytest.mark.parametrize("table_format", ["orc", "json"])
+def test_a_single_table_is_published_and_named_in_the_chosen_format(spark, tmp_path, table_format):
+    for credits, rows in (([], []), ([PEOPLE], SILVER["cast"])):
+        silver_cast(spark, write_catalogue(tmp_path / "bronze", credits=credits), f"{tmp_path}/single", table_format)
+        assert_same_rows(spark.newSession().table("single.cast"), rows)
+    assert list(tmp_path.glob(f"single/cast/*.{table_format}"))
+
+
+def test_join_integrity_counts_repeats_orphans_and_multiplied_rows(spark, tmp_path):
+    movies = [movie(1, 1, revenue="NaN"), movie(1, 2, revenue="NaN"), movie(2, 3), movie(None, 4)]
+    credits = [credit(1, 1, cast=with_ids(5, 5, 6)), credit(2, 2), credit(3, 3), credit(None, 4), credit(None, 5)]
+    found = {row[0]: row[1:] for row in silver_join_integrity(spark, write_catalogue(tmp_path, movies, credits)).collect()}
+    assert found.keys() == SILVER.keys()
+    assert found["cast"] == (7, 2, 2, 1, 1, 3, 7)
+    assert found["movies"] == found["genres"] == (4, 1, 1, 0, 1, 2, 5)
+
+
 def test_other_sessions_see_the_shared_views_of_the_latest_publish(spark, tmp_path, bronze):
     doubled = write_catalogue(tmp_path / "doubled", [FILM, later(FILM)], [PEOPLE, later(PEOPLE)])
     for publish, source in ((bronze_to_silver, bronze), (incremental_silver, doubled)):

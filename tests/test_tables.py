@@ -3,11 +3,13 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from silverreel.sources.tables import PART, LoggedTable, Table, open_table
+from silverreel.sources.storage import Storage
+from silverreel.sources.tables import PART, LoggedTable, PlainTable, Table, open_table
 from silverreel.workspace import materialize, release_scratch, scratch_dir
 
 
@@ -77,7 +79,43 @@ def test_expired_folders_are_those_no_kept_version_reads(spark, tmp_path):
     table.overwrite(spark.range(2))
     table.append(spark.range(3))
     assert table.expired_folders(keep_versions=3) == []
-    assert table.expired_folders(keep_versions=1) == [f"{tmp_path}/{name}" for name in table.version(1).folders]
+    assert table.expired_folders(keep_versions=1) == [f"{tmp_path}/_parts/{name}" for name in table.version(1).folders]
+
+
+def test_small_appended_parts_are_folded_and_a_large_one_keeps_its_files(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.max_appended_parts = 3
+    large = set(table.append(spark.range(100, 20_000, numPartitions=1)).inputFiles())
+    for number in range(6):
+        table.append(spark.range(number, number + 1, numPartitions=1), {"last": number})
+        assert len(table.folders()) <= 3 and table.notes() == {"last": number}
+    assert ids(table.read()) == [*range(6), *range(100, 20_000)]
+    assert large < set(table.read().inputFiles())
+
+
+def test_a_plain_reader_never_meets_superseded_versions(spark, tmp_path):
+    for rows in (1, 2):
+        Table(spark, f"{tmp_path}/versioned").overwrite(spark.range(rows))
+        PlainTable(spark, f"{tmp_path}/plain").overwrite(spark.range(rows))
+    assert [ds.dataset(tmp_path / name).count_rows() for name in ("versioned", "plain", "")] == [0, 2, 2]
+
+
+@pytest.mark.parametrize(("failing_target", "rows"), [("next", [0]), ("superseded", [0]), ("plain", [0, 1])])
+def test_a_plain_table_is_wholly_old_or_new_wherever_its_swap_stops(spark, tmp_path, monkeypatch, failing_target, rows):
+    table, move = PlainTable(spark, f"{tmp_path}/plain"), Storage.move
+    table.overwrite(spark.range(1))
+
+    def unreliable(storage, source, target):
+        if Path(target).name.startswith(failing_target):
+            raise OSError("connection lost")
+        move(storage, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="connection lost"):
+        patch.setattr(Storage, "move", unreliable)
+        table.overwrite(spark.range(2))
+    assert ids(table.read()) == rows
+    table.overwrite(spark.range(3))
+    assert ids(spark.read.parquet(table.path)) == [0, 1, 2]
 
 
 def test_appending_other_columns_is_refused(spark, tmp_path):
