@@ -196,11 +196,12 @@ def pagerank(groups: DataFrame, damping: float = 0.85, tolerance: float = 0.01,
     return scores.withColumn("score", F.col("score") / F.lit(measured["mean"]))
 
 
-def propagate_labels(ties: DataFrame, max_steps: int = 20) -> DataFrame:
+def propagate_labels(ties: DataFrame) -> DataFrame:
     """Communities in a two-sided graph of ``left``, ``right`` and ``weight`` (Raghavan et al., 2007).
 
     Every left node starts as its own label. The sides then take turns to adopt the label with the
-    most weight among their neighbours, the smallest on a tie; taking turns rules out oscillation.
+    most weight among their neighbours, the smallest on a tie. This goes on until no label changes,
+    which must happen: every change raises the weight inside labels, or keeps it and lowers a label.
     Returns ``side``, ``node``, ``label``, and the node's weight ``inside`` that label and in ``total``.
     """
     ties = materialize(ties)
@@ -221,7 +222,7 @@ def propagate_labels(ties: DataFrame, max_steps: int = 20) -> DataFrame:
         )
 
     left, fingerprint = left.withColumn("label", F.col("left")), None
-    for _ in range(max_steps):
+    while True:
         right = adopt("right", "left", left, hot_left)
         left, measured = materialize_measured(
             adopt("left", "right", right, hot_right), fingerprint=F.bit_xor(F.xxhash64("left", "label"))

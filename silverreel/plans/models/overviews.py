@@ -2,65 +2,86 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, IndexToString, RegexTokenizer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverreel.operators.ranking import top_per_group
+from silverreel.operators.skew import attach, hot_keys, materialize_sizes, salted_join
 from silverreel.plans.current import current_films, genre_names
-from silverreel.plans.models.saving import TEST_FROM, report_quality, save_model
+from silverreel.plans.models.saving import TEST_FROM, new_model_path, report_quality
 from silverreel.workspace import materialize, materialize_measured, scratch_dir
 
-# Models hold one weight per word and class, so these bound what is sent to the executors. A catalogue
-# has a few dozen genres; names beyond the commonest 128 are misspellings that nobody wants suggested.
-_GENRE_CLASSES = 128
-_GENRE_VOCABULARY = 1 << 16
-_TOPIC_VOCABULARY = 1 << 14
-
 _TOPIC_WORDS = 10
 
+# Weights are whole millionths, so that a score does not depend on the order in which it is added up.
+_WEIGHT_STEPS = 10**6
+
 
 def _described_films(spark: SparkSession, catalogue_dir: str, *facts: str) -> DataFrame:
     films = current_films(spark, catalogue_dir, "overview", *facts, genres=genre_names)
     return films.where(F.col("overview").rlike(r"\p{L}"))
 
 
-def _tokenizer() -> RegexTokenizer:
-    """Splits ``overview`` into lower-case ``words`` of any script."""
-    return RegexTokenizer(inputCol="overview", outputCol="words", pattern=r"[\p{L}\p{M}]+", gaps=False)
+def _words() -> Column:
+    """The lower-case words of ``overview``, in any script."""
+    return F.regexp_extract_all(F.lower(F.upper("overview")), F.lit(r"[\p{L}\p{M}]+"), 0)
 
 
-def _vocabulary(films: DataFrame, size: int, wanted: Column | str = "true") -> dict[str, int]:
-    """The ``size`` commonest of the ``wanted`` words, each with its ``count`` of films."""
-    words = _tokenizer().transform(films).selectExpr("explode(array_distinct(words)) AS word")
-    return dict(words.groupBy("word").count().where(wanted).orderBy(F.desc("count"), "word").take(size))
+def _fit_genre_model(training: DataFrame, model_path: str) -> None:
+    """Write a naive Bayes model of every word and genre as two tables. A film gives its genres equal shares.
 
+    The complement variant (Rennie et al., ICML 2003) learns a genre from the films that lack it. The
+    plain one has too few words for the small genres, and answers with the largest far too often. A
+    known word scores a genre's ``base``, plus a ``boost`` if the two were seen together. Only those
+    pairs need a row.
+    """
+    mentions = training.select(F.explode(_words()).alias("word"), "genres")
+    seen = materialize(
+        mentions.selectExpr("word", "1 / size(genres) AS share", "explode(genres) AS genre")
+        .groupBy("word", "genre")
+        .agg(F.sum("share").alias("uses"))
+    )
+    words, vocabulary = materialize_measured(
+        seen.groupBy("word").agg(F.sum("uses").alias("all_uses"), F.count("*").alias("genres")), uses=F.sum("all_uses")
+    )
+    elsewhere = vocabulary["uses"] + vocabulary["rows"] - F.sum("uses")
+    bases = seen.groupBy("genre").agg((F.ln(elsewhere) * _WEIGHT_STEPS).cast("long").alias("base"), F.count("*").alias("words"))
+    boost = f"bigint(ln((all_uses + 1) / (all_uses - uses + 1)) * {_WEIGHT_STEPS}) AS boost"
+    weights = attach(attach(seen, words, ["word"], "genres"), bases, ["genre"], "words")
+    weights.selectExpr("word", "genre", "base", boost).write.parquet(f"{model_path}/weights")
+    films = training.select(F.explode("genres").alias("genre")).groupBy("genre").count()
+    bases.join(films, "genre").selectExpr("genre", "base", "count AS films").write.parquet(f"{model_path}/genres")
 
-def _fit_genre_model(training: DataFrame) -> PipelineModel:
-    """Naive Bayes from ``overview`` to ``predicted_genre``. A film gives each of its genres an equal weight.
 
-    The complement variant (Rennie et al., ICML 2003) learns a genre from the films that lack it. The
-    plain one has too few words for the small genres, and answers with the largest far too often.
+def suggest_genres(films: DataFrame, model_path: str) -> DataFrame:
+    """Add the ``predicted_genre`` for the ``overview`` of each ``movie_id``, by joining its words to a saved model.
+
+    A film without any known word gets the commonest genre.
     """
-    words = list(_vocabulary(training, _GENRE_VOCABULARY))
-    counter = PipelineModel([_tokenizer(), CountVectorizerModel.from_vocabulary(words, "words", "features")])
-    by_genre = training.select(F.explode("genres").alias("genre")).groupBy("genre").count()
-    genres = [row.genre for row in by_genre.orderBy(F.desc("count"), "genre").take(_GENRE_CLASSES)]
-    examples = (
-        counter.transform(training)
-        .selectExpr("features", "1 / size(genres) AS weight", "explode(genres) AS genre")
-        .withColumn("label", F.array_position(F.lit(genres), F.col("genre")) - 1)
-        .where("label >= 0")
+    weights, genres = (films.sparkSession.read.parquet(f"{model_path}/{name}") for name in ("weights", "genres"))
+    fallback = genres.selectExpr(
+        "min_by(genre, struct(-films, genre)) AS commonest", "min(struct(-base AS cost, genre)) AS unboosted"
+    ).first()
+    mentions = films.select("movie_id", F.explode(_words()).alias("word"))
+    hot = hot_keys(mentions.groupBy("word").count(), ["word"], "count")
+    # Of the genres that share no word with a film, only that with the highest base can win. The row
+    # that offers it, once for every known word, also counts those words.
+    offers = weights.unionByName(weights.select("word").distinct(), allowMissingColumns=True)
+    per_genre = (
+        salted_join(mentions, offers, ["word"], hot)
+        .groupBy("movie_id", "genre", "base")
+        .agg(F.sum("boost").alias("boost"), F.count("*").alias("words"))
+        .withColumn("known", F.expr("max(words) OVER (PARTITION BY movie_id)"))
+        .fillna({"genre": fallback.unboosted.genre, "base": -fallback.unboosted.cost, "boost": 0})
     )
-    classifier = NaiveBayes(modelType="complement", weightCol="weight").fit(examples)
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=genres)
-    return PipelineModel([*counter.stages, classifier, naming])
+    best = per_genre.groupBy("movie_id").agg(F.expr("min_by(genre, struct(-known * base - boost, genre)) AS best"))
+    predicted = F.coalesce("best", F.lit(fallback.commonest))
+    return films.join(best, "movie_id", "left").withColumn("predicted_genre", predicted).drop("best")
 
 
 def genre_from_overview(
@@ -81,8 +102,9 @@ def genre_from_overview(
     )
     others, model_path = films.where("NOT teaches"), None
     if measured["training"]:
-        model_path = save_model(_fit_genre_model(films.where("teaches")), "genre_from_overview", out_dir)
-        scored = PipelineModel.load(model_path).transform(others)
+        model_path = new_model_path("genre_from_overview", out_dir)
+        _fit_genre_model(films.where("teaches"), model_path)
+        scored = suggest_genres(others, model_path)
     else:
         scored = others.withColumn("predicted_genre", F.lit(None).cast("string"))
     right = F.array_contains("genres", F.col("predicted_genre")).alias("right")
@@ -92,45 +114,49 @@ def genre_from_overview(
     return suggestions.drop("right")
 
 
-def _typical_words(centres: np.ndarray, words: list[str]) -> list[str]:
-    """Per topic, the words that weigh much in its centre and little in the others."""
-    typical = centres**2 / np.maximum(centres.sum(axis=0), np.finfo(float).tiny)
-    return [
-        " ".join(words[index] for index in np.argsort(-weights, kind="stable")[:_TOPIC_WORDS] if weights[index] > 0)
-        for weights in typical
-    ]
-
-
-def _assign_topics(films: DataFrame, rows: int, topics: int) -> tuple[DataFrame, list[str]]:
-    """The films with their ``topic``, and the typical words of each topic."""
-    vocabulary = _vocabulary(films, _TOPIC_VOCABULARY, F.col("count").between(2, max(rows / 10, 2)))
-    if not vocabulary:
-        return films.withColumn("topic", F.lit(None).cast("int")), []
-    words = list(vocabulary)
-    rarity = Vectors.dense([math.log1p(rows / count) for count in vocabulary.values()])
-    counter = CountVectorizerModel.from_vocabulary(words, "words", "present", binary=True)
-    weigher = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features")
-    documents = materialize(
-        PipelineModel([_tokenizer(), counter, weigher]).transform(films).select("revenue", "genres", "features")
-    )
-    telling = F.size(F.unwrap_udt("features")["values"]) > 0
+def _cluster(documents: DataFrame, films: int, topics: int, dimensions: int) -> DataFrame:
+    """Add the ``topic`` for the ``words`` of each document."""
+    hashed = HashingTF(inputCol="words", outputCol="present", numFeatures=dimensions, binary=True).transform(documents)
+    holders = hashed.select(Summarizer.sum(F.col("present"))).first()[0].toArray()
+    rarity = Vectors.dense(np.log1p(films / np.maximum(holders, 1)))
+    weighted = materialize(ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features").transform(hashed))
     clustering = KMeans(k=topics, predictionCol="topic", distanceMeasure="cosine", initMode="random", solver="row")
-    model = clustering.setSeed(1).fit(documents.where(telling))
-    top_words = _typical_words(np.array(model.clusterCenters()), words)
-    themed = model.transform(documents.where(telling))
-    return themed.unionByName(documents.where(~telling), allowMissingColumns=True), top_words
+    return materialize(clustering.setSeed(1).fit(weighted).transform(weighted).select(*documents.columns, "topic"))
+
+
+def _assign_topics(films: DataFrame, rows: int, topics: int, dimensions: int) -> tuple[DataFrame, DataFrame]:
+    """The films with their ``topic``, and each topic's ``top_words``: those common in it and rare in the others."""
+    mentions = films.select("movie_id", F.explode(F.array_distinct(_words())).alias("word"))
+    counted = mentions.groupBy("word").agg(F.count("*").alias("films"))
+    telling, hot = materialize_sizes(counted.where(F.col("films").between(2, max(rows / 10, 2))), ["word"], "films")
+    documents, measured = materialize_measured(
+        salted_join(mentions, telling, ["word"], hot, "semi").groupBy("movie_id").agg(F.collect_list("word").alias("words"))
+    )
+    if measured["rows"]:
+        documents = _cluster(documents, rows, topics, dimensions)
+    else:
+        documents = documents.withColumn("topic", F.lit(None).cast("int"))
+    by_topic = documents.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    typical = F.expr(f"count / films * count * log1p({rows} / films)")
+    top_words = (
+        top_per_group(by_topic.join(telling, "word"), ["topic"], [typical.desc(), "word"], _TOPIC_WORDS)
+        .groupBy("topic")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(place, word))).word, ' ') AS top_words"))
+    )
+    return films.join(documents.drop("words"), "movie_id", "left"), top_words
 
 
-def overview_topics(spark: SparkSession, catalogue_dir: str, topics: int = 16) -> DataFrame:
+def overview_topics(spark: SparkSession, catalogue_dir: str, topics: int = 16, dimensions: int = 1 << 15) -> DataFrame:
     """Recurring themes in the plot summaries, with their typical words and what their films earn.
 
     A summary is too short to mix many themes, so each gets one, by k-means on the angle between
-    TF-IDF vectors. Words in more than a tenth of the summaries are left out, which removes the
-    filler words of any language without a list. A low ``main_genre_share`` marks a theme that cuts
-    across the given genres. Films without any telling word are counted under the null topic.
+    TF-IDF vectors. All telling words are hashed into their ``dimensions``. Those are the words in two
+    summaries or more but in at most a tenth, which removes the filler words of any language without a
+    list. A low ``main_genre_share`` marks a theme that cuts across the given genres. Films without any
+    telling word are counted under the null topic.
     """
     films, measured = materialize_measured(_described_films(spark, catalogue_dir, "revenue"))
-    themed, top_words = _assign_topics(films, measured["rows"], topics)
+    themed, top_words = _assign_topics(films, measured["rows"], topics, dimensions)
     # The null genre stands for all films of a topic.
     return (
         themed.selectExpr("topic", "revenue", "explode(array_append(genres, NULL)) AS genre")
@@ -141,7 +167,7 @@ def overview_topics(spark: SparkSession, catalogue_dir: str, topics: int = 16) -
             F.expr("first(struct(films, known, revenue)) FILTER (WHERE genre IS NULL) AS whole"),
             F.expr("min_by(struct(genre, films), struct(-films, genre)) FILTER (WHERE genre IS NOT NULL) AS main"),
         )
-        .withColumn("top_words", F.get(F.lit(top_words).cast("array<string>"), "topic"))
+        .join(top_words, "topic", "left")
         .selectExpr(
             "topic",
             "top_words",

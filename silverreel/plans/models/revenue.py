@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -10,13 +11,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverreel.operators.graph import NotConvergedError
+from silverreel.operators.skew import attach
 from silverreel.plans.current import cast_ids, company_ids, crew_ids, current_credits, current_films, genre_names
-from silverreel.plans.models.saving import TEST_FROM, report_quality, save_model
+from silverreel.plans.models.saving import TEST_FROM, new_model_path, report_quality
 from silverreel.workspace import materialize, materialize_measured, scratch_dir, small_frame
 
-# The terms and their coefficients are held in memory. MLlib solves up to 4096 of them exactly in one
-# pass over the films, and more by iteration.
-MAX_INDICATORS = 1 << 20
+# MLlib solves up to this many terms exactly, in one pass over the films. More take iteration.
+_MAX_EXACT_TERMS = 4096
+_MAX_ITERATIONS = 5000
 
 _GENRES_AND_MONTH = "array_append(transform(genres, name -> 'genre:' || name), 'month:' || month(release_date))"
 _FORECAST_NUMBERS = {
@@ -25,8 +28,9 @@ _FORECAST_NUMBERS = {
     "log_cast": "log1p(coalesce(array_size(actors), 0))",
     "log_crew": "log1p(coalesce(array_size(crew), 0))",
 }
-_FORECAST_INDICATORS = 256
-_MIN_STUDIO_FILMS = 30
+
+# A studio's record is pulled toward the average as if it had this many average films more.
+_STUDIO_PRIOR_FILMS = 30
 
 
 def _indicator_counts(films: DataFrame) -> DataFrame:
@@ -40,14 +44,19 @@ def _fit_ridge(
     """Minimise the squared errors of ``log_revenue`` plus the squared coefficients but the intercept's.
 
     MLlib averages the errors over the ``rows`` and divides its penalty by the label's standard
-    ``deviation``; the ``regParam`` below undoes both.
+    ``deviation``; the ``penalty`` below undoes both.
     """
     encoder = CountVectorizerModel.from_vocabulary(list(indicators), "indicators", "flags", binary=True)
     assembler = VectorAssembler(inputCols=[*numbers, "flags"], outputCol="features")
-    regression = LinearRegression(
-        labelCol="log_revenue", standardization=False, regParam=deviation / rows, tol=1e-14, maxIter=1000
-    )
-    return PipelineModel([encoder, assembler, regression.fit(assembler.transform(encoder.transform(films)))])
+    solver, penalty = "normal", deviation / rows
+    if len(numbers) + len(indicators) > _MAX_EXACT_TERMS:
+        # This solver divides by the deviation of a sample instead of that of the population.
+        solver, penalty = "l-bfgs", penalty * math.sqrt(rows / max(rows - 1, 1))
+    regression = LinearRegression(labelCol="log_revenue", standardization=False, regParam=penalty, solver=solver)
+    fitted = regression.setTol(1e-14).setMaxIter(_MAX_ITERATIONS).fit(assembler.transform(encoder.transform(films)))
+    if fitted.summary.totalIterations >= _MAX_ITERATIONS:
+        raise NotConvergedError(f"the regression has not converged after {_MAX_ITERATIONS} iterations")
+    return PipelineModel([encoder, assembler, fitted])
 
 
 def revenue_drivers(spark: SparkSession, catalogue_dir: str) -> DataFrame:
@@ -64,9 +73,7 @@ def revenue_drivers(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     )
     terms = []
     if rows := measured["rows"]:
-        counts = dict(_indicator_counts(films).take(MAX_INDICATORS + 1))
-        if len(counts) > MAX_INDICATORS:
-            raise ValueError(f"more than {MAX_INDICATORS} genre names and months; clean up the genre lists first")
+        counts = dict(_indicator_counts(films).collect())
         fitted = _fit_ridge(films, ["log_budget"], list(counts), rows, measured["deviation"]).stages[-1]
         films_of = {"intercept": rows, "log_budget": rows, **counts}
         coefficients = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
@@ -88,19 +95,34 @@ def _forecast_inputs(spark: SparkSession, catalogue_dir: str, test_from: str) ->
             "revenue",
             is_later.alias("later"),
             F.when(~is_later, F.ln("revenue")).alias("log_revenue"),
-            F.expr(f"concat({_GENRES_AND_MONTH}, transform(studios, id -> 'studio:' || id)) AS indicators"),
+            "studios",
+            F.expr(f"{_GENRES_AND_MONTH} AS indicators"),
             *(F.expr(value).alias(name) for name, value in _FORECAST_NUMBERS.items()),
         )
     )
 
 
+def _studio_records(training: DataFrame) -> DataFrame:
+    """Every ``studio`` with its ``films`` and the sum of their ``surplus``."""
+    made = training.select(F.explode("studios").alias("studio"), "surplus")
+    return made.groupBy("studio").agg(F.count("*").alias("films"), F.sum("surplus").alias("all_surplus"))
+
+
+def _with_studio_lift(films: DataFrame, records: DataFrame) -> DataFrame:
+    """Add ``studio_lift``, the mean record of a film's studios. A training film's own result is left out of it."""
+    lift = f"(all_surplus - coalesce(surplus, 0)) / (films - int(surplus IS NOT NULL) + {_STUDIO_PRIOR_FILMS})"
+    made = films.select("movie_id", "surplus", F.explode("studios").alias("studio"))
+    lifts = attach(made, records, ["studio"], "films").groupBy("movie_id").agg(F.expr(f"avg({lift}) AS studio_lift"))
+    return films.join(lifts, "movie_id", "left").fillna({"studio_lift": 0.0})
+
+
 def revenue_forecast(
     spark: SparkSession, catalogue_dir: str, out_dir: str | None = None, test_from: str = TEST_FROM
 ) -> DataFrame:
     """Predict the box office of films released from ``test_from`` on, learning only from earlier ones.
 
     The model sees what is known before a release: budget, runtime, the sizes of cast and crew,
-    genres, month and the larger studios. It is saved and the saved copy does the scoring; its
+    genres, month and the record of its studios. It is saved and the saved copy does the scoring; its
     error goes to the table ``revenue_forecast_quality``. With nothing to learn from, a film is
     expected to earn its budget.
     """
@@ -108,16 +130,20 @@ def revenue_forecast(
     films, measured = materialize_measured(
         _forecast_inputs(spark, catalogue_dir, test_from),
         training=F.count("log_revenue"),
+        usual_return=F.expr("coalesce(avg(log_revenue - log_budget), 0)"),
         deviation=F.stddev_pop("log_revenue"),
     )
+    films = films.withColumn("surplus", F.expr("log_revenue - log_budget") - measured["usual_return"])
     later, model_path = films.where("later"), None
     if measured["training"]:
-        training = films.where("log_revenue IS NOT NULL")
-        usable = _indicator_counts(training).where(f"NOT startswith(term, 'studio:') OR films >= {_MIN_STUDIO_FILMS}")
-        indicators = [row.term for row in usable.take(_FORECAST_INDICATORS)]
-        model = _fit_ridge(training, list(_FORECAST_NUMBERS), indicators, measured["training"], measured["deviation"])
-        model_path = save_model(model, "revenue_forecast", out_dir)
-        scored = PipelineModel.load(model_path).transform(later)
+        training, model_path = films.where("log_revenue IS NOT NULL"), new_model_path("revenue_forecast", out_dir)
+        _studio_records(training).write.parquet(f"{model_path}/studios")
+        records = spark.read.parquet(f"{model_path}/studios")
+        indicators = [row.term for row in _indicator_counts(training).collect()]
+        training, numbers = materialize(_with_studio_lift(training, records)), [*_FORECAST_NUMBERS, "studio_lift"]
+        model = _fit_ridge(training, numbers, indicators, measured["training"], measured["deviation"])
+        model.save(f"{model_path}/regression")
+        scored = PipelineModel.load(f"{model_path}/regression").transform(_with_studio_lift(later, records))
     else:
         scored = later.withColumn("prediction", F.col("log_budget"))
     # Beyond ±700 the exponential leaves the range of positive finite doubles.

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +16,9 @@ log = logging.getLogger(__name__)
 TEST_FROM = "2010-01-01"
 
 
-def save_model(model: PipelineModel, name: str, out_dir: str) -> str:
-    """Save a model in a new folder, next to those of earlier runs, and return its path."""
-    path = f"{out_dir}/{name}_models/{uuid.uuid4().hex}"
-    model.save(path)
-    return path
+def new_model_path(name: str, out_dir: str) -> str:
+    """A new folder for a model, next to those of earlier runs."""
+    return f"{out_dir}/{name}_models/{uuid.uuid4().hex}"
 
 
 def report_quality(figures: DataFrame, name: str, out_dir: str, model_path: str | None = None) -> None:

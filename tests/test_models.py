@@ -6,16 +6,16 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
+from silverreel.operators.graph import NotConvergedError
 from silverreel.plain_sql import plain_sql
-from silverreel.plans.models.overviews import genre_from_overview, overview_topics
+from silverreel.plans.models import revenue as revenue_models
+from silverreel.plans.models.overviews import genre_from_overview, overview_topics, suggest_genres
 from silverreel.plans.models.recommendations import crew_recommendations
 from silverreel.plans.models.revenue import revenue_drivers, revenue_forecast
 from silverreel.plans.models.segments import movie_segments
-from silverreel.sources.tables import Table
 from silverreel.workspace import small_frame
-from tests.catalogue import awkward_catalogue, movie, named, write_catalogue
+from tests.catalogue import awkward_catalogue, movie, named, with_ids, write_catalogue
 from tests.comparing import assert_same_rows, run_sql
 
 TEST_FROM = date(2010, 1, 1)
@@ -39,7 +39,7 @@ def films(catalogue):
 
 
 def quality(spark, folder, name):
-    return Table(spark, f"{folder}/{name}_quality").read().first()
+    return spark.read.parquet(f"{folder}/{name}_quality").first()
 
 
 def is_earlier(film):
@@ -130,8 +130,8 @@ def test_genre_suggestions_beat_the_commonest_genre(spark, tmp_path, catalogue,
         assert accuracy >= np.mean([known.most_common(1)[0][0] in genres for _, genres in tested]) + 0.25
 
     in_capitals = [(row.movie_id, films[row.movie_id]["overview"].upper()) for row in rows]
-    shouted = small_frame(spark, in_capitals, "id bigint, overview string")
-    again = PipelineModel.load(reported.model_path).transform(shouted).select("id", "predicted_genre")
+    shouted = small_frame(spark, in_capitals, "movie_id bigint, overview string")
+    again = suggest_genres(shouted, reported.model_path).select("movie_id", "predicted_genre")
     assert_same_rows(again, [(row.movie_id, row.predicted_genre) for row in rows])
 
 
@@ -146,7 +146,7 @@ def test_segments_are_compact(spark, tmp_path, catalogue, films):
     points = np.array([[*np.log(point[:3]), point[3]] for point in raw.values()])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segments = np.array([assigned[key] for key in raw])
-    stored = sorted(Table(spark, f"{tmp_path}/segment_centres").read().collect())
+    stored = sorted(spark.read.parquet(f"{tmp_path}/segment_centres").collect())
     for row in stored:
         assert row.films == sum(segments == row.segment)
         assert row.centre == pytest.approx(points[segments == row.segment].mean(axis=0))
@@ -200,3 +200,47 @@ def test_topics_find_themes_that_cut_across_genres(spark, tmp_path):
     for revenue, words in themes.items():
         assert set(topics[revenue].top_words.split()) <= set(words)
         assert (topics[revenue].films, topics[revenue].main_genre_share) == (300, 0.5)
+
+
+def word(number):
+    return "w" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def test_every_genre_and_every_word_is_learned(spark, tmp_path):
+    filler = " ".join(word(number) for number in range(70_000))
+    learned = [(filler, "Common")] * 2 + [(f"rare{word(number)}", f"Genre {number}") for number in range(200)]
+    rows = [movie(n, n, release_date="2000-01-01", overview=text, genres=named(genre)) for n, (text, genre) in enumerate(learned)]
+    asked = [*learned[2:], ("nothing known", "Common")]
+    rows += [movie(1000 + n, 1000 + n, overview=text.upper()) for n, (text, _) in enumerate(asked)]
+    expected = [(1000 + n, False, genre) for n, (_, genre) in enumerate(asked)]
+    assert_same_rows(genre_from_overview(spark, write_catalogue(tmp_path, rows)), expected)
+
+
+def test_films_with_only_the_rarest_words_get_a_topic(spark, tmp_path):
+    texts = [" ".join(word(number) for number in range(20_000))] * 3 + ["zebra"] * 2 + ["the"] * 30
+    rows = [movie(number, number, overview=text) for number, text in enumerate(texts)]
+    topics = overview_topics(spark, write_catalogue(tmp_path, rows), topics=2).collect()
+    assert sum(row.films for row in topics if row.topic is not None) == 5
+
+
+def test_the_forecast_uses_every_genre_and_every_studio(spark, tmp_path):
+    def film(number, year, genre, studio, revenue=None):
+        lists = {"genres": named(f"Genre {genre:03d}"), "production_companies": with_ids(studio)}
+        return movie(number, number, release_date=f"{year}-01-01", budget="100", revenue=revenue, **lists)
+
+    earlier = [film(n, 2000, n % 300, n, "100000" if n % 300 == 299 else "100") for n in range(900)]
+    earlier += [film(1000 + n, 2000, n, 5000, "1000") for n in range(20)]
+    later = [film(2000, 2020, 100, -1), film(2001, 2020, 299, -1), film(2002, 2020, 100, 5000)]
+    plain, rare_genre, good_studio = sorted(revenue_forecast(spark, write_catalogue(tmp_path, earlier + later)).collect())
+    assert rare_genre.predicted_revenue > 50 * plain.predicted_revenue
+    assert good_studio.predicted_revenue > 3 * plain.predicted_revenue
+
+
+def test_the_iterative_solver_converges_or_fails(spark, tmp_path, monkeypatch):
+    catalogue = awkward_catalogue(tmp_path)
+    exact = dict(revenue_drivers(spark, catalogue).drop("films").collect())
+    monkeypatch.setattr(revenue_models, "_MAX_EXACT_TERMS", 2)
+    assert dict(revenue_drivers(spark, catalogue).drop("films").collect()) == pytest.approx(exact, abs=1e-5)
+    monkeypatch.setattr(revenue_models, "_MAX_ITERATIONS", 2)
+    with pytest.raises(NotConvergedError):
+        revenue_drivers(spark, catalogue)

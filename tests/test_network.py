@@ -5,7 +5,13 @@ import random
 import numpy as np
 import pytest
 
-from silverreel.operators.graph import NotConvergedError, connected_components, distances_from_hub, pagerank
+from silverreel.operators.graph import (
+    NotConvergedError,
+    connected_components,
+    distances_from_hub,
+    pagerank,
+    propagate_labels,
+)
 from silverreel.plans.network.people import crew_communities
 from silverreel.workspace import small_frame
 from tests.catalogue import credit, with_ids, write_catalogue
@@ -75,3 +81,9 @@ def test_troupes_are_told_apart_although_shared_people_connect_them(spark, tmp_p
     assert all(row.troupe_size == len(found[row.troupe_id]) for row in people)
     assert {row.person_id for row in people if row.leads} == {100, 101, 200, 201, 300, 301}
     assert min(people, key=lambda row: row.attachment).person_id == 1
+
+
+def test_labels_spread_until_they_are_settled_however_long_the_chain(spark):
+    ties = [(director, 100 + director + step, 2) for director in range(26) for step in (0, 1)]
+    labels = propagate_labels(small_frame(spark, ties, "left int, right int, weight long"))
+    assert_same_rows(labels.groupBy("label").count(), [(0, 26 + 27)])
