@@ -14,6 +14,10 @@ before those tokens adds nothing but size. The search uses that twice:
 Two sets can meet through several tails. Comparing tails never overstates what the sets share, and
 it is exact for the tails that hold their first common token.
 
+Where very many different sets are similar to each other, as when each holds most of one list of common
+tokens, they are not all paired either. The search for the nearest then starts at a high threshold and
+retires each set once it has enough matches, and the search for clusters skips pairs inside one cluster.
+
 All functions take ``sets`` with a unique ``id`` and an array of distinct integer ``tokens``. Sets
 below ``min_size`` take no part. ``rare`` tunes the work and has no effect on the result.
 """
@@ -21,12 +25,14 @@ below ``min_size`` take no part. ``rare`` tunes the work and has no effect on th
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from silverreel.operators.conform import union_all
 from silverreel.operators.graph import connected_components
 from silverreel.operators.ranking import top_per_group
 from silverreel.operators.skew import attach, hot_keys, materialize_sizes, salted_join
@@ -34,19 +40,31 @@ from silverreel.workspace import materialize, materialize_measured
 
 RARE_SIGNATURE = 32
 
-# The longest signature by the size of the smaller set: the number of runs grows quickly with both.
-_LONGEST_SIGNATURE = ((1, 16, 4), (17, 128, 2), (129, 2**31 - 1, 1))
+# Pairs are searched in bands of the smaller set's size, each with signatures as long as this many runs allow.
+_SIZE_BANDS = ((1, 16), (17, 32), (33, 128), (129, 2**31 - 1))
+_MAX_RUNS = 8500
+_MAX_RUN_LENGTH = 16
+
+# From this many meetings per set on, it pays to search in steps.
+_CROWDED_MEETINGS = 256
+_FALLING_THRESHOLDS = (Fraction(7, 8), Fraction(3, 4), Fraction(5, 8))
 
 
 @dataclass(frozen=True)
 class _Families:
     """The ``members`` of each family, the ``hot`` families, and their ``first`` members with ``signatures``."""
 
+    set_count: int
     members: DataFrame
     hot: DataFrame | None
     first: DataFrame
     signatures: DataFrame
 
+    @property
+    def asking(self) -> DataFrame:
+        """The signatures of each family's first member, who searches for all of them."""
+        return self.signatures.where("place = 1").drop("kind")
+
 
 def _at_least(share: Fraction, size: str) -> str:
     """SQL for ``share`` of ``size``, rounded up without floating-point error."""
@@ -85,16 +103,24 @@ def _tails(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     )
 
 
+def _longest_signature(low: int, high: int, threshold: Fraction) -> int:
+    """How long a run may get for pairs whose smaller set has from ``low`` to ``high`` tokens."""
+    least_shared, most_unshared = math.ceil(2 * low * threshold / (1 + threshold)), math.floor(high / threshold) - high
+    lengths = range(1, min(least_shared, _MAX_RUN_LENGTH) + 1)
+    return max((length for length in lengths if math.comb(most_unshared + length, length) <= _MAX_RUNS), default=1)
+
+
 def _signatures(tails: DataFrame, threshold: Fraction, min_size: int, set_count: int, rare: int) -> DataFrame:
     """One row per tail and run that could be its first tokens in common with a partner.
 
     ``reach`` is the most it can share with such a partner. Rows of one ``kind`` agree in the run,
-    the tokens behind it and the size. Whether a run is extended depends on the run and ``longest``
+    the tokens behind it and the size. Whether a run is extended depends on the run and the band
     alone, so both sets of a pair stop at the same one.
     """
-    bands = ", ".join(f"struct({low}, {high}, {longest})" for low, high, longest in _LONGEST_SIGNATURE)
+    longest = {(low, high): _longest_signature(max(low, min_size), high, threshold) for low, high in _SIZE_BANDS}
+    bands = ", ".join(f"struct({low}, {high}, {length})" for (low, high), length in longest.items())
     owner = ("id", "family", "place", "alone", "size")
-    fixed = (*owner, "longest", "tokens", "counts", "needed")
+    fixed = (*owner, "low", "longest", "tokens", "counts", "needed")
     runs = (
         tails.selectExpr("*", f"inline(array({bands})) AS (low, high, longest)")
         .withColumn("needed", F.expr(_needed(threshold, "greatest(low, smallest_partner)")))
@@ -102,8 +128,7 @@ def _signatures(tails: DataFrame, threshold: Fraction, min_size: int, set_count:
         .selectExpr(*fixed, "explode(sequence(1, least(heads, size(tokens) - needed + 1))) AS used")
         .selectExpr("*", "array(tokens[used - 1]) AS run", "double(counts[used - 1]) AS expected")
     )
-    least_shared = math.ceil(2 * min_size * threshold / (1 + threshold))
-    for length in range(2, min(least_shared, _LONGEST_SIGNATURE[0][2]) + 1):
+    for length in range(2, max(longest.values()) + 1):
         goes_on = f"{length} <= longest AND expected > {rare}"
         choices = f"IF({goes_on}, sequence(used + 1, size(tokens) - needed + {length}), NULL)"
         runs = runs.selectExpr("*", f"explode_outer({choices}) AS next").selectExpr(
@@ -114,9 +139,9 @@ def _signatures(tails: DataFrame, threshold: Fraction, min_size: int, set_count:
         )
     return runs.selectExpr(
         *owner,
-        "xxhash64(longest, run) AS signature",
+        "xxhash64(low, run) AS signature",
         "size(run) + size(tokens) - used AS reach",
-        "unhex(md5(string(struct(longest, run, slice(tokens, used + 1, size), size)))) AS kind",
+        "unhex(md5(string(struct(low, run, slice(tokens, used + 1, size), size)))) AS kind",
     )
 
 
@@ -132,25 +157,38 @@ def _families(sets: DataFrame, threshold: Fraction, min_size: int, rare: int, fi
         .where(F.col("place") <= first_members)
     )
     signatures = _signatures(first, threshold, min_size, max(measured["rows"], 1), rare)
-    return _Families(tails.select("id", "family", "skipped"), hot, first, signatures)
+    return _Families(measured["rows"], tails.select("id", "family", "skipped"), hot, first, signatures)
 
 
 def _as_other(df: DataFrame, *kept: str) -> DataFrame:
     return df.toDF(*(name if name in kept else f"other_{name}" for name in df.columns))
 
 
-def _matches(families: _Families, offered: DataFrame, threshold: Fraction, wanted: str = "true") -> DataFrame:
-    """Each ``family``, led by ``id``, with the ``offered`` tails (``other_id``, ``other_family``) that are similar.
+def _is_crowded(families: _Families, offered: DataFrame) -> bool:
+    """Whether the families would meet the ``offered`` signatures many times each. The meetings are only counted."""
+    sides = families.asking.selectExpr("signature", "1D AS asks").union(offered.selectExpr("signature", "0D"))
+    meetings = sides.groupBy("signature").agg(F.expr("(sum(asks) - 1) * sum(1 - asks) AS meetings"))
+    return (meetings.agg(F.sum("meetings")).first()[0] or 0) > _CROWDED_MEETINGS * families.set_count
+
+
+def _matches(
+    families: _Families,
+    asking: DataFrame,
+    offered: DataFrame,
+    threshold: Fraction,
+    wanted: str = "true",
+    on: Sequence[str] = ("signature",),
+) -> DataFrame:
+    """Each ``asking`` ``family``, led by ``id``, with the similar ``offered`` tails (``other_id``, ``other_family``).
 
     A tail's match with itself stands for the pairs within its family, unless it is ``alone`` there.
     """
-    asking = families.signatures.where("place = 1").drop("kind")
     # Tokens that go together can make a signature more common than its parts suggest.
-    hot = hot_keys(asking.groupBy("signature").count(), ["signature"], "count")
+    hot = hot_keys(asking.groupBy(*on).count(), on, "count")
     needed = _needed(threshold, "other_size")
     tails = families.first.where("place = 1").select("family", "size", "tokens")
     return (
-        salted_join(asking, _as_other(offered, "signature"), ["signature"], hot, always_shuffle=True)
+        salted_join(asking, _as_other(offered, "signature"), on, hot, always_shuffle=True)
         .where(f"({wanted}) AND (id != other_id OR NOT alone) AND least(reach, other_reach) >= {needed}")
         .select("id", "family", "other_id", "other_family")
         .distinct()
@@ -166,8 +204,8 @@ def _matches(families: _Families, offered: DataFrame, threshold: Fraction, wante
 def similar_pairs(sets: DataFrame, threshold: Fraction, min_size: int = 1, rare: int = RARE_SIGNATURE) -> DataFrame:
     """All pairs ``id`` < ``other_id`` at or above the threshold, with ``shared`` and ``similarity``."""
     families = _families(sets, threshold, min_size, rare)
-    matches = _matches(families, families.signatures, threshold, "id <= other_id").drop("id", "other_id")
-    halves = salted_join(families.members, matches, ["family"], families.hot).selectExpr(
+    matches = _matches(families, families.asking, families.signatures, threshold, "id <= other_id")
+    halves = salted_join(families.members, matches.drop("id", "other_id"), ["family"], families.hot).selectExpr(
         "id AS first_id",
         "skipped AS first_skipped",
         "family = other_family AS related",
@@ -183,19 +221,12 @@ def similar_pairs(sets: DataFrame, threshold: Fraction, min_size: int = 1, rare:
     )
 
 
-def similar_clusters(sets: DataFrame, threshold: Fraction, min_size: int = 1, rare: int = RARE_SIGNATURE) -> DataFrame:
-    """Each set's ``id`` with its ``cluster``, the smallest id that a chain of similar sets leads to.
-
-    Sets without a similar one are left out. A family is linked through its first member, so copies
-    are never paired.
-    """
-    families = _families(sets, threshold, min_size, rare)
-    matches = materialize(_matches(families, families.signatures, threshold))
-    leaders = matches.selectExpr("family", "id AS other_id").distinct()
+def _clusters(families: _Families, matches: DataFrame) -> DataFrame:
+    leaders = matches.selectExpr("inline(array(struct(family, id), struct(other_family AS family, other_id AS id)))")
     links = (
-        salted_join(families.members, leaders, ["family"], families.hot)
+        salted_join(families.members, leaders.distinct().toDF("family", "other_id"), ["family"], families.hot)
         .select("id", "other_id")
-        .union(matches.select("id", "other_id"))
+        .union(matches.selectExpr("greatest(id, other_id)", "least(id, other_id)"))
         .where("id > other_id")
         .distinct()
         .selectExpr("struct(id, other_id) AS group", "array(id, other_id) AS nodes")
@@ -203,23 +234,82 @@ def similar_clusters(sets: DataFrame, threshold: Fraction, min_size: int = 1, ra
     return connected_components(links).selectExpr("node AS id", "component AS cluster")
 
 
-def nearest_sets(
-    sets: DataFrame, k: int, threshold: Fraction, min_size: int = 1, rare: int = RARE_SIGNATURE
-) -> DataFrame:
-    """Each set's ``k`` most similar others at or above the threshold, by ``place``, ties to the smaller id.
+def _spanning_matches(families: _Families, threshold: Fraction) -> DataFrame:
+    """Enough matches to connect every cluster.
 
-    The members of a family tie, and so do the signatures of one kind for any partner they first meet
-    there. Only their k + 1 smallest ids can be anyone's nearest. So neither a large family nor a
-    common signature is expanded into all its pairs, and nothing is missed.
+    Each family first meets only the smallest id of each of its signatures, which already joins nearly
+    all of a dense cluster. Then it meets everyone there who is still in another cluster.
     """
-    families = _families(sets, threshold, min_size, rare, first_members=k + 1)
-    matches = _matches(families, top_per_group(families.signatures, ["kind"], ["id"], k + 1), threshold)
+    asking = materialize(families.asking)
+    first_matches = materialize(_matches(families, asking, top_per_group(asking, ["signature"], ["id"], 1), threshold))
+    placed = materialize(
+        asking.join(_clusters(families, first_matches), "id", "left").withColumn("cluster", F.coalesce("cluster", "id"))
+    )
+    present = placed.selectExpr("signature", "cluster AS other_cluster").distinct()
+    hot = hot_keys(placed.groupBy("signature").count(), ["signature"], "count")
+    outward = salted_join(placed, present, ["signature"], hot).where("cluster > other_cluster")
+    across = _matches(families, outward, placed, threshold, on=["signature", "other_cluster"])
+    within_families = families.first.where(f"NOT alone AND size(tokens) >= {_needed(threshold, 'size')}").selectExpr(
+        "id", "family", "id AS other_id", "family AS other_family"
+    )
+    return first_matches.union(across).unionByName(within_families, allowMissingColumns=True)
+
+
+def similar_clusters(sets: DataFrame, threshold: Fraction, min_size: int = 1, rare: int = RARE_SIGNATURE) -> DataFrame:
+    """Each set's ``id`` with its ``cluster``, the smallest id that a chain of similar sets leads to.
+
+    Sets without a similar one are left out. A family is linked through its first member, so copies
+    are never paired.
+    """
+    families = _families(sets, threshold, min_size, rare)
+    if _is_crowded(families, families.signatures):
+        matches = _spanning_matches(families, threshold)
+    else:
+        matches = _matches(families, families.asking, families.signatures, threshold, "id >= other_id")
+    return _clusters(families, materialize(matches))
+
+
+def _nearest(families: _Families, k: int, threshold: Fraction, retired: DataFrame | None = None) -> DataFrame:
+    """The ``k`` nearest at or above the threshold, for every set whose ``id`` is not ``retired``."""
+    members, asking = families.members, families.asking
+    if retired is not None:
+        members = materialize(members.join(retired, "id", "anti"))
+        asking = asking.join(members.select("family").distinct(), "family", "semi")
+    matches = _matches(families, asking, _smallest_of_each_kind(families, k), threshold)
     best_first = [F.desc("similarity"), "other_id"]
     shortlists = top_per_group(matches, ["family"], best_first, k + 1).drop("id")
     candidates = (
-        salted_join(families.members, shortlists, ["family"], families.hot)
+        salted_join(members, shortlists, ["family"], families.hot)
         .where("id != other_id")
         .groupBy("id", "other_id")
         .agg(F.max("shared").alias("shared"), F.max("similarity").alias("similarity"))
     )
     return top_per_group(candidates, ["id"], best_first, k).select("id", "place", "other_id", "shared", "similarity")
+
+
+def _smallest_of_each_kind(families: _Families, k: int) -> DataFrame:
+    return top_per_group(families.signatures, ["kind"], ["id"], k + 1)
+
+
+def nearest_sets(
+    sets: DataFrame, k: int, threshold: Fraction, min_size: int = 1, rare: int = RARE_SIGNATURE
+) -> DataFrame:
+    """Each set's ``k`` most similar others at or above the threshold, by ``place``, ties to the smaller id.
+
+    The members of a family tie, and so do the signatures of one kind for any partner they first meet
+    there. Only their k + 1 smallest ids can be anyone's nearest. So neither a large family nor a
+    common signature is expanded into all its pairs, and nothing is missed. Nor is anything by retiring
+    a set that has ``k`` matches at a higher threshold: all others are less similar.
+    """
+    families = _families(sets, threshold, min_size, rare, first_members=k + 1)
+    found: list[DataFrame] = []
+
+    def retired() -> DataFrame | None:
+        return union_all(found).where("place = 1").select("id") if found else None
+
+    if _is_crowded(families, _smallest_of_each_kind(families, k)):
+        for higher in (step for step in _FALLING_THRESHOLDS if step > threshold):
+            close = _nearest(_families(sets, higher, min_size, rare, first_members=k + 1), k, higher, retired())
+            full = close.withColumn("full", F.max("place").over(Window.partitionBy("id")) == k).where("full")
+            found.append(materialize(full.drop("full")))
+    return union_all([*found, _nearest(families, k, threshold, retired())])

@@ -8,11 +8,11 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from silverreel.operators import pairs
+from silverreel.operators import pairs, similarity
 from silverreel.operators.itemsets import frequent_sets
 from silverreel.operators.pairs import repeat_pairs
 from silverreel.operators.similarity import nearest_sets, similar_clusters, similar_pairs
-from silverreel.workspace import small_frame
+from silverreel.workspace import materialize_measured, small_frame
 from tests.comparing import assert_same_rows
 
 HALF = Fraction(1, 2)
@@ -87,13 +87,36 @@ def test_nearest_sets_are_exact_when_all_tokens_are_common(spark):
     assert_same_rows(nearest_sets(as_frame(spark, sets), 2, HALF, 5, rare=0), all_nearest(sets, 2))
 
 
-def test_clusters_follow_chains_of_similar_sets(spark):
-    sets = related_sets(3)
+def all_clusters(sets):
     similar = [pair[:2] for pair in all_similar(sets, HALF, 5)]
     cluster = {one: one for one, _ in similar}
     while lower := {one: cluster[other] for one, other in similar if cluster[other] < cluster[one]}:
         cluster |= lower
-    assert_same_rows(similar_clusters(as_frame(spark, sets), HALF, 5), list(cluster.items()))
+    return list(cluster.items())
+
+
+@pytest.mark.parametrize("crowded_meetings", [0, 10**9], ids=["in steps", "at once"])
+def test_clusters_follow_chains_of_similar_sets(spark, monkeypatch, crowded_meetings):
+    monkeypatch.setattr(similarity, "_CROWDED_MEETINGS", crowded_meetings)
+    sets = related_sets(3)
+    assert_same_rows(similar_clusters(as_frame(spark, sets), HALF, 5), all_clusters(sets))
+
+
+def test_sets_that_each_hold_most_of_one_list_are_not_all_paired(spark, monkeypatch):
+    draw, formed, match = random.Random(0), [], similarity._matches
+    sets = {key: set(draw.sample(range(24), 18)) for key in range(400)}
+
+    def recorded(*arguments, **options):
+        matches, measured = materialize_measured(match(*arguments, **options))
+        formed.append(measured["rows"])
+        return matches
+
+    monkeypatch.setattr(similarity, "_matches", recorded)
+    assert_same_rows(nearest_sets(as_frame(spark, sets), 5, HALF, 5), all_nearest(sets, 5))
+    assert sum(formed) < 400 * 399 / 5
+    formed.clear()
+    assert_same_rows(similar_clusters(as_frame(spark, sets), HALF, 5), [(key, 0) for key in sets])
+    assert sum(formed) < 400 * 399 / 5
 
 
 @pytest.mark.parametrize("small_group", [0, 32])
