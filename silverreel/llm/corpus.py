@@ -7,6 +7,8 @@ with its document by the id together with ``text_hash``. A null text counts as e
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +47,19 @@ def in_small_batches(df: DataFrame) -> DataFrame:
     return df
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, the session has these settings wherever it has not chosen its own."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:
     """Mark a table of short rows for broadcast if it has few enough; a larger one is joined by shuffle."""
     return F.broadcast(narrow) if rows <= MAX_BROADCAST_ROWS else narrow
