@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +18,8 @@ from silverreel.workspace import release_scratch
 
 log = logging.getLogger(__name__)
 
+Job = Callable[..., DataFrame]
+
 _COMMANDS = {**JOBS, "sql": query_silver, "share_silver": share_silver}
 _OPTION_KINDS = {"str": {}, "int": {"type": int}, "float": {"type": float}, "Sequence[str]": {"nargs": "+"}}
 
@@ -29,7 +31,7 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if name == "pace":
             parser.add_argument("--files-per-increment", type=int, default=CATCH_UP.files_per_increment)
@@ -45,12 +47,13 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFra
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="silverreel", description="Jobs for a film catalogue's lakehouse.")
+def build_parser(jobs: Mapping[str, Job] = _COMMANDS, program: str = "silverreel") -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job, and show or save its result.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    for name, job in _COMMANDS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(job=job)
         _add_job_options(command, job)
         common = command.add_argument_group("session and output")
         common.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE")
@@ -64,7 +67,7 @@ def job_arguments(options: argparse.Namespace) -> dict[str, object]:
     """The keyword arguments for the chosen job."""
     return {
         name: Pace(options.files_per_increment, options.poll_every) if name == "pace" else getattr(options, name)
-        for name in inspect.signature(_COMMANDS[options.command]).parameters
+        for name in inspect.signature(options.job).parameters
         if name != "spark"
     }
 
@@ -77,15 +80,15 @@ def session_settings(options: argparse.Namespace) -> dict[str, str]:
     return settings | dict(options.conf)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    options = (parser or build_parser()).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("silverreel").setLevel(logging.INFO)
     if "out_dir" in options and options.out_dir is None:
         log.warning("without --out-dir, the tables of this job go to scratch space and are removed when it ends")
     spark = build_session(session_settings(options))
     try:
-        result = _COMMANDS[options.command](spark, **job_arguments(options))
+        result = options.job(spark, **job_arguments(options))
         if options.save:
             result = PlainTable(spark, options.save).overwrite(result)
         if options.show:

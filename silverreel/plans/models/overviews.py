@@ -50,7 +50,9 @@ def _fit_genre_model(training: DataFrame, model_path: str) -> None:
         seen.groupBy("word").agg(F.sum("uses").alias("all_uses"), F.count("*").alias("genres")), uses=F.sum("all_uses")
     )
     elsewhere = vocabulary["uses"] + vocabulary["rows"] - F.sum("uses")
-    bases = seen.groupBy("genre").agg((F.ln(elsewhere) * _WEIGHT_STEPS).cast("long").alias("base"), F.count("*").alias("words"))
+    bases = seen.groupBy("genre").agg(
+        (F.ln(elsewhere) * _WEIGHT_STEPS).cast("long").alias("base"), F.count("*").alias("words")
+    )
     boost = f"bigint(ln((all_uses + 1) / (all_uses - uses + 1)) * {_WEIGHT_STEPS}) AS boost"
     weights = attach(attach(seen, words, ["word"], "genres"), bases, ["genre"], "words")
     weights.selectExpr("word", "genre", "base", boost).write.parquet(f"{model_path}/weights")
@@ -119,7 +121,9 @@ def _cluster(documents: DataFrame, films: int, topics: int, dimensions: int) ->
     hashed = HashingTF(inputCol="words", outputCol="present", numFeatures=dimensions, binary=True).transform(documents)
     holders = hashed.select(Summarizer.sum(F.col("present"))).first()[0].toArray()
     rarity = Vectors.dense(np.log1p(films / np.maximum(holders, 1)))
-    weighted = materialize(ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features").transform(hashed))
+    weighted = materialize(
+        ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features").transform(hashed)
+    )
     clustering = KMeans(k=topics, predictionCol="topic", distanceMeasure="cosine", initMode="random", solver="row")
     return materialize(clustering.setSeed(1).fit(weighted).transform(weighted).select(*documents.columns, "topic"))
 
@@ -130,7 +134,9 @@ def _assign_topics(films: DataFrame, rows: int, topics: int, dimensions: int) ->
     counted = mentions.groupBy("word").agg(F.count("*").alias("films"))
     telling, hot = materialize_sizes(counted.where(F.col("films").between(2, max(rows / 10, 2))), ["word"], "films")
     documents, measured = materialize_measured(
-        salted_join(mentions, telling, ["word"], hot, "semi").groupBy("movie_id").agg(F.collect_list("word").alias("words"))
+        salted_join(mentions, telling, ["word"], hot, "semi").groupBy("movie_id").agg(
+            F.collect_list("word").alias("words")
+        )
     )
     if measured["rows"]:
         documents = _cluster(documents, rows, topics, dimensions)

@@ -94,7 +94,9 @@ def check_joins(tables: Mapping[str, DataFrame]) -> DataFrame:
             .agg(F.sum("count").alias("rows"), F.count("*").alias("distinct_rows"))
         )
 
-    partners = tables["movies"].groupBy(F.expr("try_cast(movie_id AS bigint) AS film")).agg(F.count("*").alias("matches"))
+    partners = tables["movies"].groupBy(
+        F.expr("try_cast(movie_id AS bigint) AS film")
+    ).agg(F.count("*").alias("matches"))
     counts = (
         stack("table_name", {name: per_film(rows) for name, rows in tables.items()})
         .join(partners, "film", "left")

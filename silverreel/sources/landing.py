@@ -97,7 +97,9 @@ def _pending_files(
         known, summary = days.get(day, {"summary": None, "loads": []}), storage.summary(f"{deliveries}/{day}")
         if summary != known["summary"]:
             landed = {file for number in known["loads"] for file in files_of(number)}
-            new = [path for file in storage.data_files(f"{deliveries}/{day}") if (path := f"{day}/{file}") not in landed]
+            new = [
+                path for file in storage.data_files(f"{deliveries}/{day}") if (path := f"{day}/{file}") not in landed
+            ]
             days[day] = {"summary": summary, "loads": [*known["loads"], load] if new else known["loads"]}
             pending += new
     return pending, days

@@ -72,7 +72,9 @@ def _genre_totals(films: KeyedTable, totals: Table, changes: DataFrame) -> DataF
     if totals.exists():
         stored = totals.read().selectExpr("*", "posexplode(exact) AS (place, band, units)")
         figures = figures.union(
-            stored.selectExpr("genre", "band", "units", "IF(place = 0, films, 0)", "IF(place = 0, films_with_revenue, 0)")
+            stored.selectExpr(
+                "genre", "band", "units", "IF(place = 0, films, 0)", "IF(place = 0, films_with_revenue, 0)"
+            )
         )
     return (
         exact_sums(figures, ["genre"])

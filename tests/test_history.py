@@ -94,7 +94,9 @@ def test_a_file_that_shows_up_with_an_equal_or_earlier_time_is_merged(spark, tmp
 
 def test_a_small_load_writes_only_its_own_rows_and_opens_no_old_load(spark, tmp_path):
     def land(day, films, crew):
-        deliver(tmp_path, schemas.CREDITS, ["movie_id,title,cast,crew", *(csv_record(n, "", "", crew) for n in films)], day)
+        deliver(
+            tmp_path, schemas.CREDITS, ["movie_id,title,cast,crew", *(csv_record(n, "", "", crew) for n in films)], day
+        )
         land_deliveries(spark, f"{tmp_path}/source", f"{tmp_path}/bronze", schemas.CREDITS)
 
     def merge():

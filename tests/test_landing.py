@@ -71,7 +71,9 @@ def test_plain_lines_after_a_quote_stay_with_their_own_splits(spark, tmp_path, s
 
 
 @pytest.mark.parametrize("splits", [1, 7, 60])
-def test_all_lines_from_an_open_quote_to_the_next_certain_record_are_rejected(spark, tmp_path, settings, land, landed, splits):
+def test_all_lines_from_an_open_quote_to_the_next_certain_record_are_rejected(
+    spark, tmp_path, settings, land, landed, splits
+):
     doubtful = ['2,a,"cut off', *(f"{film},may be,a fragment,or not" for film in range(10, 30))]
     deliver(tmp_path, CREDITS, [HEADER, "1,before,,", *doubtful, '3,"certain",,', "4,after,,"])
     settings({"spark.sql.files.minPartitionNum": splits, "spark.sql.files.openCostInBytes": 1})
@@ -87,7 +89,9 @@ def test_only_the_days_that_changed_are_listed(tmp_path, monkeypatch, land):
     land()
     deliver(tmp_path, CREDITS, [HEADER, "2,late,,"], "2024-04-21", "late.csv")
     listed, data_files = [], Storage.data_files
-    monkeypatch.setattr(Storage, "data_files", lambda storage, folder: listed.append(folder[-10:]) or data_files(storage, folder))
+    monkeypatch.setattr(
+        Storage, "data_files", lambda storage, folder: listed.append(folder[-10:]) or data_files(storage, folder)
+    )
     assert (land(), land(), listed) == (1, 0, ["2024-04-21"])
 
 

@@ -209,7 +209,10 @@ def word(number):
 def test_every_genre_and_every_word_is_learned(spark, tmp_path):
     filler = " ".join(word(number) for number in range(70_000))
     learned = [(filler, "Common")] * 2 + [(f"rare{word(number)}", f"Genre {number}") for number in range(200)]
-    rows = [movie(n, n, release_date="2000-01-01", overview=text, genres=named(genre)) for n, (text, genre) in enumerate(learned)]
+    rows = [
+        movie(n, n, release_date="2000-01-01", overview=text, genres=named(genre))
+        for n, (text, genre) in enumerate(learned)
+    ]
     asked = [*learned[2:], ("nothing known", "Common")]
     rows += [movie(1000 + n, 1000 + n, overview=text.upper()) for n, (text, _) in enumerate(asked)]
     expected = [(1000 + n, False, genre) for n, (_, genre) in enumerate(asked)]
@@ -231,7 +234,9 @@ def test_the_forecast_uses_every_genre_and_every_studio(spark, tmp_path):
     earlier = [film(n, 2000, n % 300, n, "100000" if n % 300 == 299 else "100") for n in range(900)]
     earlier += [film(1000 + n, 2000, n, 5000, "1000") for n in range(20)]
     later = [film(2000, 2020, 100, -1), film(2001, 2020, 299, -1), film(2002, 2020, 100, 5000)]
-    plain, rare_genre, good_studio = sorted(revenue_forecast(spark, write_catalogue(tmp_path, earlier + later)).collect())
+    plain, rare_genre, good_studio = sorted(
+        revenue_forecast(spark, write_catalogue(tmp_path, earlier + later)).collect()
+    )
     assert rare_genre.predicted_revenue > 50 * plain.predicted_revenue
     assert good_studio.predicted_revenue > 3 * plain.predicted_revenue
 

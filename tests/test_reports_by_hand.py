@@ -97,7 +97,10 @@ CASES = {
         [(1, 5, 2, 3, 1e20, 1000.5)],
     ),
     "cut_list_salvage": (
-        ([], [credit(1, 1, cast=CUT_NESTED, crew=CUT_SINGLE_QUOTED), credit(2, 2, cast='[{"id": 1, "x": {}', crew="oops")]),
+        (
+            [],
+            [credit(1, 1, cast=CUT_NESTED, crew=CUT_SINGLE_QUOTED), credit(2, 2, cast='[{"id": 1, "x": {}', crew="oops")],
+        ),
         {},
         "true",
         [
@@ -140,13 +143,21 @@ CASES = {
         ([movie(n, n, day=n // 8, revenue="1,200" if n >= 8 else "1200") for n in range(16)], []),
         {},
         "column_name = 'revenue'",
-        [("movies", DAY_0, 8, "revenue", 0, 0.0, None, None, False), ("movies", DAY_1, 8, "revenue", 8, 1.0, 0.0, 4.0, True)],
+        [
+            ("movies", DAY_0, 8, "revenue", 0, 0.0, None, None, False),
+            ("movies", DAY_1, 8, "revenue", 8, 1.0, 0.0, 4.0, True),
+        ],
     ),
     "field_revisions": (
         (REVISED, []),
         {},
         "revised_share > 0",
-        [("title", 4, 0, 0, 1, 0.25), ("revenue", 4, 0, 1, 1, 0.5), ("popularity", 4, 1, 1, 2, 1.0), ("tagline", 4, 1, 0, 0, 0.25)],
+        [
+            ("title", 4, 0, 0, 1, 0.25),
+            ("revenue", 4, 0, 1, 1, 0.5),
+            ("popularity", 4, 1, 1, 2, 1.0),
+            ("tagline", 4, 1, 0, 0, 0.25),
+        ],
     ),
     "last_known_facts": ((REVISED, []), {}, "true", [(1, "revenue", "6", 3, DAY_1)]),
     "trending_films": ((REVISED, []), {}, "true", [(DAY_3, 1, 1, "b", 4.0, 3.0, 3), (DAY_3, 2, 2, "c", 5.0, 3.0, 2)]),
@@ -171,7 +182,10 @@ CASES = {
     "crew_job_moves": ((FILMS, CREDITS), {}, "true", [("Writer", "Producer", 1, 2953 / 365.25)]),
     "crew_cohort_retention": ((FILMS, CREDITS), {}, "true", [(2000, 0, 4, 4, 1.0), (2000, 5, 3, 2, 2 / 3)]),
     "film_series": (
-        (FILMS, [credit(film, film, cast=with_ids(*range(first, first + 6))) for film, first in ((2, 0), (1, 2), (9, 4), (3, 50))]),
+        (
+            FILMS,
+            [credit(film, film, cast=with_ids(*range(first, first + 6))) for film, first in ((2, 0), (1, 2), (9, 4), (3, 50))],
+        ),
         {},
         "true",
         [
@@ -180,7 +194,9 @@ CASES = {
             (1, 3, 3, 9, None, None, None, None),
         ],
     ),
-    "catalogue_snapshot": ((FILMS, CREDITS), {}, "elements > 0", [("cast", 3, 2, 5), ("crew", 3, 3, 10), ("genres", 4, 4, 7)]),
+    "catalogue_snapshot": (
+        (FILMS, CREDITS), {}, "elements > 0", [("cast", 3, 2, 5), ("crew", 3, 3, 10), ("genres", 4, 4, 7)]
+    ),
     "gold_refresh": (
         (FILMS, CREDITS),
         {},
@@ -218,4 +234,6 @@ def test_a_list_cut_at_any_place_keeps_exactly_its_complete_elements(spark):
     closed = [json.dumps(elements[:count], ensure_ascii=False) for count in range(1, len(elements) + 1)]
     cuts = [closed[-1][:length] for length in range(len(closed[-1]))]
     expected = [(cut, next((text for text in reversed(closed) if len(text) - 1 <= len(cut)), None)) for cut in cuts]
-    assert_same_rows(small_frame(spark, [(cut,) for cut in cuts], "cut string").select("cut", close_list("cut")), expected)
+    assert_same_rows(
+        small_frame(spark, [(cut,) for cut in cuts], "cut string").select("cut", close_list("cut")), expected
+    )

@@ -232,7 +232,9 @@ def test_a_single_table_is_published_and_named_in_the_chosen_format(spark, tmp_p
 def test_join_integrity_counts_repeats_orphans_and_multiplied_rows(spark, tmp_path):
     movies = [movie(1, 1, revenue="NaN"), movie(1, 2, revenue="NaN"), movie(2, 3), movie(None, 4)]
     credits = [credit(1, 1, cast=with_ids(5, 5, 6)), credit(2, 2), credit(3, 3), credit(None, 4), credit(None, 5)]
-    found = {row[0]: row[1:] for row in silver_join_integrity(spark, write_catalogue(tmp_path, movies, credits)).collect()}
+    found = {
+        row[0]: row[1:] for row in silver_join_integrity(spark, write_catalogue(tmp_path, movies, credits)).collect()
+    }
     assert found.keys() == SILVER.keys()
     assert found["cast"] == (7, 2, 2, 1, 1, 3, 7)
     assert found["movies"] == found["genres"] == (4, 1, 1, 0, 1, 2, 5)
