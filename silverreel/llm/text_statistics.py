@@ -60,8 +60,10 @@ def _repeated_words(words: Column) -> Column:
         any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(any_repeat, _given(_repeated_starts(windows), _covered_words)).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.array_join(F.slice(words, start, REPEAT_WINDOW), " "))
+    def window_at(start: Column) -> Column:
+        return F.concat_ws(" ", *(F.get(words, start + word) for word in range(REPEAT_WINDOW)))
+
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
     return F.when(F.size(words) > REPEAT_WINDOW, _given(windows, count)).otherwise(0)
 
 
