@@ -118,7 +118,8 @@ def scan_groups(
         for name, value in (neighbours or {}).items():
             outputs[name] = _neighbour(name, F.expr(value), back, position, within, across)
 
-    # Both broadcasts are bounded by the settings alone: `blocks` cuts make at most twice as many blocks.
+    # The broadcasts are bounded by the settings alone: `blocks` cuts make at most twice as many blocks.
+    # A neighbour's value can be of any size, so then Spark decides from the measured bytes.
     cuts = F.broadcast(_cuts(df, stored_rows, keys, position, blocks))
     carry = (
         _with_block(df.join(cuts, list(keys)), position, blocks)
@@ -128,7 +129,7 @@ def scan_groups(
     )
     return (
         _with_block(df.join(cuts, list(keys), "left"), position, blocks)
-        .join(F.broadcast(carry), [*keys, "_block"], "left")
+        .join(carry if previous or following else F.broadcast(carry), [*keys, "_block"], "left")
         .select(*df.columns, *(output.value.alias(name) for name, output in outputs.items()))
     )
 

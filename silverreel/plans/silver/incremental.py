@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
+from dataclasses import replace
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverreel.operators.conform import require_columns
 from silverreel.plans.silver.publishing import name_table
 from silverreel.plans.silver.refresh import summarize
 from silverreel.plans.silver.tables import silver_table
 from silverreel.schemas import DATASETS, SILVER_TABLES, Dataset
-from silverreel.sources.bronze import read_bronze
+from silverreel.sources.bronze import holdings, read_holdings
+from silverreel.sources.storage import Storage
 from silverreel.sources.tables import PART, PlainTable, Table
 from silverreel.steps import side_by_side
 from silverreel.workspace import scratch_dir
@@ -21,24 +24,59 @@ from silverreel.workspace import scratch_dir
 log = logging.getLogger(__name__)
 
 
-def day_fingerprints(bronze: DataFrame) -> dict[str, str]:
-    """Per delivery day, a text that changes when records land or are withdrawn. Reads two narrow columns."""
-    records = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64("export_seq").cast("decimal(28, 0)")))
-    return {str(day): fingerprint for day, fingerprint in bronze.groupBy("delivery_date").agg(records).collect()}
+def _day_sums(bronze: DataFrame, *keys: str) -> list[tuple]:
+    """Per ``keys`` and delivery day, a sum that changes when records land or are withdrawn."""
+    checksum = F.sum(F.xxhash64("export_seq").cast("decimal(28, 0)"))
+    rows = bronze.groupBy(*keys, "delivery_date").agg(checksum).collect()
+    return [(*key, str(day), int(total)) for *key, day, total in rows]
 
 
-def catch_up(table: Table, name: str, bronze: DataFrame, days: dict[str, str]) -> DataFrame:
-    """Rebuild the days of the silver table ``name`` whose fingerprints are not ``days``, and return it."""
-    built = table.notes().get("days")
-    if built == days:
+class _Stock:
+    """The ``days`` of a bronze dataset, each with a checksum, and what each of its ``loads`` adds to them.
+
+    A landed load is opened only if it is not among the ``known`` ones with the same files.
+    """
+
+    def __init__(self, spark: SparkSession, bronze_dir: str, dataset: Dataset, known: dict[str, Any]) -> None:
+        self._read = partial(read_holdings, spark)
+        self._held, storage = holdings(spark, bronze_dir, dataset.name), Storage(spark, bronze_dir)
+        self.loads, new = {}, {}
+        for load in self._held.loads:
+            summary = storage.summary(load)
+            if known.get(load, {}).get("summary") == summary:
+                self.loads[load] = known[load]
+            else:
+                self.loads[load], new[load.rpartition("/")[2]] = {"summary": summary, "days": {}}, load
+        if new:
+            rows = self._read(replace(self._held, loads=list(new.values()), others=()))
+            for name, day, total in _day_sums(
+                rows.withColumn("load", F.expr("split_part(batch_file, '/', -2)")), "load"
+            ):
+                self.loads[new[name]]["days"][day] = total
+
+        self.days: dict[str, int] = defaultdict(int)
+        if self._held.others:
+            self.days.update(_day_sums(self._read(replace(self._held, loads=()), dataset.fields)))
+        for load in self.loads.values():
+            for day, total in load["days"].items():
+                self.days[day] += total
+
+    def rows(self, days: list[str]) -> DataFrame:
+        """The bronze rows of some days, from just the loads that hold any."""
+        loads = [load for load, found in self.loads.items() if found["days"].keys() & days]
+        wanted = F.col("delivery_date").isin([F.lit(day).cast("date") for day in days])
+        return self._read(replace(self._held, loads=loads)).where(wanted)
+
+
+def _catch_up(table: Table, name: str, stock: _Stock) -> DataFrame:
+    """Rebuild the days of the silver table ``name`` whose checksums have changed, and return it."""
+    built = table.notes().get("days", {})
+    stale = sorted(day for day in built.keys() | stock.days.keys() if built.get(day) != stock.days.get(day))
+    if table.exists() and not stale:
         return table.read()
-    bronze = bronze.withColumn(PART, F.col("delivery_date"))
-    if built is None:
-        return table.overwrite(silver_table(name, bronze, carry=[PART]), {"days": days})
-    stale = sorted(day for day in built.keys() | days.keys() if built.get(day) != days.get(day))
     log.info("rebuilding %d delivery days of %s", len(stale), name)
-    changed = bronze.where(F.col("delivery_date").isin([F.lit(day).cast("date") for day in stale]))
-    return table.replace_parts(silver_table(name, changed, carry=[PART]), stale, {"days": days})
+    changed = silver_table(name, stock.rows(stale).withColumn(PART, F.col("delivery_date")), carry=[PART])
+    return table.replace_parts(changed, stale, {"days": dict(stock.days), "loads": stock.loads})
 
 
 def incremental_silver(
@@ -52,19 +90,20 @@ def incremental_silver(
     are no plain folders: analysts query them by name in ``database``, by default named after ``out_dir``.
     """
     folder = (out_dir or scratch_dir(spark, "silver")).rstrip("/")
-    bronze = {dataset: read_bronze(spark, bronze_dir, dataset.name) for dataset in DATASETS}
-    for dataset, rows in bronze.items():
-        require_columns(rows, dataset.fields, f"bronze {dataset.name}")
-    days = side_by_side(spark, {dataset: partial(day_fingerprints, rows) for dataset, rows in bronze.items()})
+    tables = {name: Table(spark, f"{folder}/{name}") for name in SILVER_TABLES}
+
+    def take_stock(dataset: Dataset) -> _Stock:
+        return _Stock(spark, bronze_dir, dataset, tables[dataset.lists[0].name].notes().get("loads", {}))
+
+    stocks = side_by_side(spark, {dataset: partial(take_stock, dataset) for dataset in DATASETS})
 
-    def publish(name: str, dataset: Dataset) -> DataFrame:
-        table = Table(spark, f"{folder}/{name}")
+    def publish(name: str) -> DataFrame:
         # Left in place, the files of an earlier full rebuild would look current to plain readers.
-        if (rebuilt := PlainTable(spark, table.path)).version():
+        if (rebuilt := PlainTable(spark, tables[name].path)).version():
             rebuilt.retire()
-        stored = catch_up(table, name, bronze[dataset], days[dataset])
+        stored = _catch_up(tables[name], name, stocks[SILVER_TABLES[name]])
         if out_dir:
-            name_table(table, database)
+            name_table(tables[name], database)
         return stored
 
-    return summarize(side_by_side(spark, {name: partial(publish, name, of) for name, of in SILVER_TABLES.items()}))
+    return summarize(side_by_side(spark, {name: partial(publish, name) for name in tables}))

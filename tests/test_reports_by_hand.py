@@ -99,7 +99,10 @@ CASES = {
     "cut_list_salvage": (
         (
             [],
-            [credit(1, 1, cast=CUT_NESTED, crew=CUT_SINGLE_QUOTED), credit(2, 2, cast='[{"id": 1, "x": {}', crew="oops")],
+            [
+                credit(1, 1, cast=CUT_NESTED, crew=CUT_SINGLE_QUOTED),
+                credit(2, 2, cast='[{"id": 1, "x": {}', crew="oops"),
+            ],
         ),
         {},
         "true",
@@ -184,7 +187,10 @@ CASES = {
     "film_series": (
         (
             FILMS,
-            [credit(film, film, cast=with_ids(*range(first, first + 6))) for film, first in ((2, 0), (1, 2), (9, 4), (3, 50))],
+            [
+                credit(film, film, cast=with_ids(*range(first, first + 6)))
+                for film, first in ((2, 0), (1, 2), (9, 4), (3, 50))
+            ],
         ),
         {},
         "true",

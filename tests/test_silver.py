@@ -270,6 +270,21 @@ def test_only_the_delivery_days_that_changed_are_rebuilt(spark, tmp_path):
     assert_silver(spark, tmp_path / "silver", copies=2)
 
 
+def test_an_incremental_run_opens_no_load_of_a_day_that_has_not_changed(spark, tmp_path):
+    def land_and_publish(day, name="delivery.csv"):
+        for dataset, row in ((MOVIES, FILM), (CREDITS, PEOPLE)):
+            deliver_row(tmp_path, dataset, row, day=day, name=name)
+            refresh.land_deliveries(spark, f"{tmp_path}/source", f"{tmp_path}/bronze", dataset)
+        incremental_silver(spark, f"{tmp_path}/bronze", f"{tmp_path}/silver")
+
+    land_and_publish("2024-04-20")
+    for old_file in tmp_path.glob("bronze/*/load-*/*.parquet"):
+        old_file.write_bytes(bytes(old_file.stat().st_size))
+    land_and_publish("2024-04-21")
+    land_and_publish("2024-04-21", "late.csv")
+    assert_silver(spark, tmp_path / "silver", copies=3)
+
+
 def test_preview_shows_whole_rows_with_their_nulls(spark, tmp_path):
     bronze = write_catalogue(tmp_path, [{**FILM, "overview": "long " * 999}], [credit(1, 1, cast=with_ids(*range(9)))])
     shown = {(row.table_name, row.row_no): json.loads(row.row_json) for row in silver_preview(spark, bronze).collect()}
