@@ -14,6 +14,9 @@ import xxhash
 # The odd multiplier of Fibonacci hashing: 2^64 divided by the golden ratio.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+# What a row weighs besides its text, so that empty texts fill a slice too.
+_ROW_BYTES = 32
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each item starts when items of these lengths are laid end to end, followed by the total."""
@@ -46,10 +49,23 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold at most ``max_bytes`` in ``column``, or a single row."""
+    """The same rows in batches that hold as close to ``max_bytes`` in ``column`` as fits, or a single larger row."""
+
+    def weigh(batch: pa.RecordBatch) -> np.ndarray:
+        return pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES
+
+    held: list[pa.RecordBatch] = []
+    held_bytes = 0
     for batch in batches:
-        for rows in portions(pc.binary_length(batch[column]).fill_null(0).to_numpy(), max_bytes):
-            yield batch[rows]
+        held.append(batch)
+        held_bytes += weigh(batch).sum()
+        if held_bytes > max_bytes:
+            rows = pa.concat_batches(held)
+            *full, rest = portions(weigh(rows), max_bytes)
+            held, held_bytes = [rows[rest]], weigh(rows[rest]).sum()
+            yield from (rows[part] for part in full)
+    if held_bytes:
+        yield pa.concat_batches(held)
 
 
 def keyed_slices(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:

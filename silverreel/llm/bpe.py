@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding with the vocabulary of a ``tokenizer.json`` file.
 
-A task does not merge word by word. It lays the distinct new words of its rows end to end, indexes
-every adjacent pair by the rank of its merge, and applies each rank once for all of them. The
-``tokenizers`` library only normalises and splits text as the file prescribes.
+A task does not merge word by word. It cuts its texts into *stretches* at places where a word is sure
+to end, and sends the distinct new ones through one pair occurrence index. The ``tokenizers`` library
+only normalises and splits those stretches that are more than a word of plain letters.
 
 Token ids are stored as one binary value of little-endian unsigned 32-bit integers, the layout that
 trainers map into memory. Nothing is shuffled. Null and empty texts have no tokens, a long text is
@@ -11,168 +11,199 @@ encoded whole, repeated rows get the same ids, and ``doc_id`` is carried along e
 
 from __future__ import annotations
 
-import heapq
+import itertools
 import json
 import os
+import pickle
 import re
-import struct
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import cached_property
+import string
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from silverreel.llm.arrays import binaries, flat_bytes, joined, slices
+from silverreel.llm.arrays import binaries, flat_bytes, joined, offsets_of, slices
 from silverreel.llm.corpus import in_small_batches, texts_of
+from silverreel.llm.pair_index import Merges, merge_words
 
 TOKEN = np.dtype("<u4")
 SLICE_BYTES = 4 << 20
 
-_CACHE_BYTES = 64 << 20
-_CACHE_ENTRY_BYTES = 120
-_GAP = -1
+_CACHE_BYTES = 32 << 20
 
-# Splitting rules under which no word runs on into following white space, or from a letter into "." or ",".
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_BYTE_LEVEL_SPLIT = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+# Splitting rules under which a word of letters ends at the first other character, and any word at white space.
+_WORD_SPLITS = (
+    {"pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+)
 
 # The next to last UTF-8 byte of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
-# Bytes that a byte-level vocabulary writes as themselves. The others get the code points from 256 on.
+# A byte-level vocabulary writes these bytes as themselves. The others get the code points from 256 on.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+_BYTE_OF_STAND_IN = dict(enumerate((byte for byte in range(256) if byte not in _VISIBLE_BYTES), 256))
 
 
-def merge_words(
-    words: Sequence[Sequence[int]], ranks: Mapping[tuple[int, int], int], merged_ids: Sequence[int]
-) -> list[list[int]]:
-    """Apply byte-pair merges to all ``words`` together, the lowest rank first and from left to right.
-
-    The symbols form one linked list with a gap between words. ``positions`` lists, for each rank
-    that still occurs, where its pair starts. A merge adds the two pairs it creates; entries that it
-    makes stale are skipped when their turn comes.
-    """
-    symbols = [_GAP]
-    for word in words:
-        symbols += word
-        symbols.append(_GAP)
-    following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-    positions: dict[int, list[int]] = {}
-    for at, rank in enumerate(map(ranks.get, zip(symbols, symbols[1:]))):
-        if rank is not None:
-            positions.setdefault(rank, []).append(at)
-
-    active = sorted(positions)
-    while active:
-        rank = active[0]
-        pending = positions[rank]
-        if not pending:
-            del positions[heapq.heappop(active)]
-            continue
-        pending.sort(reverse=True)
-        while pending and active[0] == rank:
-            left = pending.pop()
-            right = following[left]
-            if ranks.get((symbols[left], symbols[right])) != rank:
-                continue
-            symbols[left], symbols[right] = merged_ids[rank], None
-            following[left] = following[right]
-            preceding[following[left]] = left
-            for at in (preceding[left], left):
-                created = ranks.get((symbols[at], symbols[following[at]]))
-                if created in positions:
-                    positions[created].append(at)
-                elif created is not None:
-                    positions[created] = [at]
-                    heapq.heappush(active, created)
-
-    merged: list[list[int]] = []
-    for symbol in symbols[:-1]:
-        if symbol == _GAP:
-            merged.append([])
-        elif symbol is not None:
-            merged[-1].append(symbol)
-    return merged
-
-
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Positions in UTF-8 bytes where a word is sure to end, so that the two sides can be encoded apart."""
-    spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    last = data[spaces - 1]
-    after_word = (last > 0x20) & ((last < 0x80) | ~np.isin(data[spaces - 2], _WIDE_SPACE_BYTES))
-    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-    letter = data[stops - 1] | 0x20
-    return np.concatenate((spaces[after_word], stops[(letter >= ord("a")) & (letter <= ord("z"))]))
-
-
-class Codec:
-    """A BPE vocabulary, with a bounded cache of the stretches of text that it has encoded."""
-
-    def __init__(self, definition: str) -> None:
-        spec = json.loads(definition)
+def read_vocabulary(tokenizer_file: str | None = None) -> dict[str, Any]:
+    """The content of a tokenizer file, by default ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names."""
+    path = Path(tokenizer_file) if tokenizer_file else Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    spec = json.loads(path.read_text(encoding="utf-8"))
+    options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+    unsupported = [option for option in options if spec["model"].get(option)]
+    flags = ["single_word", "lstrip", "rstrip", *(["normalized"] if spec["normalizer"] else [])]
+    unsupported += [flag for flag in flags if any(token[flag] for token in spec["added_tokens"])]
+    if spec["model"]["type"] != "BPE" or not spec["pre_tokenizer"]:
+        unsupported.append("a model other than BPE over split words")
+    if spec["decoder"] and spec["decoder"]["type"] != "ByteLevel":
+        unsupported.append(f"the decoder {spec['decoder']['type']}")
+    if unsupported:
+        raise ValueError(f"{path.name} uses what is not supported: {', '.join(unsupported)}")
+    return spec
+
+
+class _Splitter:
+    """Turns text into words of unmerged symbols, as a vocabulary prescribes."""
+
+    def __init__(self, spec: dict[str, Any]) -> None:
         model = spec["model"]
-        self._ids, self._suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._ranks = {(self._ids[left], self._ids[right]): rank for rank, (left, right) in enumerate(merges)}
-        self._merged_ids = [self._ids[left + right] for left, right in merges]
+        self._rules = Tokenizer.from_str(
+            json.dumps({**spec, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}})
+        )
+        self._suffix = model.get("end_of_word_suffix") or ""
+        self._ids = {
+            name: number for name, number in model["vocab"].items() if len(name.removesuffix(self._suffix)) == 1
+        }
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
         self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
-        self._byte_level = spec["decoder"] is not None
 
-        rules = Tokenizer.from_str(json.dumps({**spec, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}))
-        self._normalizer, self._splitter = rules.normalizer, rules.pre_tokenizer
         split = spec["pre_tokenizer"].get("pretokenizers", [spec["pre_tokenizer"]])[0]
-        self._cuts_at_words = split.get("pattern") == {"Regex": _WORD_PATTERN} or _BYTE_LEVEL_SPLIT.items() <= split.items()
-        self._cache: dict[bytes, bytes] = {}
-        self._cache_bytes = 0
-
-    def _words(self, text: str) -> Iterator[tuple[int, ...]]:
-        """The words of a text as unmerged symbols. An added token is a word of one symbol."""
+        self._knows_word_ends = any(rule.items() <= split.items() for rule in _WORD_SPLITS) and all(
+            re.fullmatch(r"[^\w\s]\S*", token) for token in self._added
+        )
+        self._ends_letters = np.zeros(256, bool)
+        self._ends_letters[[ord(mark) for mark in set(string.punctuation).difference(*self._added)]] = True
+
+        # A word of plain letters is spelled byte by byte, without the library. A letter counts as plain
+        # if that gives just what the library gives.
+        stand_ins = {byte: code for code, byte in _BYTE_OF_STAND_IN.items()}
+        characters = [chr(stand_ins.get(byte, byte)) for byte in range(256)]
+        self._byte_ids = np.array(
+            [[self._ids.get(name + end, -1) for name in characters] for end in ("", self._suffix)]
+        )
+        self._lowers, self._trims = (self._words(probe) == self._words("a") for probe in ("A", " a"))
+        letters = [letter for letter in map(chr, range(0x800)) if letter.isalpha()]
+        probes = [f" {letter}a{letter}{letter}" for letter in letters]
+        symbols, offsets = self._spell(pa.array(probes))
+        spelled = (word.tolist() for word in np.split(symbols, offsets[1:-1]))
+        plain = "".join(probe[1] for probe, word in zip(probes, spelled) if self._words(probe) == [word])
+        self._plain_word = f"^ ?[{plain}]+$" if plain and self._knows_word_ends else r"[^\s\S]"
+
+    def _words(self, text: str) -> list[list[int]]:
+        """The words of any text. An added token is a word of one symbol."""
+        words = []
         for part in self._added_pattern.split(text):
             if part in self._added:
-                yield (self._added[part],)
+                words.append([self._added[part]])
                 continue
-            normal = self._normalizer.normalize_str(part) if self._normalizer is not None else part
-            for word, _ in self._splitter.pre_tokenize_str(normal):
+            if (normalizer := self._rules.normalizer) is not None:
+                part = normalizer.normalize_str(part)
+            for word, _ in self._rules.pre_tokenizer.pre_tokenize_str(part):
                 symbols = map(self._ids.get, (*word[:-1], word[-1] + self._suffix))
-                yield tuple(symbol for symbol in symbols if symbol is not None)
-
-    def _learn(self, stretches: Sequence[bytes]) -> None:
-        words_of = [list(self._words(stretch.decode(errors="replace"))) for stretch in stretches]
-        distinct = list({word for words in words_of for word in words})
-        merged = merge_words(distinct, self._ranks, self._merged_ids)
-        packed = {word: struct.pack(f"<{len(ids)}I", *ids) for word, ids in zip(distinct, merged)}
-        for stretch, words in zip(stretches, words_of):
-            self._cache[stretch] = ids = b"".join(map(packed.get, words))
-            self._cache_bytes += len(stretch) + len(ids) + _CACHE_ENTRY_BYTES
+                words.append([symbol for symbol in symbols if symbol is not None])
+        return words
+
+    def _spell(self, plain_words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        plain_words = pc.utf8_lower(plain_words) if self._lowers else plain_words
+        data, offsets = flat_bytes(pc.ascii_ltrim(plain_words, " ") if self._trims else plain_words)
+        symbols, last = self._byte_ids[0, data], offsets[1:] - 1
+        symbols[last] = self._byte_ids[1, data[last]]
+        return symbols, offsets
+
+    def word_ends(self, data: np.ndarray) -> np.ndarray:
+        """Positions in UTF-8 bytes where a word is sure to end, so that the two sides can be encoded apart."""
+        if not self._knows_word_ends:
+            return np.array([], np.int64)
+        spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+        last = data[spaces - 1]
+        after_word = (last > 0x20) & ((last < 0x80) | ~np.isin(data[spaces - 2], _WIDE_SPACE_BYTES))
+        marks = np.flatnonzero(self._ends_letters[data[1:]]) + 1
+        letter = data[marks - 1] | 0x20
+        return np.concatenate((spaces[after_word], marks[(letter >= ord("a")) & (letter <= ord("z"))]))
+
+    def split(self, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The order in which it took the stretches, their symbols, the offsets of words, and of stretches in words."""
+        is_plain = pc.match_substring_regex(stretches, self._plain_word).to_numpy(zero_copy_only=False)
+        symbols, offsets = self._spell(stretches.filter(is_plain))
+        others = [self._words(stretch) for stretch in stretches.filter(~is_plain).to_pylist()]
+        words = list(itertools.chain.from_iterable(others))
+        return (
+            np.argsort(~is_plain, kind="stable"),
+            np.append(symbols, np.fromiter(itertools.chain.from_iterable(words), np.int64)),
+            offsets_of(np.append(np.diff(offsets), np.fromiter(map(len, words), np.int64))),
+            offsets_of(np.append(np.ones(len(offsets) - 1, np.int64), np.fromiter(map(len, others), np.int64))),
+        )
+
+
+class Encoder:
+    """Encodes with a vocabulary, and remembers the ids of a bounded number of stretches."""
+
+    def __init__(self, spec: dict[str, Any]) -> None:
+        ids = spec["model"]["vocab"]
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        self._merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
+        self._splitter = _Splitter(spec)
+        self._known = self._known_ids = pa.array([], pa.binary())
+
+    def _rows_of(self, stretches: pa.Array) -> np.ndarray:
+        """Where each of some distinct stretches is among the known ones, after encoding those that are new."""
+        if self._known.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
+            # Common words are met early, so the older half is the one worth keeping.
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
+        matches = pc.index_in(self._known, stretches).fill_null(-1).to_numpy()
+        rows = np.full(len(stretches), -1)
+        rows[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+
+        new = np.flatnonzero(rows < 0)
+        order, symbols, word_offsets, first_words = self._splitter.split(stretches.take(new).cast(pa.string()))
+        ids, word_offsets = merge_words(symbols, word_offsets, self._merges)
+        rows[new[order]] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, stretches.take(new[order])])
+        self._known_ids = pa.concat_arrays([self._known_ids, binaries(ids.astype(TOKEN), word_offsets[first_words])])
+        return rows
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts end to end, and the offsets of the texts in them."""
         data, offsets = flat_bytes(texts)
-        cuts = np.sort(np.concatenate((offsets, _word_ends(data))), kind="stable") if self._cuts_at_words else offsets
+        cuts = np.sort(np.concatenate((offsets, self._splitter.word_ends(data))), kind="stable")
         stretches = binaries(data, cuts).dictionary_encode()
-        distinct = stretches.dictionary.to_numpy(zero_copy_only=False)
-        if self._cache_bytes > _CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        self._learn([stretch for stretch in distinct if stretch not in self._cache])
-        encoded = pa.array(list(map(self._cache.get, distinct)), pa.large_binary()).take(stretches.indices)
-        ids, id_offsets = flat_bytes(encoded)
+        rows = self._rows_of(stretches.dictionary)
+        ids, id_offsets = flat_bytes(self._known_ids.take(rows).take(stretches.indices))
         return ids.view(TOKEN), id_offsets[np.searchsorted(cuts, offsets)] // TOKEN.itemsize
 
-    @cached_property
-    def _spellings(self) -> pa.Array:
-        """The bytes of each id, null where the vocabulary has none, and one more null at the end."""
-        hidden = (byte for byte in range(256) if byte not in _VISIBLE_BYTES)
-        to_byte = dict(enumerate(hidden, 256))
-        spellings = {number: token.encode() for token, number in self._added.items()}
-        for token, number in self._ids.items():
-            spellings.setdefault(number, token.translate(to_byte).encode("latin-1") if self._byte_level else token.encode())
-        return pa.array(map(spellings.get, range(max(spellings) + 2)), pa.binary())
+
+class Decoder:
+    """Spells token ids. A vocabulary without a decoder gives its tokens joined by spaces, as the library does."""
+
+    def __init__(self, spec: dict[str, Any]) -> None:
+        byte_level = spec["decoder"] is not None
+        spellings = {
+            number: token.translate(_BYTE_OF_STAND_IN).encode("latin-1") if byte_level else token.encode()
+            for token, number in spec["model"]["vocab"].items()
+        }
+        spellings |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
+        # The null after the last token stands for all higher ids.
+        self._spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.binary())
+        self._separator = b"" if byte_level else b" "
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts of token ids laid end to end. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
@@ -180,65 +211,42 @@ class Codec:
         if tokens.null_count:
             unknown = np.flatnonzero(tokens.is_null().to_numpy(zero_copy_only=False))
             tokens, offsets = tokens.drop_null(), offsets - np.searchsorted(unknown, offsets)
-        texts = joined(tokens, offsets, b"" if self._byte_level else b" ")
+        texts = joined(tokens, offsets, self._separator)
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
-def _check_supported(spec: dict) -> None:
-    model = spec["model"]
-    options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-    unsupported = [option for option in options if model.get(option)]
-    flags = ["single_word", "lstrip", "rstrip", *(["normalized"] if spec["normalizer"] else [])]
-    unsupported += [flag for flag in flags if any(token[flag] for token in spec["added_tokens"])]
-    if model["type"] != "BPE" or not spec["pre_tokenizer"]:
-        unsupported.append("a model other than BPE over split words")
-    if spec["decoder"] and spec["decoder"]["type"] != "ByteLevel":
-        unsupported.append(f"the decoder {spec['decoder']['type']}")
-    if unsupported:
-        raise ValueError(f"the tokenizer uses what is not supported: {', '.join(unsupported)}")
-
-
-def shared_codec(spark: SparkSession, tokenizer_file: str | None) -> Callable[[], Codec]:
-    """Send a vocabulary file, a few MB, to the executors. Tasks call the result to get their worker's codec.
+def shared_encoder(spark: SparkSession, tokenizer_file: str | None) -> Callable[[], Encoder]:
+    """Send an encoder, about a megabyte, to the executors. Tasks call the result to get their worker's copy."""
+    shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(Encoder(read_vocabulary(tokenizer_file)))})
 
-    The default is ``word_bpe_49k.json`` in the folder that the environment variable TOKENIZER_DIR names.
-    """
-    path = Path(tokenizer_file) if tokenizer_file else Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    definition = path.read_text(encoding="utf-8")
-    _check_supported(json.loads(definition))
-    shared = spark.sparkContext.broadcast({"definition": definition})
-
-    def codec() -> Codec:
-        # A worker keeps a broadcast value from task to task, and with it the codec's cache.
+    def encoder() -> Encoder:
+        # A worker keeps a broadcast value from task to task, and with it what the encoder remembers.
         held = shared.value
-        if "codec" not in held:
-            held["codec"] = Codec(held["definition"])
-        return held["codec"]
+        if "encoder" not in held:
+            held["encoder"] = pickle.loads(held["pickled"])
+        return held["encoder"]
 
-    return codec
+    return encoder
 
 
 def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Each document's ``doc_id`` and ``token_ids``, without truncation, padding or added special tokens."""
-    codec = shared_codec(docs.sparkSession, tokenizer_file)
+    encoder = shared_encoder(docs.sparkSession, tokenizer_file)
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": binaries(*codec().encode(batch["text"]))})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": binaries(*encoder().encode(batch["text"]))})
 
     return in_small_batches(texts_of(docs).drop("text_hash")).mapInArrow(encode_texts, "doc_id long, token_ids binary")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Set ``text`` to what ``token_ids`` spell, which is empty if they are null. Other columns stay.
-
-    A vocabulary without a decoder gives its tokens joined by spaces, as the ``tokenizers`` library does.
-    """
-    codec = shared_codec(encoded.sparkSession, tokenizer_file)
+    """Set ``text`` to what ``token_ids`` spell, which is empty if they are null. Other columns stay."""
+    decoder = Decoder(read_vocabulary(tokenizer_file))
 
     @F.arrow_udf("string")
     def decode_ids(token_ids: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(token_ids.fill_null(b""))
-        return codec().decode(data.view(TOKEN), offsets // TOKEN.itemsize)
+        return decoder.decode(data.view(TOKEN), offsets // TOKEN.itemsize)
 
     return in_small_batches(encoded).withColumn("text", decode_ids("token_ids"))

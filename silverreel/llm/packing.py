@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverreel.llm.arrays import binaries, keyed_slices, offsets_of, ranges, slices
-from silverreel.llm.bpe import SLICE_BYTES, TOKEN, shared_codec
+from silverreel.llm.bpe import SLICE_BYTES, TOKEN, shared_encoder
 from silverreel.llm.corpus import in_small_batches, texts_of
 
 WINDOW = 4096
@@ -75,11 +75,11 @@ def cut_into_pieces(
     Returns ``doc_id``, the piece's ``start`` in the document and its ``length``, the document's
     ``doc_tokens``, and the piece's ``token_ids``.
     """
-    codec = shared_codec(docs.sparkSession, tokenizer_file)
+    encoder = shared_encoder(docs.sparkSession, tokenizer_file)
 
     def encode_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
-            ids, offsets = codec().encode(batch["text"])
+            ids, offsets = encoder().encode(batch["text"])
             doc_tokens = np.diff(offsets) + 1
             pieces = -(-doc_tokens // window)
             row = np.repeat(np.arange(len(pieces)), pieces)

@@ -13,7 +13,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from silverreel.llm.bpe import Codec, decode, encode, merge_words
+from silverreel.llm.arrays import offsets_of
+from silverreel.llm.bpe import Decoder, Encoder, decode, encode, read_vocabulary
+from silverreel.llm.pair_index import Merges, merge_words
 from silverreel.llm.reports import token_round_trip
 from tests.llm.corpora import awkward_rows, frame, sample_rows, unordered
 
@@ -26,8 +28,18 @@ def path_of(name):
 
 
 @cache
-def codec_and_library(name):
-    return Codec(Path(path_of(name)).read_text(encoding="utf-8")), Tokenizer.from_file(path_of(name))
+def library_tokenizer(name):
+    return Tokenizer.from_file(path_of(name))
+
+
+@cache
+def encoder_and_decoder(name):
+    vocabulary = read_vocabulary(path_of(name))
+    return Encoder(vocabulary), Decoder(vocabulary)
+
+
+def as_lists(values, offsets):
+    return [values[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
 
 
 def packed(ids):
@@ -49,18 +61,32 @@ def merged_one_by_one(word, ranks, merged_ids):
 )
 def test_index_merges_like_one_word_at_a_time_even_if_ranks_are_out_of_order(words, merges):
     ranks, merged_ids = {pair: rank for rank, pair in enumerate(merges)}, list(merges.values())
-    assert merge_words(words, ranks, merged_ids) == [merged_one_by_one(word, ranks, merged_ids) for word in words]
+    rules = Merges([(*pair, merged) for pair, merged in merges.items()])
+    result = merge_words(np.array(sum(words, []), int), offsets_of([len(word) for word in words]), rules)
+    assert as_lists(*result) == [merged_one_by_one(word, ranks, merged_ids) for word in words]
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=14).map("".join), min_size=1, max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=14).map("".join), min_size=1, max_size=4)
+)
 def test_any_texts_encode_and_decode_as_the_library_does(name, texts):
-    codec, library = codec_and_library(name)
+    (encoder, decoder), library = encoder_and_decoder(name), library_tokenizer(name)
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
-    ids, offsets = codec.encode(pa.array(texts))
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
-    assert codec.decode(ids, offsets).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert as_lists(ids, offsets) == expected
+    assert decoder.decode(ids, offsets).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
+
+
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_every_character_of_the_first_plane_encodes_as_the_library_does_while_the_cache_overflows(monkeypatch, name):
+    monkeypatch.setattr("silverreel.llm.bpe._CACHE_BYTES", 10_000)
+    characters = [chr(code) for code in range(0x10000) if not 0xD800 <= code < 0xE000]
+    for start in range(0, len(characters), 16_000):
+        texts = [f"{one} {one}e{one}. É{one}" for one in characters[start : start + 16_000]]
+        expected = library_tokenizer(name).encode_batch(texts, add_special_tokens=False)
+        assert as_lists(*encoder_and_decoder(name)[0].encode(pa.array(texts))) == [one.ids for one in expected]
 
 
 def test_byte_level_round_trip_is_exact_on_awkward_rows(spark):
@@ -70,7 +96,7 @@ def test_byte_level_round_trip_is_exact_on_awkward_rows(spark):
 
 
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark):
-    _, library = codec_and_library("byte_bpe_50k.json")
+    library = library_tokenizer("byte_bpe_50k.json")
     ids = [15496, 4_000_000_000, 127, 995]
     encoded = frame(spark, [(1, packed(ids)), (2, None)], "doc_id long, token_ids binary")
     result = decode(encoded, path_of("byte_bpe_50k.json")).select("doc_id", "text")
@@ -90,10 +116,12 @@ def test_unsupported_vocabulary_is_refused_before_any_work(spark, tmp_path):
 
 
 def test_report_equals_the_library_on_the_samples(spark, data_dir):
-    _, library = codec_and_library(VOCABULARIES[0])
+    library = library_tokenizer(VOCABULARIES[0])
     expected = []
     for doc_id, text in sample_rows(data_dir, "documents", "doc_id", "text"):
         ids = library.encode(text or "", add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False).encode()
-        expected.append((doc_id, len(ids), hashlib.sha256(packed(ids)).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+        expected.append(
+            (doc_id, len(ids), hashlib.sha256(packed(ids)).hexdigest(), hashlib.sha256(decoded).hexdigest())
+        )
     assert unordered(token_round_trip(spark, f"{data_dir}/sf0.01").collect()) == unordered(expected)

@@ -10,11 +10,11 @@ import pytest
 from silverreel.llm.packing import DOCUMENTS_PER_GROUP, BestFit, pack_sequences, place_pieces
 from silverreel.llm.reports import packed_pieces, packing_layout
 from tests.llm.corpora import awkward_rows, frame, prose, sample_rows, unordered
-from tests.llm.test_bpe import codec_and_library, packed
+from tests.llm.test_bpe import library_tokenizer, packed
 
 
 def expected_pieces(rows, window=4096):
-    _, library = codec_and_library("word_bpe_49k.json")
+    library = library_tokenizer("word_bpe_49k.json")
     for doc_id, text in rows:
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
         for start in range(0, len(ids), window):
@@ -31,7 +31,9 @@ def sequence_lengths(pieces):
 
 
 def check_layout(pieces, rows):
-    expected = [(doc_id, start, len(ids), zlib.crc32(packed(ids)), n) for doc_id, start, ids, n in expected_pieces(rows)]
+    expected = [
+        (doc_id, start, len(ids), zlib.crc32(packed(ids)), n) for doc_id, start, ids, n in expected_pieces(rows)
+    ]
     assert unordered(piece[:5] for piece in pieces) == unordered(expected)
     assert max(sequence_lengths(pieces)) <= 4096
 
