@@ -96,11 +96,15 @@ def _alignments(pages: DataFrame) -> DataFrame:
         return pa.array(map(_shares, hashes.to_pylist(), partners.to_pylist()), pa.binary())
 
     host, path = F.lower(F.regexp_extract("url", _URL, 1)), F.regexp_extract("url", _URL, 2)
-    outlines = pages.where(host != "").select(host.alias("host"), path.alias("path"), "page", outline("html").alias("own"))
+    outlines = pages.where(host != "").select(
+        host.alias("host"), path.alias("path"), "page", outline("html").alias("own")
+    )
     ranked = scan_groups(outlines.distinct(), ["host"], ["path", "page"], before={"rank": "1"})
 
     # A page near the edge of its block also appears in the next one, as a neighbour only.
-    blocks = F.expr(f"sequence(greatest(rank - {REACH}, 0) DIV {_PAGES_PER_BLOCK}, (rank + {REACH}) DIV {_PAGES_PER_BLOCK})")
+    blocks = F.expr(
+        f"sequence(greatest(rank - {REACH}, 0) DIV {_PAGES_PER_BLOCK}, (rank + {REACH}) DIV {_PAGES_PER_BLOCK})"
+    )
     nearest = Window.partitionBy("host", "block").orderBy("rank").rowsBetween(-REACH, REACH)
     others = "filter(nearest, other -> other.path != path AND other.own.content != own.content).own.hashes"
     return (

@@ -7,9 +7,10 @@ and stray end tags are ignored.
 from __future__ import annotations
 
 import html
+import itertools
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,13 +22,13 @@ _INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
-_FURNITURE = frozenset("nav menu header footer aside dialog button select svg template object video audio canvas".split())
+_FURNITURE = frozenset("nav menu footer aside dialog button select svg template object video audio canvas".split())
 _ENDS_SIBLING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 
 # Words in a class, id or role that mark what surrounds an article.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb "
-    "breadcrumbs pagination header masthead footer contentinfo sidebar complementary widget related share social "
+    "breadcrumbs pagination masthead footer contentinfo sidebar complementary widget related share social "
     "cookie cookies consent notice alert popup modal dialog newsletter subscribe signup login search".split()
 )
 _COMMENT_WORDS = frozenset("comment comments reply replies".split())
@@ -50,15 +51,16 @@ class Element:
     """An element that holds the lines from ``first`` up to ``end``.
 
     ``furniture`` is certain to be no part of the article. A ``doubt`` is the nearest element around
-    it, or itself, that is a form or is named like furniture. It holds unless that one wraps the article.
+    it, or itself, that is a form, a header or named like furniture. It holds unless that one wraps the article.
     """
 
     tag: str
     parent: Element | None = None
     first: int = 0
-    end: float = float("inf")
+    end: int = 0
     furniture: bool = False
     doubt: Element | None = None
+    is_header: bool = False
     wraps_article: bool = False
     article: Element | None = None
     in_link: bool = False
@@ -70,6 +72,10 @@ class Element:
             yield element
             element = element.parent
 
+    def total(self, running_sums: Sequence[int]) -> int:
+        """The sum of some figure over the element's lines, given its sums up to each line."""
+        return running_sums[self.end] - running_sums[self.first]
+
 
 class Line(NamedTuple):
     """The text of one block, its ``number`` in the page, and whether all of it lies in links."""
@@ -79,12 +85,17 @@ class Line(NamedTuple):
     block: Element
     linked: bool
 
+    @property
+    def is_doubted(self) -> bool:
+        return self.block.doubt is not None and not self.block.doubt.wraps_article
+
     @property
     def is_furniture(self) -> bool:
-        """Whether markup alone shows that this is no part of the article."""
+        """Whether markup alone shows that this is no part of the article. A header may hold its title."""
         block = self.block
-        doubted = block.doubt is not None and not block.doubt.wraps_article and not (block.tag == "h1" and block.article)
-        return block.furniture or doubted or self.linked and block.tag not in _PROSE
+        if self.is_doubted and not (block.tag == "h1" and block.doubt.is_header and (block.article or not self.linked)):
+            return True
+        return block.furniture or self.linked and block.tag not in _PROSE
 
     @property
     def is_declared_prose(self) -> bool:
@@ -108,12 +119,14 @@ def _child(parent: Element, tag: str, attributes: str) -> Element:
     hidden, words = _signs(attributes) if attributes and tag not in ("html", "body") else (False, set())
     element = Element(tag, parent, doubt=parent.doubt, article=parent.article, named=bool(words))
     element.in_link = parent.in_link or tag == "a" and "href" in attributes.lower()
-    is_content = tag in ("article", "main")
-    # The header of an article holds its title, and an article within another is a comment on it.
-    own_header, comment = (parent.article is not None and tag == name for name in ("header", "article"))
-    comment |= not is_content and not words.isdisjoint(_COMMENT_WORDS)
-    element.furniture = parent.furniture or hidden or comment or tag in _FURNITURE and not own_header
-    if own_header or tag == "form" or not is_content and not words.isdisjoint(_FURNITURE_WORDS):
+    if tag in ("article", "main"):
+        words = set()
+    # An article within another is a comment on it.
+    comment = tag == "article" and parent.article is not None or not words.isdisjoint(_COMMENT_WORDS)
+    element.furniture = parent.furniture or hidden or comment or tag in _FURNITURE
+    suspect = tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
+    element.is_header = not suspect and "header" in (tag, *words)
+    if suspect or element.is_header:
         element.doubt = element
     if tag == "article" and not comment:
         element.article = element
@@ -131,11 +144,12 @@ class _Reader:
 
     def __init__(self) -> None:
         self.lines: list[Line] = []
+        self.doubts: list[Element] = []
         self._element = self._block = Element("")
         self._blocks: list[Element] = []
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._linked, self._has_article = True, False
+        self._linked = True
 
     def add_text(self, raw: str) -> None:
         self._parts.append(_unescaped(raw))
@@ -164,10 +178,8 @@ class _Reader:
             self.end_line()
             self._blocks.append(self._block)
             self._block, element.first = element, len(self.lines)
-        if not self._has_article and not element.furniture and (tag == "main" or tag == "h1" and element.article):
-            self._has_article = tag == "h1"
-            for wrapper in (element.article or element).outward():
-                wrapper.wraps_article = True
+        if element.doubt is element:
+            self.doubts.append(element)
 
     def end(self, tag: str) -> None:
         if not self._open[tag]:
@@ -183,6 +195,32 @@ class _Reader:
             if closed.tag == tag:
                 return
 
+    def end_page(self) -> None:
+        self.end_line()
+        for element in self._element.outward():
+            element.end = len(self.lines)
+
+
+def _running_sums(values: Iterable[int]) -> list[int]:
+    return list(itertools.accumulate(values, initial=0))
+
+
+def _mark_wrappers(lines: Sequence[Line], doubts: Sequence[Element]) -> None:
+    """Clear the elements that only look like furniture, such as a form around the page or a class "has-sidebar".
+
+    Those lie around the declared article with the title, or hold a title and most of the text, or nearly all of it.
+    """
+    titles = [line.block.tag == "h1" and not line.block.furniture for line in lines]
+    if article := next((line.block.article for line in itertools.compress(lines, titles) if line.block.article), None):
+        for element in article.outward():
+            element.wraps_article = True
+    titles_before = _running_sums(titles)
+    text_before = _running_sums(0 if line.linked or line.block.furniture else len(line.text) for line in lines)
+    for element in doubts:
+        share, least_lines = (0.5, 2) if element.total(titles_before) and not element.is_header else (0.9, 3)
+        if element.total(text_before) >= share * text_before[-1] and element.end - element.first >= least_lines:
+            element.wraps_article |= article is None and element.tag != "header"
+
 
 def page_lines(page: str) -> list[Line]:
     """The visible text of a page block by block, with character references decoded and white space collapsed."""
@@ -196,31 +234,32 @@ def page_lines(page: str) -> list[Line]:
         elif markup["tag"]:
             reader.start(markup["tag"].lower(), markup["attributes"])
     reader.add_text(page[done:])
-    reader.end_line()
+    reader.end_page()
+    _mark_wrappers(reader.lines, reader.doubts)
     return reader.lines
 
 
 def article_lines(lines: Sequence[Line]) -> list[Line]:
     """Of the lines that are the page's own, those in its article.
 
-    That is the ``article`` element with the title, or all of them if none has one. A page without
-    any has its article in the smallest element that holds its title and a fifth of the other text,
-    or, lacking a title too, its longest line and half of the text.
+    That is the ``article`` element with the title. Failing that, it is the smallest element that holds
+    the title and a fifth of the other text. A page without a title has it in all its ``article``
+    elements, or else in the smallest element that holds its longest line and half of the text.
     """
-    declared = [line for line in lines if line.block.article]
-    title = next((line for line in (*declared, *lines) if line.block.tag == "h1"), None)
-    if declared and (title is None or title.block.article):
-        return [line for line in declared if title is None or line.block.article is title.block.article]
-    if not lines:
-        return []
-
-    before = [0] * (lines[-1].number + 2)
-    for line in lines:
-        before[line.number + 1] = 0 if line is title else len(line.text)
-    for number in range(1, len(before)):
-        before[number] += before[number - 1]
+    titles = (line for line in lines if line.block.tag == "h1")
+    title = min(titles, key=lambda line: (line.block.article is None, line.is_doubted), default=None)
+    if title and title.block.article:
+        return [line for line in lines if line.block.article is title.block.article]
+    if (title is None or title.is_doubted) and (declared := [line for line in lines if line.block.article]):
+        return declared
+    lengths = {line.number: len(line.text) for line in lines if line is not title and not line.is_doubted}
+    if not lengths:
+        return [title] if title and not title.is_doubted else []
+
     anchor, share = (title, 0.2) if title else (max(lines, key=lambda line: len(line.text)), 0.5)
-    for element in (anchor.block.parent or anchor.block).outward():
-        if before[min(element.end, len(before) - 1)] - before[element.first] >= share * before[-1]:
-            break
-    return [line for line in lines if element.first <= line.number < element.end]
+    around = list((anchor.block.parent or anchor.block).outward())
+    text_before = _running_sums(lengths.get(number, 0) for number in range(around[-1].end))
+    root = next(element for element in around if element.total(text_before) >= share * text_before[-1])
+    return [
+        line for line in lines if root.first <= line.number < root.end and (line is title or line.number in lengths)
+    ]

@@ -29,7 +29,9 @@ def texts(spark, rows):
 
 def unmarked_page(site, *paragraphs):
     """A page whose template no tag or class gives away."""
-    return "".join(f"<p>{line}</p>" for line in (f"Welcome to {site}", *paragraphs, prose(site, 80), "All rights reserved"))
+    return "".join(
+        f"<p>{line}</p>" for line in (f"Welcome to {site}", *paragraphs, prose(site, 80), "All rights reserved")
+    )
 
 
 @settings(deadline=None, max_examples=300, database=None)
@@ -52,17 +54,28 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
         ("<p>a&amp;b &lt;i&gt;\n &#233;&#x1F600;<b>c</b>d<br>e</p>1 < 2", "a&b <i> é😀cd e 1 < 2"),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c --><p title="a>b">kept', "kept"),
         ("<header>h</header><nav>n</nav><p>kept<aside>a</aside><form>f</form><footer>f</footer>", "kept"),
-        ('<div class="top-ad">a</div><p class="lead">kept <span hidden>h</span>too</p><div id="userComments">c', "kept too"),
+        (
+            '<div class="top-ad">a</div><p class="lead">kept <span hidden>h</span>too</p><div id="userComments">c',
+            "kept too",
+        ),
         ("<article><header><h1>Title</h1>by x</header><p>body<article>comment</article></article>other", "Title body"),
         ('<form><div class="has-sidebar"><article><h1>T</h1><p>body</article><div class="sidebar">s</div>', "T body"),
         ('<article><p>see <a href="/a">this</a><ul><li>item<li><a href="/b">more</a></ul></article>', "see this item"),
-        ("<div>teaser</div><div><h1>Title</h1><div><p>the long body text</p></div></div><div>x</div>", "Title the long body text"),
+        (
+            "<div>teaser</div><div><h1>Title</h1><div><p>the long body text</p></div></div><div>x</div>",
+            "Title the long body text",
+        ),
         ("<article>teaser</article><article><h1>T</h1>body</article>", "T body"),
-        ("<nav>only a menu</nav>", ""),
+        ('<div class="with-sidebar"><h1>T</h1><p>the body</p><p class="sidebar">s</p></div>', "T the body"),
+        ("<form><p>one<p>two<p>three</form>", "one two three"),
+        ('<header><h1><a href="/">Site</a></h1></header><div class="post-header"><h1>T</h1>by x</div><p>b', "T b"),
+        ("<header><h1>Site</h1></header><div><h1>T</h1><p>body</div>", "T body"),
+        ('<table><tr><td><a href="/a">menu</a><td><h1>T</h1><p>body<td>aside</table>', "T body"),
+        ("<nav>only a menu</nav><header><h1>Site</h1></header>", ""),
         ("&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", "� A"),
         ("<div>" * 50_000 + "deep", "deep"),
     ],
-    ids=range(12),
+    ids=range(17),
 )
 def test_markup_alone(page, text):
     assert by_markup(page) == text
@@ -91,14 +104,23 @@ def test_copies_versions_and_quotes_are_not_taken_for_the_template(spark):
 
 
 def test_a_paragraph_in_every_article_of_a_site_is_its_template(spark):
-    rows = [(n, f"https://a.example/{n}", f"<article><p>story {n}</p><p>Like this? Pay us.</p></article>") for n in range(9)]
+    rows = [
+        (n, f"https://a.example/{n}", f"<article><p>story {n}</p><p>Like this? Pay us.</p></article>") for n in range(9)
+    ]
     assert texts(spark, rows)[1:-1] == [(n, f"story {n}") for n in range(1, 8)]
 
 
 def test_awkward_rows_and_an_empty_table(spark):
     long = [prose(number, 5) for number in range(20_000)]
-    rows = [(1, None, "<p>a"), (2, "no host", "<p>b"), (None, "http://x/1", None), (3, "http://x/2", ""), (None, None, None)]
-    rows += [(4, "http://x/3", "<p>c"), (4, "http://x/3", "<p>c"), (4, "http://x/3", "<p>d"), (5, "http://x/4", "<p>".join(long))]
+    rows = [
+        (1, None, "<p>a"), (2, "no host", "<p>b"), (None, "http://x/1", None), (3, "http://x/2", ""), (None, None, None)
+    ]
+    rows += [
+        (4, "http://x/3", "<p>c"),
+        (4, "http://x/3", "<p>c"),
+        (4, "http://x/3", "<p>d"),
+        (5, "http://x/4", "<p>".join(long)),
+    ]
     expected = [(1, "a"), (2, "b"), (None, ""), (3, ""), (None, ""), (4, "c"), (4, "c"), (4, "d"), (5, " ".join(long))]
     assert texts(spark, rows) == unordered(expected)
     assert texts(spark, []) == []
@@ -109,5 +131,7 @@ def test_report_gives_the_article_element_of_the_samples(spark, data_dir):
         inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.sub("</?b>", "", inside))).split())
 
-    expected = [(page_id, url, article(page)) for page_id, url, page in sample_rows(data_dir, "pages", "page_id", "url", "html")]
+    expected = [
+        (page_id, url, article(page)) for page_id, url, page in sample_rows(data_dir, "pages", "page_id", "url", "html")
+    ]
     assert unordered(row[:3] for row in page_texts(spark, f"{data_dir}/sf0.01").collect()) == unordered(expected)
