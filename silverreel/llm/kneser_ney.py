@@ -76,7 +76,8 @@ def _newest(symbols: int) -> int:
 def _discount(count: int) -> Column:
     """What is taken from a count of 1, 2, or 3 and more. Half of it, where the data are too few for an estimate."""
     seen = {times: F.count_if(F.col("count") == times) for times in range(1, 5)}
-    estimate = count - (count + 1) * F.try_divide(seen[1], seen[1] + 2 * seen[2]) * F.try_divide(seen[count + 1], seen[count])
+    absolute = F.try_divide(seen[1], seen[1] + 2 * seen[2])
+    estimate = count - (count + 1) * absolute * F.try_divide(seen[count + 1], seen[count])
     return F.when((estimate > 0) & (estimate < count), estimate).otherwise(count / 2)
 
 
@@ -97,7 +98,8 @@ def train(texts: DataFrame, order: int = ORDER) -> DataFrame:
                     grams, counts = pc.value_counts(_ngrams(part["text"], order)[0]).flatten()
                     yield pa.record_batch({"model": pa.repeat(model, len(grams)), "gram": grams, "count": counts})
 
-    counted = in_small_batches(texts.select("model", "text")).mapInArrow(count_ngrams, "model string, gram long, count long")
+    texts = in_small_batches(texts.select("model", "text"))
+    counted = texts.mapInArrow(count_ngrams, "model string, gram long, count long")
     levels = {order: materialize(counted.groupBy("model", "gram").agg(F.sum("count").alias("count")))}
     for length in reversed(range(1, order)):
         shortened = F.col("gram").bitwiseAND(_newest(length)).alias("gram")
@@ -105,8 +107,8 @@ def train(texts: DataFrame, order: int = ORDER) -> DataFrame:
     counts = materialize(union_all([level.withColumn("length", F.lit(length)) for length, level in levels.items()]))
 
     discounts = counts.groupBy("model", "length").agg(F.array(*map(_discount, (1, 2, 3))).alias("discounts"))
-    as_ngram = "named_struct('gram', gram, 'mass', count - discount, 'total', 0D, 'spare', 0D)"
-    as_context = f"named_struct('gram', shiftright(gram, {_BITS}), 'mass', 0D, 'total', double(count), 'spare', discount)"
+    as_ngram = "struct(gram, count - discount AS mass, 0D AS total, 0D AS spare)"
+    as_context = f"struct(shiftright(gram, {_BITS}) AS gram, 0D AS mass, double(count) AS total, discount AS spare)"
     return (
         counts.join(lookup_table(discounts), ["model", "length"])
         .withColumn("discount", F.expr("discounts[int(least(count, 3)) - 1]"))
@@ -159,7 +161,8 @@ def perplexities(
         grams = np.unique(np.concatenate([pc.unique(_ngrams(part["text"], order)[0]) for part in parts]))
         endings = np.unique(np.concatenate([grams & _newest(length) for length in range(1, order + 1)]))
         wanted = np.union1d(endings, endings >> _BITS)
-        return pa.table({"model": pa.repeat(key[0], len(wanted)), "_block": pa.repeat(key[1], len(wanted)), "gram": wanted})
+        model, number = (pa.repeat(part, len(wanted)) for part in key)
+        return pa.table({"model": model, "_block": number, "gram": wanted})
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         known, mean_logs = _Counts(answers), []

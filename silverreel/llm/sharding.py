@@ -83,8 +83,9 @@ def build_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFr
             inside = F.shiftright("address", _HASH_BITS - bottom) == F.col("bucket")
             pending, measured = materialize_measured(pending.join(unfinished, inside, "semi"), within)
             top, bottom = bottom + 1, min(bottom + _BITS_PER_ROUND, _HASH_BITS)
-        per_page = f"IF(bytes > {max_bytes} AND documents > 1, greatest(1, {max_bytes} DIV (bytes DIV documents)), NULL)"
-        return materialize(union_all(leaves).withColumn("page_documents", F.expr(per_page)))
+        overflows = F.expr(f"bytes > {max_bytes} AND documents > 1")
+        per_page = F.expr(f"greatest(1, {max_bytes} DIV (bytes DIV documents))")
+        return materialize(union_all(leaves).withColumn("page_documents", F.when(overflows, per_page)))
 
 
 def _tiers(directory: DataFrame) -> list[tuple[int, int]]:
@@ -105,7 +106,7 @@ def assign_shards(docs: DataFrame, directory: DataFrame) -> DataFrame:
     slots, so finding a shard is one equi-join. Buckets that lie far deeper get a directory of their
     own. ``shard`` is null for a document that falls where the corpus of the directory had none.
     """
-    rows = docs.select(F.struct(*(docs[f"`{name}`"] for name in docs.drop("shard").columns)).alias("row"), _address().alias("address"))
+    rows = docs.drop("shard").select(F.struct("*").alias("row"), _address().alias("address"))
     rows = rows.withColumn("entry", F.lit(None))
     for top, bottom in _tiers(directory):
         spare_bits = f"{bottom} - depth"
@@ -118,12 +119,14 @@ def assign_shards(docs: DataFrame, directory: DataFrame) -> DataFrame:
 
     paged = rows.withColumn("page", F.lit(0))
     if not directory.where("page_documents IS NOT NULL").isEmpty():
-        overflowing = rows.where("entry.page_documents IS NOT NULL").withColumn("serial", F.monotonically_increasing_id())
+        overflowing = rows.where("entry.page_documents IS NOT NULL")
+        overflowing = overflowing.withColumn("serial", F.monotonically_increasing_id())
         numbered = scan_groups(overflowing, ["address"], ["serial"], before={"earlier": "1"})
         paged = paged.where("entry.page_documents IS NULL").union(
             numbered.selectExpr("row", "address", "entry", "earlier DIV entry.page_documents")
         )
-    return paged.selectExpr("row.*", "concat('s', substr(bin(entry.bucket), 2), IF(page > 0, '-' || page, '')) AS shard")
+    shard = "concat('s', substr(bin(entry.bucket), 2), IF(page > 0, '-' || page, ''))"
+    return paged.selectExpr("row.*", f"{shard} AS shard")
 
 
 def write_shards(docs: DataFrame, out_dir: str, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:

@@ -31,7 +31,9 @@ def test_state_outlives_restarts_and_a_stop_midway(spark, tmp_path, monkeypatch)
     source, state = str(tmp_path / "source"), str(tmp_path / "state")
     first, second = [*awkward_rows(), (50, "a"), (51, "b")], [(60, "a"), (40, "b"), (41, "a "), (42, "A"), (43, None)]
     deliver(spark, source, first)
-    assert unordered(row[:5] for row in deduplicate_stream(spark, source, state).collect()) == unordered(brute_force(first))
+    assert unordered(
+        row[:5] for row in deduplicate_stream(spark, source, state).collect()
+    ) == unordered(brute_force(first))
     assert list((tmp_path / "state").rglob("*.zip")), "the state is not kept by RocksDB"
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
@@ -53,7 +55,9 @@ def test_texts_that_collide_under_a_weak_digest_are_told_apart_by_their_bytes(sp
     rows = list(enumerate(["aa", "bb", "aa", "cc", "bb", "aa", "xyz", "xyz", "q"]))
     deliver(spark, tmp_path, rows)
     result = deduplicate_stream(
-        spark, str(tmp_path), pace=Pace(files_per_increment=2), digest=lambda text: F.length(text).cast("string").cast("binary")
+        spark, str(tmp_path), pace=Pace(
+            files_per_increment=2
+        ), digest=lambda text: F.length(text).cast("string").cast("binary")
     )
     assert unordered(row[:4] for row in result.collect()) == unordered(row[:4] for row in brute_force(rows))
 

@@ -14,7 +14,7 @@ from silverreel.llm.reports import page_texts
 from tests.llm.corpora import frame, prose, sample_rows, unordered
 
 PAGES = "page_id long, url string, html string"
-FRAGMENTS = "<p> </p> <div> </div> <b> </b> <a </a> <article> </article> <h1> <nav> <li> <br> <!-- < > = \" x &# 9".split()
+FRAGMENTS = "<p> </p> <div> </div> <b> </b> <a </a> <article> </article> <h1> <nav> <li> <br> <!-- < > = x &# 9".split()
 
 
 def by_markup(page):
@@ -82,7 +82,9 @@ def test_markup_alone(page, text):
 
 
 @settings(deadline=None, max_examples=500, database=None)
-@given(st.lists(st.sampled_from([*FRAGMENTS, "<span class=ad>", "</span>", "<main>", " "]), max_size=25).map("".join))
+@given(
+    st.lists(st.sampled_from([*FRAGMENTS, "<span class=ad>", "</span>", "<main>", " ", '"']), max_size=25).map("".join)
+)
 def test_any_markup_can_be_read(page):
     assert by_markup(page) == " ".join(by_markup(page).split())
 

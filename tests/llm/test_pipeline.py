@@ -12,13 +12,20 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 def corpus(spark, folder, rows, trusted):
     frame(spark, rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
-    small_frame(spark, [(doc_id, 1) for doc_id in trusted], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    small_frame(
+        spark, [(doc_id, 1) for doc_id in trusted], "doc_id long, quality int"
+    ).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
 def test_each_stage_makes_its_own_decisions_take_effect(spark, tmp_path):
     texts = {number: prose(number, 300) for number in range(40)}
-    texts |= {50: prose(50).replace(" ", "### "), 51: texts[1], 52: texts[2] + " kalo", 53: prose(53, 300) + " password=kalomi"}
+    texts |= {
+        50: prose(50).replace(" ", "### "),
+        51: texts[1],
+        52: texts[2] + " kalo",
+        53: prose(53, 300) + " password=kalomi",
+    }
     folder = corpus(spark, tmp_path, [(n, text, "xx", None, len(text)) for n, text in texts.items()], range(40))
     docs, dropped = spark.read.parquet(f"{folder}/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -34,7 +41,9 @@ def test_each_stage_makes_its_own_decisions_take_effect(spark, tmp_path):
 
 @pytest.mark.parametrize("rows", [awkward_rows(), []], ids=["awkward", "empty"])
 def test_run_packs_what_is_left(spark, tmp_path, rows):
-    pieces = corpus_pipeline.run(spark, corpus(spark, tmp_path, [(*row, None, None, None) for row in rows], [])).collect()
+    pieces = corpus_pipeline.run(
+        spark, corpus(spark, tmp_path, [(*row, None, None, None) for row in rows], [])
+    ).collect()
     left = {row for row in rows if row[1] is not None and row[0] != 3}
     if left:
         check_layout(pieces, left)

@@ -32,7 +32,9 @@ class PlainModel:
         for length in range(order, 0, -1):
             seen = Counter(counts.values())
             for times in (1, 2, 3):
-                ratio = seen[1] / (seen[1] + 2 * seen[2]) * seen[times + 1] / seen[times] if seen[1] and seen[times] else 0
+                ratio = seen[1] / (
+                    seen[1] + 2 * seen[2]
+                ) * seen[times + 1] / seen[times] if seen[1] and seen[times] else 0
                 estimate = times - (times + 1) * ratio
                 self.discounts[length, times] = estimate if 0 < estimate < times else times / 2
             for gram, count in counts.items():
@@ -57,8 +59,12 @@ def test_perplexity_over_many_blocks_equals_the_formulas(spark, order):
     training = {"a": [prose(seed) for seed in range(20)], "b": ["süß und süß süß süß sauer", ""], "untrained": []}
     texts = [*(prose(seed, 40) for seed in range(15, 25)), "", "x", " süß süß ", "ka " * 30, "😀!"]
     schema = "model string, text string"
-    counts = kneser_ney.train(small_frame(spark, [(m, text) for m, own in training.items() for text in own], schema), order)
-    scored = small_frame(spark, [(m, text, n) for m in training for n, text in enumerate(texts)], f"{schema}, number int")
+    counts = kneser_ney.train(
+        small_frame(spark, [(m, text) for m, own in training.items() for text in own], schema), order
+    )
+    scored = small_frame(
+        spark, [(m, text, n) for m in training for n, text in enumerate(texts)], f"{schema}, number int"
+    )
     rows = kneser_ney.perplexities(scored, counts, order, block_bytes=1000).collect()
     models = {name: PlainModel(own, order) for name, own in training.items()}
     expected = {(name, n): model.perplexity(text) for name, model in models.items() for n, text in enumerate(texts)}

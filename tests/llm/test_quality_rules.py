@@ -19,7 +19,9 @@ def brute_force(rows):
         words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
         windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
         counts = Counter(windows)
-        repeated = len({start + word for start, window in enumerate(windows) if counts[window] > 1 for word in range(5)})
+        repeated = len(
+            {start + word for start, window in enumerate(windows) if counts[window] > 1 for word in range(5)}
+        )
         symbols = sum(character in "#*$%&|<>" for character in text or "")
         failed = len(words) < 10 or 100 * repeated > 20 * len(words)
         yield doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -27,7 +29,9 @@ def brute_force(rows):
 
 def test_statistics_of_awkward_and_random_texts(spark):
     draw = random.Random(0)
-    texts = ["".join(draw.choices(["a ", "b ", "a\n", "\n", "\r\n", "<é> ", " "], k=draw.randint(0, 60))) for _ in range(200)]
+    texts = [
+        "".join(draw.choices(["a ", "b ", "a\n", "\n", "\r\n", "<é> ", " "], k=draw.randint(0, 60))) for _ in range(200)
+    ]
     rows = [*awkward_rows(), *enumerate([*texts, "a a a a a", "a a a a a a"], 100)]
     assert unordered(apply_rules(frame(spark, rows), []).select(BASE).collect()) == unordered(brute_force(rows))
 
@@ -76,5 +80,7 @@ def test_held_out_labels_are_predicted(spark, data_dir):
 
 def test_report_equals_brute_force_on_the_samples(spark, data_dir):
     rows = rule_verdicts(spark, f"{data_dir}/sf0.01").collect()
-    assert unordered(row[:7] for row in rows) == unordered(brute_force(sample_rows(data_dir, "documents", "doc_id", "text")))
+    assert unordered(row[:7] for row in rows) == unordered(
+        brute_force(sample_rows(data_dir, "documents", "doc_id", "text"))
+    )
     assert all(row.kept == (not row.base_failed and row.rule is None) for row in rows)

@@ -41,7 +41,9 @@ def test_patterns_and_their_least_lengths(spark):
 
 
 def test_entropy_finds_each_class_and_only_the_random_stretch(spark):
-    texts = [f"use {RANDOM_KEY} here", "9F3A7C1E5B8D2046ACE97", "K7Q2M9X4T1ZR8WV5N3HB", "z1" * 60 + RANDOM_KEY + "z1" * 60]
+    texts = [
+        f"use {RANDOM_KEY} here", "9F3A7C1E5B8D2046ACE97", "K7Q2M9X4T1ZR8WV5N3HB", "z1" * 60 + RANDOM_KEY + "z1" * 60
+    ]
     *plain, [(_, stretch)] = found(spark, texts)
     assert plain == [[("entropy_base64", RANDOM_KEY)], [("entropy_hex", texts[1])], [("entropy_base36", texts[2])]]
     assert RANDOM_KEY in stretch and len(stretch) < len(RANDOM_KEY) + WINDOW
@@ -54,7 +56,9 @@ def test_nearly_all_random_keys_are_found(spark):
 
 
 def test_allow_list_hides_entropy_findings_but_no_pattern_match(spark):
-    harmless = ["3f9a7c1e-5b8d-4046-ace9-7d2b6f08c351", f"sha256-{RANDOM_KEY}", "docs/QuickBrownFoxJumps/over_lazy-dog42"]
+    harmless = [
+        "3f9a7c1e-5b8d-4046-ace9-7d2b6f08c351", f"sha256-{RANDOM_KEY}", "docs/QuickBrownFoxJumps/over_lazy-dog42"
+    ]
     assert found(spark, [*harmless, prose(1, 2000)]) == [[], [], [], []]
     assert found(spark, [RANDOM_KEY, f"token={RANDOM_KEY}"], allow_list=["q7Z.*"]) == [[], [("assign", RANDOM_KEY)]]
 

@@ -18,7 +18,9 @@ def size(rows):
 def split_until_fitting(rows, limit, prefix=""):
     if size(rows) <= limit or len(rows) == 1:
         return {row.doc_id: f"s{prefix}" for row in rows}
-    halves = [split_until_fitting([row for row in rows if row.bits[len(prefix)] == bit], limit, prefix + bit) for bit in "01"]
+    halves = [
+        split_until_fitting([row for row in rows if row.bits[len(prefix)] == bit], limit, prefix + bit) for bit in "01"
+    ]
     return halves[0] | halves[1]
 
 
@@ -53,5 +55,7 @@ def test_empty_table(spark, tmp_path):
 
 
 def test_manifest_lists_every_sample_document(spark, data_dir):
-    expected = [(doc_id, len((text or "").encode())) for doc_id, text in sample_rows(data_dir, "documents", "doc_id", "text")]
+    expected = [
+        (doc_id, len((text or "").encode())) for doc_id, text in sample_rows(data_dir, "documents", "doc_id", "text")
+    ]
     assert unordered(shard_manifest(spark, f"{data_dir}/sf0.01").drop("shard").collect()) == unordered(expected)

@@ -33,7 +33,9 @@ def check(spark, rows, window=35, **options):
 
 def test_a_passage_needs_a_whole_window_and_ignores_spacing(spark):
     long, short, own = prose("long", 35), prose("short", 34), prose("own", 40)
-    rows = [(1, f"A {long} B {short} C"), (2, f"D {long.replace(' ', chr(9) + ' ')} E {short} F"), (3, f"{own} G {own}")]
+    rows = [
+        (1, f"A {long} B {short} C"), (2, f"D {long.replace(' ', chr(9) + ' ')} E {short} F"), (3, f"{own} G {own}")
+    ]
     assert check(spark, rows, bucket_bytes=100) == {1: 35, 2: 35, 3: 80}
 
 
