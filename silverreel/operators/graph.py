@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverreel.operators.conform import stack, union_all
-from silverreel.operators.skew import attach, materialize_sizes, salted_join
+from silverreel.operators.skew import attach, hot_keys, materialize_sizes, salted_join
 from silverreel.workspace import materialize, materialize_measured
 
 _LEVELS_PER_UNION = 32
@@ -36,9 +36,10 @@ def node_degrees(groups: DataFrame) -> DataFrame:
     return memberships(groups).groupBy("node").agg(F.count("*").alias("degree"))
 
 
-def _contractions(groups: DataFrame) -> Iterator[DataFrame]:
-    """Merge nodes into neighbours until no group joins two of them. Yields each level's ``node`` and ``leader``.
+def _contractions(groups: DataFrame) -> Iterator[tuple[DataFrame, DataFrame | None]]:
+    """Merge nodes into neighbours until no group joins two of them.
 
+    Yields each level's ``node`` and ``leader``, and the hot leaders, which only a hub can bring about.
     A leader is known by its hash, which for a single 64-bit number is a permutation: no two nodes
     get the same name, and every level puts them in a new random order.
     """
@@ -51,7 +52,8 @@ def _contractions(groups: DataFrame) -> Iterator[DataFrame]:
             ["node"],
             "degree",
         )
-        yield leaders.select("node", "leader")
+        followers = leaders.groupBy("leader").count()
+        yield leaders.select("node", "leader"), None if hot is None else hot_keys(followers, ["leader"], "count")
         groups, left = materialize_measured(
             salted_join(memberships(groups), leaders, ["node"], hot)
             .groupBy("group")
@@ -74,10 +76,9 @@ def connected_components(groups: DataFrame) -> DataFrame:
 
     # Going back through the levels, a node takes over its leader's root. A leader that took no
     # further part is a root itself. Names repeat from level to level, so a root includes the level.
-    # Both sides of these joins come straight from a shuffle, so adaptive execution splits a hot leader.
-    roots = levels[-1].selectExpr("node", f"{len(levels)} AS level", "leader AS root")
-    for number, leaders in reversed(list(enumerate(levels[:-1], 1))):
-        roots = leaders.join(roots.withColumnRenamed("node", "leader"), "leader", "left").selectExpr(
+    roots = levels[-1][0].selectExpr("node", f"{len(levels)} AS level", "leader AS root")
+    for number, (leaders, hot) in reversed(list(enumerate(levels[:-1], 1))):
+        roots = salted_join(leaders, roots.withColumnRenamed("node", "leader"), ["leader"], hot, "left").selectExpr(
             "node", f"coalesce(level, {number}) AS level", "coalesce(root, leader) AS root"
         )
     roots = materialize(roots)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverreel.operators.conform import union_all
+from silverreel.operators.skew import materialize_sizes, salted_join
 from silverreel.workspace import materialize, materialize_measured
 
 
@@ -44,7 +45,7 @@ def frequent_sets(
         sums = growing.groupBy("itemset").agg(*(F.sum(name).alias(name) for name in figures))
         level = sums.where(F.col("rows") >= support)
         if size < max_size:
-            level = materialize(level)
-            growing = growing.join(level, "itemset", "semi")
+            level, hot = materialize_sizes(level, ["itemset"], "rows", fan_out=True)
+            growing = salted_join(growing.withColumn("salt", F.xxhash64("items")), level, ["itemset"], hot, "semi")
         found.append(level)
     return union_all(found)

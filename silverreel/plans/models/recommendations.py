@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from silverreel.operators.ordered import scan_groups
 from silverreel.operators.ranking import top_per_group
-from silverreel.operators.skew import ROWS_PER_SLICE, attach
+from silverreel.operators.skew import ROWS_PER_SLICE, attach, hot_keys, salted_join
 from silverreel.plans.current import current_films, directed_films
 from silverreel.plans.gold.directors import collaborations
 from silverreel.plans.models.saving import TEST_FROM, report_quality
@@ -83,9 +83,11 @@ def recommend(hires: DataFrame, top: int) -> DataFrame:
     people = materialize(_people(hires))
     # The link to the whole trade has no strength, so its offers come after all others.
     merit = F.coalesce(F.col("strength") * F.col("share"), -F.col("rank"))
+    # Every director asks for the first ranks of the whole trade.
+    asked, entry = _each_rank(materialize(_links(hires, people, top))), ["colleague", "rank"]
+    hot = hot_keys(asked.groupBy(*entry).count(), entry, "count")
     candidates = (
-        _each_rank(_links(hires, people, top))
-        .join(_favourites(hires, people), ["colleague", "rank"])
+        salted_join(asked, _favourites(hires, people), entry, hot)
         .where("member_id != director_id")
         .groupBy(*_PAIR)
         .agg(F.max(merit).alias("merit"))
