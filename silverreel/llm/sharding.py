@@ -28,7 +28,7 @@ from silverreel.workspace import materialize, materialize_measured, temporary_di
 MAX_SHARD_BYTES = 32 << 20
 
 _HASH_BITS = 62
-_BITS_PER_ROUND = 6
+_BITS_PER_PASS = 6
 
 
 def _address() -> Column:
@@ -61,7 +61,7 @@ def _bucket_sizes(rows: DataFrame, top: int, bottom: int) -> DataFrame:
 def build_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
     """Each non-empty ``bucket`` with its ``depth`` in bits, its ``documents`` and ``bytes``, and ``page_documents``.
 
-    The last is null unless the bucket overflows, and then says how many documents go on a page. A round
+    The last is null unless the bucket overflows, and then says how many documents go on a page. A pass
     looks several bits ahead, and reads only the addresses in buckets that are still too large.
     """
     if max_bytes < 1:
@@ -82,7 +82,7 @@ def build_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFr
             unfinished = lookup_table(buckets.where(f"splits AND depth = {bottom}").select("bucket"), within)
             inside = F.shiftright("address", _HASH_BITS - bottom) == F.col("bucket")
             pending, measured = materialize_measured(pending.join(unfinished, inside, "semi"), within)
-            top, bottom = bottom + 1, min(bottom + _BITS_PER_ROUND, _HASH_BITS)
+            top, bottom = bottom + 1, min(bottom + _BITS_PER_PASS, _HASH_BITS)
         overflows = F.expr(f"bytes > {max_bytes} AND documents > 1")
         per_page = F.expr(f"greatest(1, {max_bytes} DIV (bytes DIV documents))")
         return materialize(union_all(leaves).withColumn("page_documents", F.when(overflows, per_page)))
@@ -92,7 +92,7 @@ def _tiers(directory: DataFrame) -> list[tuple[int, int]]:
     """The depths in use, as ranges of a few bits. Evenly filled buckets all fall into one."""
     tiers: list[tuple[int, int]] = []
     for depth in sorted(row.depth for row in directory.select("depth").distinct().collect()):
-        if tiers and depth < tiers[-1][0] + _BITS_PER_ROUND:
+        if tiers and depth < tiers[-1][0] + _BITS_PER_PASS:
             tiers[-1] = (tiers[-1][0], depth)
         else:
             tiers.append((depth, depth))
