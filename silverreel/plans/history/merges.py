@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from silverreel.operators.conform import stack, with_zero_rows
+from silverreel.operators.conform import conform, stack, with_zero_rows
 from silverreel.operators.merge import KeyedTable, newer_version_wins
 from silverreel.operators.ranking import newest
 from silverreel.plans.current import elements, film_table, newest_rows, snapshot_table
@@ -71,7 +71,7 @@ def merge_new_loads(
     pending, files = _unmerged(ledger, holdings(spark, bronze_dir, dataset.name))
     if table.exists() and not pending.loads and not files:
         return table.read()
-    bronze = read_holdings(spark, pending)
+    bronze = conform(read_holdings(spark, pending), {dataset.id_column: "bigint"})
     # How far a stopped run got holds only for the very files that it was working on.
     batch = hashlib.sha256(repr((pending.loads, files)).encode()).hexdigest()
 

@@ -117,6 +117,13 @@ def test_a_small_load_writes_only_its_own_rows_and_opens_no_old_load(spark, tmp_
     assert ds.dataset(tmp_path / "out/current_crew/_parts").count_rows() == 4000 + 20
 
 
+def test_a_merge_may_run_before_the_first_file(spark, tmp_path):
+    (tmp_path / "movies").mkdir()
+    assert movies_upsert(spark, str(tmp_path), f"{tmp_path}/out").isEmpty()
+    write_rows(tmp_path / "movies" / "first.parquet", schemas.MOVIES, MOVIES)
+    assert_same_rows(facts(movies_upsert(spark, str(tmp_path), f"{tmp_path}/out")), CURRENT)
+
+
 def test_a_keyed_table_folds_its_parts_and_keeps_its_rows(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), newer_version_wins("id", "version"))
     table.max_appended_parts = 3
