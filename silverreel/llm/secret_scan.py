@@ -1,9 +1,10 @@
 """Finding credentials in text, by their known shapes and by their randomness.
 
 Three patterns find assignments such as ``password=...``, cloud access keys and long hex strings.
-Beyond those, every long run of token characters is a candidate. A window slides over it once per
+Apart from those, every long run of token characters is a candidate. A window slides over it once per
 character class, and stretches whose Shannon entropy is high for that class are reported unless the
-allow-list explains them. The allow-list never hides a pattern match.
+allow-list explains them. The allow-list never hides a pattern match, and one secret can have
+several spans.
 
 Each text is scanned whole and by itself, so nothing is shuffled. Null and empty texts have no
 secrets, repeated rows get the same spans, and no other column is read.
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from silverreel.llm.corpus import in_small_batches
+from silverreel.llm.corpus import in_small_batches, or_empty
 
 # Per kind: the pattern, whose only group is the secret, and the least length of that group.
 PATTERNS = {
@@ -104,15 +105,16 @@ class _Scanner:
                         yield Span(kind, offset + start, offset + end)
 
     def _spans(self, text: str) -> list[Span]:
-        matches = [
+        spans = [
             Span(kind, *match.span(1))
             for kind, (pattern, min_length) in PATTERNS.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= min_length
         ]
-        spans, covered = [], bytearray(len(text))
-        for span in (*matches, *self._random_spans(text)):
-            if span.kind in PATTERNS or 0 in covered[span.start : span.end]:
+        # A stretch that looks random in a narrow class is not reported again for a wider one.
+        covered = bytearray(len(text))
+        for span in self._random_spans(text):
+            if 0 in covered[span.start : span.end]:
                 covered[span.start : span.end] = b"\1" * (span.end - span.start)
                 spans.append(span)
         return sorted(spans, key=lambda span: (span.start, _KINDS.index(span.kind)))
@@ -145,7 +147,7 @@ def secret_spans(text: Column | str, allow_list: Sequence[str] = ALLOW_LIST) ->
     def find_secrets(texts: pa.Array) -> pa.Array:
         return pa.array(scanner.scan(texts), pa.list_(span_type))
 
-    return find_secrets(text)
+    return find_secrets(or_empty(text))
 
 
 def scan_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
@@ -165,7 +167,7 @@ def redact_secrets(docs: DataFrame, mask: str = "<redacted>", allow_list: Sequen
         found = zip(texts, scanner.scan(texts))
         return pa.array([_masked(text.as_py(), spans, mask) if spans else None for text, spans in found], pa.string())
 
-    redacted = redacted_or_null("text")
+    redacted = redacted_or_null(or_empty("text"))
     changes = {"text": redacted, "n_chars": F.length(redacted)}
     return in_small_batches(docs).withColumns(
         {name: F.coalesce(new, name) for name, new in changes.items() if name in docs.columns}

@@ -34,6 +34,7 @@ def test_patterns_and_their_least_lengths(spark):
         "AKIA" + "A" * 15 + " AKIA" + "B" * 16: [("access", "AKIA" + "B" * 16)],
         "a" * 23 + " " + "b" * 24: [("hex", "b" * 24)],
         "secret=" + "c" * 24: [("assign", "c" * 24), ("hex", "c" * 24)],
+        f"token={RANDOM_KEY}": [("assign", RANDOM_KEY), ("entropy_base64", RANDOM_KEY)],
         "token=token=abcdef": [("assign", "token=abcdef")],
         "toKen=abcdefg paſſword=abcdefg": [],
     }
