@@ -36,6 +36,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
         if name == "pace":
             parser.add_argument("--files-per-increment", type=int, default=CATCH_UP.files_per_increment)
             parser.add_argument("--poll-every", help='keep running, and look for files at this interval ("5 minutes")')
+            parser.add_argument("--forget-after", help='forget and skip files this much older than the newest ("90d")')
         elif name != "spark":
             required = parameter.default is inspect.Parameter.empty
             parser.add_argument(
@@ -65,11 +66,11 @@ def build_parser(jobs: Mapping[str, Job] = _COMMANDS, program: str = "silverreel
 
 def job_arguments(options: argparse.Namespace) -> dict[str, object]:
     """The keyword arguments for the chosen job."""
-    return {
-        name: Pace(options.files_per_increment, options.poll_every) if name == "pace" else getattr(options, name)
-        for name in inspect.signature(options.job).parameters
-        if name != "spark"
-    }
+    names = [name for name in inspect.signature(options.job).parameters if name != "spark"]
+    arguments = {name: getattr(options, name) for name in names if name != "pace"}
+    if "pace" in names:
+        arguments["pace"] = Pace(options.files_per_increment, options.poll_every, options.forget_after)
+    return arguments
 
 
 def session_settings(options: argparse.Namespace) -> dict[str, str]:

@@ -7,7 +7,7 @@ from other loaders, which may differ from file to file in column names and types
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -176,19 +176,14 @@ def read_bronze(spark: SparkSession, bronze_dir: str, name: str, needed: Sequenc
     return read_holdings(spark, holdings(spark, bronze_dir, name), needed)
 
 
-def stream_bronze(
-    spark: SparkSession, bronze_dir: str, dataset: Dataset, files_per_increment: int | None = None
-) -> DataFrame:
-    """A dataset's files as a stream, oldest first, with at most ``files_per_increment`` in each increment.
+def stream_bronze(spark: SparkSession, bronze_dir: str, dataset: Dataset, options: Mapping[str, str]) -> DataFrame:
+    """A dataset's files as a stream, oldest first, read with the file stream ``options``.
 
     A declared column that a file lacks is read as null. So the lists are looked for under their header
     names too, and a job that uses a missing arrival column fails instead of getting the order wrong.
     """
     aliases = {alias: name for alias, name in HEADER_NAMES.items() if name in dataset.fields}
-    # By default Spark skips a new file whose timestamp is a week behind the newest one seen.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    if files_per_increment:
-        reader = reader.option("maxFilesPerTrigger", files_per_increment)
+    reader = spark.readStream.options(recursiveFileLookup=True, **options)
     schema = ddl({**dataset.bronze_columns, **dict.fromkeys(aliases, "string")})
     fallbacks = {name: F.col(alias) for alias, name in aliases.items()} | {
         name: F.raise_error(f"a file of bronze {dataset.name} lacks {name}; land it with the ingest job")

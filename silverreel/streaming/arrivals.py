@@ -36,7 +36,7 @@ def stream_arrival_windows(spark: SparkSession, bronze_dir: str, out_dir: str, p
     seen, hours = Table(spark, f"{out_dir}/credit_records"), Table(spark, f"{out_dir}/credit_arrivals")
     # Built from its fields, because truncating would pass through the session's time zone.
     hour = "make_timestamp_ntz(year(landed_at), month(landed_at), day(landed_at), hour(landed_at), 0, 0)"
-    records = stream_bronze(spark, bronze_dir, CREDITS, pace.files_per_increment).selectExpr(
+    records = stream_bronze(spark, bronze_dir, CREDITS, pace.file_options).selectExpr(
         "export_seq",
         f"{hour} AS window_start",
         "movie_id IS NULL AS without_id",
@@ -78,7 +78,7 @@ def stream_movies_credits_match(spark: SparkSession, bronze_dir: str, out_dir: s
     """
     table = Table(spark, f"{out_dir}/delivery_matches")
     feeds = {
-        dataset.name: stream_bronze(spark, bronze_dir, dataset, pace.files_per_increment).selectExpr(
+        dataset.name: stream_bronze(spark, bronze_dir, dataset, pace.file_options).selectExpr(
             f"{dataset.id_column} AS movie_id", "delivery_date", "landed_at"
         )
         for dataset in DATASETS

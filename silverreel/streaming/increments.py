@@ -20,10 +20,19 @@ class Pace:
 
     Without ``poll_every`` (an interval such as "5 minutes") a job stops once it has caught up,
     which suits a scheduler. With it, the job runs until it is stopped.
+
+    A stream remembers every file it has seen. With ``forget_after`` (such as "90d") it forgets those
+    that much older than the newest, which bounds its memory, and skips any that turn up that old.
     """
 
     files_per_increment: int = 10_000
     poll_every: str | None = None
+    forget_after: str | None = None
+
+    @property
+    def file_options(self) -> dict[str, str]:
+        """The options of a file stream that keeps this pace. By itself, Spark would forget after a week."""
+        return {"maxFilesPerTrigger": str(self.files_per_increment), "maxFileAge": self.forget_after or "36500d"}
 
 
 CATCH_UP = Pace()

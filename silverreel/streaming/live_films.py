@@ -39,7 +39,7 @@ def stream_movies_upsert(spark: SparkSession, bronze_dir: str, out_dir: str, pac
     A late older row never overwrites a newer one, but counts toward the first delivery and the peak.
     """
     table = KeyedTable(spark, f"{out_dir}/live_movies", _fold_films)
-    bronze = stream_bronze(spark, bronze_dir, MOVIES, pace.files_per_increment).where("id IS NOT NULL")
+    bronze = stream_bronze(spark, bronze_dir, MOVIES, pace.file_options).where("id IS NOT NULL")
     sightings = silver_table("movies", bronze, carry=["export_seq", "delivery_date"]).withColumns(
         {"first_delivery": F.col("delivery_date"), "peak_popularity": finite("popularity")}
     )
@@ -96,7 +96,7 @@ def stream_genre_revenue(spark: SparkSession, bronze_dir: str, out_dir: str, pac
     equal those of ``genre_revenue``.
     """
     films, totals = film_table(spark, f"{out_dir}/live_genre_films"), Table(spark, f"{out_dir}/live_genre_revenue")
-    bronze = stream_bronze(spark, bronze_dir, MOVIES, pace.files_per_increment)
+    bronze = stream_bronze(spark, bronze_dir, MOVIES, pace.file_options)
 
     def apply(increment: Increment) -> None:
         if not increment.is_new_to(films):

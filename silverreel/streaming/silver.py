@@ -31,7 +31,7 @@ def feed_silver(
     def apply(increment: Increment) -> None:
         side_by_side(spark, {name: partial(append, increment, name) for name in names})
 
-    stream = stream_bronze(spark, bronze_dir, dataset, pace.files_per_increment).select(*dataset.fields)
+    stream = stream_bronze(spark, bronze_dir, dataset, pace.file_options).select(*dataset.fields)
     run_increments(stream, apply, tables[names[0]], pace)
     return {name: table.read() for name, table in tables.items()}
 
