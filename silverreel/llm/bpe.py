@@ -33,6 +33,8 @@ from silverreel.llm.arrays import binaries, flat_bytes, joined, offsets_of, slic
 from silverreel.llm.corpus import in_small_batches, texts_of
 from silverreel.llm.pair_index import Merges, merge_words
 
+Batches = Iterator[pa.RecordBatch]
+
 TOKEN = np.dtype("<u4")
 SLICE_BYTES = 4 << 20
 
@@ -229,15 +231,25 @@ def shared_encoder(spark: SparkSession, tokenizer_file: str | None) -> Callable[
     return encoder
 
 
-def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Each document's ``doc_id`` and ``token_ids``, without truncation, padding or added special tokens."""
-    encoder = shared_encoder(docs.sparkSession, tokenizer_file)
+def _encoding(spark: SparkSession, tokenizer_file: str | None) -> Callable[[Batches], Batches]:
+    encoder = shared_encoder(spark, tokenizer_file)
 
-    def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_texts(batches: Batches) -> Batches:
         for batch in slices(batches, "text", SLICE_BYTES):
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": binaries(*encoder().encode(batch["text"]))})
 
-    return in_small_batches(texts_of(docs).drop("text_hash")).mapInArrow(encode_texts, "doc_id long, token_ids binary")
+    return encode_texts
+
+
+def _decoded(token_ids: pa.Array, decoder: Decoder) -> pa.Array:
+    data, offsets = flat_bytes(token_ids.fill_null(b""))
+    return decoder.decode(data.view(TOKEN), offsets // TOKEN.itemsize)
+
+
+def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Each document's ``doc_id`` and ``token_ids``, without truncation, padding or added special tokens."""
+    texts = in_small_batches(texts_of(docs).drop("text_hash"))
+    return texts.mapInArrow(_encoding(docs.sparkSession, tokenizer_file), "doc_id long, token_ids binary")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -246,7 +258,23 @@ def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode_ids(token_ids: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(token_ids.fill_null(b""))
-        return decoder.decode(data.view(TOKEN), offsets // TOKEN.itemsize)
+        return _decoded(token_ids, decoder)
 
     return in_small_batches(encoded).withColumn("text", decode_ids("token_ids"))
+
+
+def round_trip(
+    docs: DataFrame, inspect: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, tokenizer_file: str | None = None
+) -> DataFrame:
+    """What ``inspect`` makes of the rows of ``decode(encode(docs))``, which it gets in batches.
+
+    All three run in one Python worker. Ids and decoded texts are several times the size of the input,
+    and this way they are not sent to the JVM and back.
+    """
+    encode_texts, decoder = _encoding(docs.sparkSession, tokenizer_file), Decoder(read_vocabulary(tokenizer_file))
+
+    def encode_and_decode(batches: Batches) -> Batches:
+        for batch in encode_texts(batches):
+            yield inspect(batch.append_column("text", _decoded(batch["token_ids"], decoder)))
+
+    return in_small_batches(texts_of(docs).drop("text_hash")).mapInArrow(encode_and_decode, schema)

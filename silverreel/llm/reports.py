@@ -7,6 +7,9 @@ enough to keep, and two runs or two systems can be compared row by row.
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,12 +75,20 @@ def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    return bpe.decode(bpe.encode(read_table(spark, corpus_dir, "documents"))).select(
-        "doc_id",
-        F.expr(f"length(token_ids) DIV {bpe.TOKEN.itemsize}").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
+
+    def digests(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids, texts = ([value.as_buffer() for value in batch[name]] for name in ("token_ids", "text"))
+        return pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "n_tokens": [value.size // bpe.TOKEN.itemsize for value in ids],
+                "ids_sha256": [hashlib.sha256(value).hexdigest() for value in ids],
+                "decoded_sha256": [hashlib.sha256(value).hexdigest() for value in texts],
+            }
+        )
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return bpe.round_trip(read_table(spark, corpus_dir, "documents"), digests, schema)
 
 
 def exact_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
