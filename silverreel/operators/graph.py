@@ -9,6 +9,7 @@ the memberships of hub nodes are salted.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,9 @@ from silverreel.workspace import materialize, materialize_measured
 _LEVELS_PER_UNION = 32
 _STEPS_PER_CHECK = 4
 
+# A graph shrinks with every contraction, and the number of tasks and files shrinks with it.
+_MEMBERS_PER_TASK = 10_000
+
 
 class NotConvergedError(RuntimeError):
     """An iteration did not reach the asked precision."""
@@ -43,12 +47,15 @@ def _contractions(groups: DataFrame) -> Iterator[tuple[DataFrame, DataFrame | No
     A leader is known by its hash, which for a single 64-bit number is a permutation: no two nodes
     get the same name, and every level puts them in a new random order.
     """
+    groups, left = materialize_measured(groups, members=F.sum(F.size("nodes")))
     while True:
         offers = groups.select(F.array_min(F.transform("nodes", lambda node: F.xxhash64(node))).alias("low"), "nodes")
+        tasks = math.ceil((left["members"] or 1) / _MEMBERS_PER_TASK)
         leaders, hot = materialize_sizes(
             offers.select("low", F.explode("nodes").alias("node"))
             .groupBy("node")
-            .agg(F.min("low").alias("leader"), F.count("*").alias("degree")),
+            .agg(F.min("low").alias("leader"), F.count("*").alias("degree"))
+            .coalesce(tasks),
             ["node"],
             "degree",
         )
@@ -59,6 +66,8 @@ def _contractions(groups: DataFrame) -> Iterator[tuple[DataFrame, DataFrame | No
             .groupBy("group")
             .agg(F.collect_set("leader").alias("nodes"))
             .where(F.size("nodes") > 1)
+            .coalesce(tasks),
+            members=F.sum(F.size("nodes")),
         )
         if not left["rows"]:
             return
