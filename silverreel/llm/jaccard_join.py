@@ -7,34 +7,44 @@
 4. Only those are sent their shingles. The tile checks its pairs exactly, and reports each node's number
    of links and which nodes hang together.
 
-Pairs exist only inside a task and never become rows, so thousands of near copies cost thousands of
-rows, not millions. No bucket is capped.
+Pairs exist only inside a task and never become rows, and no bucket is capped. Before a large bucket is
+tiled, each of its nodes is compared with one central node. Those very close to it form a *clique*: by
+the triangle inequality they are all similar to each other, so their links are counted without pairing
+them. The cost of a huge group of near copies thus follows its size, not the square of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverreel.llm.arrays import binaries, flat_bytes, keyed_slices, offsets_of, portions, ranges, slices
-from silverreel.llm.corpus import broadcast_if_few, in_small_batches, keep_once, texts_of
-from silverreel.llm.minhash import VALUE, Similarity
+from silverreel.llm.corpus import broadcast_if_few, in_small_batches, keep_once, lookup_table, texts_of
+from silverreel.llm.minhash import VALUE, Similarity, jaccard
 from silverreel.operators.graph import connected_components
-from silverreel.operators.skew import attach, materialize_sizes, salted_join
+from silverreel.operators.skew import attach, hot_keys, materialize_sizes, salted_join
 from silverreel.session import shuffle_partitions
 from silverreel.workspace import materialize, materialize_measured, temporary_dir
 
-NODES_PER_BLOCK = 512
+NODES_PER_BLOCK = 256
 
 # A long text takes the place of several nodes in a block, which bounds the shingles of a tile.
-_SHINGLES_PER_PLACE = 2048
-_SLICE_BYTES = 4 << 20
-_PAIRS_AT_ONCE = 1 << 19
+_SHINGLES_PER_PLACE = 4096
+_SLICE_BYTES = 2 << 20
+_PAIRS_AT_ONCE = 1 << 16
+
+_BUCKET = ["band", "key"]
+
+
+def _document() -> Column:
+    """What tells documents apart, in the order in which they are preferred."""
+    return F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash")
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -56,47 +66,31 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, text_hash long, digest binary, size long, signature binary")
 
 
-def _tiles(nodes: DataFrame, similarity: Similarity, block_nodes: int, within: str) -> DataFrame:
-    """Each ``tile`` with its ``band`` and its ``members``, of which the first ``split`` meet the others.
-
-    Where a block meets itself, ``split`` is 0 and all members meet each other.
-    """
-    width = similarity.rows * VALUE.itemsize
-    keys = F.array(*(F.xxhash64(F.substring("signature", 1 + band * width, width)) for band in range(similarity.bands)))
-    places = F.least(F.ceil(F.col("size") / _SHINGLES_PER_PLACE), F.lit(block_nodes)).cast("int").alias("places")
-    entries, bucket = nodes.select("node", places, F.posexplode(keys).alias("band", "key")), ["band", "key"]
-    sizes = entries.groupBy(*bucket).agg(F.count("*").alias("nodes"), F.sum("places").alias("load")).where("nodes > 1")
-    sizes, hot = materialize_sizes(sizes, bucket, "nodes", within=within)
-    blocks = materialize(
-        salted_join(entries.drop("places"), sizes, bucket, hot)
-        .select(*bucket, "node", F.ceil(F.col("load") / block_nodes).alias("blocks"))
-        .join(nodes.select("node", "signature"), "node")
-        .groupBy(*bucket, "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
-        .agg(F.collect_list(F.struct("node", "signature")).alias("members")),
-        within,
-    )
-
-    lower = blocks.where("block < blocks - 1").withColumn("other", F.expr("explode(sequence(block + 1, blocks - 1))"))
-    upper = blocks.where("block > 0").selectExpr(
-        *bucket, "block AS other", "members AS others", "explode(sequence(0L, block - 1)) AS block"
-    )
-    across = lower.join(upper.hint("merge"), [*bucket, "block", "other"]).select(
-        *bucket, "block", "other", F.concat("members", "others"), F.size("members")
-    )
-    inside = blocks.selectExpr(*bucket, "block", "block AS other", "members", "0 AS split")
-    return inside.union(across).select(F.concat_ws("/", *bucket, "block", "other").alias("tile"), "band", "members", "split")
-
+def _sets(shingles: pa.Array) -> list[np.ndarray]:
+    data, offsets = flat_bytes(shingles)
+    return np.split(data.view(np.uint64), offsets[1:-1] // 8)
 
-def _signatures(column: pa.Array, similarity: Similarity) -> np.ndarray:
-    return flat_bytes(column)[0].view(VALUE).reshape(-1, similarity.values)
 
+def _promising_pairs(
+    members: pa.RecordBatch, sizes: np.ndarray, splits: np.ndarray, similarity: Similarity
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of the pairs that survive pruning, in portions, for the ``members`` of tiles laid end to end.
 
-def _partners(sizes: np.ndarray, splits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the members of tiles laid end to end, the first later member that each meets, and how many it meets."""
-    position, split = ranges(np.zeros_like(sizes), sizes), np.repeat(splits, sizes)
-    size, start = np.repeat(sizes, sizes), np.repeat(offsets_of(sizes)[:-1], sizes)
+    The first ``split`` members of a tile meet its others. Where that is 0, all meet each other.
+    """
+    signatures = flat_bytes(members["signature"])[0].view(VALUE).reshape(-1, similarity.values)
+    bands, cliques = members["band"].to_numpy(), members["clique"].fill_null(-1).to_numpy()
+    position, split, size = ranges(np.zeros_like(sizes), sizes), np.repeat(splits, sizes), np.repeat(sizes, sizes)
     first = np.select([split == 0, position < split], [position + 1, split], size)
-    return start + first, size - first
+    partners, counts = np.repeat(offsets_of(sizes)[:-1], sizes) + first, size - first
+    for rows in portions(counts, _PAIRS_AT_ONCE):
+        left, right = np.repeat(np.arange(rows.start, rows.stop), counts[rows]), ranges(partners[rows], counts[rows])
+        unsettled = (cliques[left] != cliques[right]) | (cliques[left] < 0)
+        reach = slice(rows.start, right.max(initial=rows.start) + 1)
+        left, right = similarity.prune(
+            signatures[reach], bands[reach], left[unsettled] - rows.start, right[unsettled] - rows.start
+        )
+        yield left + rows.start, right + rows.start
 
 
 def _shortlist(tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -104,32 +98,20 @@ def _shortlist(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            node, signature = batch["members"].flatten().flatten()
             sizes, splits = batch["members"].value_lengths().to_numpy(), batch["split"].to_numpy()
             tile = np.repeat(np.arange(len(batch)), sizes)
-            signatures, bands = _signatures(signature, similarity), batch["band"].to_numpy()[tile]
-            partners, counts = _partners(sizes, splits)
-            listed = np.zeros(len(node), bool)
-            for rows in portions(counts, _PAIRS_AT_ONCE):
-                reach = slice(rows.start, (partners[rows] + counts[rows]).max())
-                left, right = similarity.promising_pairs(
-                    signatures[reach], bands[reach], np.arange(len(counts[rows])), partners[rows] - rows.start, counts[rows]
-                )
-                listed[reach][left] = listed[reach][right] = True
-            lower = ranges(np.zeros_like(sizes), sizes) < splits[tile]
-            members = {"tile": batch["tile"].take(tile), "band": bands, "lower": lower, "node": node, "signature": signature}
-            yield pa.record_batch(members).filter(listed)
-
-    return tiles.mapInArrow(prune, "tile string, band int, lower boolean, node long, signature binary")
-
-
-def _shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", _SLICE_BYTES):
-            sets = [shingles.tobytes() for shingles in similarity.shingle_sets(batch["text"])]
-            yield pa.record_batch({"node": batch["node"], "shingles": sets})
+            members = (
+                pa.RecordBatch.from_struct_array(batch["members"].flatten())
+                .append_column("tile", batch["tile"].take(tile))
+                .append_column("band", batch["band"].take(tile))
+                .append_column("lower", pa.array(ranges(np.zeros_like(sizes), sizes) < splits[tile]))
+            )
+            listed = np.zeros(len(members), bool)
+            for left, right in _promising_pairs(members, sizes, splits, similarity):
+                listed[left] = listed[right] = True
+            yield members.filter(listed)
 
-    return texts.select("node", "text").mapInArrow(list_shingles, "node long, shingles binary")
+    return tiles.mapInArrow(prune, "node long, clique long, signature binary, tile string, band int, lower boolean")
 
 
 def _leaders(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -143,18 +125,15 @@ def _leaders(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return leaders
 
 
-def _tile_links(tile: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
-    """Rows of node, leader and linked documents, for the nodes of one tile that have a link in it."""
+def _tile_links(tile: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    partners, counts = _partners(np.array([len(tile)]), np.array([tile["lower"].true_count]))
-    left, right = similarity.promising_pairs(
-        _signatures(tile["signature"], similarity), tile["band"].to_numpy(), np.arange(len(tile)), partners, counts
-    )
-    data, offsets = flat_bytes(tile["shingles"])
-    similar = similarity.verify(np.split(data.view(np.uint64), offsets[1:-1] // 8), left, right)
+    pairs = _promising_pairs(tile, np.array([len(tile)]), np.array([tile["lower"].true_count]), similarity)
+    left, right = map(np.concatenate, zip(*pairs))
+    similar = jaccard(_sets(tile["shingles"]), left, right) >= similarity.threshold
     left, right = left[similar], right[similar]
     links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-    return np.column_stack((node, node[_leaders(len(tile), left, right)], links.astype(np.int64)))[links > 0]
+    found = {"node": node, "leader": node[_leaders(len(tile), left, right)], "links": links.astype(np.int64)}
+    return pa.record_batch(found).filter(links > 0)
 
 
 def _links(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -162,11 +141,154 @@ def _links(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parts in keyed_slices(batches, "tile"):
-            node, leader, links = _tile_links(pa.concat_batches(list(parts)), similarity).T
-            yield pa.record_batch({"node": node, "leader": leader, "links": links})
+            yield _tile_links(pa.concat_batches(list(parts)), similarity)
 
-    dealt = members.repartition(shuffle_partitions(members.sparkSession), "tile")
-    return dealt.sortWithinPartitions("tile", F.desc("lower"), "node").mapInArrow(verify, "node long, leader long, links long")
+    return (
+        members.repartition(shuffle_partitions(members.sparkSession), "tile")
+        .sortWithinPartitions("tile", F.desc("lower"), "node")
+        .mapInArrow(verify, "node long, leader long, links long")
+    )
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The search for links between the ``nodes`` of some ``texts``. Its steps are stored in the folder ``within``."""
+
+    texts: DataFrame
+    nodes: DataFrame
+    similarity: Similarity
+    block_nodes: int
+    within: str
+
+    def shingles(self, wanted: DataFrame) -> DataFrame:
+        """Each ``node`` of ``wanted`` with its ``copies`` and its ``shingles``, made afresh from its first text."""
+        similarity = self.similarity
+
+        def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "text", _SLICE_BYTES):
+                sets = [shingles.tobytes() for shingles in similarity.shingle_sets(batch["text"])]
+                yield pa.record_batch({"node": batch["node"], "copies": batch["copies"], "shingles": sets})
+
+        needed = self.nodes.select("node", "copies", "first").join(wanted.select("node"), "node", "semi")
+        texts = self.texts.join(lookup_table(needed, self.within), _document() == F.col("first"))
+        texts = texts.select("node", "copies", "text")
+        return texts.dropDuplicates(["node"]).mapInArrow(list_shingles, "node long, copies long, shingles binary")
+
+    def buckets(self) -> tuple[DataFrame, DataFrame]:
+        """Each ``node`` and its ``places`` in every bucket it shares, with that bucket's ``load``; and the hot ones."""
+        width = self.similarity.rows * VALUE.itemsize
+        keys = [F.xxhash64(F.substring("signature", 1 + band * width, width)) for band in range(self.similarity.bands)]
+        places = F.expr(f"int(least(ceil(size / {_SHINGLES_PER_PLACE}), {self.block_nodes})) AS places")
+        entries = self.nodes.select("node", places, F.posexplode(F.array(*keys)).alias(*_BUCKET))
+        sizes = entries.groupBy(*_BUCKET).agg(F.count("*").alias("nodes"), F.sum("places").alias("load"))
+        shared = materialize(sizes.where("nodes > 1").drop("nodes"), self.within)
+        hot = materialize(hot_keys(shared, _BUCKET, "load"), self.within)
+        return salted_join(entries, shared, _BUCKET, hot), hot
+
+    def cliques(self, crowded: DataFrame, hot: DataFrame) -> DataFrame:
+        """The nodes of ``crowded`` buckets that are close to a central node, which names their ``clique``.
+
+        Central is the node that lies in most of those buckets. Close is less than half the distance
+        that the threshold allows, so any two nodes of a clique are similar.
+        """
+        closeness = (1 + self.similarity.threshold) / 2
+
+        def keep_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sets, rows = [*_sets(batch["shingles"]), *_sets(batch["central"])], np.arange(len(batch))
+                close = jaccard(sets, rows, rows + len(batch)) > closeness
+                yield batch.select(["node", "copies", "clique"]).filter(close)
+
+        degrees = lookup_table(crowded.groupBy("node").count(), self.within)
+        centres = crowded.join(degrees, "node").groupBy(*_BUCKET).agg(F.max(F.struct("count", "node")).alias("centre"))
+        offers = salted_join(crowded, centres, _BUCKET, hot)
+        followers = offers.groupBy("node").agg(F.expr("max(centre).node AS clique"))
+        followers = materialize(followers.join(self.shingles(degrees), "node"), self.within)
+        sizes = lookup_table(followers.groupBy("clique").count(), self.within)
+        leading = followers.selectExpr("node AS clique", "shingles AS central").join(sizes, "clique")
+        paired = attach(followers, leading, ["clique"], "count")
+        return paired.mapInArrow(keep_close, "node long, copies long, clique long")
+
+    def blocks(self, members: DataFrame) -> DataFrame:
+        """The ``members`` of each ``block`` of a bucket. The first ``mixed`` blocks hold those outside its core."""
+        own_block = "IF(clique = core, mixed + pmod(xxhash64(node), blocks - mixed), pmod(xxhash64(node), mixed))"
+        return materialize(
+            members.withColumn("mixed", F.expr(f"ceil((load - core_load) / {self.block_nodes})"))
+            .withColumn("blocks", F.expr(f"mixed + ceil(core_load / {self.block_nodes})"))
+            .where("mixed > 0")
+            .join(self.nodes.select("node", "signature"), "node")
+            .groupBy(*_BUCKET, "mixed", "blocks", F.expr(own_block).alias("block"))
+            .agg(F.collect_list(F.struct("node", "clique", "signature")).alias("members")),
+            self.within,
+        )
+
+    def links(self) -> DataFrame:
+        """Rows of a ``node``, a ``leader`` that it is connected with, and a share of its ``links``."""
+        members, hot = self.buckets()
+        members, measured = materialize_measured(members, self.within, load=F.max("load"))
+        crowded, settled = members.where(F.col("load") > self.block_nodes), None
+        members = members.where(F.col("load") <= self.block_nodes).selectExpr(
+            "*", "bigint(NULL) AS clique", "bigint(NULL) AS core", "0L AS core_load"
+        )
+        if (measured["load"] or 0) > self.block_nodes:
+            cliques, measured = materialize_measured(self.cliques(crowded, hot), self.within)
+            sizes = cliques.groupBy("clique").agg(F.count("*").alias("nodes"), F.sum("copies").alias("total"))
+            settled = attach(cliques, sizes, ["clique"], "nodes").selectExpr("node", "clique", "total - copies")
+            cliques = broadcast_if_few(cliques.drop("copies"), measured["rows"])
+            members = members.unionByName(_with_cores(crowded, cliques, hot))
+        tiles = _tiles(self.blocks(members))
+        shortlist, measured = materialize_measured(_shortlist(tiles, self.similarity), self.within)
+        shingles = self.shingles(broadcast_if_few(shortlist.select("node"), measured["rows"]))
+        links = _links(shortlist.join(shingles.hint("merge"), "node"), self.similarity)
+        return materialize(links if settled is None else links.union(settled), self.within)
+
+
+def _with_cores(members: DataFrame, cliques: DataFrame, hot: DataFrame) -> DataFrame:
+    """Add each node's ``clique``, and each bucket's largest one as its ``core``, with that one's ``core_load``."""
+    cores = (
+        members.join(cliques, "node")
+        .groupBy(*_BUCKET, "clique")
+        .agg(F.sum("places").alias("places"))
+        .groupBy(*_BUCKET)
+        .agg(F.expr("max(struct(places, clique)).clique AS core"), F.max("places").alias("core_load"))
+    )
+    return salted_join(members.join(cliques, "node", "left"), cores, _BUCKET, hot, "left").fillna({"core_load": 0})
+
+
+def _tiles(blocks: DataFrame) -> DataFrame:
+    """Each mixed block by itself and with every later block. Blocks of the core need not meet each other."""
+    mixed = blocks.where("block < mixed")
+    inside = mixed.selectExpr(*_BUCKET, "block", "block AS other", "members", "0 AS split")
+    lower = mixed.where("block < blocks - 1").withColumn("other", F.expr("explode(sequence(block + 1, blocks - 1))"))
+    upper = blocks.where("block > 0").selectExpr(
+        *_BUCKET, "block AS other", "members AS others", "explode(sequence(0L, least(block, mixed) - 1)) AS block"
+    )
+    across = lower.join(upper.hint("merge"), [*_BUCKET, "block", "other"]).selectExpr(
+        *_BUCKET, "block", "other", "concat(members, others)", "size(members)"
+    )
+    tile = F.concat_ws("/", *_BUCKET, "block", "other")
+    return inside.union(across).select(tile.alias("tile"), "band", "members", "split")
+
+
+def _classes(nodes: DataFrame, links: DataFrame, within: str) -> DataFrame:
+    """Per ``digest``: the ``keeper`` and the ``class_size`` of its class, and the ``n_links`` of each of its copies."""
+    edges = links.where("node != leader").select(F.array("node", "leader").alias("nodes")).distinct()
+    linked = materialize(
+        connected_components(edges.withColumn("group", F.monotonically_increasing_id()))
+        .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node")
+        .join(nodes.select("node", "copies", "first"), "node"),
+        within,
+    )
+    classes = linked.groupBy("component").agg(
+        F.count("*").alias("nodes"), F.sum("copies").alias("class_size"), F.min("first").alias("keeper")
+    )
+    linked = attach(linked, classes, ["component"], "nodes").select("node", "links", "class_size", "keeper")
+    return nodes.join(linked, "node", "left").selectExpr(
+        "digest",
+        "coalesce(keeper, first) AS keeper",
+        "copies - 1 + coalesce(links, 0) AS n_links",
+        "coalesce(class_size, copies) AS class_size",
+    )
 
 
 def similar_documents(
@@ -183,45 +305,18 @@ def similar_documents(
     and all show the same. Other columns are ignored.
     """
     texts = in_small_batches(texts_of(docs))
-    document = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash")
     with temporary_dir(docs.sparkSession, "similar-documents") as within:
         sketches = materialize(_sketches(texts, similarity), within)
-        nodes, hot = materialize_sizes(
-            sketches.groupBy("digest", "size", "signature")
-            .agg(F.count("*").alias("copies"), F.min(document).alias("first"))
-            .withColumn("node", F.monotonically_increasing_id()),
-            ["digest"],
-            "copies",
-            within=within,
-        )
-        shortlist = materialize(_shortlist(_tiles(nodes, similarity, block_nodes, within), similarity), within)
-
-        needed, measured = materialize_measured(nodes.select("node", "first").join(shortlist, "node", "semi"), within)
-        needed_texts = texts.join(broadcast_if_few(needed, measured["rows"]), document == F.col("first"))
-        shingles = _shingles(needed_texts.dropDuplicates(["node"]), similarity).join(nodes.select("node", "copies"), "node")
-        links = materialize(_links(shortlist.join(shingles.hint("merge"), "node"), similarity), within)
-
-        edges = links.where("node != leader").select(F.array("node", "leader").alias("nodes")).distinct()
-        linked = materialize(
-            connected_components(edges.withColumn("group", F.monotonically_increasing_id()))
-            .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node")
-            .join(nodes.select("node", "copies", "first"), "node"),
-            within,
-        )
-        classes = linked.groupBy("component").agg(
-            F.count("*").alias("nodes"), F.sum("copies").alias("class_size"), F.min("first").alias("keeper")
-        )
-        linked = attach(linked, classes, ["component"], "nodes").select("node", "links", "class_size", "keeper")
-        verdicts = nodes.join(linked, "node", "left").selectExpr(
-            "digest",
-            "coalesce(keeper, first) AS keeper",
-            "copies - 1 + coalesce(links, 0) AS n_links",
-            "coalesce(class_size, copies) AS class_size",
+        distinct = sketches.groupBy("digest", "size", "signature").agg(
+            F.count("*").alias("copies"), F.min(_document()).alias("first")
         )
-        judged = salted_join(sketches.select("doc_id", "text_hash", "digest"), verdicts, ["digest"], hot)
-        kept = (document == F.col("keeper")).alias("kept")
+        numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+        nodes, hot = materialize_sizes(numbered, ["digest"], "copies", within=within)
+        classes = _classes(nodes, _Search(texts, nodes, similarity, block_nodes, within).links(), within)
         return materialize(
-            judged.select("doc_id", F.col("keeper.doc_id").alias("class_id"), "n_links", "class_size", kept, "text_hash")
+            salted_join(sketches.select("doc_id", "text_hash", "digest"), classes, ["digest"], hot)
+            .withColumn("kept", _document() == F.col("keeper"))
+            .selectExpr("doc_id", "keeper.doc_id AS class_id", "n_links", "class_size", "kept", "text_hash")
         )
 
 

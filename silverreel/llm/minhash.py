@@ -16,7 +16,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from silverreel.llm.arrays import offsets_of, ranges, scramble, split_words, window_hashes
+from silverreel.llm.arrays import offsets_of, scramble, split_words, window_hashes
 
 VALUE = np.dtype("<u2")
 
@@ -26,20 +26,25 @@ _MATRIX_CELLS = 1 << 22
 _MERGES_PER_SET = 8
 
 
+def _odd_numbers(count: int) -> np.ndarray:
+    """Fixed odd 64-bit numbers that look random."""
+    return scramble(scramble(np.arange(1, count + 1, dtype=np.uint64))) | 1
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Two texts are similar if the Jaccard index of their shingles of ``words`` words is at least ``threshold``.
 
     They become candidates by agreeing on all ``rows`` MinHash values of one of the ``bands``. With the
-    defaults, a pair right at the threshold is missed or pruned about once in 100,000, and a pair at
-    0.85 about once in 100 million. Lower thresholds need more bands or fewer rows.
+    defaults, a pair right at the threshold is missed or pruned less than once in 100 million, and a
+    more similar one far less often. Lower thresholds need more bands or fewer rows.
     """
 
     words: int = 5
     threshold: float = 0.8
-    bands: int = 32
+    bands: int = 48
     rows: int = 5
-    tolerance: float = 1e-6
+    tolerance: float = 1e-10
 
     def __post_init__(self) -> None:
         if (1 - self.threshold**self.rows) ** self.bands > 0.01:
@@ -77,7 +82,7 @@ class Similarity:
         """One row of MinHash values per set. Of each minimum, 16 bits are kept."""
         shingles = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
         offsets = offsets_of([len(one) for one in sets])
-        multipliers = scramble(scramble(np.arange(1, self.values + 1, dtype=np.uint64))).astype(np.uint32) | 1
+        multipliers = _odd_numbers(self.values).astype(np.uint32)
         minima = np.full((self.values, len(sets)), np.iinfo(np.uint32).max, np.uint32)
         for start in range(0, len(shingles), _SHINGLES_PER_PASS):
             part = shingles[start : start + _SHINGLES_PER_PASS]
@@ -87,35 +92,34 @@ class Similarity:
             np.minimum(minima[:, first : last + 1], found, out=minima[:, first : last + 1])
         return np.ascontiguousarray(minima.T, VALUE)
 
-    def promising_pairs(
-        self, signatures: np.ndarray, bands: np.ndarray, left: np.ndarray, partners: np.ndarray, counts: np.ndarray
+    def prune(
+        self, signatures: np.ndarray, bands: np.ndarray, left: np.ndarray, right: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Pair each ``left`` row with ``counts`` rows from its ``partners`` on, and keep those worth an exact check.
+        """Of the pairs of ``left`` and ``right`` rows that met in their ``bands``, those worth an exact check.
 
         A pair meets in every band on which it agrees, and is looked at only in the first of them.
         """
-        left, right = np.repeat(left, counts), ranges(partners, counts)
-        banded = signatures.reshape(-1, self.bands, self.rows)
-        owned = np.zeros(len(left), bool)
-        undecided = np.arange(len(left))
+        keys = (signatures.reshape(-1, self.bands, self.rows) @ _odd_numbers(self.rows)).T.copy()
+        owned, undecided = np.zeros(len(left), bool), np.arange(len(left))
         for band in range(bands.max(initial=-1) + 1):
-            names = np.unique(banded[:, band].copy().view(f"V{self.rows * VALUE.itemsize}"), return_inverse=True)[1].ravel()
             own, other = left[undecided], right[undecided]
-            agree, due = names[own] == names[other], bands[own] == band
+            agree, due = keys[band][own] == keys[band][other], bands[own] == band
             owned[undecided[agree & due]] = True
             undecided = undecided[~agree & ~due]
 
         left, right, agreed, done = left[owned], right[owned], 0, 0
         for compared, least in self.least_agreement.items():
-            agreed = agreed + np.count_nonzero(signatures[left, done:compared] == signatures[right, done:compared], axis=1)
+            values = signatures[:, done:compared]
+            agreed = agreed + np.count_nonzero(values[left] == values[right], axis=1)
             alive = agreed >= least
             left, right, agreed, done = left[alive], right[alive], agreed[alive], compared
         return left, right
 
-    def verify(self, sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Which of the pairs of ``sets`` really reach the threshold."""
-        sizes, shared = np.array([len(one) for one in sets]), shared_counts(sets, left, right)
-        return shared / (sizes[left] + sizes[right] - shared) >= self.threshold
+
+def jaccard(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The exact Jaccard index of each pair of ``sets``."""
+    sizes, shared = np.array([len(one) for one in sets]), shared_counts(sets, left, right)
+    return shared / (sizes[left] + sizes[right] - shared)
 
 
 def shared_counts(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from silverreel.llm import jaccard_join
 from silverreel.llm.jaccard_join import drop_near_duplicates, similar_documents
 from silverreel.llm.minhash import Similarity, shared_counts
 from silverreel.llm.reports import near_duplicates
@@ -63,6 +64,15 @@ def test_every_link_of_a_large_group_is_counted_once(spark, block_nodes):
     check(spark, near + sharing, block_nodes=block_nodes)
 
 
+def test_a_huge_group_of_close_copies_is_counted_without_pairing_it(spark, monkeypatch):
+    formed, tiles = [], jaccard_join._tiles
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda blocks: formed.append(tiles(blocks).count()) or tiles(blocks))
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"'{prose(1, 100)} serial' || id AS text")
+    result = similar_documents(docs).groupBy("class_id", "n_links", "class_size").count()
+    assert unordered(result.collect()) == [(0, 19_999, 20_000, 20_000)]
+    assert formed == [0]
+
+
 def test_awkward_rows_and_an_empty_table(spark):
     check(spark, [*awkward_rows(), (9, prose("long", 59_000)), (10, prose("nameless", 118))])
     check(spark, [])
@@ -70,10 +80,14 @@ def test_awkward_rows_and_an_empty_table(spark):
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text, other = prose(1), prose(2)
-    docs = frame(spark, [(7, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (None, other), (8, None), (9, " ")])
+    docs = frame(
+        spark, [(7, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (None, other), (8, None), (9, " ")]
+    )
     result = drop_near_duplicates(docs)
     assert result.columns == docs.columns
-    assert unordered(row[:2] for row in result.collect()) == unordered([(3, edited(text, 1, 1)), (None, other), (8, None)])
+    assert unordered(row[:2] for row in result.collect()) == unordered(
+        [(3, edited(text, 1, 1)), (None, other), (8, None)]
+    )
 
 
 def test_least_agreement_is_where_the_posterior_crosses_the_tolerance():
@@ -89,10 +103,8 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(shared, sur
     similarity = Similarity()
     texts = [numbered(200 * pair, 200 * pair + 4 + size) for pair in range(2000) for size in (100, shared)]
     signatures, left = similarity.signatures(similarity.shingle_sets(pa.array(texts))), np.arange(0, 4000, 2)
-    per_band = (
-        similarity.promising_pairs(signatures, np.full(4000, band), left, left + 1, np.ones_like(left))[0]
-        for band in range(similarity.bands)
-    )
+    met_in = (np.full(4000, band) for band in range(similarity.bands))
+    per_band = (similarity.prune(signatures, bands, left, left + 1)[0] for bands in met_in)
     assert sum(map(len, per_band)) == surviving
 
 
