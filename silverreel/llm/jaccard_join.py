@@ -209,14 +209,14 @@ class _Search:
         paired = attach(followers, leading, ["clique"], "count")
         return paired.mapInArrow(keep_close, "node long, copies long, clique long")
 
-    def blocks(self, members: DataFrame) -> DataFrame:
+    def blocks(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
         """The ``members`` of each ``block`` of a bucket. The first ``mixed`` blocks hold those outside its core."""
         own_block = "IF(clique = core, mixed + pmod(xxhash64(node), blocks - mixed), pmod(xxhash64(node), mixed))"
         return materialize(
             members.withColumn("mixed", F.expr(f"ceil((load - core_load) / {self.block_nodes})"))
             .withColumn("blocks", F.expr(f"mixed + ceil(core_load / {self.block_nodes})"))
             .where("mixed > 0")
-            .join(self.nodes.select("node", "signature"), "node")
+            .join(nodes, "node")
             .groupBy(*_BUCKET, "mixed", "blocks", F.expr(own_block).alias("block"))
             .agg(F.collect_list(F.struct("node", "clique", "signature")).alias("members")),
             self.within,
@@ -226,17 +226,19 @@ class _Search:
         """Rows of a ``node``, a ``leader`` that it is connected with, and a share of its ``links``."""
         members, hot = self.buckets()
         members, measured = materialize_measured(members, self.within, load=F.max("load"))
-        crowded, settled = members.where(F.col("load") > self.block_nodes), None
-        members = members.where(F.col("load") <= self.block_nodes).selectExpr(
-            "*", "bigint(NULL) AS clique", "bigint(NULL) AS core", "0L AS core_load"
-        )
+        nodes, settled = self.nodes.select("node", "signature"), None
         if (measured["load"] or 0) > self.block_nodes:
+            crowded = members.where(F.col("load") > self.block_nodes)
             cliques, measured = materialize_measured(self.cliques(crowded, hot), self.within)
             sizes = cliques.groupBy("clique").agg(F.count("*").alias("nodes"), F.sum("copies").alias("total"))
             settled = attach(cliques, sizes, ["clique"], "nodes").selectExpr("node", "clique", "total - copies")
+            # A node takes its clique into small buckets too, or a settled pair would be counted there again.
             cliques = broadcast_if_few(cliques.drop("copies"), measured["rows"])
-            members = members.unionByName(_with_cores(crowded, cliques, hot))
-        tiles = _tiles(self.blocks(members))
+            nodes, members = nodes.join(cliques, "node", "left"), _with_cores(members, cliques, hot)
+        else:
+            nodes = nodes.selectExpr("*", "bigint(NULL) AS clique")
+            members = members.selectExpr("*", "NULL AS core", "0 AS core_load")
+        tiles = _tiles(self.blocks(members, nodes))
         shortlist, measured = materialize_measured(_shortlist(tiles, self.similarity), self.within)
         shingles = self.shingles(broadcast_if_few(shortlist.select("node"), measured["rows"]))
         links = _links(shortlist.join(shingles.hint("merge"), "node"), self.similarity)
@@ -244,7 +246,7 @@ class _Search:
 
 
 def _with_cores(members: DataFrame, cliques: DataFrame, hot: DataFrame) -> DataFrame:
-    """Add each node's ``clique``, and each bucket's largest one as its ``core``, with that one's ``core_load``."""
+    """Add each bucket's largest clique as its ``core``, with the ``core_load`` that it makes up there."""
     cores = (
         members.join(cliques, "node")
         .groupBy(*_BUCKET, "clique")
@@ -252,7 +254,7 @@ def _with_cores(members: DataFrame, cliques: DataFrame, hot: DataFrame) -> DataF
         .groupBy(*_BUCKET)
         .agg(F.expr("max(struct(places, clique)).clique AS core"), F.max("places").alias("core_load"))
     )
-    return salted_join(members.join(cliques, "node", "left"), cores, _BUCKET, hot, "left").fillna({"core_load": 0})
+    return salted_join(members, cores, _BUCKET, hot, "left").fillna({"core_load": 0})
 
 
 def _tiles(blocks: DataFrame) -> DataFrame:
