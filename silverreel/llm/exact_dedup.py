@@ -11,17 +11,16 @@ stopped run resumes without counting a document twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverreel.llm.corpus import broadcast_if_few, keep_once, or_empty, text_hash, texts_of
+from silverreel.llm.corpus import broadcast_if_few, default_settings, keep_once, or_empty, text_hash, texts_of
 from silverreel.operators.skew import materialize_sizes, salted_join
 from silverreel.sources.tables import Table
 from silverreel.streaming.increments import CATCH_UP, Increment, Pace, run_increments
-from silverreel.workspace import materialize_measured, scratch_dir, temporary_dir
+from silverreel.workspace import materialize, materialize_measured, scratch_dir, temporary_dir
 
 Digest = Callable[[Column], Column]
 
@@ -41,19 +40,6 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB. Settings that the session has chosen stay."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def _located(files: DataFrame) -> DataFrame:
     place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     return files.select("doc_id", place.alias("place"), or_empty("text").alias("text"))
@@ -77,18 +63,22 @@ def _state_changes(stream: DataFrame, digest: Digest) -> DataFrame:
 
 
 def _false_hits(changes: DataFrame, source: DataFrame, within: str) -> DataFrame:
-    """The ``place`` of each new document that differs from the first one of its digest, with its text as ``variant``."""
+    """The ``place`` of each new document that differs from the first of its digest, and its text as ``variant``."""
     entries = changes.where("copies > 1").select("digest", "copies", "first")
     entries, hot = materialize_sizes(entries, ["digest"], "copies", within=within)
     arrivals = changes.where("copies IS NULL").select("digest", "place")
     hits = salted_join(arrivals, entries, ["digest"], hot).where("place != first")
-    wanted, measured = materialize_measured(
-        hits.selectExpr("digest", "place", "true AS is_hit").union(entries.selectExpr("digest", "first", "false")), within
-    )
+    wanted = hits.selectExpr("digest", "place", "true AS is_hit").union(entries.selectExpr("digest", "first", "false"))
+    wanted, measured = materialize_measured(wanted, within)
     files = [row.file for row in wanted.select("place.file").distinct().take(_MAX_NAMED_FILES + 1)]
     if len(files) <= _MAX_NAMED_FILES:
         source = source.where(F.col("_metadata.file_path").isin(files))
-    fetched, _ = materialize_measured(_located(source).join(broadcast_if_few(wanted, measured["rows"]), "place"), within)
+    # The texts are sifted by a hash of their place, which is much shorter than the place itself.
+    sieve = broadcast_if_few(wanted.select(F.xxhash64("place").alias("spot")), measured["rows"])
+    sifted = _located(source).join(sieve, F.xxhash64("place") == F.col("spot"), "semi")
+    fetched, found = materialize_measured(sifted.join(wanted, "place"), within)
+    if found["rows"] != measured["rows"]:
+        raise FileNotFoundError("some texts are no longer in the places where they were first seen")
     originals = fetched.where("NOT is_hit").select("digest", F.col("text").alias("original"))
     compared = salted_join(fetched.where("is_hit"), originals, ["digest"], hot)
     return compared.where("text != original").select("place", F.col("text").alias("variant"))
@@ -97,8 +87,7 @@ def _false_hits(changes: DataFrame, source: DataFrame, within: str) -> DataFrame
 def _verdicts(ledger: DataFrame) -> DataFrame:
     """Join every document to its group: its digest's latest entry, or a recount where texts differ under one digest."""
     documents = ledger.where("copies IS NULL").select("doc_id", "place", "text_hash", "digest", "variant")
-    ambiguous = documents.where("variant IS NOT NULL").select("digest").distinct()
-    ambiguous, measured = materialize_measured(ambiguous)
+    ambiguous, measured = materialize_measured(documents.where("variant IS NOT NULL").select("digest").distinct())
     groups = (
         ledger.where("copies > 1")
         .groupBy("digest", "variant")
@@ -138,15 +127,13 @@ def deduplicate_stream(
     # A stream wants a folder or a pattern. The braces make a pattern of a single file as well.
     folder, _, name = source.rstrip("/").rpartition("/")
     pattern = f"{folder or '.'}/{{{name}}}"
-    stream = spark.readStream.schema(_SOURCE_COLUMNS).options(
-        maxFilesPerTrigger=pace.files_per_increment, maxFileAge="36500d", recursiveFileLookup=True
-    )
+    stream = spark.readStream.schema(_SOURCE_COLUMNS).options(recursiveFileLookup=True, **pace.file_options)
     ledger = Table(spark, state_dir or scratch_dir(spark, "digests"))
 
     def record(increment: Increment) -> None:
         with temporary_dir(spark, "increment") as within:
             # A replayed increment must be computed too, since that is what advances the state.
-            changes, _ = materialize_measured(increment.rows, within)
+            changes = materialize(increment.rows, within)
             if increment.is_new_to(ledger):
                 files = changes.sparkSession.read.schema(_SOURCE_COLUMNS).parquet(pattern, recursiveFileLookup=True)
                 false_hits, measured = materialize_measured(_false_hits(changes, files, within), within)
@@ -156,7 +143,7 @@ def deduplicate_stream(
                     checked = checked.where("copies IS NOT NULL").unionByName(documents)
                 ledger.append(checked.where("copies IS NULL OR copies > 1").drop("first"), increment.notes)
 
-    with _state_on_disk(spark):
+    with default_settings(spark, _STATE_ON_DISK):
         run_increments(_state_changes(stream.parquet(pattern), digest), record, ledger, pace, output_mode="update")
     return _verdicts(ledger.read())
 

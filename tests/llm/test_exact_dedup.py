@@ -4,6 +4,7 @@ import hashlib
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from silverreel.llm.exact_dedup import deduplicate_stream, drop_exact_duplicates
@@ -44,7 +45,7 @@ def test_state_outlives_restarts_and_a_stop_midway(spark, tmp_path, monkeypatch)
         append(table, *arguments)
         raise OSError("stopped on purpose")
 
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
         patch.setattr(Table, "append", append_and_stop)
         deduplicate_stream(spark, source, state)
     result = deduplicate_stream(spark, source, state).collect()
@@ -53,12 +54,12 @@ def test_state_outlives_restarts_and_a_stop_midway(spark, tmp_path, monkeypatch)
 
 def test_texts_that_collide_under_a_weak_digest_are_told_apart_by_their_bytes(spark, tmp_path):
     rows = list(enumerate(["aa", "bb", "aa", "cc", "bb", "aa", "xyz", "xyz", "q"]))
-    deliver(spark, tmp_path, rows)
-    result = deduplicate_stream(
-        spark, str(tmp_path), pace=Pace(
-            files_per_increment=2
-        ), digest=lambda text: F.length(text).cast("string").cast("binary")
-    )
+    deliver(spark, source := tmp_path / "with space", rows)
+
+    def length_only(text):
+        return F.length(text).cast("string").cast("binary")
+
+    result = deduplicate_stream(spark, str(source), pace=Pace(files_per_increment=2), digest=length_only)
     assert unordered(row[:4] for row in result.collect()) == unordered(row[:4] for row in brute_force(rows))
 
 
@@ -70,7 +71,17 @@ def test_a_group_of_a_third_of_the_rows_leaves_one_with_its_columns(spark):
     assert unordered(result.select("doc_id").collect()) == unordered(row[:1] for row in brute_force(rows) if row[3])
 
 
-def test_empty_table(spark):
+def test_a_first_copy_that_has_vanished_fails_the_run(spark, tmp_path):
+    source, state = tmp_path / "source", str(tmp_path / "state")
+    deliver(spark, source, [(1, "a")])
+    deduplicate_stream(spark, str(source), state)
+    frame(spark, [(2, "a")]).write.mode("overwrite").parquet(str(source))
+    with pytest.raises(StreamingQueryException, match="no longer in the places"):
+        deduplicate_stream(spark, str(source), state)
+
+
+def test_empty_table_and_empty_folder(spark, tmp_path):
+    assert deduplicate_stream(spark, str(tmp_path)).collect() == []
     assert drop_exact_duplicates(frame(spark, [])).collect() == []
 
 
