@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverreel.llm import kneser_ney
@@ -22,20 +22,12 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 
 
 def _quantiles(scores: DataFrame, quantile: float) -> DataFrame:
-    """Per ``language``, the quantile of all its perplexities, rounded up by at most a thousandth.
+    """Per ``language``, the quantile of all its perplexities, to within a thousandth.
 
-    It is read from a histogram of logarithms, so a language is a few thousand rows however large it is.
+    Rounded to steps of their logarithm, a language has a few thousand different values however large it is.
     """
-    language = Window.partitionBy("language")
-    reached = F.sum("count").over(language.orderBy("step")) >= quantile * F.sum("count").over(language)
-    return (
-        scores.groupBy("language", F.ceil(F.log("perplexity") * _STEPS_PER_NAT).alias("step"))
-        .count()
-        .withColumn("reached", reached)
-        .where("reached")
-        .groupBy("language")
-        .agg(F.exp(F.min("step") / _STEPS_PER_NAT).alias("quantile"))
-    )
+    step = F.ceil(F.log("perplexity") * _STEPS_PER_NAT)
+    return scores.groupBy("language").agg(F.exp(F.percentile(step, quantile) / _STEPS_PER_NAT).alias("quantile"))
 
 
 def classify_quality(
