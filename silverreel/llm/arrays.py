@@ -64,6 +64,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> It
             *full, rest = portions(weigh(rows), max_bytes)
             held, held_bytes = [rows[rest]], weigh(rows[rest]).sum()
             yield from (rows[part] for part in full)
+            # Workers outlive their tasks, and Arrow would keep for later what the last slices have freed.
+            pa.default_memory_pool().release_unused()
     if held_bytes:
         yield pa.concat_batches(held)
 

@@ -36,9 +36,9 @@ from silverreel.llm.pair_index import Merges, merge_words
 Batches = Iterator[pa.RecordBatch]
 
 TOKEN = np.dtype("<u4")
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
-_CACHE_BYTES = 32 << 20
+_CACHE_BYTES = 16 << 20
 
 # Splitting rules under which a word of letters ends at the first other character, and any word at white space.
 _WORD_SPLITS = (

@@ -40,10 +40,10 @@ def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def in_small_batches(df: DataFrame) -> DataFrame:
-    """Have Spark hand rows to Python about 8 MB at a time, unless the session has chosen a size itself."""
+    """Have Spark hand rows to Python about 2 MB at a time, unless the session has chosen a size itself."""
     settings = df.sparkSession.conf
     if settings.get(_ARROW_BATCH_BYTES, None) is None:
-        settings.set(_ARROW_BATCH_BYTES, "8m")
+        settings.set(_ARROW_BATCH_BYTES, "2m")
     return df
 
 

@@ -31,7 +31,7 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
-    f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "256",
+    f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "64",
     f"{_STATE_STORE}.unloadOnCommit": "true",
 }
 

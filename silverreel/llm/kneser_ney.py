@@ -33,7 +33,7 @@ _REPEAT_LEVELS = 15
 # Every byte at every level of repetition, and the symbol that marks both ends of a text.
 SYMBOLS = _BOUNDARY = 256 * _REPEAT_LEVELS + 1
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 _BLOCK_BYTES = 16 << 20
 
 
