@@ -59,7 +59,7 @@ def _contractions(groups: DataFrame) -> Iterator[tuple[DataFrame, DataFrame | No
             ["node"],
             "degree",
         )
-        followers = leaders.groupBy("leader").count()
+        followers = leaders.groupBy("leader").count().coalesce(tasks)
         yield leaders.select("node", "leader"), None if hot is None else hot_keys(followers, ["leader"], "count")
         groups, left = materialize_measured(
             salted_join(memberships(groups), leaders, ["node"], hot)
