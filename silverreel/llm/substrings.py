@@ -40,7 +40,9 @@ from silverreel.llm.arrays import (
     window_hashes,
     window_minima,
 )
-from silverreel.llm.corpus import in_small_batches, texts_of
+from silverreel.llm.corpus import default_settings, in_small_batches, texts_of
+from silverreel.session import shuffle_partitions
+from silverreel.workspace import materialize
 
 WINDOW = 35
 
@@ -57,6 +59,9 @@ _PLACE = np.dtype([("owner", "<i8"), ("text_hash", "<i8"), ("first", "<i4"), ("w
 _PARCELS = "bucket long, places binary, strings binary"
 _SPANS = "owner long, text_hash long, first int, windows int"
 
+# Has Spark remove the shuffle files of a query when it ends, and not at some later garbage collection.
+_DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _first_equal(ids: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
     """For the window at each of ``starts``, the number of the first one with the same words.
@@ -213,8 +218,11 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
             for places in _repeats_in_bucket(parcels, window, fold_bytes=4 * bucket_bytes):
                 yield pa.record_batch({name: places[name].copy() for name in _PLACE.names[:-1]})
 
-    parcels = texts.drop("doc_id").mapInArrow(send_super_kmers, _PARCELS)
-    return parcels.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(count_windows, _SPANS)
+    # In a fixed order, a task that is run again cuts the same slices and so settles the same windows.
+    parcels = texts.drop("doc_id").sortWithinPartitions("text_hash", "owner").mapInArrow(send_super_kmers, _PARCELS)
+    tasks = min(buckets, shuffle_partitions(texts.sparkSession))
+    dealt = parcels.repartitionById(tasks, F.expr(f"int(bucket % {tasks})"))
+    return dealt.sortWithinPartitions("bucket").mapInArrow(count_windows, _SPANS)
 
 
 def _without_spans(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -248,11 +256,10 @@ def remove_repeated_passages(
     like any others. Null and repeated ids are carried along, and other columns are ignored.
     """
     texts = in_small_batches(texts_of(docs)).withColumn("owner", F.coalesce("doc_id", F.lit(0)))
-    spans = (
-        _repeated_spans(texts, window, bucket_bytes)
-        .groupBy("owner", "text_hash")
-        .agg(F.collect_set(F.struct("first", "windows")).alias("spans"))
-    )
+    # Once the spans are stored, the super-k-mers make room on disk before the texts are joined to them.
+    with default_settings(docs.sparkSession, _DISCARD_SHUFFLES):
+        per_document = _repeated_spans(texts, window, bucket_bytes).groupBy("owner", "text_hash")
+        spans = materialize(per_document.agg(F.collect_set(F.struct("first", "windows")).alias("spans")))
 
     def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
