@@ -34,17 +34,17 @@ def crew_career(spark: SparkSession, catalogue_dir: str, name: str | None = None
         people = credited.groupBy("person_id").agg(F.count("*").alias("jobs"), named).where("named")
         credited = attach(credited, people, ["person_id"], "jobs", "semi")
 
-    # One sort within each film both drops repeated roles and finds the row that counts the film.
-    on_film = Window.partitionBy("movie_id", "person_id").orderBy("department", "job", F.asc_nulls_last("name"))
-    role = F.struct("department", "job")
-    roles = (
-        credited.withColumn("role_before", F.lag(role).over(on_film))
-        .where(~role.eqNullSafe(F.col("role_before")))
-        .withColumns({"opens_film": F.isnull("role_before").cast("int"), "undated": F.isnull("release_date")})
-        .drop("role_before")
+    # Credits come partitioned by film, so folding a person's roles on it into one row needs no shuffle.
+    on_film = ["movie_id", "person_id", "title", "release_date"]
+    films = (
+        credited.groupBy(*on_film, "department", "job")
+        .agg(F.min("name").alias("name"))
+        .groupBy(*on_film)
+        .agg(F.collect_list(F.struct("name", "department", "job")).alias("roles"))
+        .withColumn("undated", F.isnull("release_date"))
     )
-    in_order = ["undated", "release_date", "movie_id", "department", "job"]
-    return scan_groups(roles, ["person_id"], in_order, running={"film_no": "opens_film"}).selectExpr(
+    numbered = scan_groups(films, ["person_id"], ["undated", "release_date", "movie_id"], running={"film_no": "1"})
+    return numbered.select("*", F.inline("roles")).selectExpr(
         "person_id", "name", "int(film_no) AS film_no", "movie_id", "title", "release_date", "department", "job"
     )
 
