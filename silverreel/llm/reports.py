@@ -19,14 +19,21 @@ from silverreel.llm.exact_dedup import deduplicate_stream
 from silverreel.llm.html_extraction import extract_main_text
 from silverreel.llm.jaccard_join import similar_documents
 from silverreel.llm.quality import classify_quality, trusted_ids
-from silverreel.llm.secret_scan import PATTERNS, scan_secrets
+from silverreel.llm.secret_scan import KINDS, PATTERNS, scan_secrets
 from silverreel.llm.sharding import write_shards
 from silverreel.llm.substrings import remove_repeated_passages
 from silverreel.workspace import scratch_dir
 
 
 def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Per document, the pattern matches of each kind, a digest of them, and all ``spans`` as ``kind:start:end``."""
+    """Per document, the pattern matches of each kind, a digest of them, and all ``spans`` as ``kind:start:end``.
+
+    A span is the whole match, so that of an assignment starts at its keyword. Spans are listed by start, then kind.
+    """
+
+    def whole_match(span: Column) -> Column:
+        order = F.array_position(F.lit(KINDS), span["kind"]).alias("order")
+        return F.struct(span["match_start"].alias("start"), order, span["end"].alias("end"), span["kind"].alias("kind"))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -35,7 +42,8 @@ def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
         spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(spelled, ",")
 
-    return scan_secrets(read_table(spark, corpus_dir, "documents")).select(
+    found = scan_secrets(read_table(spark, corpus_dir, "documents"))
+    return found.withColumn("secrets", F.sort_array(F.transform("secrets", whole_match))).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),

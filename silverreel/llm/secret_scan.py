@@ -40,6 +40,9 @@ CHARACTER_CLASSES = {
 }
 WINDOW = 20
 
+# The order of spans that start at the same place.
+KINDS = [*PATTERNS, *CHARACTER_CLASSES]
+
 # Candidates that look random but are harmless: UUIDs, integrity digests of web assets, placeholders and
 # alphabets, and names or paths that are made of words and numbers.
 ALLOW_LIST = (
@@ -50,7 +53,6 @@ ALLOW_LIST = (
 )
 
 _CANDIDATE = f"[A-Za-z0-9+/_-]{{{WINDOW},}}"
-_KINDS = [*PATTERNS, *CHARACTER_CLASSES]
 _COUNT_BITS = [count * math.log2(count) if count else 0.0 for count in range(WINDOW + 2)]
 
 
@@ -58,6 +60,7 @@ class Span(NamedTuple):
     kind: str
     start: int
     end: int
+    match_start: int
 
 
 def window_entropies(token: str) -> Iterator[float]:
@@ -102,11 +105,11 @@ class _Scanner:
                 for run in re.finditer(f"[{characters}]{{{WINDOW},}}", candidate[0]):
                     offset = candidate.start() + run.start()
                     for start, end in _random_stretches(run[0], min_entropy):
-                        yield Span(kind, offset + start, offset + end)
+                        yield Span(kind, offset + start, offset + end, offset + start)
 
     def _spans(self, text: str) -> list[Span]:
         spans = [
-            Span(kind, *match.span(1))
+            Span(kind, *match.span(1), match.start())
             for kind, (pattern, min_length) in PATTERNS.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= min_length
@@ -117,7 +120,7 @@ class _Scanner:
             if 0 in covered[span.start : span.end]:
                 covered[span.start : span.end] = b"\1" * (span.end - span.start)
                 spans.append(span)
-        return sorted(spans, key=lambda span: (span.start, _KINDS.index(span.kind)))
+        return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
     def scan(self, texts: pa.Array) -> list[list[Span]]:
         """The spans of each text. One pass of a compiled automaton rules out the texts that cannot have any."""
@@ -135,15 +138,16 @@ def _masked(text: str, spans: Sequence[Span], mask: str) -> str:
 
 
 def secret_spans(text: Column | str, allow_list: Sequence[str] = ALLOW_LIST) -> Column:
-    """The secrets in ``text`` as an array of ``kind``, ``start`` and ``end``, by start and then kind.
+    """The secrets in ``text`` as an array of ``kind``, ``start``, ``end`` and ``match_start``, by start and kind.
 
-    Positions count code points from 0 and ends are exclusive. The span of an assignment is its value.
+    Positions count code points from 0 and ends are exclusive. The value of an assignment begins at
+    ``start`` and its keyword at ``match_start``; for all other kinds the two are equal.
     A candidate that one of the regular expressions in ``allow_list`` matches whole is not measured.
     """
     scanner = _Scanner(allow_list)
-    span_type = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+    span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "match_start": pa.int64()})
 
-    @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
+    @F.arrow_udf("array<struct<kind: string, start: long, end: long, match_start: long>>")
     def find_secrets(texts: pa.Array) -> pa.Array:
         return pa.array(scanner.scan(texts), pa.list_(span_type))
 

@@ -78,13 +78,32 @@ def test_empty_table(spark):
     assert scan_secrets(frame(spark, [])).collect() == redact_secrets(frame(spark, [])).collect() == []
 
 
+def test_report_lists_whole_matches_by_their_start(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = [
+        ("é😀 API_Key' : 'abc.def' token=short", "assign:3:22", ""),
+        ("secret=" + "c" * 24, "assign:0:31,hex:7:31", ""),
+        ("b" * 23 + "apikey=AKIA" + "B" * 16, "hex:0:24,assign:23:50,access:30:50", ""),
+        ("AKIA" + "B" * 16 + "TOKEN=abcdef", "access:0:25,assign:20:32", ""),
+        (f"token={RANDOM_KEY}", "assign:0:37", ",entropy_base64:6:37"),
+        (None, "", ""),
+    ]
+    docs = frame(spark, [(doc_id, text) for doc_id, (text, _, _) in enumerate(cases)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (doc_id, *map(base.count, ["assign", "access", "hex"]), hashlib.sha256(base.encode()).hexdigest(), base + added)
+        for doc_id, (_, base, added) in enumerate(cases)
+    ]
+    assert unordered(secret_findings(spark, str(tmp_path)).collect()) == unordered(expected)
+
+
 def test_report_equals_plain_matching_on_the_samples(spark, data_dir):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     expected = []
     for doc_id, text in sample_rows(data_dir, "documents", "doc_id", "text"):
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(kinds)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
