@@ -77,7 +77,7 @@ def salted_join(
 
     The matching rows of ``other`` are repeated for every slice, so the result is that of the plain
     inner, left, semi or anti join. Pass None when no key is hot. ``always_shuffle`` is for sides
-    that were exploded into far more rows than the optimizer assumes, and must not be broadcast.
+    that, once exploded or unpacked, are far larger than the optimizer assumes, and must not be broadcast.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a salted join cannot be {how!r}")
@@ -88,6 +88,13 @@ def salted_join(
     return facts.join(other.hint("merge") if always_shuffle else other, keys, how).drop("_slice")
 
 
-def attach(facts: DataFrame, totals: DataFrame, keys: Sequence[str], size: str, how: str = "inner") -> DataFrame:
+def attach(
+    facts: DataFrame,
+    totals: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    how: str = "inner",
+    always_shuffle: bool = False,
+) -> DataFrame:
     """Join rows to their own per-key ``totals``, whose column ``size`` tells which keys are hot."""
-    return salted_join(facts, totals, keys, hot_keys(totals, keys, size), how)
+    return salted_join(facts, totals, keys, hot_keys(totals, keys, size), how, always_shuffle)

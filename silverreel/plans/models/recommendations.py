@@ -4,6 +4,9 @@ Comparing all directors who have a crew member in common would be quadratic in t
 directors. Instead every person has one *home*, the director who hired them most, and hiring them
 links a director to that home alone. A suggestion is as strong as the link, times the person's share
 of the colleague's hires. The whole trade counts as one last colleague, so every list gets filled.
+
+Films, people and hires are always joined by shuffle. Spark judges their size by the compressed files
+and ignores exploding, so it would take millions of rows of ids for a table small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -49,7 +52,7 @@ def _links(hires: DataFrame, people: DataFrame, top: int) -> DataFrame:
         )
 
     between = (
-        attach(hires, people, ["member_id"], "directors")
+        attach(hires, people, ["member_id"], "directors", always_shuffle=True)
         .where("director_id != home.director_id")
         .withColumn("hirer", F.struct("director_id", "people"))
         .select("shared_films", F.inline(F.array(link("hirer", "home"), link("home", "hirer"))))
@@ -79,7 +82,7 @@ def _each_rank(links: DataFrame) -> DataFrame:
 def recommend(hires: DataFrame, top: int) -> DataFrame:
     """For each director of ``hires`` the ``top`` people, by ``place``, whom only others have hired."""
     directors = hires.groupBy("director_id").agg(F.count("*").alias("people"), F.sum("shared_films").alias("jobs"))
-    hires = materialize(attach(hires, directors, ["director_id"], "people"))
+    hires = materialize(attach(hires, directors, ["director_id"], "people", always_shuffle=True))
     people = materialize(_people(hires))
     # The link to the whole trade has no strength, so its offers come after all others.
     merit = F.coalesce(F.col("strength") * F.col("share"), -F.col("rank"))
@@ -87,11 +90,11 @@ def recommend(hires: DataFrame, top: int) -> DataFrame:
     asked, entry = _each_rank(materialize(_links(hires, people, top))), ["colleague", "rank"]
     hot = hot_keys(asked.groupBy(*entry).count(), entry, "count")
     candidates = (
-        salted_join(asked, _favourites(hires, people), entry, hot)
+        salted_join(asked, _favourites(hires, people), entry, hot, always_shuffle=True)
         .where("member_id != director_id")
         .groupBy(*_PAIR)
         .agg(F.max(merit).alias("merit"))
-        .join(hires.withColumn("hired", F.lit(True)), _PAIR, "left")
+        .join(hires.withColumn("hired", F.lit(True)).hint("merge"), _PAIR, "left")
         .where("hired IS NULL")
     )
     best = top_per_group(candidates, ["director_id"], [F.desc("merit"), "member_id"], top)
@@ -101,7 +104,8 @@ def recommend(hires: DataFrame, top: int) -> DataFrame:
 def hit_rate(suggestions: DataFrame, earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Of the directors who later hired someone they could have been offered, the share who were."""
     known = earlier.groupBy("member_id").agg(F.count("*").alias("directors"))
-    new_hires = attach(later.join(earlier, _PAIR, "anti"), known, ["member_id"], "directors", "semi")
+    new_pairs = later.join(earlier.hint("merge"), _PAIR, "anti")
+    new_hires = attach(new_pairs, known, ["member_id"], "directors", "semi", always_shuffle=True)
     offered, hired = F.isnotnull("place"), F.isnotnull("shared_films")
     return (
         new_hires.join(suggestions, _PAIR, "full")
@@ -121,7 +125,7 @@ def crew_recommendations(
     """
     out_dir = out_dir or scratch_dir(spark, "models")
     dates = current_films(spark, catalogue_dir, "release_date")
-    directed = materialize(directed_films(spark, catalogue_dir).join(dates, "movie_id"))
+    directed = materialize(directed_films(spark, catalogue_dir).join(dates.hint("merge"), "movie_id"))
     is_later = F.col("release_date") >= F.lit(test_from).cast("date")
     earlier, later = materialize(collaborations(directed.where(~is_later))), collaborations(directed.where(is_later))
     suggestions = materialize(recommend(earlier, top))

@@ -8,10 +8,11 @@ from silverreel.plans.current import cast_ids, current_credits, current_films
 from silverreel.plans.gold.careers import gender_share_by_department
 from silverreel.plans.gold.genres import top_rated_per_genre
 from silverreel.plans.history.merges import catalogue_snapshot
+from silverreel.plans.models import recommendations
 from silverreel.plans.silver.tables import silver_table
 from silverreel.schemas import LISTS, SILVER_TABLES
 from silverreel.sources.bronze import read_bronze
-from tests.catalogue import credit, movie, write_catalogue
+from tests.catalogue import awkward_catalogue, credit, movie, write_catalogue
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +74,20 @@ def test_a_snapshot_is_read_field_by_field_without_a_shuffle(spark, tmp_path, br
     plan = plan_of(current_credits(spark, str(tmp_path), actors=cast_ids))
     assert not named(plan, "Exchange")
     assert read_schema(plan) == "struct<movie_id:bigint,cast:array<struct<id:int>>>"
+
+
+def test_recommendations_broadcast_only_tables_of_bounded_size(spark, tmp_path, monkeypatch, capsys):
+    def explained(step):
+        def run(df, *arguments):
+            df.explain("formatted")
+            return step(df, *arguments)
+
+        return run
+
+    for name in ("materialize", "report_quality"):
+        monkeypatch.setattr(recommendations, name, explained(getattr(recommendations, name)))
+    assert recommendations.crew_recommendations(spark, awkward_catalogue(tmp_path)).count() > 0
+    broadcasts = named(re.split(r"\n\(\d+\) ", capsys.readouterr().out), "BroadcastExchange")
+    # Hot keys, and the cuts and carries of an ordered scan, do not grow with the catalogue.
+    bounded = [step for step in broadcasts if re.search("_slices|_cuts|_carried_", step)]
+    assert bounded and broadcasts == bounded
