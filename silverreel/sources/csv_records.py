@@ -28,6 +28,9 @@ _FIELD = r'(?:[^",]++|"[^"]*+")*+'
 # cannot be a continuation, so it starts a record whatever came before it.
 _CERTAIN_START = r'\A(?:[^"]++|"")*+"(?!,|\r?\z)'
 
+# Only a line of plain names can be a header. A column of just those is far smaller than the text.
+_ONLY_NAMES = r'\A[\w",\r]*+\z'
+
 _MAX_BROADCAST_SPLITS = 200_000
 
 
@@ -43,6 +46,8 @@ def _split_offsets(lines: DataFrame, delivery: Column) -> DataFrame:
     Whether a quote is open is carried from split to split. If one is, the lines before the ``border``
     go to the ``open_chunk`` where that record began, provided that the quote ever closes. There is one
     row per split, so these windows are no larger than the job's own list of tasks.
+
+    ``first_names`` are the ``names`` in the split's first line.
     """
     earlier = (Window.unboundedPreceding, -1)
     in_file = Window.partitionBy("file_name").orderBy("split")
@@ -52,6 +57,7 @@ def _split_offsets(lines: DataFrame, delivery: Column) -> DataFrame:
     # A certain start wipes out the state, so only the quotes from a split's last one on carry over.
     splits = lines.groupBy("file_name", "split").agg(
         F.min("ordinal").alias("first"),
+        F.min_by("names", "ordinal").alias("first_names"),
         F.count("*").alias("lines"),
         F.expr("any(certain_start) AS resets"),
         F.expr("min(struct(ordinal, certain_start)) FILTER (WHERE toggles OR certain_start) AS turn"),
@@ -74,6 +80,7 @@ def _split_offsets(lines: DataFrame, delivery: Column) -> DataFrame:
     return splits.select(
         "file_name",
         "split",
+        "first_names",
         "border",
         F.expr("IF(begins_open AND NOT continues, coalesce(turn.ordinal, first + lines), first) AS doubt_until"),
         offset(earlier_in_file).alias("in_file"),
@@ -89,6 +96,9 @@ def read_lines(spark: SparkSession, files: Sequence[str], delivery: Column, with
     has an odd number of quotes. Its ``chunk`` is the input split in which its record begins. It is
     ``in_doubt`` if a quote from an earlier split is open and never closes.
 
+    Each file has one more row, which ``is_header`` and has no number. Its ``line`` is the file's first,
+    or empty if that is no list of names. Asking for only these rows reads none of the stored lines.
+
     The lines are stored because Spark may split the same files differently from one job to the next.
     """
     text = spark.read.text(list(files), lineSep="\n").select(
@@ -98,23 +108,26 @@ def read_lines(spark: SparkSession, files: Sequence[str], delivery: Column, with
         F.col("value").alias("line"),
         F.col("value").rlike(_CERTAIN_START).alias("certain_start"),
         punctuation("value").alias("punctuation"),
+        F.when(F.col("value").rlike(_ONLY_NAMES), F.col("value")).otherwise("").alias("names"),
     )
     lines = materialize(text.withColumn("toggles", F.col("punctuation").contains('"')), within)
     offsets, measured = materialize_measured(_split_offsets(lines, delivery), within)
+    headers = offsets.where("split = 0").selectExpr("file_name", "true AS is_header", "first_names AS line")
     if measured["rows"] <= _MAX_BROADCAST_SPLITS:
         offsets = F.broadcast(offsets)
-    return lines.join(offsets, ["file_name", "split"]).selectExpr(
+    numbered = lines.join(offsets, ["file_name", "split"]).selectExpr(
         "file_name",
         "ordinal + in_file AS line_no",
         "ordinal + in_delivery AS position",
         "IF(ordinal >= border, split, open_chunk) AS chunk",
-        "split = 0 AND ordinal + in_file = 1 AS is_header",
+        "false AS is_header",
         "ordinal < doubt_until AS in_doubt",
         "line",
         "certain_start",
         "toggles",
         "punctuation",
     )
+    return numbered.unionByName(headers, allowMissingColumns=True)
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
@@ -151,6 +164,7 @@ def read_records(lines: DataFrame) -> DataFrame:
     counted through the files of its delivery in name order; ``csv_text`` and its ``punctuation``; and
     whether it is a single line ``in_doubt``. Only lines that may belong to a longer record are shuffled.
     """
+    lines = lines.where("NOT is_header")
     settled = F.col("in_doubt") | F.col("certain_start") & ~F.col("toggles")
     joined = _join_fragments(lines.where(~settled))
     return (

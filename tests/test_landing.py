@@ -11,7 +11,7 @@ from silverreel.plans.current import current_credits
 from silverreel.plans.ingest import ingest_credits_csv, ingest_movies_csv
 from silverreel.schemas import CREDITS, MOVIES
 from silverreel.sources.bronze import read_bronze
-from silverreel.sources.csv_records import read_lines, read_records
+from silverreel.sources.csv_records import read_headers, read_lines, read_records
 from silverreel.sources.landing import HeaderError, land_deliveries, read_rejects
 from silverreel.sources.storage import Storage
 from tests.catalogue import csv_record, deliver
@@ -205,6 +205,32 @@ def test_a_file_with_another_header_lands_nothing(tmp_path, land):
     assert not (tmp_path / "bronze" / "credits").exists()
 
 
+def test_headers_are_found_without_reading_the_lines_again(spark, tmp_path, settings):
+    deliver(tmp_path, CREDITS, [HEADER, *(f"{film},only,plain,names" for film in range(2000))])
+    settings({"spark.sql.files.minPartitionNum": 5, "spark.sql.files.openCostInBytes": 1})
+    headers = read_headers(read_lines(spark, [str(next(tmp_path.rglob("*.csv")))], F.col("file_name"), str(tmp_path)))
+    assert [row.fields for row in headers.collect()] == [HEADER.split(",")]
+    assert spark.read.parquet(*headers.inputFiles()).count() < 10
+
+
+@pytest.mark.parametrize(
+    ("header", "films"),
+    [('"movie_id","title","cast","crew"', [1, 1, None]), ("\ufeff" + HEADER, [1, 1, None]), (f'{HEADER}"', [None])],
+)
+def test_odd_headers_and_empty_files_are_accepted(tmp_path, land, landed, header, films):
+    deliver(tmp_path, CREDITS, [header, "1,twice,,", "1,twice,,", ',"no id",,'], line_break="\r\n")
+    deliver(tmp_path, CREDITS, [], name="empty.csv")
+    assert land() == 2
+    assert [row[0] for row in landed()] == films
+
+
+@pytest.mark.parametrize("first_line", ["", "movie_id, title, cast, crew", '1,"a record",[],[]'])
+def test_only_the_first_line_can_be_the_header(tmp_path, land, first_line):
+    deliver(tmp_path, CREDITS, [first_line, HEADER, "1,t,,"])
+    with pytest.raises(HeaderError, match="delivery.csv"):
+        land()
+
+
 def test_missing_and_misplaced_deliveries_are_reported(tmp_path, land):
     with pytest.raises(FileNotFoundError):
         land()
