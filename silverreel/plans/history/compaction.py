Take bronze_compaction's report from its verification

Symptom: bronze_compaction read all rewritten rows twice, once to verify them and once more to count rows, files and list characters.
Evidence: On 0.08 GB the report's own scans read 249,319 rows with all their JSON lists, of 1,262,626 rows in total.
Fix: The record-by-record comparison now also sums the report's figures per day, still from the stored files and before they are published. A file is counted by its first row, so no distinct count is needed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 649 -> 494 s, shuffle 3.71 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 2.78 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 579 -> 579 MB; at 6 GB of input CPU 1931 -> 1411 s, shuffle 22.30 -> 11.25 GB, spill 3.09 -> 2.99 GB, read 22.78 -> 16.73 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 923 -> 1191 MB; with hot keys, at 1 GB of input CPU 594 -> 550 s, shuffle 3.70 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 2.78 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 579 -> 579 MB.

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverreel.operators.conform import stack
@@ -19,20 +20,35 @@ class CompactionError(RuntimeError):
     """The rewritten rows are not the distinct rows of the source."""
 
 
-def verify_compaction(source: DataFrame, rewritten: DataFrame) -> None:
-    """Fail unless ``rewritten`` holds each different source row exactly once. Only fingerprints are shuffled."""
+def verify_compaction(source: DataFrame, rewritten: DataFrame, by: Sequence[str] = (), **amounts: Column) -> DataFrame:
+    """Fail unless ``rewritten`` holds each source record exactly once, and equal to all its copies in the source.
+
+    Returns the sums of some ``amounts`` of the rewritten rows per value of the columns ``by``, so that a
+    report need not read those rows again. Only fingerprints and amounts are shuffled.
+    """
     # The hash skips nulls, so the flags tell a value from the same value in the next column.
     content = ", ".join(f"`{name}`, `{name}` IS NULL" for name in source.columns)
-    mismatches = (
-        stack("side", {"source": source, "rewritten": rewritten.select(*source.columns)})
-        .selectExpr("side", "export_seq", f"xxhash64({content}) AS row")
-        .groupBy("export_seq", "row")
-        .agg(F.expr("any(side = 'source') AND count_if(side = 'rewritten') = 1 AS sound"))
-        .where("NOT sound")
-        .count()
+    sides = {
+        "source": source.withColumns(dict.fromkeys(amounts, F.lit(0))),
+        "rewritten": rewritten.withColumns(amounts).select(*source.columns, *amounts),
+    }
+    sums = [F.sum(name).alias(name) for name in amounts]
+    totals, found = materialize_measured(
+        stack("side", sides)
+        .withColumn("row", F.expr(f"xxhash64({content})"))
+        .groupBy("export_seq")
+        .agg(
+            F.expr("any(side = 'source') AND count_if(side = 'rewritten') = 1 AND min(row) = max(row) AS sound"),
+            *(F.min(name).alias(name) for name in by),
+            *sums,
+        )
+        .groupBy(*by)
+        .agg(F.expr("count_if(NOT sound) AS mismatches"), *sums),
+        mismatches=F.sum("mismatches"),
     )
-    if mismatches:
-        raise CompactionError(f"{mismatches} records were lost, changed or repeated")
+    if found["mismatches"]:
+        raise CompactionError(f"{found['mismatches']} records were lost, changed or repeated")
+    return totals.drop("mismatches")
 
 
 def _compact(spark: SparkSession, bronze_dir: str, out_dir: str, rows_per_file: int, dataset: Dataset) -> DataFrame:
@@ -54,17 +70,20 @@ def _compact(spark: SparkSession, bronze_dir: str, out_dir: str, rows_per_file:
         .repartitionById(tasks, task.cast("int"))
         .select(*source.columns, F.col("delivery_date").alias(PART))
     )
-    rewritten = Table(spark, f"{out_dir}/{dataset.name}").overwrite(regrouped, audit=partial(verify_compaction, source))
     list_chars = " + ".join(f"coalesce(length({spec.column}), 0L)" for spec in dataset.lists)
-    after = (
-        rewritten.selectExpr("delivery_date", f"{list_chars} AS chars", "_metadata.file_path AS file")
-        .groupBy("delivery_date")
-        .agg(
-            F.count("*").alias("rows_after"),
-            F.sum("chars").alias("list_chars"),
-            F.count_distinct("file").alias("files_after"),
-        )
-    )
+    amounts = {
+        "rows_after": F.lit(1),
+        "list_chars": F.expr(list_chars),
+        # A file is counted by its first row.
+        "files_after": F.expr("int(_metadata.row_index = 0)"),
+    }
+    after = None
+
+    def audit(rewritten: DataFrame) -> None:
+        nonlocal after
+        after = verify_compaction(source, rewritten, ["delivery_date"], **amounts)
+
+    Table(spark, f"{out_dir}/{dataset.name}").overwrite(regrouped, audit=audit)
     return before.join(after, "delivery_date")
 
 

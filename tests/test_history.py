@@ -153,6 +153,27 @@ def test_compacted_bronze_is_bronze_and_compacts_to_itself(spark, tmp_path):
     assert read_bronze(spark, f"{tmp_path}/once", "credits").count() == 1
 
 
+def test_the_compaction_report_does_not_read_the_rows_again(spark, tmp_path):
+    report = bronze_compaction(spark, write_catalogue(tmp_path / "bronze", MOVIES), f"{tmp_path}/out")
+    assert not [file for file in report.inputFiles() if str(tmp_path) in file]
+
+
+def test_the_compaction_report_counts_nulls_repeats_and_files_that_are_read_in_pieces(spark, tmp_path, settings):
+    films = [movie(None, None, genres="é\U0001f3ac"), movie(1, 1, keywords=""), movie(1, 2, hours=2, genres=[])]
+    bronze = write_catalogue(tmp_path, [*films, *films, *(movie(1, seq) for seq in range(3, 100))], [credit(None, 1)])
+    settings({"spark.sql.files.maxPartitionBytes": 2000})
+    report = bronze_compaction(spark, bronze).drop("delivery_date")
+    assert_same_rows(report, [("movies", 103, 2, 100, 4, 1), ("credits", 1, 1, 1, 0, 1)])
+
+
+@pytest.mark.parametrize("odd", [movie(2, 1), movie(1, 1, day=1), {**movie(1, -1), "delivery_date": None}])
+def test_nothing_is_published_if_records_share_a_number_or_lack_a_day(spark, tmp_path, odd):
+    bronze = write_catalogue(tmp_path / "bronze", [odd, *(movie(1, seq) for seq in range(50))])
+    with pytest.raises(CompactionError, match="^1 records"):
+        bronze_compaction(spark, bronze, f"{tmp_path}/out")
+    assert not Table(spark, f"{tmp_path}/out/movies").exists()
+
+
 @pytest.mark.parametrize("rewritten", [[], [(1, "a", None)] * 2, [(1, None, "a")], [(1, "a", None), (2, "b", None)]])
 def test_a_faulty_rewrite_is_noticed(spark, rewritten):
     schema = "export_seq bigint, title string, tagline string"
