Shuffle each row once in bronze_compaction

Symptom: bronze_compaction shuffled every full row twice and sorted it three times, first to drop repeats and then to bring each day to its writing tasks.
Evidence: On 0.08 GB the two shuffles of full rows wrote 181 and 178 MB, of 370 MB in total.
Fix: Copies of a record go to the same writing task, so they are now dropped there, in the sort that the write needs anyway. The planning pass estimates the repeats; if they could exceed a twentieth of the largest task, as when one record comes very often, they are dropped first as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 649 -> 494 s, shuffle 3.71 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 2.78 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 579 -> 579 MB; at 6 GB of input CPU 1931 -> 1411 s, shuffle 22.30 -> 11.25 GB, spill 3.09 -> 2.99 GB, read 22.78 -> 16.73 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 923 -> 1191 MB; with hot keys, at 1 GB of input CPU 594 -> 550 s, shuffle 3.70 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 2.78 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 579 -> 579 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverreel.operators.conform import stack
@@ -15,6 +15,9 @@ from silverreel.sources.tables import PART, Table
 from silverreel.steps import side_by_side
 from silverreel.workspace import materialize_measured, scratch_dir
 
+# Repeats that could come to more than this share of the largest writing task are dropped in a shuffle of their own.
+_MAX_REPEAT_SHARE = 0.05
+
 
 class CompactionError(RuntimeError):
     """The rewritten rows are not the distinct rows of the source."""
@@ -51,25 +54,47 @@ def verify_compaction(source: DataFrame, rewritten: DataFrame, by: Sequence[str]
     return totals.drop("mismatches")
 
 
+def _count_days(source: DataFrame) -> DataFrame:
+    """Per day its rows and batch files, and estimates of its ``repeats`` and of the ``most_repeats`` in one batch."""
+    return (
+        source.groupBy("delivery_date", "batch_file")
+        .agg(F.count("*").alias("rows"), F.expr("count(*) - approx_count_distinct(export_seq) AS repeats"))
+        .groupBy("delivery_date")
+        .agg(
+            F.sum("rows").alias("rows_before"),
+            F.count("batch_file").alias("files_before"),
+            F.sum("repeats").alias("repeats"),
+            F.max("repeats").alias("most_repeats"),
+        )
+    )
+
+
 def _compact(spark: SparkSession, bronze_dir: str, out_dir: str, rows_per_file: int, dataset: Dataset) -> DataFrame:
     source = read_bronze(spark, bronze_dir, dataset.name)
     files = F.least(F.ceil(F.col("rows_before") / rows_per_file), "files_before")
     before, planned = materialize_measured(
-        source.groupBy("delivery_date").agg(
-            F.count("*").alias("rows_before"), F.count_distinct("batch_file").alias("files_before")
-        ),
+        _count_days(source),
         files=F.sum(files),
+        task_rows=F.max(F.col("rows_before") / files),
+        # Copies share their batch file. At worst all repeats in a batch are of one record, and go to one task.
+        task_repeats=F.max(F.greatest(F.col("repeats") / files, "most_repeats")),
     )
     # A small day goes to one task and a large one to many consecutive ones, each writing one file of it.
     # There is one row of `before` per calendar day at most, so it is safe to broadcast.
     tasks = planned["files"] or 1
     task = F.pmod(F.hash("delivery_date") + F.pmod(F.xxhash64("export_seq"), files), F.lit(tasks))
-    regrouped = (
-        source.dropDuplicates(["export_seq"])
-        .join(F.broadcast(before), "delivery_date")
-        .repartitionById(tasks, task.cast("int"))
-        .select(*source.columns, F.col("delivery_date").alias(PART))
-    )
+
+    def to_writers(rows: DataFrame) -> DataFrame:
+        placed = rows.join(F.broadcast(before), "delivery_date").select(*rows.columns, task.cast("int").alias("_task"))
+        return placed.repartitionById(tasks, "_task")
+
+    if planned["files"] and planned["task_repeats"] > _MAX_REPEAT_SHARE * planned["task_rows"]:
+        records = to_writers(source.dropDuplicates(["export_seq"]))
+    else:
+        # Copies meet in their task. With these keys, dropping them shares the write's shuffle and its sort by day.
+        copies = Window.partitionBy("delivery_date", "_task", "export_seq").orderBy("export_seq")
+        records = to_writers(source).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+    regrouped = records.select(*source.columns, F.col("delivery_date").alias(PART))
     list_chars = " + ".join(f"coalesce(length({spec.column}), 0L)" for spec in dataset.lists)
     amounts = {
         "rows_after": F.lit(1),
@@ -84,7 +109,7 @@ def _compact(spark: SparkSession, bronze_dir: str, out_dir: str, rows_per_file:
         after = verify_compaction(source, rewritten, ["delivery_date"], **amounts)
 
     Table(spark, f"{out_dir}/{dataset.name}").overwrite(regrouped, audit=audit)
-    return before.join(after, "delivery_date")
+    return before.select("delivery_date", "rows_before", "files_before").join(after, "delivery_date")
 
 
 def bronze_compaction(

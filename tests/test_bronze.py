@@ -8,6 +8,7 @@ import pytest
 
 from silverreel.operators.conform import MissingColumnsError
 from silverreel.plans.current import cast_ids, current_credits, current_films
+from silverreel.plans.history.compaction import bronze_compaction
 from silverreel.plans.silver.refresh import bronze_to_silver, refresh_silver
 from silverreel.plans.silver.tables import silver_movies_mixed_types
 from silverreel.schemas import CREDITS, MOVIES
@@ -47,6 +48,11 @@ def test_reports_read_every_file_too(spark, mixed):
     assert_same_rows(current_credits(spark, mixed, actors=cast_ids), [(1, [5]), (2, [6])])
 
 
+def test_compaction_keeps_the_rows_of_every_file(spark, mixed):
+    totals = bronze_compaction(spark, mixed).groupBy("dataset").sum()
+    assert_same_rows(totals, [("credits", 2, 2, 2, 24, 2), ("movies", 3, 1, 3, 0, 1)])
+
+
 def test_one_file_that_lacks_a_column_fails_silver_before_any_write(spark, tmp_path, mixed):
     write_plain(tmp_path / "credits/c.parquet", movie_id=[3], title=["t"], cast=["[]"])
     with pytest.raises(MissingColumnsError, match="crew_json"):

@@ -7,11 +7,13 @@ import pytest
 from silverreel.plans.current import cast_ids, current_credits, current_films
 from silverreel.plans.gold.careers import gender_share_by_department
 from silverreel.plans.gold.genres import top_rated_per_genre
+from silverreel.plans.history.compaction import bronze_compaction
 from silverreel.plans.history.merges import catalogue_snapshot
 from silverreel.plans.models import recommendations
 from silverreel.plans.silver.tables import silver_table
 from silverreel.schemas import LISTS, SILVER_TABLES
 from silverreel.sources.bronze import read_bronze
+from silverreel.sources.tables import Table
 from tests.catalogue import awkward_catalogue, credit, movie, write_catalogue
 
 
@@ -76,6 +78,28 @@ def test_a_snapshot_is_read_field_by_field_without_a_shuffle(spark, tmp_path, br
     assert read_schema(plan) == "struct<movie_id:bigint,cast:array<struct<id:int>>>"
 
 
+@pytest.mark.parametrize(
+    ("repeated", "shuffles", "sorts"),
+    [(range(20), 1, 1), ([7] * 150, 2, 2), (range(1000), 2, 2)],
+    ids=["few repeats", "one record many times", "every record twice"],
+)
+def test_compaction_shuffles_once_unless_repeats_would_crowd_a_task(
+    spark, tmp_path, monkeypatch, plan_of, repeated, shuffles, sorts
+):
+    written, overwrite = {}, Table.overwrite
+
+    def recorded(table, rows, **options):
+        written[table.path] = rows
+        return overwrite(table, rows, **options)
+
+    monkeypatch.setattr(Table, "overwrite", recorded)
+    films = [movie(None, seq, hours=seq % 10) for seq in [*range(1000), *repeated]]
+    report = bronze_compaction(spark, write_catalogue(tmp_path, films), f"{tmp_path}/out", rows_per_file=300)
+    assert [(row.rows_before, row.rows_after) for row in report.collect()] == [(len(films), 1000)]
+    plan = plan_of(written[f"{tmp_path}/out/movies"])
+    assert (len(named(plan, "Exchange")), len(named(plan, ("Sort\n", "Sort ")))) == (shuffles, sorts)
+
+
 def test_recommendations_broadcast_only_tables_of_bounded_size(spark, tmp_path, monkeypatch, capsys):
     def explained(step):
         def run(df, *arguments):
