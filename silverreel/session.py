@@ -38,6 +38,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("silverreel").config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with other ``settings``. Jobs that run in the original meanwhile do not see them."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session wants a shuffle to have."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

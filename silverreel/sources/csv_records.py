@@ -94,12 +94,14 @@ def read_lines(spark: SparkSession, files: Sequence[str], delivery: Column, with
 
     ``delivery`` tells from the ``file_name`` which files belong together. A line ``toggles`` if it
     has an odd number of quotes. Its ``chunk`` is the input split in which its record begins. It is
-    ``in_doubt`` if a quote from an earlier split is open and never closes.
+    ``in_doubt`` if a quote from an earlier split is open and never closes, and ``whole`` if it is one
+    record whatever lies around it.
 
     Each file has one more row, which ``is_header`` and has no number. Its ``line`` is the file's first,
     or empty if that is no list of names. Asking for only these rows reads none of the stored lines.
 
     The lines are stored because Spark may split the same files differently from one job to the next.
+    Whole lines are stored apart from the others, so that either kind can be read alone.
     """
     text = spark.read.text(list(files), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -110,7 +112,8 @@ def read_lines(spark: SparkSession, files: Sequence[str], delivery: Column, with
         punctuation("value").alias("punctuation"),
         F.when(F.col("value").rlike(_ONLY_NAMES), F.col("value")).otherwise("").alias("names"),
     )
-    lines = materialize(text.withColumn("toggles", F.col("punctuation").contains('"')), within)
+    text = text.withColumn("toggles", F.col("punctuation").contains('"'))
+    lines = materialize(text.withColumn("whole", F.expr("certain_start AND NOT toggles")), within, partition_by="whole")
     offsets, measured = materialize_measured(_split_offsets(lines, delivery), within)
     headers = offsets.where("split = 0").selectExpr("file_name", "true AS is_header", "first_names AS line")
     if measured["rows"] <= _MAX_BROADCAST_SPLITS:
@@ -125,6 +128,7 @@ def read_lines(spark: SparkSession, files: Sequence[str], delivery: Column, with
         "line",
         "certain_start",
         "toggles",
+        "whole",
         "punctuation",
     )
     return numbered.unionByName(headers, allowMissingColumns=True)
@@ -140,13 +144,14 @@ def _join_fragments(fragments: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("file_name", "chunk").orderBy("line_no")
     follows_gap = F.coalesce(F.col("line_no") - F.lag("line_no").over(in_order) > 1, F.lit(True))
     toggles = F.col("toggles").cast("int")
+    stays_open = F.sum(toggles).over(Window.partitionBy("file_name", "chunk", "record")) % 2 == 1
     return (
         fragments.withColumns(
             {"fresh": F.col("certain_start") | follows_gap, "toggled": F.sum(toggles).over(in_order) - toggles}
         )
         .withColumn("toggled_at_fresh", F.expr("max(IF(fresh, toggled, NULL))").over(in_order))
         .withColumn("record", F.expr("max(IF((toggled - toggled_at_fresh) % 2 = 0, line_no, NULL))").over(in_order))
-        .withColumn("in_doubt", F.sum(toggles).over(Window.partitionBy("file_name", "chunk", "record")) % 2 == 1)
+        .withColumn("in_doubt", F.col("in_doubt") | stays_open)
         .groupBy("file_name", "chunk", F.expr("IF(in_doubt, line_no, record) AS record"), "in_doubt")
         .agg(
             F.min("position").alias("position"),
@@ -165,10 +170,9 @@ def read_records(lines: DataFrame) -> DataFrame:
     whether it is a single line ``in_doubt``. Only lines that may belong to a longer record are shuffled.
     """
     lines = lines.where("NOT is_header")
-    settled = F.col("in_doubt") | F.col("certain_start") & ~F.col("toggles")
-    joined = _join_fragments(lines.where(~settled))
+    joined = _join_fragments(lines.where("NOT whole"))
     return (
-        joined.unionByName(lines.where(settled).select(*joined.columns))
+        joined.unionByName(lines.where("whole").select(*joined.columns))
         .where("line_no > 1")
         .withColumn("csv_text", F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"))
         .drop("line")

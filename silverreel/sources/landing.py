@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from silverreel.operators.conform import union_all
 from silverreel.schemas import HEADER_NAMES, Dataset
+from silverreel.session import session_with
 from silverreel.sources.bronze import LANDED_MARK, SEQUENCE_PER_DAY
 from silverreel.sources.csv_records import parse_record, read_headers, read_lines, read_records, reject_reason
 from silverreel.sources.storage import Storage, escape_glob
@@ -37,6 +38,10 @@ ROWS_PER_FILE = 500
 _DAY = r"\d{4}-\d{2}-\d{2}"
 _REJECTION = "struct<file_name: string, line_no: bigint, reason: string, csv_text: string>"
 
+# Lines and records are each written to two folders. With room for more open files than that, Spark
+# fills both as the rows come, instead of first sorting all of a task's text by folder.
+_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 class HeaderError(ValueError):
     """A delivered file does not name the fields of its dataset."""
@@ -68,7 +73,8 @@ def land_deliveries(
         name = f"load-{loads + 1:06d}-{uuid.uuid4().hex[:8]}"
         with temporary_dir(spark, "landing") as folder:
             paths = [escape_glob(f"{deliveries}/{file}") for file in pending]
-            judged = _judge(read_lines(spark, paths, _delivery_date(dataset), folder), dataset, folder)
+            lines = read_lines(session_with(spark, _WRITE_WITHOUT_SORTING), paths, _delivery_date(dataset), folder)
+            judged = _judge(lines, dataset, folder)
             positions = _stage(judged, dataset, f"{staging}/{name}", last["positions"], rows_per_file)
         entry = {"name": name, "files": pending, "positions": last["positions"] + positions, "days": days}
         storage.publish_json(entry, f"{staging}/{name}/entry", entry_file(loads + 1))

@@ -60,14 +60,15 @@ def temporary_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
         Storage(spark, folder).remove(folder)
 
 
-def materialize(df: DataFrame, within: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, within: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once and return a DataFrame that reads the stored result.
 
     It is kept until scratch is released, or for as long as the temporary folder ``within``.
+    A filter on the column ``partition_by`` reads only the rows that pass it.
     """
     spark = df.sparkSession
     path = f"{within or _run_dir(spark)}/step-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)
 
 

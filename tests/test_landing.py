@@ -1,10 +1,12 @@
 """Landing CSV files. The damaged records are made up for these tests."""
 
 import random
+import re
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from silverreel.plans.current import current_credits
@@ -83,6 +85,33 @@ def test_all_lines_from_an_open_quote_to_the_next_certain_record_are_rejected(
     assert_same_rows(rejects, [(line_no, line, "open_quote") for line_no, line in enumerate(doubtful, 3)])
 
 
+def test_whole_lines_and_fragments_are_each_read_from_their_own_files(spark, tmp_path, capsys):
+    records = ['1,"whole",,', '1,"whole",,', ',"two\nlines",,', "", "2,plain,,"]
+    deliver(tmp_path, CREDITS, [HEADER, *records])
+    found = read_records(read_lines(spark, [str(next(tmp_path.rglob("*.csv")))], F.col("file_name"), str(tmp_path)))
+    found.explain("formatted")
+    filters = re.findall(r"PartitionFilters: .*?((?:NOT )?whole)#\d+\]", capsys.readouterr().out)
+    assert sorted(filters) == ["NOT whole", "whole"]
+    assert [row.csv_text for row in found.orderBy("line_no").collect()] == records
+
+
+def test_landing_writes_without_sorting_and_leaves_the_session_alone(spark, tmp_path, monkeypatch, settings, land):
+    open_files, seen, parquet = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        seen.append((int(writer._spark.conf.get(open_files)), int(spark.conf.get(open_files))))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    deliver(tmp_path, CREDITS, [HEADER, *[',"no id",,', '1,"too few"'] * 25])
+    settings({"spark.sql.parquet.compression.codec": "gzip"})
+    land(rows_per_file=10)
+    assert seen and all(own > 2 and callers == 0 for own, callers in seen)
+    for folder in ("bronze/credits", "bronze/rejects/credits"):
+        files = (tmp_path / folder).rglob("*.gz.parquet")
+        assert sorted(pq.read_metadata(file).num_rows for file in files) == [5, 10, 10]
+
+
 def test_only_the_days_that_changed_are_listed(tmp_path, monkeypatch, land):
     for day in ("2024-04-20", "2024-04-21", "2024-04-22"):
         deliver(tmp_path, CREDITS, [HEADER, "1,a,,"], day)
